@@ -50,11 +50,17 @@ def server_change_attribution(server_changes: DataFrame, history: DataFrame, sch
     return attributed.select("instance_id", "run_id", *copied, "evidence", "event_time", "actor")
 
 
-def unaudited_database_changes(database_changes: DataFrame, history: DataFrame, schedule: Schedule = WEEKLY) -> DataFrame:
+def unaudited_database_changes(
+    database_changes: DataFrame, history: DataFrame, schedule: Schedule = WEEKLY
+) -> DataFrame:
     """The changes for which no event in that database, between the two runs, mentions both holder and permission."""
     database = ["instance_id", "run_id", "_database"]
     change, copied = [*database, "_principal", "_permission"], ("permission_change", *DATABASE_GRANT)
-    keys = {"_database": fold("database_name"), "_principal": fold("principal_name"), "_permission": fold("permission_name")}
+    keys = {
+        "_database": fold("database_name"),
+        "_principal": fold("principal_name"),
+        "_permission": fold("permission_name"),
+    }
     changes = materialize(database_changes.withColumns(keys).select(*change, *copied))
     statements = _successful_statements(history, schedule, fold("database_name").alias("_database"))
     mentions = join_containing(statements, changes, database, "_text", "_principal")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold
 from grantwatch.functions.times import moment
-from grantwatch.operators.joins import broadcast_if_small, join_dimension, union_all
+from grantwatch.operators.joins import join_dimension, union_all
+from grantwatch.operators.sizing import broadcast_if_small
 from grantwatch.plans.events import (
     EARLIEST_MARK,
     IMPERSONATE,
@@ -20,7 +21,9 @@ from grantwatch.sources.exports import Catalog, Lookups
 def _missing_principals(catalog: Catalog, level: str) -> DataFrame:
     def references(rows: DataFrame, table: str) -> DataFrame:
         columns = [name for name in rows.columns if name.endswith("_principal_id")]
-        return rows.unpivot(catalog.scope, columns, "column_name", "principal_id").withColumn("source_table", F.lit(table))
+        return rows.unpivot(catalog.scope, columns, "column_name", "principal_id").withColumn(
+            "source_table", F.lit(table)
+        )
 
     key = [*catalog.scope, "principal_id"]
     return (
@@ -63,7 +66,9 @@ def ingest_funnel(events: DataFrame, lookups: Lookups) -> DataFrame:
     """Every record counted once, as stored by polling or under the first reason for which it is dropped."""
     codes = lookups.actions.groupBy("action_id").agg(F.every(fold("name") == IMPERSONATE).alias("is_noise"))
     # The exception list has columns of the same names, which the subquery would pick instead.
-    records = events.withColumnsRenamed({"session_server_principal_name": "event_login", "statement": "event_statement"})
+    records = events.withColumnsRenamed(
+        {"session_server_principal_name": "event_login", "statement": "event_statement"}
+    )
     hidden = is_excepted(F.col("event_login").outer(), F.col("event_statement").outer())
     reason = (
         F.when(F.col("session_id") <= LAST_SYSTEM_SESSION, "system_session")

@@ -102,7 +102,9 @@ def idle_role_holders(spark: SparkSession, exports_dir: str, idle_for: timedelta
 def login_footprint(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Logins ranked by how much access they hold across the fleet, for reviews and for people who leave."""
     fleet = Fleet(spark, exports_dir)
-    return reviews.login_footprint(fleet.server_snapshots(fleet.last_run), fleet.folded_database_snapshots(fleet.last_run))
+    return reviews.login_footprint(
+        fleet.server_snapshots(fleet.last_run), fleet.folded_database_snapshots(fleet.last_run)
+    )
 
 
 def grant_count_quantiles(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -97,7 +97,9 @@ def inherited_access_changes(server: Catalog, run_ids: Iterable[int]) -> DataFra
 def impersonation_reach(switches: DataFrame) -> DataFrame:
     """Every identity that a login could assume on an instance by chaining switches that have succeeded there."""
     edges = switches.select(
-        "instance_id", fold("server_principal_name").alias("source"), fold("target_server_principal_name").alias("target")
+        "instance_id", fold("server_principal_name").alias("source"), fold(
+            "target_server_principal_name"
+        ).alias("target")
     )
     paths = reachable(edges.where("source <> '' AND target <> ''"), ["instance_id"])
     return paths.selectExpr("instance_id", "source AS login", "target AS reaches", "hops")

@@ -73,10 +73,14 @@ def access_review_sample(database_snapshot: DataFrame, percent: int = 5, seed: i
     strata = database_snapshot.withColumn("_kind", fold("permission_type"))
     order = [lot, *map(F.col, DATABASE_GRANT)]
     drawn = number_rows(strata, ["instance_id", "_kind"], order, "_draw", group_size="stratum_rows")
-    return drawn.where(f"(_draw - 1) * 100 < stratum_rows * {percent}").select("instance_id", *DATABASE_GRANT, "stratum_rows")
+    return drawn.where(f"(_draw - 1) * 100 < stratum_rows * {percent}").select(
+        "instance_id", *DATABASE_GRANT, "stratum_rows"
+    )
 
 
-def similar_logins(database_snapshot: DataFrame, threshold: Fraction = Fraction(4, 5), min_grants: int = 3) -> DataFrame:
+def similar_logins(
+    database_snapshot: DataFrame, threshold: Fraction = Fraction(4, 5), min_grants: int = 3
+) -> DataFrame:
     """Every pair of logins whose sets of database grants have a Jaccard similarity of at least ``threshold``.
 
     Logins with equal sets are compared once, and multiplied out only when the pairs are known.
@@ -85,9 +89,13 @@ def similar_logins(database_snapshot: DataFrame, threshold: Fraction = Fraction(
     grants = _named_logins(database_snapshot).select("login_name", "instance_id", *folded(*access))
     sets = distinct_sets(grants, ["login_name"], ["instance_id", *access])
     elements = sets.elements.where(f"size >= {min_grants}")
-    equal = elements.where("copies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "size AS shared", "1D AS similarity")
+    equal = elements.where("copies > 1").selectExpr(
+        "set_id AS set_a", "set_id AS set_b", "size AS shared", "1D AS similarity"
+    )
     # The second login's side is split into blocks, so that many tasks share the pairs of one large group of clones.
-    second = sets.owners.selectExpr("set_id AS set_b", "login_name AS b", f"pmod(hash(login_name), {_CLONE_BLOCKS}) AS block")
+    second = sets.owners.selectExpr(
+        "set_id AS set_b", "login_name AS b", f"pmod(hash(login_name), {_CLONE_BLOCKS}) AS block"
+    )
     return (
         similar_sets(elements, threshold)
         .unionByName(equal.distinct())

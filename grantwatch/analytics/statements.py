@@ -68,8 +68,9 @@ def frequent_statements(events: DataFrame, one_in: int = 500) -> DataFrame:
         .select(statement_key("statement").alias("text"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(text, {tracked}) AS sketch"), F.expr("count(*) AS total"))
+        # Without a grouping key, Spark would also combine the empty partitions, and fail on them.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
-        .where("total > 0")
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (statement, events)")
         .where(f"events * {4 * one_in} >= total * 3")
         .drop("total")

@@ -11,6 +11,11 @@ _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> list[str]:
+    """Everything that has a definition: the queries, and the steps that they share."""
+    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
+
+
 def _text(name: str) -> str:
     for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
         return path.read_text(encoding="utf-8")

@@ -41,7 +41,9 @@ def merge_current_access(store: Store, snapshots: DataFrame, change_log: DataFra
         baseline = _grants(snapshots.where(f"id_snap = {BASELINE_RUN}"))
         _publish_access(store, baseline.withColumn("since_run", F.lit(BASELINE_RUN)), BASELINE_RUN)
     for run_id in pending_runs(store, CURRENT_ACCESS, run_ids):
-        _publish_access(store, apply_changes(store.read(CURRENT_ACCESS), change_log.where(f"run_id = {run_id}")), run_id)
+        _publish_access(
+            store, apply_changes(store.read(CURRENT_ACCESS), change_log.where(f"run_id = {run_id}")), run_id
+        )
 
 
 def grant_lifetimes(snapshots: DataFrame, last_snap: int, schedule: Schedule = WEEKLY) -> DataFrame:

@@ -14,7 +14,7 @@ from grantwatch.functions.patterns import EVERYTHING
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.jobs.events import append_new_events
 from grantwatch.jobs.history import HistoryTransaction, pending_runs
-from grantwatch.jobs.intake import import_audit_files
+from grantwatch.jobs.intake import read_events
 from grantwatch.jobs.reports import compose_messages
 from grantwatch.jobs.snapshots import append_database_snapshot, append_server_snapshot, read_snapshot
 from grantwatch.operators.joins import union_all
@@ -36,7 +36,7 @@ from grantwatch.tables import (
 )
 from grantwatch.workspace import scratch_scope
 
-_COUNTS = {
+RUN_COUNTS = {
     "server_grants": SERVER.snapshots,
     "database_grants": DATABASE.snapshots,
     "new_events": AUDIT_HISTORY,
@@ -106,7 +106,10 @@ class AuditRun:
     def record(self) -> None:
         """Store the run's time, patterns and counts, per instance that it saw or stored rows for."""
         catalogued = at_captures(self.exports.table("server_principals"), self.run_id).select("instance_id")
-        counts = [F.expr(f"sum(if(table_name = '{table.name}', row_count, 0)) AS {name}") for name, table in _COUNTS.items()]
+        counts = [
+            F.expr(f"sum(if(table_name = '{table.name}', row_count, 0)) AS {name}")
+            for name, table in RUN_COUNTS.items()
+        ]
         facts = {
             "id_snap": F.lit(self.run_id),
             "run_time": self.settings.schedule.run_time(F.lit(self.run_id)),
@@ -136,7 +139,7 @@ class AuditRun:
 
 def run_summary(store: Store) -> DataFrame:
     """What each finished run stored for each instance that was in its capture."""
-    return store.read(RUNS).where("in_catalog").select("instance_id", "id_snap", "status", *_COUNTS, "reported")
+    return store.read(RUNS).where("in_catalog").select("instance_id", "id_snap", "status", *RUN_COUNTS, "reported")
 
 
 def run_audit(
@@ -163,7 +166,7 @@ def run_audit(
     captures = captures_in(exports.table("server_principals"))
     pending = pending_runs(store, RUNS, (capture for capture in captures if through is None or capture <= through))
     if pending:
-        events = import_audit_files(store, audit_path) if audit_path else exports.events()
+        events = read_events(store, exports, audit_path)
         for run_id in pending:
             AuditRun(store, exports, events, run_id, settings).execute()
     return run_summary(store)

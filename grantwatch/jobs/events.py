@@ -40,7 +40,9 @@ def append_new_events(
     transaction: HistoryTransaction, events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY
 ) -> DataFrame:
     """Add the accepted events that are later than their instance's last stored one."""
-    newer = events_after_mark(_unsettled_events(transaction, events, lookups), stored_marks(transaction.store, schedule))
+    newer = events_after_mark(
+        _unsettled_events(transaction, events, lookups), stored_marks(transaction.store, schedule)
+    )
     rows = as_history(accept_events(newer, lookups), f"{transaction.run_id} AS id_snap", schedule=schedule)
     return transaction.append_numbered(AUDIT_HISTORY, rows)
 

@@ -12,7 +12,7 @@ from grantwatch.plans.numbering import assign_row_ids
 from grantwatch.plans.outbox import report_subjects
 from grantwatch.plans.reports import DATABASE_SECTION, SERVER_SECTION
 from grantwatch.sources.exports import captures_in
-from grantwatch.sources.store import Store, Transaction
+from grantwatch.sources.store import Transaction, trial_store
 from grantwatch.tables import (
     AUDIT_HISTORY,
     AUDIT_SPECIFICATION,
@@ -26,16 +26,11 @@ from grantwatch.tables import (
     SERVER,
     SERVER_CHANGE_REPORT,
 )
-from grantwatch.workspace import materialize, scratch_path
+from grantwatch.workspace import materialize
 
 TRIAL_RECIPIENTS = "audit@example.invalid"
 
 
-def trial_store(spark: SparkSession) -> Store:
-    """A new, empty store in the shared folder."""
-    return Store(spark, scratch_path(spark, "store"))
-
-
 def audit_run(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The whole audit, one run per capture: what each run stored for each instance."""
     return run_audit(spark, exports_dir, trial_store(spark).root, recipients=TRIAL_RECIPIENTS)

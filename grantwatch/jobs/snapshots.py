@@ -63,7 +63,9 @@ def append_database_snapshot(
     return stored
 
 
-def record_snapshots(store: Store, level: Level, catalog: Catalog, directory: DataFrame, schedule: Schedule = WEEKLY) -> None:
+def record_snapshots(
+    store: Store, level: Level, catalog: Catalog, directory: DataFrame, schedule: Schedule = WEEKLY
+) -> None:
     """Append one snapshot for each capture that is newer than the last one stored."""
     append_snapshot = append_server_snapshot if level is SERVER else append_database_snapshot
     for run_id in pending_runs(store, level.snapshots, captures_in(catalog.principals)):

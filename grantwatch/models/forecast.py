@@ -46,7 +46,9 @@ def forecast_week(daily: DataFrame, first_day: date) -> DataFrame:
         .where("total > 0")
     )
     # No instance has more say in the fleet's pattern than a moderately busy one.
-    say = (f"nvl(sum(CAST(by_weekday[{day}] / greatest(total, {_PATTERN_EVENTS}) AS DECIMAL(18,12))), 0)" for day in _DAYS)
+    say = (
+        f"nvl(sum(CAST(by_weekday[{day}] / greatest(total, {_PATTERN_EVENTS}) AS DECIMAL(18,12))), 0)" for day in _DAYS
+    )
     fleet = instances.selectExpr(*say).collect()[0]
     fleet_shares = F.lit([float(weight / (sum(fleet) or 1)) for weight in fleet])
     weighted = " + ".join(f"{weight} * by_week[{week}]" for week, weight in enumerate(_WEEK_WEIGHTS))

@@ -30,7 +30,9 @@ def _measure_distances(elements: DataFrame, assignment: DataFrame, holders: list
     labelled = elements.join(assignment.select("set_id", "profile"), "set_id", "left")
     counts = [F.expr(f"sum(if(profile = {p}, copies, 0)) AS held_{p}") for p in profiles]
     means = Dimension(labelled.groupBy("element").agg(*counts), ["element"])
-    squares = means.rows.selectExpr(*(f"sum(CAST(held_{p} AS DECIMAL(18,0)) * held_{p})" for p in profiles)).collect()[0]
+    squares = means.rows.selectExpr(
+        *(f"sum(CAST(held_{p} AS DECIMAL(18,0)) * held_{p})" for p in profiles)
+    ).collect()[0]
     distances = [
         F.expr(f"greatest(size - 2 * sum(held_{p}) / {holders[p]} + {int(squares[p]) / holders[p] ** 2!r}D, 0)")
         for p in profiles
@@ -41,11 +43,13 @@ def _measure_distances(elements: DataFrame, assignment: DataFrame, holders: list
         .groupBy("set_id", "size", "copies", "profile")
         .agg(F.array(*distances).alias("distances"))
         .withColumn("distance", F.expr("get(distances, profile)"))
-        .withColumn("nearest", F.expr(f"if({stays}, profile, int(array_position(distances, array_min(distances))) - 1)"))
+        .withColumn(
+            "nearest", F.expr(f"if({stays}, profile, int(array_position(distances, array_min(distances))) - 1)")
+        )
     )
 
 
-def _refill_empty_profiles(assignment: DataFrame, holders: list[int]) -> tuple[DataFrame, list[int]]:
+def refill_empty_profiles(assignment: DataFrame, holders: list[int]) -> tuple[DataFrame, list[int]]:
     """Give each profile that has lost all its holders the worst-fitting set that its own profile can spare."""
     holders = list(holders)
     while 0 in holders:
@@ -82,12 +86,14 @@ def cluster_sets(elements: DataFrame, profiles: int, tolerance: float) -> DataFr
         )
         if not measured["unplaced"] and measured["moving"] <= tolerance * sum(holders):
             return sets.select("set_id", "profile", "distance")
-        assignment, holders = _refill_empty_profiles(sets.withColumn("profile", F.col("nearest")), measured["holders"])
+        assignment, holders = refill_empty_profiles(sets.withColumn("profile", F.col("nearest")), measured["holders"])
 
 
 def access_profiles(database_snapshot: DataFrame, profiles: int = 8, tolerance: float = 0.01) -> DataFrame:
     """Each holder of database grants with its profile, and its squared distance from that profile's mean."""
     holder, grant = ("database_name", "principal_name"), ("permission_name", "permission_type")
-    sets = distinct_sets(database_snapshot.select("instance_id", *folded(*holder, *grant)), ["instance_id", *holder], grant)
+    sets = distinct_sets(
+        database_snapshot.select("instance_id", *folded(*holder, *grant)), ["instance_id", *holder], grant
+    )
     clustered = join_dimension(sets.owners, cluster_sets(sets.elements, profiles, tolerance), ["set_id"])
     return clustered.selectExpr("instance_id", *holder, "size AS grants", "profile", "distance")

@@ -58,7 +58,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). The edges never grow in number, and a long chain takes a logarithmic number of steps.
     """
-    links = edges.where("source <> target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    links = edges.where("source <> target").selectExpr(
+        "greatest(source, target) AS high", "least(source, target) AS low"
+    )
     while True:
         links = materialize(links.distinct())
         ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")

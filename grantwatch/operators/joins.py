@@ -4,35 +4,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantwatch.operators.sizing import HOT_KEY_ROWS, can_broadcast, fits_one_task, limit
 from grantwatch.workspace import materialize, materialize_measured
 
-BROADCAST_BYTES_SETTING = "spark.grantwatch.broadcastBytes"
-HOT_KEY_ROWS_SETTING = "spark.grantwatch.hotKeyRows"
-
-_DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 2**20, HOT_KEY_ROWS_SETTING: 500_000}
 _FIELD_OVERHEAD_BYTES = 16
-_FILE_EXPANSION = 16
 _SALTED_KEYS = 10_000
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
-def broadcast_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if their size in memory allows it, else leave the join to be shuffled."""
-    return F.broadcast(rows) if size_bytes <= _setting(rows.sparkSession, BROADCAST_BYTES_SETTING) else rows
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored lookup for broadcast if its files are small, allowing for their compression."""
-    file_bytes = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return broadcast_within_limit(lookup, file_bytes * _FILE_EXPANSION)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null. The keys come out once."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -47,7 +28,7 @@ def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     so identical facts are spread too, and a retried task salts its rows the same way again.
     """
     keys = list(keys)
-    rows_per_task = _setting(facts.sparkSession, HOT_KEY_ROWS_SETTING)
+    rows_per_task = limit(facts.sparkSession, HOT_KEY_ROWS)
     sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
     hot = F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
@@ -71,13 +52,15 @@ class Dimension:
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined with this table: by broadcast if it is small enough, else by a salted shuffle."""
-        if self.size_bytes <= _setting(facts.sparkSession, BROADCAST_BYTES_SETTING):
+        if can_broadcast(facts.sparkSession, self.size_bytes):
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(facts, self.rows, self.keys, how)
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed facts to a table with few rows per key. See :class:`Dimension`."""
+    """Join skewed facts to a table with few rows per key: through a :class:`Dimension`, unless both are tiny."""
+    if fits_one_task(facts, dimension):
+        return facts.join(dimension, list(keys), how)
     return Dimension(dimension, keys).join_to(facts, how)
 
 

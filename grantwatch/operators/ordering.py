@@ -1,7 +1,8 @@
 """Row numbers and running aggregates over groups that are too large for one task.
 
-A window puts a whole group into one task. Here the rows are range-partitioned into evenly sized *slices*
-instead, so a large group spans many tasks, and only one summary row per slice and group passes between them.
+A window puts a whole group into one task, so it is used only for tiny inputs. Otherwise the rows are
+range-partitioned into evenly sized *slices*: a large group spans many tasks, and only one summary row per slice
+and group passes between them.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantwatch.operators.joins import broadcast_within_limit, join_null_safe, union_all
+from grantwatch.operators.joins import join_null_safe, union_all
+from grantwatch.operators.sizing import can_broadcast, fits_one_task
 from grantwatch.workspace import materialize, materialize_measured
 
 _SUMMARY_OVERHEAD_BYTES = 96
@@ -32,6 +34,14 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
     )
 
 
+def _continued(rows: DataFrame, keys: Sequence[str], name: str, after: DataFrame | None) -> DataFrame:
+    """Raise the column ``name`` by the number that each group has already used."""
+    if after is None:
+        return rows
+    used = rows.join(after.withColumnRenamed(name, "_used"), list(keys), "left")
+    return used.withColumn(name, F.expr(f"{name} + nvl(_used, 0)")).drop("_used")
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,23 +55,27 @@ def number_rows(
     ``order`` holds plain expressions, which ascend with nulls first. ``after`` gives the numbers already used,
     as one row of ``keys`` and ``name`` per group. ``group_size`` names a further column for the group's row count.
     """
-    group = F.struct(*keys, F.lit(0))
+    group = Window.partitionBy(*keys)
+    if fits_one_task(rows):
+        numbered = rows.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("long"))
+        if group_size:
+            numbered = numbered.withColumn(group_size, F.count("*").over(group))
+        return _continued(numbered, keys, name, after)
+
     sliced, measured = materialize_measured(
         _slice(rows, keys, order),
-        groups=F.approx_count_distinct(F.xxhash64(group, "_slice")),
-        key_bytes=F.max(F.octet_length(group.cast("string"))),
+        spans=F.approx_count_distinct(F.xxhash64("_slice", *keys)),
+        key_bytes=F.max(F.octet_length(F.struct("_slice", *keys).cast("string"))),
     )
     spans = sliced.groupBy("_slice", *keys).agg(F.expr("min(_place) AS _first"), F.expr("count(*) AS _rows"))
-    through_slice = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
-    offsets = spans.withColumn("_offset", through_slice + F.expr("1 - _rows - _first"))
+    offsets = spans.withColumn(name, F.sum("_rows").over(group.orderBy("_slice")) + F.expr("1 - _rows - _first"))
     if group_size:
-        offsets = offsets.withColumn(group_size, F.sum("_rows").over(Window.partitionBy(*keys)))
-    if after is not None:
-        offsets = offsets.join(after, list(keys), "left").withColumn("_offset", F.expr(f"_offset + nvl({name}, 0)"))
-    size_bytes = measured["groups"] * ((measured["key_bytes"] or 0) + _SUMMARY_OVERHEAD_BYTES)
-    offsets = broadcast_within_limit(offsets.drop("_first", "_rows", name), size_bytes)
-    numbered = join_null_safe(sliced, offsets, ["_slice", *keys]).withColumn(name, F.expr("_place + _offset"))
-    return numbered.drop("_slice", "_place", "_offset")
+        offsets = offsets.withColumn(group_size, F.sum("_rows").over(group))
+    offsets = _continued(offsets.drop("_first", "_rows"), keys, name, after)
+    if can_broadcast(rows.sparkSession, measured["spans"] * ((measured["key_bytes"] or 0) + _SUMMARY_OVERHEAD_BYTES)):
+        offsets = F.broadcast(offsets)
+    numbered = join_null_safe(sliced, offsets, ["_slice", *keys]).withColumn(name, F.expr(f"{name} + _place"))
+    return numbered.drop("_slice", "_place")
 
 
 def running(
@@ -76,6 +90,10 @@ def running(
 
     ``combine`` must give the same result when applied to partial results, as ``sum``, ``min`` and ``max`` do.
     """
+    if fits_one_task(rows):
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumn(name, combine(value).over(so_far))
+
     sliced = materialize(_slice(rows, keys, order))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -78,7 +78,9 @@ def _sharing_a_rare_element(elements: DataFrame, threshold: Fraction) -> DataFra
     larger = ranked.where(f"(size - _rank + 1) * {bottom} >= size * {top}")
     candidates = (
         smaller.selectExpr("element", "set_id AS set_a", "size AS size_a", "size - _rank + 1 AS _left_a")
-        .join(larger.selectExpr("element", "set_id AS set_b", "size AS size_b", "size - _rank + 1 AS _left_b"), "element")
+        .join(
+            larger.selectExpr("element", "set_id AS set_b", "size AS size_b", "size - _rank + 1 AS _left_b"), "element"
+        )
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(f"least(_left_a, _left_b) * {top + bottom} >= (size_a + size_b) * {top}")
         .select("set_a", "size_a", "set_b", "size_b")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import exception_key, fold, statement_key
 from grantwatch.functions.times import WEEKLY, Schedule, moment
-from grantwatch.operators.joins import broadcast_if_small, join_dimension
+from grantwatch.operators.joins import join_dimension
+from grantwatch.operators.sizing import broadcast_if_small
 from grantwatch.sources.exports import Lookups
 from grantwatch.tables import EVENT_HISTORY
 

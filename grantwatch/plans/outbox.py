@@ -33,21 +33,29 @@ def report_subjects(targets: DataFrame, schedule: Schedule = WEEKLY) -> DataFram
 def _lines(rows: DataFrame, section: Section, run_id: str, position: str) -> DataFrame:
     caption = F.col("caption") if "caption" in rows.columns else F.lit(section.caption)
     labelled = rows.withColumns({"section": F.lit(section.name), "caption": caption, "html": section.row_html()})
-    return labelled.selectExpr("instance_id", f"{run_id} AS run_id", "section", "caption", f"{position} AS position", "html")
+    return labelled.selectExpr(
+        "instance_id", f"{run_id} AS run_id", "section", "caption", f"{position} AS position", "html"
+    )
 
 
 def _change_lines(server: DataFrame, database: DataFrame) -> DataFrame:
     """Change rows, highest id first. A run's ids have no gaps, so positions follow from the highest."""
-    lines = union_all(_lines(server, SERVER_SECTION, "run_id", "id"), _lines(database, DATABASE_SECTION, "run_id", "id"))
+    lines = union_all(
+        _lines(server, SERVER_SECTION, "run_id", "id"), _lines(database, DATABASE_SECTION, "run_id", "id")
+    )
     keys = [*_REPORT, "section"]
     highest = lines.groupBy(*keys).agg(F.expr("max(position) AS _highest"))
-    return join_dimension(lines, highest, keys).withColumn("position", F.expr("_highest - position + 1")).drop("_highest")
+    return join_dimension(lines, highest, keys).withColumn(
+        "position", F.expr("_highest - position + 1")
+    ).drop("_highest")
 
 
 def _table(section: Section) -> Column:
     """A section's table from its sorted lines, or null if it has none."""
     lines = F.col(section.name)
-    table = element("table", element("caption", lines[0].caption), F.lit(section.header_html()), F.array_join(lines.html, ""))
+    table = element(
+        "table", element("caption", lines[0].caption), F.lit(section.header_html()), F.array_join(lines.html, "")
+    )
     return F.when(F.size(lines) > 0, table)
 
 

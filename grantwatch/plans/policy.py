@@ -97,13 +97,17 @@ def reconcile_specification(stored: DataFrame, targets: DataFrame) -> DataFrame:
 
     An instance with an unreadable version is left alone, since a bad export must not switch its auditing off.
     """
-    sides = union_all(stored.withColumn("_stored", F.lit(True)), specification_entries(targets).withColumn("_stored", F.lit(False)))
+    sides = union_all(
+        stored.withColumn("_stored", F.lit(True)), specification_entries(targets).withColumn("_stored", F.lit(False))
+    )
     entries = sides.groupBy(*ENTRY).agg(F.expr("any(_stored) AS _stored"), F.expr("any(NOT _stored) AS _wanted"))
     frozen = unreadable_targets(targets).selectExpr("instance_id", "true AS _frozen").distinct()
     return (
         join_dimension(entries, frozen, ["instance_id"], "left")
         .where("_stored OR _frozen IS NULL")
-        .selectExpr(*ENTRY, "CASE WHEN NOT _stored THEN 'ADD' WHEN NOT _wanted AND _frozen IS NULL THEN 'DROP' END AS change")
+        .selectExpr(
+            *ENTRY, "CASE WHEN NOT _stored THEN 'ADD' WHEN NOT _wanted AND _frozen IS NULL THEN 'DROP' END AS change"
+        )
     )
 
 
@@ -120,4 +124,6 @@ def group_activity(events: DataFrame, targets: DataFrame, capture: int) -> DataF
             F.expr("max(event_time) AS last_event_time"),
         )
     )
-    return watched.join(activity, ["instance_id", "action_group"], "left").fillna(0, ["events", "latest_capture_events"])
+    return watched.join(activity, ["instance_id", "action_group"], "left").fillna(
+        0, ["events", "latest_capture_events"]
+    )

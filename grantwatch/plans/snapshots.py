@@ -13,6 +13,7 @@ from grantwatch.functions.patterns import EVERYTHING, matches_pattern
 from grantwatch.functions.text import fold, text_columns
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.operators.joins import union_all
+from grantwatch.operators.sizing import broadcast_if_small
 from grantwatch.sources.exports import Catalog
 
 NO_LOGIN = "N/A"
@@ -83,7 +84,7 @@ def server_grants(catalog: Catalog, directory: DataFrame) -> DataFrame:
     A membership shows whether the *role* is disabled, so disabling a login changes only its direct grants.
     """
     memberships = role_grants(catalog, "is_disabled AS role_is_disabled").where("permission_name IS NOT NULL")
-    holders = resolve_logins(catalog.principals, directory)
+    holders = broadcast_if_small(resolve_logins(catalog.principals, directory))
     return (
         union_all(memberships, direct_grants(catalog))
         .join(holders, [*catalog.scope, "principal_id"])
@@ -120,7 +121,7 @@ def _held_in_databases(catalog: Catalog) -> DataFrame:
 
 def database_grants(catalog: Catalog, directory: DataFrame) -> DataFrame:
     """One row per database membership and database-wide permission whose principals exist, before merging."""
-    holders = resolve_logins(catalog.principals, directory)
+    holders = broadcast_if_small(resolve_logins(catalog.principals, directory))
     return (
         _held_in_databases(catalog)
         .where("permission_name IS NOT NULL")

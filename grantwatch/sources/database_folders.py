@@ -15,7 +15,9 @@ _FOLDER = "database"
 _PREFIX = "db-"
 
 
-def read_database_folders(spark: SparkSession, root: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def read_database_folders(
+    spark: SparkSession, root: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
     """Read every database's folder in one scan. A filter on ``database_name`` skips the other folders."""
     on_disk = StructType([field for field in schema if field.name != "database_name"]).add(_FOLDER, TEXT)
     rows = export_reader(spark, on_disk, file_format).load(root)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from grantwatch.sources.files import Files
 from grantwatch.sources.formats import conform, no_rows
+from grantwatch.workspace import scratch_path
 
 _APPEND = "append"
 _REPLACE = "replace"
@@ -91,6 +92,11 @@ class Store:
         return reader.parquet(*folders).selectExpr(*table.schema.names)
 
 
+def trial_store(spark: SparkSession) -> Store:
+    """A new, empty store in the shared folder, for trying a job out."""
+    return Store(spark, scratch_path(spark, "store"))
+
+
 class Transaction:
     """Writes to a store that become visible together, on :meth:`commit`. Each table can be written once.
 

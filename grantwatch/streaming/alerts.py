@@ -37,7 +37,9 @@ def escalations(history: DataFrame) -> DataFrame:
     """
     creations = _steps(history, "create", "login", F.col("event_time").alias("created_at"))
     promotions = _steps(
-        history, "add member", "server role", F.col("event_time").alias("promoted_at"), fold("object_name").alias("role_name")
+        history, "add member", "server role", F.col(
+            "event_time"
+        ).alias("promoted_at"), fold("object_name").alias("role_name")
     )
     created = _hour_number("created_at")
     return (

@@ -29,7 +29,9 @@ def append_membership_changes(transaction: Transaction, batch: DataFrame) -> Non
     if not captures:
         return
     if previous is not None and captures[0] <= previous:
-        raise ValueError(f"Rows of capture {captures[0]} came after capture {previous}; captures must land whole and in order.")
+        raise ValueError(
+            f"Rows of capture {captures[0]} came after capture {previous}; captures must land whole and in order."
+        )
     memberships = batch.withColumn("database_name", fold("database_name")).distinct()
     pairs = {newer: older for older, newer in pairwise([previous, *captures]) if older is not None}
     keys = [F.col(field.name) for field in _MEMBERSHIP]

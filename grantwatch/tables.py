@@ -51,7 +51,9 @@ def _level(name: str, grant: list[StructField], id_order: tuple[str, ...], match
     change = required(INT, "run_id") + required(TEXT, "permission_change") + required(TIME, "discover_change_date")
     return Level(
         HistoryTable(f"{name}_snapshots", schema(_ROW_ID, stamp, grant), "id_snap", id_order),
-        HistoryTable(f"{name}_change_log", schema(_ROW_ID, change, stamp, grant), "run_id", ("permission_change", *id_order)),
+        HistoryTable(
+            f"{name}_change_log", schema(_ROW_ID, change, stamp, grant), "run_id", ("permission_change", *id_order)
+        ),
         ("instance_id", *match_on),
     )
 
@@ -62,7 +64,15 @@ SERVER = _level(
     + optional(FLAG, "is_disabled")
     + optional(TEXT, "permission_name", "permission_type")
     + optional(TIME, "create_date", "modify_date"),
-    id_order=("login_name", "permission_name", "login_type", "is_disabled", "permission_type", "create_date", "modify_date"),
+    id_order=(
+        "login_name",
+        "permission_name",
+        "login_type",
+        "is_disabled",
+        "permission_type",
+        "create_date",
+        "modify_date",
+    ),
     match_on=("login_name", "login_type", "is_disabled", "permission_name", "permission_type", "create_date"),
 )
 
@@ -164,7 +174,9 @@ UNREADABLE_TARGETS = Table("unreadable_targets", EXPORT_SCHEMAS["audit_targets"]
 
 _ENTRY = INSTANCE + required(TEXT, "scope") + optional(TEXT, "database_name") + required(TEXT, "action_group")
 ACTIVE_SPECIFICATION = Table("active_specification", schema(_ENTRY))
-SPECIFICATION_CHANGES = Table("specification_changes", schema(_ENTRY, required(TEXT, "change"), required(INT, "capture")))
+SPECIFICATION_CHANGES = Table(
+    "specification_changes", schema(_ENTRY, required(TEXT, "change"), required(INT, "capture"))
+)
 
 CURRENT_ACCESS = Table("current_access", schema(INSTANCE, required(TEXT, *DATABASE_GRANT), required(INT, "since_run")))
 GRANT_LIFETIMES = Table(
