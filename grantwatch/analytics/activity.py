@@ -42,6 +42,7 @@ def activity_spikes(history: DataFrame, days: int = 7, factor: int = 2) -> DataF
     instance = Window.partitionBy("instance_id")
     before = instance.orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     count = F.col("events").cast("decimal(18,0)")
+    spread = f"sqrt({days} * squares - CAST(total AS DECIMAL(18,0)) * total)"
     return (
         history.groupBy("instance_id", day_of("event_time").alias("day"))
         .agg(F.expr("count(*) AS events"))
@@ -58,7 +59,7 @@ def activity_spikes(history: DataFrame, days: int = 7, factor: int = 2) -> DataF
             "day",
             "events",
             f"total / {days} AS baseline",
-            f"try_divide({days} * events - total, sqrt({days} * squares - CAST(total AS DECIMAL(18,0)) * total)) AS z_score",
+            f"try_divide({days} * events - total, {spread}) AS z_score",
             f"{days} * events > {factor} * total AS is_spike",
         )
     )

@@ -9,7 +9,7 @@ from grantwatch.plans.events import exception_rules, is_excepted, user_events
 
 
 def exception_usage(events: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """What each entry hides. An entry that hides nothing is stale; one that ``hides_all`` blinds the audit to a login."""
+    """What each entry hides. One that hides nothing is stale; one that ``hides_all`` blinds the audit to a login."""
     hidden = (
         user_events(events)
         .join(exception_rules(exceptions), is_excepted())

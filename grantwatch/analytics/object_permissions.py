@@ -113,7 +113,7 @@ def replay_commands(commands: DataFrame) -> DataFrame:
         .selectExpr(
             "instance_id",
             "database_name",
-            "CASE WHEN object_name IS NULL THEN 'SCHEMA' WHEN column_name IS NULL THEN 'OBJECT' ELSE 'COLUMN' END AS level",
+            "nvl2(object_name, nvl2(column_name, 'COLUMN', 'OBJECT'), 'SCHEMA') AS level",
             "schema_name",
             "object_name",
             "column_name",

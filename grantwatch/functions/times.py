@@ -30,6 +30,11 @@ def day_of(times: Column | str) -> Column:
     return _column(times).cast("date")
 
 
+def week_of(times: Column | str) -> Column:
+    """The number of whole weeks from the start of 1970, by which long-lived tables are partitioned."""
+    return F.floor(F.unix_date(day_of(times)) / 7).cast("int")
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """The seconds from one time to a later one, rounded down."""
     return (_column(end) - _column(start)).cast("long")

@@ -47,7 +47,7 @@ def merge_current_access(store: Store, snapshots: DataFrame, change_log: DataFra
 
 
 def grant_lifetimes(snapshots: DataFrame, last_snap: int, schedule: Schedule = WEEKLY) -> DataFrame:
-    """One row per grant and unbroken stretch of snapshots that hold it. A stretch that reaches ``last_snap`` is open."""
+    """One row per grant and unbroken stretch of snapshots that hold it. One that reaches ``last_snap`` is open."""
     stretch = F.col("id_snap") - F.dense_rank().over(Window.partitionBy(*_GRANT).orderBy("id_snap"))
     ended = F.col("last_snap") != last_snap
     return (

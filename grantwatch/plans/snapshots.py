@@ -13,8 +13,9 @@ from grantwatch.functions.patterns import EVERYTHING, matches_pattern
 from grantwatch.functions.text import fold, text_columns
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.operators.joins import union_all
-from grantwatch.operators.sizing import broadcast_if_small
+from grantwatch.operators.sizing import broadcast_if_small, fits_one_task
 from grantwatch.sources.exports import Catalog
+from grantwatch.tables import DANGLING_GRANTS
 
 NO_LOGIN = "N/A"
 
@@ -39,10 +40,15 @@ def role_grants(catalog: Catalog, *role_columns: str) -> DataFrame:
 
 
 def direct_grants(catalog: Catalog) -> DataFrame:
-    """Permissions as grants, whose type is the permission's class."""
-    return catalog.permissions.selectExpr(
+    """Permissions as grants, whose type is the permission's class. Rows may repeat.
+
+    An export repeats a row for every object that the permission is on. Copies compress too well for Spark to
+    notice them as skew, so in a large export they are collapsed before any join.
+    """
+    grants = catalog.permissions.selectExpr(
         *catalog.scope, "grantee_principal_id AS principal_id", "permission_name", "class_desc AS permission_type"
     )
+    return grants if fits_one_task(grants) else grants.distinct()
 
 
 def distinct_grants(grants: DataFrame) -> DataFrame:
@@ -164,6 +170,7 @@ def dangling_database_grants(catalog: Catalog) -> DataFrame:
         _held_in_databases(catalog)
         .join(holders, [*catalog.scope, "principal_id"], "left")
         .where("principal_name IS NULL OR permission_name IS NULL")
-        .withColumn("missing", missing)
-        .withColumnRenamed("capture", "id_snap")
+        .withColumns({"missing": missing, "id_snap": F.col("capture")})
+        .selectExpr(*DANGLING_GRANTS.schema.names)
+        .distinct()
     )

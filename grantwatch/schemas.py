@@ -4,7 +4,6 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
-    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -15,7 +14,6 @@ from pyspark.sql.types import (
 )
 
 BYTES = BinaryType()
-DATE = DateType()
 FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()

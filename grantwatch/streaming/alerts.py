@@ -5,51 +5,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantwatch.functions.text import fold
-from grantwatch.functions.times import day_of
+from grantwatch.functions.times import day_of, week_of
+from grantwatch.operators.joins import join_null_safe
 from grantwatch.plans.events import ingest_events
-from grantwatch.schemas import INSTANCE, TEXT, TIME, optional, required, schema
+from grantwatch.schemas import FLAG, INSTANCE, INT, TEXT, TIME, optional, required, schema
 from grantwatch.sources.exports import Lookups
-from grantwatch.sources.store import Store, Table
-from grantwatch.streaming.sinks import appending_to
+from grantwatch.sources.store import Store, Table, Transaction
+from grantwatch.streaming.sinks import StoreSink
+from grantwatch.workspace import materialize_measured
 
+ESCALATION_STEPS = Table(
+    "escalation_steps",
+    schema(
+        INSTANCE,
+        required(TEXT, "login"),
+        required(FLAG, "is_promotion"),
+        required(TIME, "event_time"),
+        optional(TEXT, "role_name"),
+        required(INT, "week"),
+    ),
+    "week",
+)
 ESCALATION_ALERTS = Table(
     "escalation_alerts",
     schema(INSTANCE, required(TEXT, "login"), required(TIME, "created_at", "promoted_at"), optional(TEXT, "role_name")),
 )
 
 
-def _steps(history: DataFrame, action: str, object_class: str, *columns: Column) -> DataFrame:
-    wanted = F.col("succeeded") & (fold("action_name") == action) & (fold("class_type_desc") == object_class)
-    steps = history.where(wanted).select("instance_id", fold("target_server_principal_name").alias("login"), *columns)
-    return steps.where("login <> ''").dropDuplicates()
+def escalation_steps(history: DataFrame) -> DataFrame:
+    """The successful creations of logins, and promotions of logins to a server role."""
+    action, object_class = fold("action_name"), fold("class_type_desc")
+    is_creation = (action == "create") & (object_class == "login")
+    is_promotion = (action == "add member") & (object_class == "server role")
+    steps = history.where(F.col("succeeded") & (is_creation | is_promotion)).select(
+        "instance_id",
+        fold("target_server_principal_name").alias("login"),
+        is_promotion.alias("is_promotion"),
+        "event_time",
+        F.when(is_promotion, fold("object_name")).alias("role_name"),
+        week_of("event_time").alias("week"),
+    )
+    return steps.where("login <> ''")
 
 
-def _hour_number(time: str) -> Column:
-    return F.unix_date(day_of(time)) * 24 + F.hour(time)
+def _clock_hour() -> Column:
+    return F.unix_date(day_of("event_time")) * 24 + F.hour("event_time")
 
 
-def escalations(history: DataFrame) -> DataFrame:
-    """Each creation of a login paired with its promotions in the following hour, from a batch or a stream.
+def new_escalations(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Each creation paired with its login's promotions in the following hour, if at least one of the two is new.
 
-    Both sides are made distinct before they meet, so each pair comes out once whichever arrives first. Only these
-    two rare kinds of event are held as state. The clock hour is part of the key, which spreads a login that a
-    script re-creates all day.
+    The clock hour is part of the join key, which spreads a login that a script re-creates all day.
     """
-    creations = _steps(history, "create", "login", F.col("event_time").alias("created_at"))
-    promotions = _steps(
-        history, "add member", "server role", F.col(
-            "event_time"
-        ).alias("promoted_at"), fold("object_name").alias("role_name")
-    )
-    created = _hour_number("created_at")
+    key = ["instance_id", "login", "hour"]
+    steps = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    steps = steps.withColumn("hour", _clock_hour())
+    creations = steps.where("NOT is_promotion").withColumn("hour", F.expr("explode(array(hour, hour + 1))"))
+    promotions = steps.where("is_promotion").selectExpr(*key, "event_time AS promoted_at", "role_name", "is_new")
     return (
-        creations.withColumn("hour", F.explode(F.array(created, created + 1)))
-        .join(promotions.withColumn("hour", _hour_number("promoted_at")), ["instance_id", "login", "hour"])
-        .where("promoted_at BETWEEN created_at AND created_at + INTERVAL 1 HOUR")
-        .drop("hour")
+        creations.selectExpr(*key, "event_time AS created_at", "is_new AS newly_created")
+        .join(promotions, key)
+        .where("(is_new OR newly_created) AND promoted_at BETWEEN created_at AND created_at + INTERVAL 1 HOUR")
     )
 
 
+def append_alerts(transaction: Transaction, batch: DataFrame) -> None:
+    """Remember a batch's unseen steps, and append the alerts that they complete. Only nearby weeks are read."""
+    steps, measured = materialize_measured(batch.distinct(), weeks=F.collect_set("week"))
+    nearby = {week + shift for week in measured["weeks"] for shift in (-1, 0, 1)}
+    known = transaction.store.read(ESCALATION_STEPS).where(F.col("week").isin(nearby))
+    new = transaction.append(ESCALATION_STEPS, join_null_safe(steps, known, steps.columns, "left_anti"))
+    transaction.append(ESCALATION_ALERTS, new_escalations(known, new))
+
+
 def alert_on_escalations(events: DataFrame, lookups: Lookups, store: Store) -> DataStreamWriter:
-    """Append each escalation to ``ESCALATION_ALERTS`` once, as soon as both of its events have arrived."""
-    return appending_to(store, ESCALATION_ALERTS).writer(escalations(ingest_events(events, lookups)))
+    """Append each escalation to ``ESCALATION_ALERTS`` once, when both of its events have arrived, in any order."""
+    steps = escalation_steps(ingest_events(events, lookups))
+    return StoreSink(store, ESCALATION_ALERTS.name, append_alerts).writer(steps)

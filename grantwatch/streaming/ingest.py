@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from grantwatch.functions.times import day_of
+from grantwatch.functions.times import week_of
 from grantwatch.plans.events import accept_events, as_history
-from grantwatch.schemas import AUDIT_EVENTS, BYTES, DATE, required, schema
+from grantwatch.schemas import AUDIT_EVENTS, BYTES, INT, required, schema
 from grantwatch.sources.exports import Lookups
 from grantwatch.sources.store import Store, Table, Transaction
 from grantwatch.streaming.sinks import StoreSink, appending_to
 from grantwatch.tables import EVENT_HISTORY
-from grantwatch.workspace import materialize
+from grantwatch.workspace import materialize_measured
 
 DISTINCT_EVENTS = Table(
-    "distinct_events", schema(AUDIT_EVENTS.fields, required(BYTES, "digest"), required(DATE, "week")), "week"
+    "distinct_events", schema(AUDIT_EVENTS.fields, required(BYTES, "digest"), required(INT, "week")), "week"
 )
 
 _RECORD = [name for name in AUDIT_EVENTS.names if name != "capture"]
@@ -31,14 +31,14 @@ def append_first_deliveries(transaction: Transaction, batch: DataFrame) -> None:
     A repeat has its original's time, so only the stored digests of the weeks that occur in the batch are read.
     """
     exact_values = F.struct(*(F.expr(f"CAST({name} AS STRING) AS {name}") for name in _RECORD))
-    records = materialize(
+    records, measured = materialize_measured(
         batch.groupBy(*_RECORD)
         .agg(F.expr("min(capture) AS capture"))
         .withColumn("digest", F.unhex(F.sha2(F.to_json(exact_values), 256)))
-        .withColumn("week", F.trunc(day_of("event_time"), "week"))
+        .withColumn("week", week_of("event_time")),
+        weeks=F.collect_set("week"),
     )
-    weeks = records.agg(F.collect_set("week")).collect()[0][0]
-    delivered = transaction.store.read(DISTINCT_EVENTS).where(F.col("week").isin(weeks))
+    delivered = transaction.store.read(DISTINCT_EVENTS).where(F.col("week").isin(measured["weeks"]))
     transaction.append(DISTINCT_EVENTS, records.join(delivered, "digest", "left_anti"))
 
 

@@ -34,7 +34,7 @@ class StoreSink:
             transaction.commit()
 
     def writer(self, rows: DataFrame, output_mode: str = "append") -> DataStreamWriter:
-        """A writer that lacks only its trigger. Its checkpoint lies in the store, as batch ids mean nothing without it."""
+        """A writer that lacks only its trigger. Its checkpoint lies in the store, beside the recorded batch ids."""
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(self)
         return writer.option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
 

@@ -66,7 +66,8 @@ def test_which_records_reach_the_history(spark):
 def test_stored_events_are_decoded_shifted_and_otherwise_unchanged(spark):
     log = events(spark, said("Cy ", "a\r\nb "), {"class_type": None, "action_id": "NEW"})
     stored = ingest_events(log, lookups(spark))
-    assert rows(stored, "event_time", "action_name", "class_type_desc", "session_server_principal_name", "statement") == bag(
+    shown = ("event_time", "action_name", "class_type_desc", "session_server_principal_name", "statement")
+    assert rows(stored, *shown) == bag(
         [(later(hours=2), "GRANT", "LOGIN", "Cy ", "a\r\nb "), (later(hours=2), "CREATE", None, "cy", None)]
     )
 

@@ -44,8 +44,9 @@ def holdings(spark, records):
 def test_failure_risk_beats_the_rate_per_action_on_the_newest_capture(spark, sample):
     _, training = run_sql(
         sample,
-        "SELECT action_id, (count(*) FILTER (NOT succeeded) + 1) / (count(*) + 2) FROM audit_events WHERE session_id > 50"
-        " AND sequence_number = 1 AND capture < (SELECT max(capture) FROM audit_events) GROUP BY action_id",
+        "SELECT action_id, (count(*) FILTER (NOT succeeded) + 1) / (count(*) + 2) FROM audit_events"
+        " WHERE session_id > 50 AND sequence_number = 1 AND capture < (SELECT max(capture) FROM audit_events)"
+        " GROUP BY action_id",
     )
     scored = queries.failure_risk_model(spark, sample).collect()
     baseline = log_loss((dict(training).get(row.action_id, 0.5), not row.succeeded) for row in scored)

@@ -37,7 +37,8 @@ def test_a_membership_takes_its_flag_from_the_role_and_a_permission_from_the_log
         [member(1, 2), member(1, 404), member(404, 2)],
         [permission(1, class_desc="SERVER", grantor_principal_id=404), permission(2, "ALTER"), permission(404)],
     )
-    assert rows(server_snapshot(server, directory), "login_name", "is_disabled", "permission_name", "permission_type") == bag(
+    snapshot = server_snapshot(server, directory)
+    assert rows(snapshot, "login_name", "is_disabled", "permission_name", "permission_type") == bag(
         [
             ("HQ\\ann", False, "admin", "SERVER_ROLE"),
             ("HQ\\ann", True, "CONNECT", "SERVER"),

@@ -13,7 +13,20 @@ from grantwatch.streaming import activity, alerts, ingest, memberships
 from grantwatch.streaming.feeds import read_feed
 from grantwatch.streaming.sinks import catch_up
 from grantwatch.tables import EVENT_HISTORY
-from tests.support import NOON, TICK, bag, events, frame, later, lookups, member, rows, values, write_exports, write_table
+from tests.support import (
+    NOON,
+    TICK,
+    bag,
+    events,
+    frame,
+    later,
+    lookups,
+    member,
+    rows,
+    values,
+    write_exports,
+    write_table,
+)
 
 
 @pytest.fixture
