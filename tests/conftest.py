@@ -11,6 +11,10 @@ from grantwatch.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
+SHORT_JOB_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -Xms2g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+
 # Under these settings a handful of rows takes the plans meant for huge, skewed tables.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -28,7 +32,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Warsaw",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
