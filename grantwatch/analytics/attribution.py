@@ -10,12 +10,30 @@ from grantwatch.operators.substrings import join_containing
 from grantwatch.tables import DATABASE_GRANT
 from grantwatch.workspace import materialize
 
+_EVIDENCE = ("evidence", "event_time", "actor")
 
-def _successful_statements(history: DataFrame, schedule: Schedule, *columns: Column | str) -> DataFrame:
+
+def _successful_statements(history: DataFrame, schedule: Schedule, key: Column) -> DataFrame:
     """The lower-cased statements that took effect, each under the run that would discover its effect."""
     return history.where("succeeded AND statement IS NOT NULL").select(
-        "instance_id", schedule.next_run("event_time").alias("run_id"), F.lower("statement").alias("_text"), *columns
+        "instance_id",
+        schedule.next_run("event_time").alias("run_id"),
+        key,
+        F.lower("statement").alias("_text"),
+        "event_time",
+        fold("session_server_principal_name").alias("actor"),
+    )
+
+
+def _with_evidence(changes: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the number of matching events, and the time and actor of the latest. A tie goes to the first name."""
+    latest_first = F.expr("struct(TIMESTAMP_NTZ '1970-01-01' - event_time, actor IS NULL, actor)")
+    evidence = matches.groupBy(*keys).agg(
+        F.expr("count(*) AS evidence"),
+        F.expr("max(event_time) AS event_time"),
+        F.min_by("actor", latest_first).alias("actor"),
     )
+    return join_dimension(changes, evidence, keys, "left").fillna({"evidence": 0})
 
 
 def server_change_attribution(server_changes: DataFrame, history: DataFrame, schedule: Schedule = WEEKLY) -> DataFrame:
@@ -29,45 +47,34 @@ def server_change_attribution(server_changes: DataFrame, history: DataFrame, sch
         .withColumns({"_login": fold("login_name"), "_permission": fold("permission_name")})
         .select(*login, "_permission", *copied)
     )
-    statements = _successful_statements(
-        history,
-        schedule,
-        "event_time",
-        fold("target_server_principal_name").alias("_login"),
-        fold("session_server_principal_name").alias("actor"),
-    )
-    latest_first = F.struct(moment(schedule.origin) - F.col("event_time"), F.col("actor").isNull(), "actor")
-    evidence = (
-        join_containing(statements, changes, login, "_text", "_permission")
-        .groupBy(*login, "_permission")
-        .agg(
-            F.expr("count(*) AS evidence"),
-            F.expr("max(event_time) AS event_time"),
-            F.min_by("actor", latest_first).alias("actor"),
-        )
-    )
-    attributed = changes.join(evidence, [*login, "_permission"], "left").fillna({"evidence": 0})
-    return attributed.select("instance_id", "run_id", *copied, "evidence", "event_time", "actor")
+    statements = _successful_statements(history, schedule, fold("target_server_principal_name").alias("_login"))
+    matches = join_containing(statements, changes, login, "_text", "_permission")
+    attributed = _with_evidence(changes, matches, [*login, "_permission"])
+    return attributed.select("instance_id", "run_id", *copied, *_EVIDENCE)
 
 
-def unaudited_database_changes(
+def database_change_attribution(
     database_changes: DataFrame, history: DataFrame, schedule: Schedule = WEEKLY
 ) -> DataFrame:
-    """The changes for which no event in that database, between the two runs, mentions both holder and permission."""
+    """Each database change, with the events that could have made it and the actor of the latest.
+
+    An event is evidence if it falls between the two runs, is in that database and mentions holder and permission.
+    """
     database = ["instance_id", "run_id", "_database"]
     change, copied = [*database, "_principal", "_permission"], ("permission_change", *DATABASE_GRANT)
-    keys = {
-        "_database": fold("database_name"),
-        "_principal": fold("principal_name"),
-        "_permission": fold("permission_name"),
-    }
+    keys = {f"_{part}": fold(f"{part}_name") for part in ("database", "principal", "permission")}
     changes = materialize(database_changes.withColumns(keys).select(*change, *copied))
     statements = _successful_statements(history, schedule, fold("database_name").alias("_database"))
     mentions = join_containing(statements, changes, database, "_text", "_principal")
-    explained = (
-        join_containing(mentions, changes, [*database, "_principal"], "_text", "_permission").select(*change).distinct()
-    )
-    return changes.join(explained, change, "left_anti").select("instance_id", "run_id", *copied)
+    matches = join_containing(mentions, changes, [*database, "_principal"], "_text", "_permission")
+    return _with_evidence(changes, matches, change).select("instance_id", "run_id", *copied, *_EVIDENCE)
+
+
+def unaudited_database_changes(
+    database_changes: DataFrame, history: DataFrame, schedule: Schedule = WEEKLY
+) -> DataFrame:
+    """The database changes for which the log holds no evidence at all."""
+    return database_change_attribution(database_changes, history, schedule).where("evidence = 0").drop(*_EVIDENCE)
 
 
 def unprivileged_actors(server_grants: DataFrame, history: DataFrame, schedule: Schedule = WEEKLY) -> DataFrame:
@@ -97,3 +104,29 @@ def unprivileged_actors(server_grants: DataFrame, history: DataFrame, schedule:
         .groupBy(*login)
         .agg(F.expr("sum(events) AS events"), F.expr("any(has_role IS NOT NULL) AS listed"))
     )
+
+
+def disabled_login_activity(server_principals: DataFrame, history: DataFrame, schedule: Schedule = WEEKLY) -> DataFrame:
+    """The logins that made security changes between two runs although both runs found them disabled.
+
+    Either someone enabled them just for the occasion, or a connection outlived the disabling.
+    """
+    login_run = ["instance_id", "run_id", "principal"]
+    disabled_throughout = (
+        server_principals.select("instance_id", "capture", fold("name").alias("principal"), "is_disabled")
+        .withColumn("run_id", F.expr("explode(array(capture, capture + 1))"))
+        .groupBy(*login_run)
+        .agg(F.expr("every(is_disabled IS TRUE) AND min(capture) < max(capture) AS throughout"))
+        .where("throughout")
+    )
+    return (
+        history.where("succeeded")
+        .withColumns({"run_id": schedule.next_run("event_time"), "principal": fold("session_server_principal_name")})
+        .groupBy(*login_run)
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("min(event_time) AS first_time"),
+            F.expr("max(event_time) AS last_time"),
+        )
+        .join(disabled_throughout, login_run, "left_semi")
+    )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold
-from grantwatch.functions.times import WEEKLY, Schedule, day_of, interval, moment, whole_seconds_between
+from grantwatch.functions.times import WEEKLY, Schedule, day_of, interval, whole_seconds_between
 from grantwatch.operators.joins import join_dimension
-from grantwatch.operators.ordering import running
+from grantwatch.operators.ordering import running, with_next_time
+from grantwatch.workspace import materialize
 
 _ONE_DAY = timedelta(days=1)
 
@@ -99,26 +100,26 @@ def impersonated_activity(history: DataFrame, switches: DataFrame, schedule: Sch
 def memberships_between_snapshots(history: DataFrame, schedule: Schedule = WEEKLY) -> DataFrame:
     """The role memberships that were given and taken back before any run could see them."""
     membership = ["instance_id", "database_name", "role_name", "member"]
-    action = fold("action_name")
     moves = (
-        history.where(F.col("succeeded") & action.isin("add member", "drop member"))
+        history.where("succeeded")
         .select(
             "instance_id",
             fold("database_name").alias("database_name"),
             fold("object_name").alias("role_name"),
             fold("target_server_principal_name").alias("member"),
+            fold("action_name").alias("action"),
             schedule.last_run("event_time").alias("last_run"),
             "event_time",
-            F.when(action == "drop member", F.col("event_time")).alias("drop_time"),
         )
+        .where("action IN ('add member', 'drop member')")
         .dropna(subset=membership)
         .distinct()
+        .transform(materialize)
     )
-    # Going back in time, with an add ahead of a drop at the same moment, the earliest drop seen is the next one.
-    backwards = [moment(schedule.origin) - F.col("event_time"), F.col("drop_time")]
+    adds, drops = moves.where("action = 'add member'"), moves.where("action = 'drop member'")
     return (
-        running(moves, [*membership, "last_run"], backwards, F.min, "drop_time", "dropped_at")
-        .where("drop_time IS NULL AND dropped_at IS NOT NULL")
+        with_next_time(adds, drops, [*membership, "last_run"], "event_time", "dropped_at")
+        .where("dropped_at IS NOT NULL")
         .selectExpr(*membership, "event_time AS added_at", "dropped_at")
         .withColumn("held_seconds", whole_seconds_between("added_at", "dropped_at"))
     )

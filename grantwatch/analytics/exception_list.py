@@ -42,12 +42,11 @@ def exception_candidates(history: DataFrame, min_days: int = 3) -> DataFrame:
     )
     return (
         routine.where("principal IS NOT NULL AND left(statement, 1) NOT IN ('', ' ')")
-        .groupBy("principal", "statement", "day", "instance_id")
-        .agg(F.expr("count(*) AS events"))
         .groupBy("principal", "statement")
         .agg(
-            F.expr("count(DISTINCT day) AS days"),
-            F.expr("sum(events) AS events"),
+            # The calendar bounds this set. A second DISTINCT would shuffle every statement twice more.
+            F.expr("CAST(size(collect_set(day)) AS BIGINT) AS days"),
+            F.expr("count(*) AS events"),
             F.expr("count(DISTINCT instance_id) AS instances"),
         )
         .where(f"days >= {min_days}")

@@ -60,21 +60,31 @@ def _names_in(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_NAME), 0)
 
 
+def _with_command_parts(commands: DataFrame) -> DataFrame:
+    """Add a column for each part of ``command``, matching it only once. No name contains a CR, so one divides them."""
+    groups = "\r".join(f"${number}" for number in range(1, len(_COMMAND_PARTS) + 1))
+    divided = F.regexp_replace(F.replace("command", F.lit("\r"), F.lit(" ")), _COMMAND, groups)
+    parts = (f"_parts[{index}] AS {name}" for index, name in enumerate(_COMMAND_PARTS))
+    return commands.withColumn("_parts", F.split(divided, "\r")).selectExpr(*commands.columns, *parts)
+
+
 def permission_commands(statements: DataFrame) -> DataFrame:
     """One row per command, permission, grantee and column in each ``statement``, with all names folded.
 
     Comments, string literals and quoted names are skipped, so a command that is only mentioned has no effect.
     An object without a schema takes the event's.
     """
-    code = F.regexp_replace(F.lower("statement"), _NOT_CODE, "$1 ")
+    text = F.lower("statement")
+    has_verb = text.contains("grant") | text.contains("deny") | text.contains("revoke")
+    code = F.regexp_replace(text, _NOT_CODE, "$1 ")
     commands = F.regexp_extract_all(code, F.lit(rf"{_QUOTED_NAME}|\b({_COMMAND})"), 1)
-    parts = {name: F.regexp_extract("command", _COMMAND, group) for group, name in enumerate(_COMMAND_PARTS, 1)}
     on_schema = F.col("securable") == "schema"
     listed_columns = F.concat(F.regexp_extract("permission", r"(?s)\(.*", 0), "columns")
     return (
-        statements.select("*", F.posexplode(commands).alias("position", "command"))
+        statements.where(has_verb)
+        .select("*", F.posexplode(commands).alias("position", "command"))
         .where("command <> ''")
-        .withColumns(parts)
+        .transform(_with_command_parts)
         .withColumn("permission", F.explode(F.regexp_extract_all("permissions", F.lit(_PERMISSION), 0)))
         .withColumn("grantee", F.explode(_names_in("grantees")))
         .withColumn("column_name", F.explode_outer(_names_in(listed_columns)))

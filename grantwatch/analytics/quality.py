@@ -1,6 +1,8 @@
 """Checks that explain missing, doubled and false rows before anybody acts on them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold
@@ -21,9 +23,8 @@ from grantwatch.sources.exports import Catalog, Lookups
 def _missing_principals(catalog: Catalog, level: str) -> DataFrame:
     def references(rows: DataFrame, table: str) -> DataFrame:
         columns = [name for name in rows.columns if name.endswith("_principal_id")]
-        return rows.unpivot(catalog.scope, columns, "column_name", "principal_id").withColumn(
-            "source_table", F.lit(table)
-        )
+        ids = rows.unpivot(catalog.scope, columns, "column_name", "principal_id")
+        return ids.withColumn("source_table", F.lit(table))
 
     key = [*catalog.scope, "principal_id"]
     return (
@@ -45,6 +46,29 @@ def missing_principals(server: Catalog, database: Catalog) -> DataFrame:
     )
 
 
+def incomplete_exports(tables: Mapping[str, DataFrame], last_capture: int, at_least: float = 0.5) -> DataFrame:
+    """The tables for which an instance delivered less than the share ``at_least`` of its previous capture's rows.
+
+    The ``finding`` is ``instance_absent`` if it delivered nothing at all, else ``missing`` or ``shrunk``. A run
+    would log each lacking catalog row as revoked, so this check belongs before it.
+    """
+    origins = (rows.selectExpr("instance_id", "capture", f"'{name}' AS source_table") for name, rows in tables.items())
+    delivered = F.sum("row_count").over(Window.partitionBy("instance_id", "capture"))
+    finding = F.when(delivered == 0, "instance_absent").when(F.col("row_count") == 0, "missing").otherwise("shrunk")
+    keys = ["instance_id", "capture", "source_table"]
+    return (
+        union_all(*origins)
+        .groupBy(*keys)
+        .count()
+        .selectExpr("instance_id", "source_table", "count", "posexplode(array(capture, capture + 1)) AS (age, capture)")
+        .where(f"capture <= {last_capture}")
+        .groupBy(*keys)
+        .agg(F.expr("sum(if(age = 1, count, 0)) AS previous_rows"), F.expr("sum(if(age = 0, count, 0)) AS row_count"))
+        .withColumn("finding", finding)
+        .where(f"row_count < {at_least} * previous_rows")
+    )
+
+
 def lookup_coverage(events: DataFrame, lookups: Lookups) -> DataFrame:
     """Each action and class code in use, with the number of names that its lookup has for it."""
     usage = (

@@ -11,15 +11,17 @@ from grantwatch.analytics import (
     detections,
     drift,
     exception_list,
+    ownership,
+    passwords,
+    privileges,
     quality,
     reach,
     reviews,
     statements,
 )
 from grantwatch.analytics.object_permissions import object_permissions
-from grantwatch.functions.times import WEEKLY
 from grantwatch.plans.fleet import Fleet
-from grantwatch.sources.exports import at_captures, latest_capture
+from grantwatch.sources.exports import DATABASE_TABLES, SERVER_TABLES, at_captures, latest_capture
 
 
 def catalog_integrity_check(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -28,6 +30,13 @@ def catalog_integrity_check(spark: SparkSession, exports_dir: str) -> DataFrame:
     return quality.missing_principals(fleet.server_catalog(), fleet.database_catalog())
 
 
+def export_completeness_check(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Exports that an instance left out or delivered at under half their previous size."""
+    fleet = Fleet(spark, exports_dir)
+    names = (*SERVER_TABLES, *DATABASE_TABLES, "audit_targets", "audit_events")
+    return quality.incomplete_exports({name: fleet.table(name) for name in names}, fleet.last_run)
+
+
 def lookup_coverage_check(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Action and class codes that the lookups do not know or name twice, which drop or double events."""
     fleet = Fleet(spark, exports_dir)
@@ -95,7 +104,7 @@ def login_directory_mismatches(spark: SparkSession, exports_dir: str) -> DataFra
 def idle_role_holders(spark: SparkSession, exports_dir: str, idle_for: timedelta = timedelta(days=14)) -> DataFrame:
     """Enabled logins that hold server roles but showed no audited activity for some time before the last run."""
     fleet = Fleet(spark, exports_dir)
-    idle_since = WEEKLY.time_of(fleet.last_run) - WEEKLY.utc_offset - idle_for
+    idle_since = fleet.schedule.time_of(fleet.last_run) - fleet.schedule.utc_offset - idle_for
     return accounts.idle_role_holders(fleet.server_catalog().at(fleet.last_run), fleet.events(), idle_since)
 
 
@@ -127,19 +136,49 @@ def similar_logins(spark: SparkSession, exports_dir: str) -> DataFrame:
 def server_change_attribution(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Who most likely made each server access change, going by the audit log."""
     fleet = Fleet(spark, exports_dir)
-    return attribution.server_change_attribution(fleet.server_changes(), fleet.history())
+    return attribution.server_change_attribution(fleet.server_changes(), fleet.history(), fleet.schedule)
+
+
+def database_change_attribution(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Who most likely made each database access change, going by the audit log."""
+    fleet = Fleet(spark, exports_dir)
+    return attribution.database_change_attribution(fleet.database_changes(), fleet.history(), fleet.schedule)
 
 
 def unaudited_database_changes(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Database access changes that no audit event explains: a sign of gaps in auditing, or of tampering."""
     fleet = Fleet(spark, exports_dir)
-    return attribution.unaudited_database_changes(fleet.database_changes(), fleet.history())
+    return attribution.unaudited_database_changes(fleet.database_changes(), fleet.history(), fleet.schedule)
 
 
 def unprivileged_actors(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Logins that made security changes while the snapshot in force showed them with no server role."""
     fleet = Fleet(spark, exports_dir)
-    return attribution.unprivileged_actors(fleet.server_grants(), fleet.history())
+    return attribution.unprivileged_actors(fleet.server_grants(), fleet.history(), fleet.schedule)
+
+
+def disabled_login_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Logins that made security changes between two runs that both found them disabled."""
+    fleet = Fleet(spark, exports_dir)
+    return attribution.disabled_login_activity(fleet.table("server_principals"), fleet.history(), fleet.schedule)
+
+
+def password_ages(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """How long each enabled password login had gone without a logged password change at the last run."""
+    fleet = Fleet(spark, exports_dir)
+    logins = at_captures(fleet.table("server_principals"), fleet.last_run)
+    return passwords.password_ages(logins, fleet.history(), fleet.schedule.time_of(fleet.last_run))
+
+
+def password_takeovers(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Logins that made a security change within an hour of someone else setting their password."""
+    return passwords.password_takeovers(Fleet(spark, exports_dir).history())
+
+
+def object_ownership(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The present owner of each database, schema and object that changed hands, and whether that login is live."""
+    fleet = Fleet(spark, exports_dir)
+    return ownership.object_ownership(fleet.history(), at_captures(fleet.table("server_principals"), fleet.last_run))
 
 
 def self_grants(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -155,12 +194,13 @@ def failure_bursts(spark: SparkSession, exports_dir: str) -> DataFrame:
 def impersonated_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Who made changes under another login's identity, and whether the log holds the switch to it."""
     fleet = Fleet(spark, exports_dir)
-    return detections.impersonated_activity(fleet.history(), fleet.impersonations())
+    return detections.impersonated_activity(fleet.history(), fleet.impersonations(), fleet.schedule)
 
 
 def memberships_between_snapshots(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Role memberships given and taken back between two runs, which no snapshot can show."""
-    return detections.memberships_between_snapshots(Fleet(spark, exports_dir).history())
+    fleet = Fleet(spark, exports_dir)
+    return detections.memberships_between_snapshots(fleet.history(), fleet.schedule)
 
 
 def daily_activity_cube(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -214,6 +254,21 @@ def effective_database_permissions(spark: SparkSession, exports_dir: str) -> Dat
     return reach.effective_database_permissions(Fleet(spark, exports_dir).database_catalog().latest()).drop("capture")
 
 
+def effective_server_permissions(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The server permissions held directly or through nested roles, which shows redundant direct grants."""
+    return reach.effective_server_permissions(Fleet(spark, exports_dir).server_catalog().latest()).drop("capture")
+
+
+def administrator_logins(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The logins with full control of their instance, including those that have it only through nested roles."""
+    return privileges.administrator_logins(Fleet(spark, exports_dir).server_catalog().latest())
+
+
+def duty_conflicts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Database principals that hold two roles which should be in different hands, directly or through other roles."""
+    return privileges.duty_conflicts(Fleet(spark, exports_dir).database_catalog().latest())
+
+
 def inherited_access_changes(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Server roles gained or lost through nested roles, which the change log does not show for the login."""
     fleet = Fleet(spark, exports_dir)

@@ -78,6 +78,11 @@ def effective_database_permissions(database: Catalog) -> DataFrame:
     return effective_permissions(database, filter_database_class(direct_grants(database)), "permission_name")
 
 
+def effective_server_permissions(server: Catalog) -> DataFrame:
+    """The server permissions that each principal holds, directly or through nested roles."""
+    return effective_permissions(server, direct_grants(server), "permission_name", "permission_type")
+
+
 def inherited_access_changes(server: Catalog, run_ids: Iterable[int]) -> DataFrame:
     """The roles that a principal gained or lost through another role, which no one-hop snapshot shows for it."""
     pair = [F.col(name) for name in ("instance_id", "source", "target")]
@@ -97,9 +102,9 @@ def inherited_access_changes(server: Catalog, run_ids: Iterable[int]) -> DataFra
 def impersonation_reach(switches: DataFrame) -> DataFrame:
     """Every identity that a login could assume on an instance by chaining switches that have succeeded there."""
     edges = switches.select(
-        "instance_id", fold("server_principal_name").alias("source"), fold(
-            "target_server_principal_name"
-        ).alias("target")
+        "instance_id",
+        fold("server_principal_name").alias("source"),
+        fold("target_server_principal_name").alias("target"),
     )
     paths = reachable(edges.where("source <> '' AND target <> ''"), ["instance_id"])
     return paths.selectExpr("instance_id", "source AS login", "target AS reaches", "hops")

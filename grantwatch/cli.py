@@ -1,21 +1,22 @@
-"""The command line: run the audit and its companion jobs, or ask one of the ready-made queries."""
+"""The command line: run the audit and its companion jobs, look into a store, or ask a ready-made query."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantwatch.analytics import queries as analytics
 from grantwatch.functions.patterns import EVERYTHING
-from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.jobs import queries as jobs
-from grantwatch.jobs.audit import RUN_COUNTS, run_audit
+from grantwatch.jobs.access import compact_snapshots, merge_current_access
+from grantwatch.jobs.audit import RUN_COUNTS, finished_runs, run_audit
 from grantwatch.jobs.events import backfill_late_events
-from grantwatch.jobs.intake import read_events
+from grantwatch.jobs.intake import read_events, validate_events
 from grantwatch.jobs.policy import install_policy, upgrade_specification
+from grantwatch.jobs.reports import spool_messages
+from grantwatch.jobs.upkeep import history_discrepancies, stored_state
 from grantwatch.models import queries as models
 from grantwatch.plans import queries as plans
 from grantwatch.session import build_session
@@ -25,6 +26,9 @@ from grantwatch.sources.store import Store
 from grantwatch.streaming import activity, alerts, ingest, memberships
 from grantwatch.streaming.feeds import read_feed
 from grantwatch.streaming.sinks import catch_up
+from grantwatch.tables import DATABASE
+from grantwatch.views import register_views
+from grantwatch.workspace import materialize, scratch_scope
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -33,7 +37,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__
 }
 
-# Each streaming job, the table that it follows, and whether it needs the lookups.
+# Each streaming job, the table that it follows, and whether it decodes events.
 STREAMS = {
     "history": (ingest.ingest_stream, "audit_events", True),
     "distinct-events": (ingest.deduplicate_stream, "audit_events", False),
@@ -45,11 +49,15 @@ STREAMS = {
 }
 
 
-def _schedule(options: argparse.Namespace) -> Schedule:
-    return Schedule(options.origin, options.period_days, timedelta(hours=options.utc_offset_hours))
+def _emit(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        export_writer(result, options.format).save(options.output)
+    else:
+        result.show(options.rows, truncate=60)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Audit every capture that the store has not seen."""
     summary = run_audit(
         spark,
         options.exports,
@@ -59,86 +67,132 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.recipients,
         options.audit_path,
         null_safe=options.null_safe,
-        schedule=_schedule(options),
     )
     totals = [F.count("*").alias("instances"), *(F.sum(name).alias(name) for name in RUN_COUNTS)]
     summary.groupBy("id_snap", "status").agg(*totals).orderBy(F.desc("id_snap")).show()
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Insert the late events that polling lost."""
     exports, store = Exports(spark, options.exports), Store(spark, options.store)
     events = read_events(store, exports, options.audit_path)
-    print(f"{backfill_late_events(store, events, exports.lookups(), _schedule(options)).count()} events inserted")
+    print(f"{backfill_late_events(store, events, exports.lookups(), exports.schedule).count()} events inserted")
+
+
+def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Set aside the events that break a column limit."""
+    store = Store(spark, options.store)
+    verdicts = validate_events(store, read_events(store, Exports(spark, options.exports), options.audit_path))
+    verdicts.groupBy("verdict").agg(F.sum("events").alias("events")).orderBy(F.desc("events")).show(truncate=False)
 
 
 def _policy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store and update the audit specification."""
     targets, store = Exports(spark, options.exports).targets(), Store(spark, options.store)
     install_policy(store, targets)
     upgrade_specification(store, targets, latest_capture(targets)).groupBy("change").count().show()
 
 
+def _access(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Update current access and grant lifetimes from the finished runs."""
+    store = Store(spark, options.store)
+    runs = finished_runs(store)
+    if not runs:
+        raise SystemExit(f"{store.root} holds no finished run.")
+    snapshots = store.read(DATABASE.snapshots)
+    merge_current_access(store, snapshots, store.read(DATABASE.change_log), runs)
+    compact_snapshots(store, snapshots, runs[-1], Exports(spark, options.exports).schedule)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, table, needs_lookups = STREAMS[options.job]
-    feed = read_feed(spark, options.landing, table, options.format)
-    lookups = [Exports(spark, options.exports).lookups()] if needs_lookups else []
-    writer = job(feed, *lookups, Store(spark, options.store))
+    """Process the files that land in a folder."""
+    job, table, decodes = STREAMS[options.job]
+    exports = Exports(spark, options.exports)
+    rules = {"lookups": exports.lookups(), "schedule": exports.schedule} if decodes else {}
+    writer = job(read_feed(spark, options.landing, table, options.format), store=Store(spark, options.store), **rules)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
         catch_up(writer)
 
 
+def _spool(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a run's reports as files for a mail agent."""
+    store = Store(spark, options.store)
+    spool_messages(store, options.run or max(finished_runs(store), default=0), options.output)
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show each instance's snapshot ids and high-water mark."""
+    _emit(stored_state(Store(spark, options.store), Exports(spark, options.exports).schedule), options)
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fail if stored history has gone missing or been added to."""
+    with scratch_scope(spark):
+        found = materialize(history_discrepancies(Store(spark, options.store)))
+        if not found.isEmpty():
+            _emit(found, options)
+            raise SystemExit("The stored history differs from what its runs recorded.")
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ask the store's tables a question in Spark SQL."""
+    register_views(Store(spark, options.store))
+    _emit(spark.sql(options.statement), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.exports)
-    if options.output:
-        export_writer(result, options.format).save(options.output)
-    else:
-        result.show()
+    """Answer a ready-made query from the exports alone."""
+    with scratch_scope(spark):
+        _emit(QUERIES[options.name](spark, options.exports), options)
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--exports", required=True, help="folder of exported tables")
-    folders.add_argument("--store", required=True, help="folder in which the results are kept")
-
-    log = argparse.ArgumentParser(add_help=False)
+    exports, store, log, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    exports.add_argument("--exports", required=True, help="folder of exported tables")
+    store.add_argument("--store", required=True, help="folder in which the results are kept")
     log.add_argument("--audit-path", help="wildcard for audit files, in place of the exported events")
-    log.add_argument("--origin", type=datetime.fromisoformat, default=WEEKLY.origin, help="local time of run 0")
-    log.add_argument("--period-days", type=int, default=WEEKLY.period_days, help="days between runs")
-    log.add_argument("--utc-offset-hours", type=float, default=WEEKLY.utc_offset / timedelta(hours=1))
+    result.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
+    result.add_argument("--format", choices=FORMATS, default="parquet")
+    result.add_argument("--rows", type=int, default=20, help="number of rows to show")
 
     parser = argparse.ArgumentParser(prog="grantwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", parents=[folders, log], help="audit every capture that the store has not seen")
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser, **layout) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__, **layout)
+        added.set_defaults(action=action)
+        return added
+
+    run = command("run", _run, exports, store, log)
     run.add_argument("--login-pattern", default=EVERYTHING)
     run.add_argument("--database-pattern", default=EVERYTHING)
     run.add_argument("--recipients", help="without them, no report is queued")
     run.add_argument("--null-safe", action="store_true", help="do not log unnamed logins as changed in every run")
-    run.set_defaults(action=_run)
-
-    backfill = commands.add_parser("backfill", parents=[folders, log], help="insert the late events that polling lost")
-    backfill.set_defaults(action=_backfill)
 
-    policy = commands.add_parser("policy", parents=[folders], help="store and update the audit specification")
-    policy.set_defaults(action=_policy)
+    command("backfill", _backfill, exports, store, log)
+    command("validate", _validate, exports, store, log)
+    command("policy", _policy, exports, store)
+    command("access", _access, exports, store)
 
-    stream = commands.add_parser("stream", parents=[folders], help="process the files that land in a folder")
+    stream = command("stream", _stream, exports, store)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder or wildcard to follow")
     stream.add_argument("--format", choices=FORMATS, default="parquet")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
-    stream.set_defaults(action=_stream)
 
-    catalogue = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in sorted(QUERIES.items()))
-    query = commands.add_parser(
-        "query", help="answer a ready-made query", epilog=catalogue, formatter_class=argparse.RawTextHelpFormatter
-    )
+    spool = command("spool", _spool, store)
+    spool.add_argument("--output", required=True, help="new folder for the messages")
+    spool.add_argument("--run", type=int, help="without it, the last finished run")
+
+    command("status", _status, exports, store, result)
+    command("verify", _verify, store, result)
+    command("sql", _sql, store, result).add_argument("statement")
+
+    menu = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in sorted(QUERIES.items()))
+    query = command("query", _query, exports, result, epilog=menu, formatter_class=argparse.RawTextHelpFormatter)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries listed below")
-    query.add_argument("--exports", required=True, help="folder of exported tables")
-    query.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
-    query.add_argument("--format", choices=FORMATS, default="parquet")
-    query.set_defaults(action=_query)
     return parser
 
 

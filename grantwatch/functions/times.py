@@ -4,6 +4,7 @@
 those that fall into a daylight-saving gap, so they are avoided throughout.
 """
 
+import json
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
@@ -30,6 +31,11 @@ def day_of(times: Column | str) -> Column:
     return _column(times).cast("date")
 
 
+def hour_of(times: Column | str) -> Column:
+    """The number of whole hours from the start of 1970."""
+    return F.unix_date(day_of(times)) * 24 + F.hour(times)
+
+
 def week_of(times: Column | str) -> Column:
     """The number of whole weeks from the start of 1970, by which long-lived tables are partitioned."""
     return F.floor(F.unix_date(day_of(times)) / 7).cast("int")
@@ -54,13 +60,20 @@ def format_date(times: Column | str) -> Column:
 class Schedule:
     """When the audit runs. Run ``n`` audits capture ``n``, ``n`` periods after ``origin``, in local time.
 
-    Audit logs are written in UTC. The offset to local time is fixed, and must not change during a store's life.
+    Audit logs are written in UTC. The offset to local time is fixed, and cannot change during a store's life.
     """
 
     origin: datetime = datetime(2024, 3, 1, 2)
     period_days: int = 7
     utc_offset: timedelta = timedelta(hours=2)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Schedule":
+        """Read ``{"origin": "2024-03-01 02:00", "period_days": 7, "utc_offset_hours": 2}``."""
+        settings = json.loads(text)
+        utc_offset = timedelta(hours=settings["utc_offset_hours"])
+        return cls(datetime.fromisoformat(settings["origin"]), settings["period_days"], utc_offset)
+
     def time_of(self, run_id: int) -> datetime:
         """The local time of one run."""
         return self.origin + timedelta(days=self.period_days * run_id)

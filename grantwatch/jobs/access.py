@@ -1,12 +1,13 @@
 """Compact tables of database access: what is held now, and what was held when."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import folded
-from grantwatch.functions.times import WEEKLY, Schedule
+from grantwatch.functions.times import WEEKLY, Schedule, moment
 from grantwatch.jobs.history import pending_runs
 from grantwatch.operators.versions import GRANT
 from grantwatch.sources.store import Store, Transaction
@@ -41,9 +42,8 @@ def merge_current_access(store: Store, snapshots: DataFrame, change_log: DataFra
         baseline = _grants(snapshots.where(f"id_snap = {BASELINE_RUN}"))
         _publish_access(store, baseline.withColumn("since_run", F.lit(BASELINE_RUN)), BASELINE_RUN)
     for run_id in pending_runs(store, CURRENT_ACCESS, run_ids):
-        _publish_access(
-            store, apply_changes(store.read(CURRENT_ACCESS), change_log.where(f"run_id = {run_id}")), run_id
-        )
+        merged = apply_changes(store.read(CURRENT_ACCESS), change_log.where(f"run_id = {run_id}"))
+        _publish_access(store, merged, run_id)
 
 
 def grant_lifetimes(snapshots: DataFrame, last_snap: int, schedule: Schedule = WEEKLY) -> DataFrame:
@@ -61,6 +61,12 @@ def grant_lifetimes(snapshots: DataFrame, last_snap: int, schedule: Schedule = W
     )
 
 
+def access_at(lifetimes: DataFrame, local_time: datetime) -> DataFrame:
+    """The grants that the latest snapshot at or before a local time held."""
+    then = moment(local_time)
+    return lifetimes.where((F.col("valid_from") <= then) & F.coalesce(F.col("valid_to") > then, F.lit(True)))
+
+
 def compact_snapshots(store: Store, snapshots: DataFrame, last_snap: int, schedule: Schedule = WEEKLY) -> None:
     """Replace the table of lifetimes, from which every snapshot can be had again in a fraction of the space."""
     transaction = Transaction(store)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from grantwatch.concurrency import concurrently
 from grantwatch.functions.patterns import EVERYTHING
-from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.jobs.events import append_new_events
 from grantwatch.jobs.history import HistoryTransaction, pending_runs
 from grantwatch.jobs.intake import read_events
@@ -57,7 +56,6 @@ class AuditSettings:
     database_pattern: str = EVERYTHING
     recipients: str | None = None
     null_safe: bool = False
-    schedule: Schedule = WEEKLY
 
 
 class AuditRun:
@@ -69,37 +67,38 @@ class AuditRun:
         self.events = events
         self.run_id = run_id
         self.settings = settings
+        self.schedule = exports.schedule
         self.is_baseline = run_id <= 1
         self.transaction = HistoryTransaction(store, run_id)
 
     def snapshot_servers(self) -> DataFrame:
         """Store who holds what at server level."""
         catalog, directory, settings = self.exports.server_catalog(), self.exports.directory(), self.settings
-        return append_server_snapshot(self.transaction, catalog, directory, settings.login_pattern, settings.schedule)
+        return append_server_snapshot(self.transaction, catalog, directory, settings.login_pattern, self.schedule)
 
     def snapshot_databases(self) -> DataFrame:
         """Store who holds what in each database, and quarantine the grants that lead nowhere."""
         catalog, directory, settings = self.exports.database_catalog(), self.exports.directory(), self.settings
         return append_database_snapshot(
-            self.transaction, catalog, directory, settings.login_pattern, settings.database_pattern, settings.schedule
+            self.transaction, catalog, directory, settings.login_pattern, settings.database_pattern, self.schedule
         )
 
     def load_events(self) -> DataFrame:
         """Store the events that are newer than each instance's high-water mark."""
-        return append_new_events(self.transaction, self.events, self.exports.lookups(), self.settings.schedule)
+        return append_new_events(self.transaction, self.events, self.exports.lookups(), self.schedule)
 
     def log_changes(self, level: Level, snapshot: DataFrame) -> DataFrame:
         """Store how this run's snapshot differs from the previous run's."""
         if self.is_baseline:
             return no_rows(self.store.spark, level.change_log.schema)
         both = snapshot.unionByName(read_snapshot(self.store, level, self.run_id - 1))
-        changes = change_log(both, level, [self.run_id], self.settings.null_safe, self.settings.schedule)
+        changes = change_log(both, level, [self.run_id], self.settings.null_safe, self.schedule)
         return self.transaction.append_numbered(level.change_log, changes)
 
     def queue_reports(self, server_log: DataFrame, database_log: DataFrame, history: DataFrame) -> None:
         """Store a message for each instance on which the run found something."""
         if self.settings.recipients:
-            subjects = report_subjects(at_captures(self.exports.targets(), self.run_id), self.settings.schedule)
+            subjects = report_subjects(at_captures(self.exports.targets(), self.run_id), self.schedule)
             messages = compose_messages(server_log, database_log, history, subjects, self.settings.recipients)
             self.transaction.append(OUTBOX, messages)
 
@@ -112,7 +111,7 @@ class AuditRun:
         ]
         facts = {
             "id_snap": F.lit(self.run_id),
-            "run_time": self.settings.schedule.run_time(F.lit(self.run_id)),
+            "run_time": self.schedule.run_time(F.lit(self.run_id)),
             "login_pattern": F.lit(self.settings.login_pattern),
             "database_pattern": F.lit(self.settings.database_pattern),
             "status": F.lit("baseline" if self.is_baseline else "compared"),
@@ -137,6 +136,11 @@ class AuditRun:
             self.transaction.commit()
 
 
+def finished_runs(store: Store) -> list[int]:
+    """The ids of the runs that the store has committed, in rising order."""
+    return [commit["progress"][RUNS.name] for commit in store.commits() if RUNS.name in commit["progress"]]
+
+
 def run_summary(store: Store) -> DataFrame:
     """What each finished run stored for each instance that was in its capture."""
     return store.read(RUNS).where("in_catalog").select("instance_id", "id_snap", "status", *RUN_COUNTS, "reported")
@@ -152,7 +156,6 @@ def run_audit(
     audit_path: str | None = None,
     *,
     null_safe: bool = False,
-    schedule: Schedule = WEEKLY,
     through: int | None = None,
 ) -> DataFrame:
     """Audit every capture that the store has not seen, up to ``through``, and return the summary of all runs.
@@ -160,7 +163,7 @@ def run_audit(
     ``audit_path`` is a wildcard for exported audit files; without it, events come from the exports' own table.
     :class:`AuditSettings` explains the other options.
     """
-    settings = AuditSettings(login_pattern, database_pattern, recipients, null_safe, schedule)
+    settings = AuditSettings(login_pattern, database_pattern, recipients, null_safe)
     exports, store = Exports(spark, exports_dir), Store(spark, store_dir)
     store.create(*HISTORY_TABLES, DANGLING_GRANTS, OUTBOX, RUNS, TALLIES)
     captures = captures_in(exports.table("server_principals"))

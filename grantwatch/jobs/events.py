@@ -14,6 +14,16 @@ from grantwatch.tables import AUDIT_HISTORY, EVENT_HISTORY
 from grantwatch.workspace import scratch_scope
 
 _LAST_POLL = "last_poll"
+_UTC_OFFSET = "utc_offset_seconds"
+
+
+def _append_to_history(transaction: HistoryTransaction, rows: DataFrame, schedule: Schedule) -> DataFrame:
+    """Append events in local time. Another offset than before would move every mark, and so lose or double events."""
+    offset = schedule.utc_offset.total_seconds()
+    if transaction.store.progress(_UTC_OFFSET, offset) != offset:
+        raise ValueError(f"The history in {transaction.store.root} was written with a different offset from UTC.")
+    transaction.progress[_UTC_OFFSET] = offset
+    return transaction.append_numbered(AUDIT_HISTORY, rows)
 
 
 def _unsettled_events(transaction: HistoryTransaction, events: DataFrame, lookups: Lookups) -> DataFrame:
@@ -40,19 +50,18 @@ def append_new_events(
     transaction: HistoryTransaction, events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY
 ) -> DataFrame:
     """Add the accepted events that are later than their instance's last stored one."""
-    newer = events_after_mark(
-        _unsettled_events(transaction, events, lookups), stored_marks(transaction.store, schedule)
-    )
+    unsettled = _unsettled_events(transaction, events, lookups)
+    newer = events_after_mark(unsettled, stored_marks(transaction.store, schedule))
     rows = as_history(accept_events(newer, lookups), f"{transaction.run_id} AS id_snap", schedule=schedule)
-    return transaction.append_numbered(AUDIT_HISTORY, rows)
+    return _append_to_history(transaction, rows, schedule)
 
 
-def poll_events(store: Store, exports: Exports, schedule: Schedule = WEEKLY) -> None:
+def poll_events(store: Store, exports: Exports) -> None:
     """Poll once for each capture that has not been polled, reading the lookups afresh every time."""
     for run_id in pending_runs(store, AUDIT_HISTORY, captures_in(exports.events())):
         with scratch_scope(store.spark):
             transaction = HistoryTransaction(store, run_id)
-            append_new_events(transaction, exports.events(), exports.lookups(), schedule)
+            append_new_events(transaction, exports.events(), exports.lookups(), exports.schedule)
             transaction.commit()
 
 
@@ -62,7 +71,7 @@ def seed_history(store: Store, events: DataFrame, lookups: Lookups, schedule: Sc
         return
     with scratch_scope(store.spark):
         transaction = HistoryTransaction(store, latest_capture(events))
-        transaction.append_numbered(AUDIT_HISTORY, polled_history(events, lookups, schedule))
+        _append_to_history(transaction, polled_history(events, lookups, schedule), schedule)
         transaction.commit()
 
 
@@ -90,6 +99,6 @@ def backfill_late_events(store: Store, events: DataFrame, lookups: Lookups, sche
     with scratch_scope(store.spark):
         transaction = HistoryTransaction(store, last_run)
         missing = missing_events(wanted, store.read(AUDIT_HISTORY)).withColumn("id_snap", F.lit(last_run))
-        inserted = transaction.append_numbered(AUDIT_HISTORY, missing)
+        inserted = _append_to_history(transaction, missing, schedule)
         transaction.commit()
     return inserted

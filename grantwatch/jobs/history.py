@@ -1,7 +1,7 @@
 """Appending numbered rows to the history tables.
 
 Each commit also stores a tally of the rows it added, per table and instance. The next run takes its last ids and
-high-water marks from these, so its cost does not grow with the length of the history.
+high-water marks from these, so it never has to scan the history.
 """
 
 from collections.abc import Iterable, Mapping
@@ -46,8 +46,8 @@ def _tallies_of(store: Store, table: HistoryTable) -> DataFrame:
 
 
 def last_ids(store: Store, table: HistoryTable) -> DataFrame:
-    """The highest ``id`` that each instance has in a stored table."""
-    return _tallies_of(store, table).groupBy("instance_id").agg(F.expr("max(last_id) AS id"))
+    """The last ``id`` that each earlier run gave to each instance in a stored table."""
+    return _tallies_of(store, table).selectExpr("instance_id", "last_id AS id")
 
 
 def stored_marks(store: Store, schedule: Schedule = WEEKLY) -> DataFrame:

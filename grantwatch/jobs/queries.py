@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantwatch.concurrency import concurrently
-from grantwatch.jobs import access, events, intake, policy, reports, snapshots
+from grantwatch.jobs import access, events, intake, policy, reports, snapshots, upkeep
 from grantwatch.jobs.audit import AuditRun, AuditSettings, run_audit
-from grantwatch.jobs.history import tally
-from grantwatch.plans.changes import change_log
 from grantwatch.plans.fleet import Fleet
 from grantwatch.plans.numbering import assign_row_ids
-from grantwatch.plans.outbox import report_subjects
-from grantwatch.plans.reports import DATABASE_SECTION, SERVER_SECTION
+from grantwatch.plans.outbox import report_messages, report_subjects
+from grantwatch.plans.reports import (
+    DATABASE_SECTION,
+    SERVER_SECTION,
+    audit_detail_report,
+    audit_summary_report,
+    change_report,
+)
 from grantwatch.sources.exports import captures_in
 from grantwatch.sources.store import Transaction, trial_store
 from grantwatch.tables import (
@@ -21,7 +25,6 @@ from grantwatch.tables import (
     DATABASE_CHANGE_REPORT,
     EVENT_HISTORY,
     GRANT_LIFETIMES,
-    HISTORY_TABLES,
     OUTBOX,
     SERVER,
     SERVER_CHANGE_REPORT,
@@ -51,7 +54,7 @@ def audit_run_restart(spark: SparkSession, exports_dir: str) -> DataFrame:
     abandoned.snapshot_servers()
     for _ in range(2):
         run_audit(spark, exports_dir, store.root, recipients=TRIAL_RECIPIENTS)
-    return tally({table: store.read(table) for table in HISTORY_TABLES}).drop("last_event_time")
+    return upkeep.recount_history(store)
 
 
 def database_snapshot(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -65,35 +68,35 @@ def database_snapshot(spark: SparkSession, exports_dir: str) -> DataFrame:
 def server_snapshot_history(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The history of server snapshots, appended run by run, stamped and numbered."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    snapshots.record_snapshots(store, SERVER, fleet.server_catalog(), fleet.directory())
+    snapshots.record_snapshots(store, SERVER, fleet.server_catalog(), fleet.directory(), fleet.schedule)
     return store.read(SERVER.snapshots)
 
 
 def database_snapshot_history(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The history of database snapshots, appended run by run, stamped and numbered."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    snapshots.record_snapshots(store, DATABASE, fleet.database_catalog(), fleet.directory())
+    snapshots.record_snapshots(store, DATABASE, fleet.database_catalog(), fleet.directory(), fleet.schedule)
     return store.read(DATABASE.snapshots)
 
 
 def server_change_log(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Who gained or lost server access between each run and the one before."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    snapshots.record_changes(store, SERVER, fleet.server_snapshots(), fleet.run_ids)
+    snapshots.record_changes(store, SERVER, fleet.server_snapshots(), fleet.run_ids, schedule=fleet.schedule)
     return store.read(SERVER.change_log).drop("id")
 
 
 def database_change_log(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Who gained or lost database access between each run and the one before."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    snapshots.record_changes(store, DATABASE, fleet.database_snapshots(), fleet.run_ids)
+    snapshots.record_changes(store, DATABASE, fleet.database_snapshots(), fleet.run_ids, schedule=fleet.schedule)
     return store.read(DATABASE.change_log).drop("id")
 
 
 def audit_ingest(spark: SparkSession, exports_dir: str) -> DataFrame:
     """A first load or full rebuild of the event history: all records, decoded, without noise and exceptions."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    events.rebuild_history(store, fleet.events(), fleet.lookups())
+    events.rebuild_history(store, fleet.events(), fleet.lookups(), fleet.schedule)
     return store.read(EVENT_HISTORY)
 
 
@@ -107,8 +110,8 @@ def audit_history_load(spark: SparkSession, exports_dir: str) -> DataFrame:
 def late_event_backfill(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The late and tied events that polling lost, as merged into the stored history."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    events.seed_history(store, fleet.events(), fleet.lookups())
-    return events.backfill_late_events(store, fleet.events(), fleet.lookups()).drop("id", "id_snap")
+    events.seed_history(store, fleet.events(), fleet.lookups(), fleet.schedule)
+    return events.backfill_late_events(store, fleet.events(), fleet.lookups(), fleet.schedule).drop("id", "id_snap")
 
 
 def audit_event_validation(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -134,16 +137,15 @@ def policy_upgrade_merge(spark: SparkSession, exports_dir: str) -> DataFrame:
 def current_access_merge(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Current database access, kept up to date by merging in each run's change log."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    history = fleet.folded_database_snapshots()
-    log = materialize(change_log(history, DATABASE, fleet.run_ids))
-    access.merge_current_access(store, history, log, fleet.run_ids)
+    log = materialize(fleet.folded_database_changes())
+    access.merge_current_access(store, fleet.folded_database_snapshots(), log, fleet.run_ids)
     return store.read(CURRENT_ACCESS)
 
 
 def grant_lifetimes(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The database snapshots compacted into validity intervals: who held what, and when."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    access.compact_snapshots(store, fleet.folded_database_snapshots(), fleet.last_database_capture)
+    access.compact_snapshots(store, fleet.folded_database_snapshots(), fleet.last_database_capture, fleet.schedule)
     return store.read(GRANT_LIFETIMES)
 
 
@@ -166,11 +168,15 @@ def database_change_report(spark: SparkSession, exports_dir: str) -> DataFrame:
 def report_outbox(spark: SparkSession, exports_dir: str, recipients: str | None = TRIAL_RECIPIENTS) -> DataFrame:
     """One HTML security report per instance and run that found something new, as queued for the recipients."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    findings = concurrently(
+    tables = concurrently(
         spark,
-        lambda: assign_row_ids(fleet.server_changes(), SERVER.change_log),
-        lambda: assign_row_ids(fleet.database_changes(), DATABASE.change_log),
-        lambda: assign_row_ids(fleet.polled_history(), AUDIT_HISTORY),
+        lambda: materialize(change_report(assign_row_ids(fleet.server_changes(), SERVER.change_log), SERVER_SECTION)),
+        lambda: materialize(
+            change_report(assign_row_ids(fleet.database_changes(), DATABASE.change_log), DATABASE_SECTION)
+        ),
+        lambda: materialize(audit_detail_report(fleet.polled_history())),
+        lambda: materialize(audit_summary_report(fleet.polled_history())),
     )
-    reports.queue_messages(store, reports.compose_messages(*findings, report_subjects(fleet.targets()), recipients))
+    subjects = report_subjects(fleet.targets(), fleet.schedule)
+    reports.queue_messages(store, report_messages(*tables, subjects, recipients))
     return store.read(OUTBOX).drop("part")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantwatch.functions.mail import html_mail
 from grantwatch.plans.outbox import report_messages
 from grantwatch.plans.reports import (
     DATABASE_SECTION,
@@ -43,3 +44,10 @@ def queue_messages(store: Store, messages: DataFrame) -> None:
     transaction = Transaction(store)
     transaction.append(OUTBOX, messages.join(store.read(OUTBOX), ["instance_id", "run_id", "part"], "left_anti"))
     transaction.commit()
+
+
+def spool_messages(store: Store, run_id: int, folder: str) -> None:
+    """Write a run's queued messages into a new folder, one file each, for a mail agent to pick up and send."""
+    queued = store.read(OUTBOX).where(F.col("run_id") == run_id)
+    mails = queued.select("instance_id", "part", html_mail("recipients", "subject", "body").alias("mail"))
+    mails.write.partitionBy("instance_id", "part").text(folder, lineSep="\r\n")

@@ -1,18 +1,4 @@
--- uses: versioned_targets
-WITH policy AS (
-    SELECT false AS servers_only, 0 AS min_version, unnest([
-        'APPLICATION_ROLE_CHANGE_PASSWORD_GROUP', 'AUDIT_CHANGE_GROUP', 'DATABASE_OBJECT_OWNERSHIP_CHANGE_GROUP',
-        'DATABASE_OBJECT_PERMISSION_CHANGE_GROUP', 'DATABASE_OWNERSHIP_CHANGE_GROUP', 'DATABASE_PERMISSION_CHANGE_GROUP',
-        'DATABASE_PRINCIPAL_CHANGE_GROUP', 'DATABASE_PRINCIPAL_IMPERSONATION_GROUP', 'DATABASE_ROLE_MEMBER_CHANGE_GROUP',
-        'SCHEMA_OBJECT_OWNERSHIP_CHANGE_GROUP', 'SCHEMA_OBJECT_PERMISSION_CHANGE_GROUP']) AS action_group
-    UNION ALL
-    SELECT true, 0, unnest([
-        'LOGIN_CHANGE_PASSWORD_GROUP', 'SERVER_OBJECT_OWNERSHIP_CHANGE_GROUP', 'SERVER_OBJECT_PERMISSION_CHANGE_GROUP',
-        'SERVER_PERMISSION_CHANGE_GROUP', 'SERVER_PRINCIPAL_CHANGE_GROUP', 'SERVER_PRINCIPAL_IMPERSONATION_GROUP',
-        'SERVER_ROLE_MEMBER_CHANGE_GROUP'])
-    UNION ALL
-    SELECT false, 11, unnest(['USER_CHANGE_PASSWORD_GROUP', 'USER_DEFINED_AUDIT_GROUP'])
-)
+-- uses: versioned_targets, policy_groups
 SELECT instance_id, capture, scope, database_name, version, action_group
 FROM versioned_targets
-JOIN policy ON version >= min_version AND (scope = 'SERVER' OR (scope = 'DATABASE' AND NOT servers_only))
+JOIN policy_groups ON version >= min_version AND (scope = 'SERVER' OR (scope = 'DATABASE' AND NOT servers_only))

@@ -30,9 +30,7 @@ def _measure_distances(elements: DataFrame, assignment: DataFrame, holders: list
     labelled = elements.join(assignment.select("set_id", "profile"), "set_id", "left")
     counts = [F.expr(f"sum(if(profile = {p}, copies, 0)) AS held_{p}") for p in profiles]
     means = Dimension(labelled.groupBy("element").agg(*counts), ["element"])
-    squares = means.rows.selectExpr(
-        *(f"sum(CAST(held_{p} AS DECIMAL(18,0)) * held_{p})" for p in profiles)
-    ).collect()[0]
+    (squares,) = means.rows.selectExpr(*(f"sum(CAST(held_{p} AS DEC(18,0)) * held_{p})" for p in profiles)).collect()
     distances = [
         F.expr(f"greatest(size - 2 * sum(held_{p}) / {holders[p]} + {int(squares[p]) / holders[p] ** 2!r}D, 0)")
         for p in profiles

@@ -11,6 +11,7 @@ from grantwatch.operators.sizing import HOT_KEY_ROWS, can_broadcast, fits_one_ta
 from grantwatch.workspace import materialize, materialize_measured
 
 _FIELD_OVERHEAD_BYTES = 16
+_PROBES_PER_TASK = 100
 _SALTED_KEYS = 10_000
 
 
@@ -21,19 +22,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _hottest_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many rows for one task, each with the number of ``_salts`` that it needs.
+
+    The sizes are estimates. They decide only which task joins a row, never whether it is joined.
+    """
+    rows_per_task = limit(facts.sparkSession, HOT_KEY_ROWS)
+    probes_per_task = min(rows_per_task, _PROBES_PER_TASK)
+    probes = facts.select(*keys).dropna().sample(probes_per_task / rows_per_task, seed=0)
+    sizes = probes.groupBy(*keys).agg(F.expr(f"CAST(ceil(count(*) / {probes_per_task}) AS INT) AS _salts"))
+    return materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
+
+
 def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join in which each of the hottest keys of ``facts`` is spread over as many tasks as its size needs.
 
     Only the rows of ``other`` with such a key are copied. A fact's salt comes from the partition it is read from,
-    so identical facts are spread too, and a retried task salts its rows the same way again.
+    so identical facts are spread too, and a retried task salts its rows the same way again. Facts with a null key
+    match nothing and are spread freely.
     """
     keys = list(keys)
-    rows_per_task = limit(facts.sparkSession, HOT_KEY_ROWS)
-    sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
-    hot = F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copied = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    hot = F.broadcast(_hottest_keys(facts, keys))
+    unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
+    salt = f"if({unmatchable}, spark_partition_id(), spark_partition_id() % nvl(_salts, 1))"
+    spread = facts.join(hot, keys, "left").withColumn("_salt", F.expr(salt))
+    copied = other.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 

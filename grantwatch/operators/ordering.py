@@ -34,12 +34,28 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
     )
 
 
-def _continued(rows: DataFrame, keys: Sequence[str], name: str, after: DataFrame | None) -> DataFrame:
-    """Raise the column ``name`` by the number that each group has already used."""
-    if after is None:
-        return rows
-    used = rows.join(after.withColumnRenamed(name, "_used"), list(keys), "left")
-    return used.withColumn(name, F.expr(f"{name} + nvl(_used, 0)")).drop("_used")
+def _count_up(
+    spans: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    after: DataFrame | None,
+    group_size: str | None,
+) -> DataFrame:
+    """Give each span of ``_rows`` rows the number of its last row.
+
+    The numbers already used travel through the window as rows ahead of their group, which saves a join.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(F.expr("_rows IS NOT NULL"), *order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = {name: F.sum("_rows").over(so_far)}
+    if after is not None:
+        spans = union_all(spans, after.selectExpr(*keys, f"{name} AS _used"))
+        columns[name] += F.zeroifnull(F.max("_used").over(so_far))
+    if group_size:
+        whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        columns[group_size] = F.sum("_rows").over(whole_group)
+    return spans.withColumns(columns).where("_rows IS NOT NULL").drop("_rows", "_used")
 
 
 def number_rows(
@@ -52,30 +68,26 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1, without gaps, in a new ``bigint`` column called ``name``.
 
-    ``order`` holds plain expressions, which ascend with nulls first. ``after`` gives the numbers already used,
-    as one row of ``keys`` and ``name`` per group. ``group_size`` names a further column for the group's row count.
+    ``order`` holds plain expressions, which ascend with nulls first. ``after`` has the columns ``keys`` and ``name``;
+    a group continues after its highest number there. ``group_size`` names a further column for the group's row count.
     """
-    group = Window.partitionBy(*keys)
     if fits_one_task(rows):
-        numbered = rows.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("long"))
-        if group_size:
-            numbered = numbered.withColumn(group_size, F.count("*").over(group))
-        return _continued(numbered, keys, name, after)
+        return _count_up(rows.withColumn("_rows", F.lit(1)), keys, order, name, after, group_size)
 
     sliced, measured = materialize_measured(
         _slice(rows, keys, order),
         spans=F.approx_count_distinct(F.xxhash64("_slice", *keys)),
         key_bytes=F.max(F.octet_length(F.struct("_slice", *keys).cast("string"))),
     )
-    spans = sliced.groupBy("_slice", *keys).agg(F.expr("min(_place) AS _first"), F.expr("count(*) AS _rows"))
-    offsets = spans.withColumn(name, F.sum("_rows").over(group.orderBy("_slice")) + F.expr("1 - _rows - _first"))
-    if group_size:
-        offsets = offsets.withColumn(group_size, F.sum("_rows").over(group))
-    offsets = _continued(offsets.drop("_first", "_rows"), keys, name, after)
+    spans = sliced.groupBy("_slice", *keys).agg(F.expr("max(_place) AS _last_place"), F.expr("count(*) AS _rows"))
+    ends = _count_up(spans, keys, [F.col("_slice")], name, after, group_size)
     if can_broadcast(rows.sparkSession, measured["spans"] * ((measured["key_bytes"] or 0) + _SUMMARY_OVERHEAD_BYTES)):
-        offsets = F.broadcast(offsets)
-    numbered = join_null_safe(sliced, offsets, ["_slice", *keys]).withColumn(name, F.expr(f"{name} + _place"))
-    return numbered.drop("_slice", "_place")
+        ends = F.broadcast(ends)
+    return (
+        join_null_safe(sliced, ends, ["_slice", *keys])
+        .withColumn(name, F.expr(f"{name} - (_last_place - _place)"))
+        .drop("_slice", "_place", "_last_place")
+    )
 
 
 def running(
@@ -108,6 +120,18 @@ def running(
     return combined.where("_place IS NOT NULL").drop("_slice", "_place")
 
 
+def with_next_time(rows: DataFrame, others: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """An as-of join: add ``name``, the earliest strictly later ``time`` that ``others`` have for the row's keys.
+
+    Both sides are merged into one sequence and read backwards, so no row is ever paired with all of its group.
+    """
+    marks = others.selectExpr(*keys, time, f"{time} AS _other_time").distinct()
+    # At equal times a row comes ahead of the other side's, so it does not see that one.
+    backwards = [F.expr(f"TIMESTAMP_NTZ '1970-01-01' - {time}"), F.col("_other_time")]
+    merged = running(union_all(rows, marks), keys, backwards, F.min, "_other_time", name)
+    return merged.where("_other_time IS NULL").drop("_other_time")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
     """The first few rows of each group, with their position in a new column called ``name``.
 

@@ -16,7 +16,7 @@ def _narrowed(catalog: Catalog, captures: tuple[int, ...]) -> Catalog:
 
 
 class Fleet(Exports):
-    """The exports, and what an audit of all logins and databases on the default schedule makes of them."""
+    """The exports, and what an audit of all logins and databases makes of them."""
 
     @cached_property
     def run_ids(self) -> list[int]:
@@ -51,23 +51,23 @@ class Fleet(Exports):
 
     def server_changes(self) -> DataFrame:
         """The server change log of all runs, without row ids."""
-        return change_log(self.server_snapshots(), SERVER, self.run_ids)
+        return change_log(self.server_snapshots(), SERVER, self.run_ids, schedule=self.schedule)
 
     def database_changes(self) -> DataFrame:
         """The database change log of all runs, without row ids."""
-        return change_log(self.database_snapshots(), DATABASE, self.run_ids)
+        return change_log(self.database_snapshots(), DATABASE, self.run_ids, schedule=self.schedule)
 
     def folded_database_changes(self) -> DataFrame:
         """The database change log of all runs, with its names folded."""
-        return change_log(self.folded_database_snapshots(), DATABASE, self.run_ids)
+        return change_log(self.folded_database_snapshots(), DATABASE, self.run_ids, schedule=self.schedule)
 
     def history(self) -> DataFrame:
         """Every accepted event, late ones included."""
-        return ingest_events(self.events(), self.lookups())
+        return ingest_events(self.events(), self.lookups(), self.schedule)
 
     def polled_history(self) -> DataFrame:
         """The accepted events that polling by high-water mark keeps, without row ids."""
-        return polled_history(self.events(), self.lookups())
+        return polled_history(self.events(), self.lookups(), self.schedule)
 
     def impersonations(self) -> DataFrame:
         """The raw records of successful switches to another identity."""

@@ -45,9 +45,8 @@ def _change_lines(server: DataFrame, database: DataFrame) -> DataFrame:
     )
     keys = [*_REPORT, "section"]
     highest = lines.groupBy(*keys).agg(F.expr("max(position) AS _highest"))
-    return join_dimension(lines, highest, keys).withColumn(
-        "position", F.expr("_highest - position + 1")
-    ).drop("_highest")
+    from_the_top = F.expr("_highest - position + 1")
+    return join_dimension(lines, highest, keys).withColumn("position", from_the_top).drop("_highest")
 
 
 def _table(section: Section) -> Column:

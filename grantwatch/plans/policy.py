@@ -65,26 +65,44 @@ def expand_policy(targets: DataFrame) -> DataFrame:
     )
 
 
-def _is_watched(scope: str, version: str) -> Column:
-    group = F.col("action_group")
-    always = F.col(version).isNotNull() & group.isin(*GROUPS_BY_SCOPE[scope])
-    return always | ((F.col(version) >= NEWER_GROUPS_VERSION) & group.isin(*NEWER_GROUPS))
-
-
-def filter_by_policy(events: DataFrame, targets: DataFrame) -> DataFrame:
-    """Keep the events whose group was watched on their server or in their database at the time of their capture.
+def _with_versions(events: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the versions that each event's server and database had as targets, and whether either ``_watches`` it.
 
     A higher version only ever adds groups, so the events need just each target's version, not its expanded policy.
     """
     versions = parse_versions(targets).withColumn("_database", fold("database_name"))
     rows = events.withColumn("_database", fold("database_name"))
-    watched = F.lit(False)
+    group, watches = F.col("action_group"), F.lit(False)
     for scope, keys in (("SERVER", ["instance_id", "capture"]), ("DATABASE", ["instance_id", "capture", "_database"])):
-        version = f"_{scope.lower()}_version"
-        highest = versions.where(F.col("scope") == scope).groupBy(*keys).agg(F.max("version").alias(version))
+        name = f"_{scope.lower()}_version"
+        highest = versions.where(F.col("scope") == scope).groupBy(*keys).agg(F.max("version").alias(name))
         rows = join_dimension(rows, highest, keys, "left")
-        watched |= _is_watched(scope, version)
-    return rows.where(watched).selectExpr(*events.columns)
+        watches |= F.col(name).isNotNull() & group.isin(*GROUPS_BY_SCOPE[scope])
+        watches |= (F.col(name) >= NEWER_GROUPS_VERSION) & group.isin(*NEWER_GROUPS)
+    return rows.withColumn("_watches", watches)
+
+
+def filter_by_policy(events: DataFrame, targets: DataFrame) -> DataFrame:
+    """Keep the events whose group was watched on their server or in their database at the time of their capture."""
+    return _with_versions(events, targets).where("_watches").selectExpr(*events.columns)
+
+
+def unwatched_activity(events: DataFrame, targets: DataFrame) -> DataFrame:
+    """The records that the policy would not have captured, counted per instance, group and ``reason``."""
+    group = F.col("action_group")
+    has_target = F.coalesce("_server_version", "_database_version").isNotNull()
+    reason = (
+        F.when(group.isin(*NEWER_GROUPS) & has_target, "version_too_old")
+        .when(group.isin(*COMMON_GROUPS, *SERVER_GROUPS, *NEWER_GROUPS), "no_readable_target")
+        .otherwise("not_in_policy")
+    )
+    counts = events.groupBy("instance_id", "capture", "database_name", "action_group").count()
+    return (
+        _with_versions(counts, targets)
+        .where("_watches IS NOT TRUE")
+        .groupBy("instance_id", "action_group", reason.alias("reason"))
+        .agg(F.expr("sum(count) AS events"), F.expr("max(capture) AS last_capture"))
+    )
 
 
 def specification_entries(targets: DataFrame) -> DataFrame:
@@ -124,6 +142,5 @@ def group_activity(events: DataFrame, targets: DataFrame, capture: int) -> DataF
             F.expr("max(event_time) AS last_event_time"),
         )
     )
-    return watched.join(activity, ["instance_id", "action_group"], "left").fillna(
-        0, ["events", "latest_capture_events"]
-    )
+    counted = watched.join(activity, ["instance_id", "action_group"], "left")
+    return counted.fillna(0, ["events", "latest_capture_events"])

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from grantwatch.operators.joins import union_all
 from grantwatch.plans import changes, policy, reports, snapshots, state
 from grantwatch.plans.fleet import Fleet
-from grantwatch.plans.numbering import assign_row_ids
 from grantwatch.sources.exports import latest_capture
-from grantwatch.tables import AUDIT_HISTORY, SERVER
+from grantwatch.tables import SERVER
 
 # Lab accounts, some read-only and read-write application logins, and service accounts outside headquarters.
 WATCHED_LOGIN_PATTERNS = ("lab\\%", "[a-c]%[_]r_", "[^h]%svc[_]%")
@@ -52,12 +51,12 @@ def run_state(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Where each instance stands after all runs: its snapshot ids and its event high-water mark."""
     fleet = Fleet(spark, exports_dir)
     instances = union_all(*(fleet.table(name).select("instance_id") for name in ("server_principals", "audit_events")))
-    return state.run_state(instances, fleet.server_grants(), fleet.polled_history())
+    return state.run_state(instances, fleet.server_grants(), fleet.polled_history(), fleet.schedule)
 
 
 def audit_detail_report(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The ten newest events of each instance and run, rendered for the report."""
-    return reports.audit_detail_report(assign_row_ids(Fleet(spark, exports_dir).polled_history(), AUDIT_HISTORY))
+    return reports.audit_detail_report(Fleet(spark, exports_dir).polled_history())
 
 
 def audit_summary_report(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -76,3 +75,9 @@ def policy_group_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
     fleet = Fleet(spark, exports_dir)
     targets = fleet.targets()
     return policy.group_activity(fleet.events(), targets, latest_capture(targets))
+
+
+def unwatched_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The events that the audit policy would miss and why, which shows its blind spots."""
+    fleet = Fleet(spark, exports_dir)
+    return policy.unwatched_activity(fleet.events(), fleet.targets())

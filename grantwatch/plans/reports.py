@@ -3,12 +3,17 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantwatch.functions.html import cell, element, statement_preview
 from grantwatch.functions.text import fold
+from grantwatch.functions.times import hour_of
+from grantwatch.operators.joins import join_dimension
 from grantwatch.operators.ordering import number_rows, top_rows
+from grantwatch.plans.numbering import assign_row_ids
+from grantwatch.tables import AUDIT_HISTORY
+from grantwatch.workspace import materialize
 
 DETAIL_ROWS = 10
 
@@ -120,13 +125,45 @@ def change_report(log: DataFrame, section: Section) -> DataFrame:
     return log.select("instance_id", "run_id", "id", section.cells(log).alias("cells"))
 
 
+def _last_hours(history: DataFrame) -> DataFrame:
+    """The events of as many of each run's last clock hours as are needed to fill its table.
+
+    ``run_events`` counts all events of the instance and run. ``passed_over`` counts those left out here, in this run
+    and the earlier ones. The windows hold one row per hour or run, however busy an instance is.
+    """
+    newer = F.sum("count").over(Window.partitionBy(*_RUN).orderBy(F.desc("_hour"))) - F.col("count")
+    timed = history.withColumn("_hour", hour_of("event_time"))
+    runs = (
+        timed.groupBy(*_RUN, "_hour")
+        .count()
+        .repartition("instance_id")
+        .withColumn("needed", newer < DETAIL_ROWS)
+        .groupBy(*_RUN)
+        .agg(
+            F.expr("min(_hour) FILTER (WHERE needed) AS _first_hour"),
+            F.expr("sum(count) AS run_events"),
+            F.expr("sum(if(needed, 0, count)) AS passed_over"),
+        )
+        .withColumn("passed_over", F.sum("passed_over").over(Window.partitionBy("instance_id").orderBy("id_snap")))
+    )
+    return join_dimension(timed, runs, _RUN).where("_hour >= _first_hour").drop("_hour", "_first_hour")
+
+
 def audit_detail_report(history: DataFrame) -> DataFrame:
-    """The newest few events of each instance and run, rendered, under a caption that counts them all."""
-    previewed = history.withColumn("preview", statement_preview("statement"))
-    rendered = previewed.select(*_RUN, "id", "event_time", DETAIL_SECTION.cells(previewed).alias("cells"))
+    """The newest few events of each instance and run, rendered, under a caption that counts them all.
+
+    The history is never sorted or rendered as a whole. If it has not been stored and so has no ids yet, the events
+    shown get the ids that storing it would give them.
+    """
+    recent = _last_hours(history)
+    if "id" not in history.columns:
+        recent = assign_row_ids(materialize(recent), AUDIT_HISTORY).withColumn("id", F.expr("id + passed_over"))
+    recent = recent.withColumn("preview", statement_preview("statement"))
+    rendered = recent.withColumns(
+        {"cells": DETAIL_SECTION.cells(recent), "caption": F.format_string(DETAIL_SECTION.caption, "run_events")}
+    )
     newest = top_rows(rendered, _RUN, [F.desc("event_time"), "cells", F.desc("id")], DETAIL_ROWS, "position")
-    captions = history.groupBy(*_RUN).agg(F.format_string(DETAIL_SECTION.caption, F.count("*")).alias("caption"))
-    return newest.join(captions, _RUN).select(*_RUN, "position", "id", "caption", "cells")
+    return newest.select(*_RUN, "position", "id", "caption", "cells")
 
 
 def audit_summary(history: DataFrame) -> DataFrame:

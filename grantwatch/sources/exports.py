@@ -1,10 +1,12 @@
 """A folder of exports from the fleet: security catalogs, audit events and lookups."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.operators.joins import union_all
 from grantwatch.schemas import EXPORT_SCHEMAS
 from grantwatch.sources.database_folders import read_database_folders
@@ -71,7 +73,7 @@ class Exports:
     """Reads each table with its declared schema.
 
     A table is the file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.json``. A database-level table
-    may instead be a folder ``<name>`` that holds one folder per database.
+    may instead lie under ``databases/`` by one of those names, with one folder per database.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -79,15 +81,20 @@ class Exports:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
 
+    @cached_property
+    def schedule(self) -> Schedule:
+        """When the captures are audited: as ``schedule.json`` says, or weekly if there is no such file."""
+        path = f"{self.root}/schedule.json"
+        return Schedule.from_json(self._files.read_text(path)) if self._files.exists(path) else WEEKLY
+
     def table(self, name: str) -> DataFrame:
         """One export, as its files stand now."""
         schema = EXPORT_SCHEMAS[name]
         for file_format in FORMATS:
-            path = f"{self.root}/{name}.{file_format}"
-            if self._files.exists(path):
+            if self._files.exists(path := f"{self.root}/{name}.{file_format}"):
                 return export_reader(self.spark, schema, file_format).load(path)
-        if name in DATABASE_TABLES and self._files.exists(f"{self.root}/{name}"):
-            return read_database_folders(self.spark, f"{self.root}/{name}", schema)
+            if name in DATABASE_TABLES and self._files.exists(path := f"{self.root}/databases/{name}.{file_format}"):
+                return read_database_folders(self.spark, path, schema, file_format)
         raise FileNotFoundError(f"{self.root} has no export of {name}.")
 
     def checked(self, name: str) -> DataFrame:

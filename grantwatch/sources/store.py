@@ -35,6 +35,10 @@ class Table:
     schema: StructType
     partition_by: str | None = None
 
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """The table's content, given all rows written to it. In a plain table they all stand."""
+        return rows
+
 
 class Store:
     """The committed state of the tables under one folder."""
@@ -82,7 +86,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """A table's committed rows; none if it was never written. A filter on its partition column skips files."""
-        return self.read_folders(table, self.folders(table))
+        return table.merged(self.read_folders(table, self.folders(table)))
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some of a table's folders."""

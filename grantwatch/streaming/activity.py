@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantwatch.functions.text import fold
-from grantwatch.functions.times import interval
+from grantwatch.functions.times import WEEKLY, Schedule, interval
 from grantwatch.plans.events import ingest_events, user_events
 from grantwatch.schemas import FLAG, INSTANCE, LONG, TEXT, TIME, optional, required, schema
 from grantwatch.sources.exports import Lookups
@@ -49,10 +49,10 @@ _FAILURES = "count_if(NOT succeeded) AS failures"
 _FIRST_AND_LAST = ("min(event_time) AS first_time", "max(event_time) AS last_time")
 
 
-def count_logins(events: DataFrame, lookups: Lookups, store: Store) -> DataStreamWriter:
+def count_logins(events: DataFrame, lookups: Lookups, store: Store, schedule: Schedule = WEEKLY) -> DataStreamWriter:
     """Keep ``LOGIN_COUNTS`` current. Its state grows with the number of logins, not with time."""
     totals = (
-        ingest_events(events, lookups)
+        ingest_events(events, lookups, schedule)
         .groupBy("instance_id", fold("session_server_principal_name").alias("principal"), "succeeded")
         .agg(*map(F.expr, (_EVENTS, *_FIRST_AND_LAST)))
     )
@@ -95,7 +95,7 @@ def read_sessions(store: Store) -> DataFrame:
     in_order = Window.partitionBy("instance_id", "principal").orderBy("slot")
     after_gap = F.col("first_time") > F.lag("last_time").over(in_order) + interval(SESSION_GAP)
     return (
-        SESSION_SPANS.read(store)
+        store.read(SESSION_SPANS)
         .withColumn("after_gap", after_gap)
         .withColumn("session", F.count_if("after_gap").over(in_order))
         .groupBy("instance_id", "principal", "session")

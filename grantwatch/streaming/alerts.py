@@ -1,11 +1,11 @@
 """Alerts on logins that are given a server role right after being created."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantwatch.functions.text import fold
-from grantwatch.functions.times import day_of, week_of
+from grantwatch.functions.times import WEEKLY, Schedule, hour_of, week_of
 from grantwatch.operators.joins import join_null_safe
 from grantwatch.plans.events import ingest_events
 from grantwatch.schemas import FLAG, INSTANCE, INT, TEXT, TIME, optional, required, schema
@@ -48,10 +48,6 @@ def escalation_steps(history: DataFrame) -> DataFrame:
     return steps.where("login <> ''")
 
 
-def _clock_hour() -> Column:
-    return F.unix_date(day_of("event_time")) * 24 + F.hour("event_time")
-
-
 def new_escalations(known: DataFrame, new: DataFrame) -> DataFrame:
     """Each creation paired with its login's promotions in the following hour, if at least one of the two is new.
 
@@ -59,7 +55,7 @@ def new_escalations(known: DataFrame, new: DataFrame) -> DataFrame:
     """
     key = ["instance_id", "login", "hour"]
     steps = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    steps = steps.withColumn("hour", _clock_hour())
+    steps = steps.withColumn("hour", hour_of("event_time"))
     creations = steps.where("NOT is_promotion").withColumn("hour", F.expr("explode(array(hour, hour + 1))"))
     promotions = steps.where("is_promotion").selectExpr(*key, "event_time AS promoted_at", "role_name", "is_new")
     return (
@@ -78,7 +74,9 @@ def append_alerts(transaction: Transaction, batch: DataFrame) -> None:
     transaction.append(ESCALATION_ALERTS, new_escalations(known, new))
 
 
-def alert_on_escalations(events: DataFrame, lookups: Lookups, store: Store) -> DataStreamWriter:
+def alert_on_escalations(
+    events: DataFrame, lookups: Lookups, store: Store, schedule: Schedule = WEEKLY
+) -> DataStreamWriter:
     """Append each escalation to ``ESCALATION_ALERTS`` once, when both of its events have arrived, in any order."""
-    steps = escalation_steps(ingest_events(events, lookups))
+    steps = escalation_steps(ingest_events(events, lookups, schedule))
     return StoreSink(store, ESCALATION_ALERTS.name, append_alerts).writer(steps)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from grantwatch.functions.times import week_of
+from grantwatch.functions.times import WEEKLY, Schedule, week_of
 from grantwatch.plans.events import accept_events, as_history
 from grantwatch.schemas import AUDIT_EVENTS, BYTES, INT, required, schema
 from grantwatch.sources.exports import Lookups
@@ -20,9 +20,9 @@ DISTINCT_EVENTS = Table(
 _RECORD = [name for name in AUDIT_EVENTS.names if name != "capture"]
 
 
-def ingest_stream(events: DataFrame, lookups: Lookups, store: Store) -> DataStreamWriter:
+def ingest_stream(events: DataFrame, lookups: Lookups, store: Store, schedule: Schedule = WEEKLY) -> DataStreamWriter:
     """Append accepted events to the plain event history. Progress is kept by file, so late events are kept too."""
-    return appending_to(store, EVENT_HISTORY).writer(as_history(accept_events(events, lookups)))
+    return appending_to(store, EVENT_HISTORY).writer(as_history(accept_events(events, lookups), schedule=schedule))
 
 
 def append_first_deliveries(transaction: Transaction, batch: DataFrame) -> None:

@@ -60,18 +60,14 @@ class KeyedTable(Table):
         keys = [name for name in self.schema.names if name not in self.merge]
         return rows.groupBy(*keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in self.merge.items()))
 
-    def read(self, store: Store) -> DataFrame:
-        """The table as of the last committed batch."""
-        return self.merged(store.read(self))
-
     def upsert(self, transaction: Transaction, rows: DataFrame, compact_after: int = COMPACT_AFTER_BATCHES) -> None:
         """Insert the rows with new keys and merge in the others.
 
         A batch writes only the keys that it touches, and readers do the merging. Now and then the table is written
         out merged, which keeps reading cheap.
         """
-        store = transaction.store
-        if len(store.folders(self)) < compact_after:
+        folders = transaction.store.folders(self)
+        if len(folders) < compact_after:
             transaction.append(self, rows)
         else:
-            transaction.replace(self, self.merged(store.read(self).unionByName(rows)))
+            transaction.replace(self, self.merged(transaction.store.read_folders(self, folders).unionByName(rows)))

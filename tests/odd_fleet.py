@@ -8,15 +8,16 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.support import ACTIONS, CREATED, MODIFIED, TICK, write_exports
+from tests.support import ACTIONS, CREATED, MODIFIED, TICK, permission, principal, write_exports
 
 CAPTURES = (1, 2, 3)
 INSTANCES = {1: CAPTURES, 2: (1, 2), 2**40: (2, 3), 7: (1, 3)}
 
 _NAMES = ["hq\\ann", "HQ\\Ann ", "lab\\bob", "app_x_ro", "ops\\svc_a", "éva", "ÉVA", "eva", " eva", "n/a", "<i>&", ""]
-_ROLES = ["admin", "Admin ", "readers", "hq\\ops", "a.*b", "securityadmin", "dbcreator"]
+_ROLES = ["admin", "Admin ", "hq\\ops", "a.*b", "securityadmin", "db_securityadmin", "DB_DDLadmin ", "db_datawriter"]
 _DATABASES = ["master", "billing", "Billing ", "007", "płace/=%"]
-_PERMISSIONS = ["CONNECT", "connect ", "ALTER", "SELECT", "VIEW <ANY>"]
+_PERMISSIONS = ["CONNECT", "connect ", "ALTER", "SELECT", "VIEW <ANY>", "Control Server"]
+_LOGIN_TYPES = ["SQL_LOGIN", "SQL_LOGIN", "sql_login ", "WINDOWS_LOGIN"]
 _SIDS = [f"0x{number:02}" for number in range(9)]
 _VERSIONS = ["15.0.1", "15.0.1", "11.0.2", "10.50.4", "9.00.1", "11", "9.0.1", "15.", "12\n", "", None]
 _GROUPS = [
@@ -43,9 +44,7 @@ def _catalog(rng: random.Random, scope: dict, captures: tuple, level: str) -> tu
             "principal_id": number,
             "sid": rng.choice([*_SIDS, None]),
             "name": rng.choice(_ROLES if is_role else _NAMES),
-            "type_desc": role_type if is_role else rng.choice(
-                ["SQL_LOGIN", "SQL_LOGIN", "sql_login ", "WINDOWS_LOGIN"]
-            ),
+            "type_desc": role_type if is_role else rng.choice(_LOGIN_TYPES),
             "is_disabled": rng.choice([False, False, False, True, None]),
             "create_date": CREATED,
         }
@@ -75,13 +74,14 @@ def _episode(rng: random.Random, instance_id: int, capture: int) -> list[dict]:
     role, database = rng.choice([*_ROLES, None]), rng.choice([*_DATABASES, None])
     records = []
     for _ in range(rng.choice([1, 6, 25])):
-        command = f"GRANT {rng.choice(_PERMISSIONS + _ROLES)} TO [{target}]"
+        securable = rng.choice(["", "", " ON [dbo].[orders]", " ON SCHEMA::[a]]b]"])
+        command = f"GRANT {rng.choice(_PERMISSIONS + _ROLES)}{securable} TO [{target}]"
         record = {
             "instance_id": instance_id,
             "capture": capture,
             "event_time": start + rng.choice(_STEPS) + TICK * rng.choice([0, 0, 0, 1, -1]),
             "sequence_number": rng.choice([*[1] * 12, 0, 2, 3]),
-            "action_id": rng.choice(["G", "G", "ADD", "ADD", "DROP", "NEW", "IMP", "TWO", "MIX", "g", None]),
+            "action_id": rng.choice(["G", "G", "ADD", "ADD", "DROP", "NEW", "OWN", "PW", "IMP", "TWO", "MIX", "g", None]),
             "succeeded": rng.random() > failure_rate,
             "is_column_permission": rng.random() < 0.2,
             "session_id": rng.choice([*[51] * 6, 50, 32768]),
@@ -100,6 +100,15 @@ def _episode(rng: random.Random, instance_id: int, capture: int) -> list[dict]:
     return records
 
 
+def _add_clones(tables: dict[str, list[dict]]) -> None:
+    """Three logins with the same or nearly the same access, which chance alone would hardly give."""
+    here = {"capture": CAPTURES[-1], "database_name": "clones"}
+    for number, grants in enumerate(("abcd", "abcd", "abcde")):
+        tables["login_directory"].append({"sid": f"sid-clone{number}", "login_name": f"clone{number}"})
+        tables["database_principals"].append(principal(number, f"clone{number}", **here))
+        tables["database_permissions"] += [permission(number, name, **here) for name in grants]
+
+
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     tables = {
@@ -114,9 +123,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             for number, (login, statement) in enumerate(_EXCEPTIONS)
         ],
         "audit_events": [
-            record for _ in range(140) for record in _episode(
-                rng, rng.choice([1, 1, 1, 2, 7, 404]), rng.choice(CAPTURES)
-            )
+            record
+            for instance_id in rng.choices([1, 1, 1, 2, 7, 404], k=200)
+            for record in _episode(rng, instance_id, rng.choice(CAPTURES))
         ],
     }
     for instance_id, captures in INSTANCES.items():
@@ -136,6 +145,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
                 }
                 for capture in captures
             )
+    _add_clones(tables)
     return tables
 
 

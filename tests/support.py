@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from grantwatch.schemas import EXPORT_SCHEMAS
 from grantwatch.sources.exports import DATABASE_TABLES, SERVER_TABLES, Catalog, Lookups
-from grantwatch.tables import EVENT_HISTORY
+from grantwatch.tables import DATABASE, EVENT_HISTORY
 
 NOON = datetime(2024, 3, 4, 12)
 CREATED = datetime(2020, 1, 1)
@@ -28,6 +28,8 @@ ACTIONS = [
         ("ADD", "ADD MEMBER"),
         ("DROP", "DROP MEMBER"),
         ("NEW", "CREATE"),
+        ("OWN", "TAKE OWNERSHIP"),
+        ("PW", "RESET PASSWORD"),
         ("IMP", "IMPERSONATE"),
         ("IMP", "Impersonate "),
         ("TWO", "RESET"),
@@ -93,6 +95,11 @@ def history(spark, *records) -> DataFrame:
     return frame(spark, EVENT_HISTORY.schema, records)
 
 
+def database_changes(spark, *records) -> DataFrame:
+    change = {"run_id": 2, "permission_change": "GRANT", "principal_name": "ann", "login_name": "ann"}
+    return frame(spark, DATABASE.change_log.schema, [change | record for record in records])
+
+
 def lookups(spark, *exceptions: tuple[str | None, str | None]) -> Lookups:
     numbered = [(index, *exception) for index, exception in enumerate(exceptions)]
     return Lookups(

@@ -5,10 +5,23 @@ from math import ceil
 
 from pyspark.sql import functions as F
 
-from grantwatch.analytics import activity, attribution, detections, reach, reviews, statements
+from grantwatch.analytics import activity, attribution, detections, drift, quality, reach, reviews, statements
 from grantwatch.functions.times import WEEKLY
 from grantwatch.tables import DATABASE, SERVER
-from tests.support import NOON, TICK, bag, events, export, frame, history, later, principal, rows, values
+from tests.support import (
+    NOON,
+    TICK,
+    bag,
+    database_changes,
+    events,
+    export,
+    frame,
+    history,
+    later,
+    principal,
+    rows,
+    values,
+)
 
 
 def grants(spark, records):
@@ -81,6 +94,59 @@ def test_the_latest_evidence_of_the_week_names_the_actor(spark):
     assert rows(attributed, "login_name", "evidence", "actor") == bag([("ann", 4, "max"), ("bob", 0, None)])
 
 
+def test_a_database_change_needs_evidence_in_its_database_that_names_holder_and_permission(spark):
+    week = {"event_time": WEEKLY.time_of(1)}
+    log = history(
+        spark,
+        week | {"statement": "GRANT CONNECT TO [Ann]", "database_name": "SALES "},
+        week | {"statement": "GRANT CONNECT TO [bob]", "database_name": "other"},
+        week | {"statement": "GRANT ALTER TO [bob]"},
+    )
+    changes = database_changes(spark, {}, {"principal_name": "bob"}, {"principal_name": "%"})
+    attributed = attribution.database_change_attribution(changes, log)
+    assert rows(attributed, "principal_name", "actor") == bag([("ann", "cy"), ("bob", None), ("%", None)])
+    assert values(attribution.unaudited_database_changes(changes, log), "principal_name") == ["%", "bob"]
+
+
+def test_each_change_has_its_own_cause_when_logins_share_a_name(any_spark):
+    def change(kind, **columns):
+        return {"run_id": 2, "permission_change": kind, "login_name": "ann"} | columns
+
+    cases = [
+        (change("REVOKE"), "disabled_flag"),
+        (change("GRANT", login_name="ANN", is_disabled=True), "disabled_flag"),
+        (change("GRANT", login_name="Ann", create_date=NOON), "recreated"),
+        (change("GRANT", login_name="bob"), "access"),
+        (change("GRANT", login_name=None), "unresolved"),
+        (change("REVOKE", login_name="cy", is_disabled=None), "unresolved"),
+    ]
+    causes = drift.server_change_causes(frame(any_spark, SERVER.change_log.schema, [record for record, _ in cases]))
+    assert rows(causes, "login_name", "cause") == bag((record["login_name"], cause) for record, cause in cases)
+
+
+def test_activity_is_flagged_only_between_two_runs_that_found_the_login_disabled(spark):
+    states = {"cy": (True, True), "enabled": (True, False), "dropped": (True,), "unknown": (None, None)}
+    logins = [
+        principal(1, name.upper(), capture=capture, is_disabled=flag)
+        for name, flags in states.items()
+        for capture, flag in enumerate(flags, 1)
+    ]
+    times = [WEEKLY.time_of(run_id) - shift for run_id in (1, 2) for shift in (TICK, 0 * TICK)]
+    log = history(spark, *({"session_server_principal_name": name, "event_time": t} for name in states for t in times))
+    flagged = attribution.disabled_login_activity(export(spark, "server_principals", logins), log)
+    assert rows(flagged) == bag([(1, 2, "cy", 2, times[1], times[2])])
+
+
+def test_an_export_is_incomplete_below_half_its_previous_size(spark):
+    def table(*sizes):
+        records = [(n, capture) for n, pair in enumerate(sizes) for capture in (1, 2) for _ in range(pair[capture - 1])]
+        return frame(spark, "instance_id long, capture int", records)
+
+    tables = {"a": table((4, 2), (5, 2), (1, 0), (1, 0), (0, 3)), "b": table((1, 1), (1, 1), (1, 1))}
+    found = rows(quality.incomplete_exports(tables, last_capture=2), "instance_id", "source_table", "finding")
+    assert found == bag([(1, "a", "shrunk"), (2, "a", "missing"), (3, "a", "instance_absent")])
+
+
 def test_fragments_are_joined_in_order_and_gaps_are_flagged(spark):
     pieces = [(51, 2, "b "), (51, 1, "a"), (51, 2, "b "), (51, 3, None), (52, 1, "x"), (52, 10, "z"), (53, 1, "whole")]
     log = events(spark, *(dict(zip(("session_id", "sequence_number", "statement"), piece)) for piece in pieces))

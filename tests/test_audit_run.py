@@ -1,16 +1,22 @@
 """The whole job on a two-capture fleet, including failures part-way through."""
 
+import json
+import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from grantwatch.cli import main
 from grantwatch.jobs.audit import AuditRun, run_audit, run_summary
+from grantwatch.jobs.upkeep import history_discrepancies
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.tables import (
     ACTIVE_SPECIFICATION,
     AUDIT_HISTORY,
+    CURRENT_ACCESS,
     DANGLING_GRANTS,
+    GRANT_LIFETIMES,
     HISTORY_TABLES,
     OUTBOX,
     RUNS,
@@ -18,7 +24,7 @@ from grantwatch.tables import (
     TALLIES,
     TORN_RECORDS,
 )
-from tests.support import bag, later, member, permission, principal, rows, values, write_exports, write_table
+from tests.support import NOON, bag, later, member, permission, principal, rows, values, write_exports, write_table
 
 RECIPIENTS = "audit@example.invalid"
 TABLES = (*HISTORY_TABLES, DANGLING_GRANTS, OUTBOX, RUNS, TALLIES)
@@ -109,16 +115,20 @@ def test_a_run_that_fails_leaves_no_trace_and_is_done_again(spark, exports, audi
     assert first_files.items() <= files_of(store).items()
 
 
-def test_patterns_and_audit_files_from_the_command_line(spark, exports, store, tmp_path):
+def test_patterns_schedule_and_audit_files_from_the_command_line(spark, store, tmp_path):
+    exports = write_exports(tmp_path / "exports", **FLEET)
+    daily = {"origin": "2025-01-01 06:00", "period_days": 1, "utc_offset_hours": -5}
+    Path(exports, "schedule.json").write_text(json.dumps(daily))
     write_table(tmp_path / "log_1.parquet", "audit_events", [{"statement": "from a file"}, {"capture": 2}])
     # A made-up line, cut off as if the file had been copied while it was being written.
     (tmp_path / "log_2.json").write_text('{"instance_id":')
     folders = ["--exports", exports, "--store", store.root]
-    log = ["--audit-path", str(tmp_path / "log_*"), "--utc-offset-hours", "-5"]
+    log = ["--audit-path", str(tmp_path / "log_*")]
 
     main(["run", *folders, *log, "--login-pattern", "b%"], spark)
     assert store.read(SERVER.snapshots).isEmpty() and store.read(OUTBOX).isEmpty()
     assert set(rows(store.read(RUNS), "login_pattern", "database_pattern")) == {("b%", "%")}
+    assert set(values(store.read(RUNS), "run_time")) == {datetime(2025, 1, day, 6) for day in (2, 3)}
     assert rows(store.read(AUDIT_HISTORY), "statement", "event_time") == bag([("from a file", later(hours=-5))])
     assert store.read(TORN_RECORDS).count() == 1
 
@@ -131,3 +141,34 @@ def test_policy_and_query_commands(spark, exports, store, tmp_path):
     assert values(store.read(ACTIVE_SPECIFICATION), "instance_id") == [1] * 20 + [3] * 20
     main(["query", "catalog_integrity_check", "--exports", exports, "--output", str(tmp_path / "answer")], spark)
     assert values(spark.read.parquet(str(tmp_path / "answer")), "principal_id") == [404]
+
+
+def test_the_store_answers_in_sql_and_tells_where_it_stands(spark, exports, audited, tmp_path):
+    newest = "SELECT permission_name FROM server_change_log WHERE instance_id = 1 ORDER BY id DESC LIMIT 1"
+    main(["sql", newest, "--store", audited.root, "--output", str(tmp_path / "sql")], spark)
+    assert rows(spark.read.parquet(str(tmp_path / "sql"))) == bag([("ALTER",)])
+    main(["status", "--exports", exports, "--store", audited.root, "--output", str(tmp_path / "status")], spark)
+    state = spark.read.parquet(str(tmp_path / "status"))
+    assert rows(state, "instance_id", "next_id_snap", "stored_events") == bag([(1, 3, 2), (2, 2, 0), (3, 3, 0)])
+    assert max(values(state, "high_water_mark")) == NOON.replace(day=11)
+
+
+def test_the_companion_jobs_build_on_the_finished_runs(spark, exports, audited, store, tmp_path):
+    shutil.copytree(audited.root, store.root)
+    for command in ("access", "validate"):
+        main([command, "--exports", exports, "--store", store.root], spark)
+    assert store.read(CURRENT_ACCESS).isEmpty()
+    assert rows(store.read(GRANT_LIFETIMES), "permission_name", "last_snap") == bag([("select", 1)])
+    main(["spool", "--store", store.root, "--output", str(tmp_path / "spool")], spark)
+    assert len(list((tmp_path / "spool").rglob("part-*"))) == 2
+
+
+def test_verifying_finds_history_that_has_gone_missing(spark, audited, store):
+    shutil.copytree(audited.root, store.root)
+    main(["verify", "--store", store.root], spark)
+    for path in Path(store.folders(AUDIT_HISTORY)[0]).rglob("*.parquet"):
+        path.unlink()
+    found = rows(history_discrepancies(store), "table_name", "run_id", "recorded_rows", "row_count")
+    assert found == bag([("audit_history", 1, 1, None)])
+    with pytest.raises(SystemExit, match="differs"):
+        main(["verify", "--store", store.root], spark)

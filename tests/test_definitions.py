@@ -1,4 +1,7 @@
-"""Every query that SQL can state, compared with that SQL: on a sample fleet, and on an odd one treated as huge."""
+"""Every query that SQL can state, compared with that SQL.
+
+The fleets are a sample, an odd one that is treated as huge, and one without any rows.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +10,7 @@ import pytest
 from grantwatch.cli import QUERIES
 from grantwatch.definitions import defined_names, definition
 from tests.odd_fleet import write_odd_fleet
-from tests.support import bag, run_sql
+from tests.support import bag, run_sql, write_exports
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -17,6 +20,7 @@ def fleets(spark, spark_as_if_huge, data_dir, tmp_path_factory):
     return {
         "sample": (spark, str(data_dir / "sf0.001")),
         "odd": (spark_as_if_huge, write_odd_fleet(tmp_path_factory.mktemp("odd"))),
+        "empty": (spark, write_exports(tmp_path_factory.mktemp("empty"))),
     }
 
 
@@ -34,14 +38,23 @@ def answers(request, fleets):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("fleet", ["sample", "odd"])
+@pytest.mark.parametrize("fleet", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
 def test_query_returns_what_its_definition_says(answers, fleets, capsys, name, fleet):
     result, records = answers[name, fleet].result()
     columns, expected = run_sql(fleets[fleet][1], definition(name))
     assert result.columns == columns
     assert bag(records) == bag(expected)
+    assert expected or fleet != "odd", "the odd fleet should give every query something to find"
 
     result.explain()
     plan = capsys.readouterr().out
     assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
+
+
+@pytest.mark.parametrize("fleet", ["odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in defined_names()])
+def test_other_queries_find_something_exactly_if_there_are_rows(answers, name, fleet):
+    _, records = answers[name, fleet].result()
+    has_a_grand_total = name == "approx_distinct_actors"
+    assert bool(records) == (fleet == "odd" or has_a_grand_total)

@@ -1,7 +1,11 @@
 from dataclasses import replace
+from datetime import timedelta
+
+import pytest
 
 from grantwatch.analytics.exception_list import exception_candidates, exception_usage
 from grantwatch.analytics.quality import ingest_funnel
+from grantwatch.functions.times import Schedule
 from grantwatch.jobs.events import backfill_late_events, poll_events, rebuild_history
 from grantwatch.plans.events import EARLIEST_MARK, ingest_events, polled_history
 from grantwatch.sources.exports import Exports
@@ -110,6 +114,13 @@ def test_earlier_captures_are_polled_again_when_the_rules_or_the_files_change(sp
     )
 
 
+def test_a_history_refuses_another_offset_from_utc(spark, store, tmp_path):
+    exports = Exports(spark, write_exports(tmp_path / "exports", audit_events=[{}]))
+    poll_events(store, exports)
+    with pytest.raises(ValueError, match="different offset"):
+        backfill_late_events(store, exports.events(), exports.lookups(), Schedule(utc_offset=timedelta(hours=1)))
+
+
 def test_an_event_counts_for_every_exception_that_hides_it(spark):
     log = events(spark, said("a", "x"), said("a", None, instance_id=2), said("a", "x", session_id=1))
     listed = lookups(spark, ("a", "X"), ("a", "%"), ("a", None), ("b", "x"), (None, None)).exceptions

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from grantwatch.operators.graph import connected_components, reachable
 from grantwatch.operators.joins import Dimension, salted_join
-from grantwatch.operators.ordering import number_rows, running, top_rows
+from grantwatch.operators.ordering import number_rows, running, top_rows, with_next_time
 from grantwatch.operators.sets import distinct_sets, similar_sets
 from grantwatch.operators.sizing import broadcast_if_small, fits_one_task
 from grantwatch.operators.substrings import join_containing
-from tests.support import bag, frame, rows, values
+from tests.support import bag, frame, later, rows, values
 
 
 def plan_of(result, capsys) -> str:
@@ -46,7 +46,7 @@ def skewed():
 
 
 def test_rows_are_numbered_without_gaps_after_the_used_numbers(any_spark, skewed):
-    used = frame(any_spark, "key string, n long", [("hot", 2**40), ("gone", 3)])
+    used = frame(any_spark, "key string, n long", [("hot", 2**40), ("hot", 5), ("gone", 3)])
     numbered = number_rows(frame(any_spark, "key string, v int", skewed), ["key"], [F.col("v")], "n", used, "size")
     expected = [
         (key, v, number + (2**40 if key == "hot" else 0), len(group))
@@ -78,6 +78,14 @@ def test_running_aggregates_carry_across_tasks(any_spark, skewed, combine, step)
     assert rows(result) == bag(expected)
 
 
+def test_the_next_time_is_the_earliest_strictly_later_one(any_spark, skewed):
+    timed = [(key, later(minutes=v)) for key, v in skewed]
+    asking, others = timed[:200], timed[200:]
+    sides = (frame(any_spark, "key string, t timestamp_ntz", records) for records in (asking, others))
+    expected = [(key, t, min((u for k, u in others if k == key and u > t), default=None)) for key, t in asking]
+    assert rows(with_next_time(*sides, ["key"], "t", "next")) == bag(expected)
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, skewed, capsys):
     top = top_rows(frame(spark, "key string, v int", skewed), ["key"], ["v"], 2, "position")
     assert rows(top, "key", "v") == bag(record for group in by_key(skewed) for record in group[:2])
@@ -91,10 +99,12 @@ def test_a_salted_join_equals_a_plain_one(spark_as_if_huge, skewed, how):
     assert rows(salted_join(facts, other, ["key"], how)) == rows(facts.join(other, "key", how))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark_as_if_huge):
-    facts = spark_as_if_huge.range(0, 900, 1, 30).selectExpr("id DIV 1000 AS key")
-    joined = salted_join(facts, frame(spark_as_if_huge, "key long, w int", [(0, 1)]), ["key"])
-    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 600
+@pytest.mark.parametrize("key", ["id DIV 1000", "nullif(id DIV 1000, 0)"])
+def test_a_salted_join_spreads_the_hot_key(spark_as_if_huge, key):
+    facts = spark_as_if_huge.range(0, 900, 1, 30).selectExpr(f"{key} AS key")
+    joined = salted_join(facts, frame(spark_as_if_huge, "key long, w int", [(0, 1)]), ["key"], "left")
+    rows_per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 900 and max(rows_per_task) < 600
 
 
 def test_only_what_is_known_to_be_small_is_broadcast(spark, spark_as_if_huge, capsys):

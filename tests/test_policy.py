@@ -1,5 +1,5 @@
 from grantwatch.jobs.policy import activate_specification, install_policy, upgrade_specification
-from grantwatch.plans.policy import expand_policy, filter_by_policy
+from grantwatch.plans.policy import expand_policy, filter_by_policy, unwatched_activity
 from grantwatch.tables import ACTIVE_SPECIFICATION, AUDIT_SPECIFICATION, UNREADABLE_TARGETS
 from tests.support import bag, events, export, rows, values
 
@@ -42,6 +42,8 @@ def test_an_event_is_kept_once_if_its_server_or_its_database_watches_it(spark):
     columns = ("instance_id", "database_name", "action_group")
     log = events(spark, *(dict(zip(columns, case)) for case in kept + dropped), {"capture": 2, "action_group": common})
     assert rows(filter_by_policy(log, fleet), *columns) == bag(kept)
+    missed = unwatched_activity(log, fleet).groupBy("reason").sum("events")
+    assert rows(missed) == bag([("version_too_old", 1), ("not_in_policy", 1), ("no_readable_target", 4)])
 
 
 def test_an_upgrade_leaves_instances_with_an_unreadable_version_alone(spark, store):

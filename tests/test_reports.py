@@ -1,3 +1,5 @@
+import email
+import email.policy
 import re
 from html.parser import HTMLParser
 
@@ -5,7 +7,8 @@ import pytest
 
 from grantwatch.definitions import definition
 from grantwatch.jobs.queries import report_outbox
-from grantwatch.jobs.reports import publish_change_report, queue_messages
+from grantwatch.jobs.reports import publish_change_report, queue_messages, spool_messages
+from grantwatch.plans.numbering import assign_row_ids
 from grantwatch.plans.outbox import report_messages, report_subjects
 from grantwatch.plans.reports import (
     DATABASE_SECTION,
@@ -78,6 +81,13 @@ def test_the_detail_shows_the_ten_newest_and_counts_them_all(spark):
     )
 
 
+def test_the_detail_of_an_unstored_history_has_the_ids_that_storing_would_give(any_spark):
+    times = [later(minutes=n * n // 40) for n in range(150)]
+    records = [{"event_time": time, "id_snap": n // 70, "instance_id": n % 3 // 2} for n, time in enumerate(times)]
+    unstored = numbered_history(any_spark, records).drop("id")
+    assert rows(audit_detail_report(unstored)) == rows(audit_detail_report(assign_row_ids(unstored, AUDIT_HISTORY)))
+
+
 def test_a_tie_at_the_tenth_place_is_settled_by_the_rendered_text(any_spark):
     history = numbered_history(any_spark, [{"statement": f"{number:02}"} for number in range(1, 31)])
     assert rows(audit_detail_report(history), "position", "id") == bag((number, number) for number in range(1, 11))
@@ -127,6 +137,20 @@ def test_a_message_is_queued_once(spark, store):
     assert values(store.read(OUTBOX), "run_id") == [1]
 
 
+@pytest.mark.parametrize("subject", [None, "[倉🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑\r\nBcc: x@example.invalid] REPORT"])
+def test_a_spooled_message_reads_back_as_the_same_mail(spark, store, tmp_path, subject):
+    # The addresses and the server name that tries to add a header are made up for the test.
+    body = "<html>" + "é&amp;\n" * 100 + "</html>"
+    queued = [(1, run_id, 1, "a@example.invalid; b@example.invalid", subject, "server", 1, body) for run_id in (1, 2)]
+    queue_messages(store, frame(spark, OUTBOX.schema, queued))
+    spool_messages(store, 2, str(tmp_path / "spool"))
+    (path,) = (tmp_path / "spool").rglob("part-*")
+    mail = email.message_from_bytes(path.read_bytes(), policy=email.policy.strict)
+    assert [address.username for address in mail["To"].addresses] == ["a", "b"]
+    assert (mail["Subject"], mail["Bcc"]) == (subject, None)
+    assert (mail.get_content_type(), mail.get_content()) == ("text/html", body)
+
+
 def test_bodies_are_well_formed_and_list_every_row_in_order(any_spark, tmp_path):
     fleet = write_odd_fleet(tmp_path, seed=1)
     queued = report_outbox(any_spark, fleet).collect()

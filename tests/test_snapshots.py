@@ -4,12 +4,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from grantwatch.jobs.access import apply_changes, grant_lifetimes, merge_current_access
+from grantwatch.jobs.access import access_at, apply_changes, grant_lifetimes, merge_current_access
 from grantwatch.jobs.snapshots import read_snapshot, record_changes, record_snapshots
 from grantwatch.plans.changes import change_log, unchanged_grants
 from grantwatch.plans.snapshots import dangling_database_grants, database_snapshot, server_snapshot
 from grantwatch.tables import CURRENT_ACCESS, DATABASE, SERVER
-from tests.support import NOON, bag, catalog, export, frame, member, permission, principal, rows, values
+from tests.support import NOON, TICK, bag, catalog, export, frame, member, permission, principal, rows, values
 
 BOTH = ["GRANT", "REVOKE"]
 
@@ -179,3 +179,6 @@ def test_lifetimes_break_where_a_snapshot_lacks_the_grant(spark):
     assert rows(lifetimes, "permission_name", "first_snap", "last_snap", "valid_to") == bag(
         [("a", 1, 2, datetime(2024, 3, 22, 2)), ("a", 4, 5, None), ("b", 3, 3, datetime(2024, 3, 29, 2))]
     )
+    third_run = datetime(2024, 3, 22, 2)
+    times = [NOON, third_run - TICK, third_run, datetime(2030, 1, 1)]
+    assert [values(access_at(lifetimes, time), "permission_name") for time in times] == [[], ["a"], ["b"], ["a"]]

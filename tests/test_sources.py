@@ -43,13 +43,14 @@ def test_a_missing_export_is_named(spark, tmp_path):
         Exports(spark, tmp_path).events()
 
 
-def test_database_names_come_back_exactly_from_their_folders(spark, tmp_path):
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_database_names_come_back_exactly_from_their_folders(spark, tmp_path, file_format):
     names = [*AWKWARD, "Sales", "sales", "in/out", "a=b", "19%20+", "..", "_x", "a*", "__HIVE_DEFAULT_PARTITION__"]
     original = export(spark, "database_role_members", [member(1, 2, database_name=name) for name in names] * 2)
-    write_database_folders(original, str(tmp_path / "database_role_members"))
-    folders = [path for path in (tmp_path / "database_role_members").iterdir() if path.is_dir()]
-    assert len(folders) == len(names)
-    assert "database_name" not in spark.read.parquet(str(tmp_path / "database_role_members")).columns
+    root = tmp_path / "databases" / f"database_role_members.{file_format}"
+    write_database_folders(original, str(root), file_format)
+    assert sum(path.is_dir() for path in root.iterdir()) == len(names)
+    assert "database_name" not in spark.read.load(str(root), file_format, header=True).columns
     assert rows(Exports(spark, tmp_path).table("database_role_members")) == rows(original)
 
 

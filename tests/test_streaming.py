@@ -72,7 +72,7 @@ def test_login_counts_survive_a_replay_without_counting_twice(spark, store, deli
     with pytest.raises(StreamingQueryException):
         deliver(activity.count_logins, {"event_time": later(days=-9)}, lookups=rules)
     deliver(activity.count_logins, {"session_server_principal_name": "CY "}, lookups=rules)
-    assert rows(activity.LOGIN_COUNTS.read(store), "principal", "events", "first_time") == bag(
+    assert rows(store.read(activity.LOGIN_COUNTS), "principal", "events", "first_time") == bag(
         [("cy", 3, later(days=-9, hours=2)), (None, 1, later(hours=2))]
     )
 
@@ -88,7 +88,7 @@ def test_a_late_event_corrects_its_own_hour(store, deliver):
     in_gap = NOON.replace(day=31, hour=2)
     deliver(activity.count_hours, {"event_time": in_gap}, {"event_time": in_gap - TICK}, {"session_id": 50})
     deliver(activity.count_hours, {"event_time": in_gap.replace(minute=59), "succeeded": False})
-    assert rows(activity.HOURLY_ACTIVITY.read(store)) == bag(
+    assert rows(store.read(activity.HOURLY_ACTIVITY)) == bag(
         [(1, in_gap, 2, 1, 0), (1, in_gap.replace(hour=1), 1, 0, 0)]
     )
 
@@ -99,7 +99,7 @@ def test_upserts_are_compacted_without_changing_the_table(spark, store):
         transaction = Transaction(store)
         table.upsert(transaction, frame(spark, table.schema, [(1, NOON, 2, 1, 0)]), compact_after=2)
         transaction.commit()
-        assert rows(table.read(store)) == bag([(1, NOON, 2 * batch, batch, 0)])
+        assert rows(store.read(table)) == bag([(1, NOON, 2 * batch, batch, 0)])
         assert len(store.folders(table)) <= 2
 
 
