@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold
 from grantwatch.functions.times import moment
+from grantwatch.operators.joins import join_dimension
 from grantwatch.plans.snapshots import resolve_logins
 from grantwatch.sources.exports import Catalog
 
@@ -16,17 +17,16 @@ def _membership_counts(catalog: Catalog, name: str) -> DataFrame:
     return members.groupBy(*catalog.scope, "principal_id").agg(F.count("*").alias(name))
 
 
-def _permissions_by_holder(catalog: Catalog):
+def _permissions_by_holder(catalog: Catalog) -> GroupedData:
     holders = catalog.permissions.withColumnRenamed("grantee_principal_id", "principal_id")
     return holders.groupBy(*catalog.scope, "principal_id")
 
 
 def orphaned_database_users(database: Catalog, server: Catalog, directory: DataFrame) -> DataFrame:
     """The users whose sid belongs to no login of their instance. Whoever gets that sid inherits their access."""
-    user = [*database.scope, "principal_id"]
-    orphans = database.principals.where("type_desc <> 'DATABASE_ROLE' AND sid IS NOT NULL").join(
-        server.principals, ["instance_id", "capture", "sid"], "left_anti"
-    )
+    user, identity = [*database.scope, "principal_id"], [*server.scope, "sid"]
+    users = database.principals.where("type_desc <> 'DATABASE_ROLE' AND sid IS NOT NULL")
+    orphans = join_dimension(users, server.principals.select(*identity).distinct(), identity, "left_anti")
     return (
         resolve_logins(orphans, directory)
         .join(_membership_counts(database, "roles"), user, "left")
@@ -43,10 +43,9 @@ def disabled_login_access(server: Catalog, database: Catalog) -> DataFrame:
     databases = database.principals.groupBy(*identity).agg(F.expr("count(DISTINCT database_name) AS databases"))
     counts = ["server_roles", "server_permissions", "databases"]
     return (
-        server.principals.where("is_disabled")
+        join_dimension(server.principals.where("is_disabled"), databases, identity, "left")
         .join(_membership_counts(server, "server_roles"), login, "left")
         .join(_permissions_by_holder(server).agg(kinds), login, "left")
-        .join(databases, identity, "left")
         .fillna(0, counts)
         .select("instance_id", "principal_id", "name", *counts)
     )
@@ -71,11 +70,13 @@ def idle_role_holders(server: Catalog, events: DataFrame, idle_since: datetime)
     last_seen = events.groupBy("instance_id", fold("session_server_principal_name").alias("_login")).agg(
         F.expr("max(event_time) AS last_event_time")
     )
-    return (
+    holders = (
         server.principals.where("type_desc <> 'SERVER_ROLE' AND is_disabled IS NOT TRUE")
         .join(_membership_counts(server, "roles"), [*server.scope, "principal_id"])
         .withColumn("_login", fold("name"))
-        .join(last_seen, ["instance_id", "_login"], "left")
+    )
+    return (
+        join_dimension(holders, last_seen, ["instance_id", "_login"], "left")
         .where(F.coalesce(F.col("last_event_time") < moment(idle_since), F.lit(True)))
         .select("instance_id", "principal_id", "name", "roles", "last_event_time")
     )

@@ -41,10 +41,9 @@ def password_ages(server_principals: DataFrame, history: DataFrame, as_of: datet
         .groupBy(*_LOGIN)
         .agg(F.expr("max(event_time) AS changed_at"))
     )
+    logins = server_principals.where("type_desc = 'SQL_LOGIN' AND is_disabled IS NOT TRUE")
     return (
-        server_principals.where("type_desc = 'SQL_LOGIN' AND is_disabled IS NOT TRUE")
-        .withColumn("login", fold("name"))
-        .join(latest, _LOGIN, "left")
+        join_dimension(logins.withColumn("login", fold("name")), latest, _LOGIN, "left")
         .withColumn("set_at", F.greatest("changed_at", "create_date"))
         .selectExpr("instance_id", "principal_id", "name", "set_at", "set_at > create_date AS change_logged")
         .withColumn("age_days", F.datediff(day_of(moment(as_of)), day_of("set_at")))

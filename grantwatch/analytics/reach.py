@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold, folded
 from grantwatch.operators.graph import connected_components, reachable
-from grantwatch.operators.joins import join_dimension
+from grantwatch.operators.joins import join_dimension, join_stored
 from grantwatch.operators.versions import consecutive_pairs, diff_versions
 from grantwatch.plans.snapshots import direct_grants, filter_database_class
 from grantwatch.sources.exports import Catalog
+from grantwatch.workspace import materialize
 
 
 def _with_principal(rows: DataFrame, catalog: Catalog, id_column: str, *attributes: str) -> DataFrame:
     """The rows whose ``id_column`` names an existing principal, with some of that principal's attributes."""
     principals = catalog.principals.selectExpr(*catalog.scope, f"principal_id AS {id_column}", *attributes)
-    return rows.join(principals, [*catalog.scope, id_column])
+    return join_stored(rows, principals, [*catalog.scope, id_column])
 
 
 def role_paths(catalog: Catalog) -> DataFrame:
     """Every role (``target``) that each principal (``source``) holds at any depth, through principals that exist."""
     edges = catalog.role_members.withColumnsRenamed({"member_principal_id": "source", "role_principal_id": "target"})
-    return reachable(_with_principal(_with_principal(edges, catalog, "source"), catalog, "target"), catalog.scope)
+    sound = _with_principal(_with_principal(edges, catalog, "target"), catalog, "source")
+    return materialize(reachable(sound, catalog.scope))
 
 
 def _named_paths(paths: DataFrame, catalog: Catalog) -> DataFrame:
@@ -63,8 +65,7 @@ def effective_permissions(catalog: Catalog, grants: DataFrame, *permission: str)
     direct = grants.select(*scope, F.col("principal_id").alias("target"), *folded(*permission)).distinct()
     own = direct.selectExpr("*", "target AS source", "0 AS hops")
     held = (
-        role_paths(catalog)
-        .join(direct, [*scope, "target"])
+        join_dimension(role_paths(catalog), direct, [*scope, "target"])
         .unionByName(own)
         .groupBy(*scope, F.col("source").alias("principal_id"), *permission)
         .agg(F.expr("min(hops) AS depth"), F.expr("count_if(hops > 0) AS via_roles"))

@@ -19,7 +19,7 @@ from grantwatch.jobs.reports import spool_messages
 from grantwatch.jobs.upkeep import history_discrepancies, stored_state
 from grantwatch.models import queries as models
 from grantwatch.plans import queries as plans
-from grantwatch.session import build_session
+from grantwatch.session import build_session, size_shuffles
 from grantwatch.sources.exports import Exports, latest_capture
 from grantwatch.sources.formats import FORMATS, export_writer
 from grantwatch.sources.store import Store
@@ -199,4 +199,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Carry out one command, on the given session or on one with the recommended settings."""
     options = _parser().parse_args(arguments)
-    options.action(spark or build_session(), options)
+    if spark is None:
+        spark = build_session()
+        size_shuffles(spark, options.exports if "exports" in options else options.store)
+    options.action(spark, options)

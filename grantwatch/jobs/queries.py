@@ -15,6 +15,7 @@ from grantwatch.plans.reports import (
     audit_summary_report,
     change_report,
 )
+from grantwatch.plans.snapshots import database_snapshot as snapshot_of
 from grantwatch.sources.exports import captures_in
 from grantwatch.sources.store import Transaction, trial_store
 from grantwatch.tables import (
@@ -60,9 +61,10 @@ def audit_run_restart(spark: SparkSession, exports_dir: str) -> DataFrame:
 def database_snapshot(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Every database role and database-wide permission held, after setting aside the grants that lead nowhere."""
     fleet, transaction = Fleet(spark, exports_dir), Transaction(trial_store(spark))
-    snapshots.quarantine_dangling_grants(transaction, fleet.database_catalog())
+    grants = materialize(fleet.database_grants())
+    snapshots.quarantine_dangling_grants(transaction, grants)
     transaction.commit()
-    return fleet.database_snapshots()
+    return snapshot_of(grants)
 
 
 def server_snapshot_history(spark: SparkSession, exports_dir: str) -> DataFrame:

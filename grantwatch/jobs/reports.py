@@ -19,7 +19,7 @@ from grantwatch.tables import OUTBOX
 
 def publish_change_report(store: Store, table: Table, log: DataFrame, section: Section) -> None:
     """Replace a table with the rendered rows of a numbered change log, by run and instance, highest id first."""
-    ordered = log.orderBy("run_id", "instance_id", F.desc("id"))
+    ordered = log.repartitionByRange("run_id", "instance_id", F.desc("id"))
     transaction = Transaction(store)
     transaction.replace(table, change_report(ordered, section).withColumn("row_html", section.row_html()))
     transaction.commit()

@@ -11,15 +11,15 @@ from grantwatch.jobs.history import HistoryTransaction, pending_runs
 from grantwatch.plans.changes import change_log
 from grantwatch.plans.snapshots import (
     dangling_database_grants,
+    database_grants,
     database_snapshot,
-    filter_database,
     server_snapshot,
     stamp_snapshot,
 )
 from grantwatch.sources.exports import Catalog, captures_in
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.tables import DANGLING_GRANTS, DATABASE, SERVER, Level
-from grantwatch.workspace import scratch_scope
+from grantwatch.workspace import materialize, scratch_scope
 
 
 def read_snapshot(store: Store, level: Level, id_snap: int) -> DataFrame:
@@ -27,9 +27,9 @@ def read_snapshot(store: Store, level: Level, id_snap: int) -> DataFrame:
     return store.read(level.snapshots).where(f"id_snap = {id_snap}")
 
 
-def quarantine_dangling_grants(transaction: Transaction, catalog: Catalog, database_pattern: str = EVERYTHING) -> None:
+def quarantine_dangling_grants(transaction: Transaction, grants: DataFrame) -> None:
     """Set aside the database grants whose member, role or grantee is missing, so that none vanishes unnoticed."""
-    transaction.append(DANGLING_GRANTS, filter_database(dangling_database_grants(catalog), database_pattern))
+    transaction.append(DANGLING_GRANTS, dangling_database_grants(grants))
 
 
 def append_server_snapshot(
@@ -53,12 +53,12 @@ def append_database_snapshot(
     schedule: Schedule = WEEKLY,
 ) -> DataFrame:
     """Add the database snapshot of the transaction's run, and quarantine the grants that it cannot show."""
-    captured = catalog.at(transaction.run_id)
-    snapshot = database_snapshot(captured, directory, login_pattern, database_pattern)
+    grants = materialize(database_grants(catalog.at(transaction.run_id), directory, database_pattern))
+    snapshot = database_snapshot(grants, login_pattern)
     stored, _ = concurrently(
         transaction.store.spark,
         lambda: transaction.append_numbered(DATABASE.snapshots, stamp_snapshot(snapshot, schedule)),
-        lambda: quarantine_dangling_grants(transaction, captured, database_pattern),
+        lambda: quarantine_dangling_grants(transaction, grants),
     )
     return stored
 

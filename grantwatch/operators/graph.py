@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.operators.joins import join_dimension
+from grantwatch.operators.joins import join_dimension, join_stored
 from grantwatch.workspace import materialize, materialize_measured
 
 
 def _with_extensions(known: DataFrame, heads: DataFrame, tails: DataFrame, scope: list[str]) -> DataFrame:
     """The shortest of the known paths and of those made of a head followed by a tail."""
+    heads = heads.withColumnsRenamed({"target": "_via", "hops": "_head_hops"})
     extended = (
-        heads.withColumnsRenamed({"target": "_via", "hops": "_head_hops"})
-        .join(tails.withColumnRenamed("source", "_via"), [*scope, "_via"])
+        join_stored(heads, tails.withColumnRenamed("source", "_via"), [*scope, "_via"])
         .where("source <> target")
         .selectExpr(*scope, "source", "target", "_head_hops + hops AS hops")
     )
@@ -70,7 +70,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not measured["unsettled"]:
             return nodes.drop("degree")
-        large_stars = links.join(nodes.withColumnRenamed("node", "low"), "low").selectExpr("high", "component AS low")
+        relinked = join_stored(links, nodes.withColumnRenamed("node", "low"), ["low"])
+        large_stars = relinked.selectExpr("high", "component AS low")
         centres = large_stars.groupBy("high").agg(F.expr("min(low) AS centre"))
         links = join_dimension(large_stars, centres, ["high"]).selectExpr(
             "if(low = centre, high, low) AS high", "centre AS low"

@@ -1,4 +1,8 @@
-"""Joins that broadcast only what is known to be small, and otherwise split hot keys."""
+"""Joins that broadcast only what is known to be small, and otherwise split hot keys.
+
+Spark's own handling of skew is not enough here. It cannot split a key if the other side is an aggregate, and it goes
+by compressed bytes, so it overlooks copies.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +11,14 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.operators.sizing import HOT_KEY_ROWS, can_broadcast, fits_one_task, limit
+from grantwatch.operators.sizing import (
+    HOT_KEY_ROWS,
+    broadcast_if_small,
+    can_broadcast,
+    fits_one_task,
+    has_small_files,
+    limit,
+)
 from grantwatch.workspace import materialize, materialize_measured
 
 _FIELD_OVERHEAD_BYTES = 16
@@ -34,27 +45,35 @@ def _hottest_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
 
 
-def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Shuffle join in which each of the hottest keys of ``facts`` is spread over as many tasks as its size needs.
 
-    Only the rows of ``other`` with such a key are copied. A fact's salt comes from the partition it is read from,
-    so identical facts are spread too, and a retried task salts its rows the same way again. Facts with a null key
-    match nothing and are spread freely.
+    Only the rows of ``other`` with such a key are copied. Facts with a null key match nothing and are spread freely.
+    A fact's salt comes from the columns ``spread_by``, or else from the partition that it is read from, which also
+    spreads identical facts. Either way, a retried task salts its rows the same way again.
     """
     keys = list(keys)
     hot = F.broadcast(_hottest_keys(facts, keys))
-    unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"if({unmatchable}, spark_partition_id(), spark_partition_id() % nvl(_salts, 1))"
+    lot = f"hash({', '.join(spread_by)})" if spread_by else "spark_partition_id()"
+    salt = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {lot}, pmod({lot}, nvl(_salts, 1)))"
     spread = facts.join(hot, keys, "left").withColumn("_salt", F.expr(salt))
     copied = other.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_stored(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join skewed facts that all differ to a table that is read from files, whose size is therefore known."""
+    if has_small_files(table) or fits_one_task(facts):
+        return facts.join(broadcast_if_small(table), list(keys), how)
+    return salted_join(facts, table, keys, how, spread_by=facts.columns)
+
+
 class Dimension:
     """A table with few rows per key, computed and measured once so that it can be joined to skewed facts.
 
-    Spark cannot tell the size of an aggregate before it has shuffled the facts as well, and cannot split a hot
-    key of a join whose other side is an aggregate. Measuring first avoids the former and salting the latter.
+    Left to itself, Spark would learn the size of an aggregate only after it had shuffled the facts as well.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -71,7 +90,7 @@ class Dimension:
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed facts to a table with few rows per key: through a :class:`Dimension`, unless both are tiny."""
+    """Join skewed facts to a computed table with few rows per key: as a :class:`Dimension`, unless both are tiny."""
     if fits_one_task(facts, dimension):
         return facts.join(dimension, list(keys), how)
     return Dimension(dimension, keys).join_to(facts, how)

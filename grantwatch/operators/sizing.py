@@ -1,5 +1,7 @@
 """The size checks by which operators choose between a plain plan and one that spreads hot keys."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ HOT_KEY_ROWS = "spark.grantwatch.hotKeyRows"
 
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 500_000}
 _FILE_EXPANSION = 16
+_PARTITION_BYTES = 2 * 2**30
 
 
 def limit(spark: SparkSession, setting: str) -> int:
@@ -32,7 +35,16 @@ def can_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= limit(spark, BROADCAST_BYTES)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if its files are small, allowing for their compression. Else it is shuffled."""
-    is_small = can_broadcast(lookup.sparkSession, largest_source_bytes(lookup) * _FILE_EXPANSION)
-    return F.broadcast(lookup) if is_small else lookup
+def has_small_files(table: DataFrame) -> bool:
+    """Whether a table may be broadcast, going by the size of its files and allowing for their compression."""
+    return can_broadcast(table.sparkSession, largest_source_bytes(table) * _FILE_EXPANSION)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its files are small. Else it is shuffled."""
+    return F.broadcast(table) if has_small_files(table) else table
+
+
+def shuffle_partitions_for(file_bytes: int) -> int:
+    """The partitions that a shuffle of this much stored data needs if none is to spill."""
+    return ceil(file_bytes * _FILE_EXPANSION / _PARTITION_BYTES)

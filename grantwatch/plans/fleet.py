@@ -41,13 +41,17 @@ class Fleet(Exports):
         """The server snapshots of these captures, or of all."""
         return snapshots.server_snapshot(_narrowed(self.server_catalog(), captures), self.directory())
 
+    def database_grants(self, *captures: int) -> DataFrame:
+        """The database grants of these captures, or of all, unmerged and including those that lead nowhere."""
+        return snapshots.database_grants(_narrowed(self.database_catalog(), captures), self.directory())
+
     def database_snapshots(self, *captures: int) -> DataFrame:
         """The database snapshots of these captures, or of all."""
-        return snapshots.database_snapshot(_narrowed(self.database_catalog(), captures), self.directory())
+        return snapshots.database_snapshot(self.database_grants(*captures))
 
     def folded_database_snapshots(self, *captures: int) -> DataFrame:
         """The database snapshots of these captures, or of all, with their text folded."""
-        return snapshots.folded_database_snapshot(_narrowed(self.database_catalog(), captures), self.directory())
+        return snapshots.folded_database_snapshot(self.database_grants(*captures))
 
     def server_changes(self) -> DataFrame:
         """The server change log of all runs, without row ids."""

@@ -32,7 +32,8 @@ def database_snapshot_by_pattern(
 ) -> DataFrame:
     """The database access of matching logins or users in matching databases."""
     fleet = Fleet(spark, exports_dir)
-    return snapshots.database_snapshot(fleet.database_catalog(), fleet.directory(), login_pattern, database_pattern)
+    grants = snapshots.database_grants(fleet.database_catalog(), fleet.directory(), database_pattern)
+    return snapshots.database_snapshot(grants, login_pattern)
 
 
 def unchanged_server_grants(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from grantwatch.operators.joins import join_dimension
 from grantwatch.operators.ordering import number_rows, top_rows
 from grantwatch.plans.numbering import assign_row_ids
 from grantwatch.tables import AUDIT_HISTORY
-from grantwatch.workspace import materialize
 
 DETAIL_ROWS = 10
 
@@ -157,7 +156,8 @@ def audit_detail_report(history: DataFrame) -> DataFrame:
     """
     recent = _last_hours(history)
     if "id" not in history.columns:
-        recent = assign_row_ids(materialize(recent), AUDIT_HISTORY).withColumn("id", F.expr("id + passed_over"))
+        # Numbering reads its input twice. Behind a shuffle, that is these few rows rather than the whole log.
+        recent = assign_row_ids(recent.hint("rebalance"), AUDIT_HISTORY).withColumn("id", F.expr("id + passed_over"))
     recent = recent.withColumn("preview", statement_preview("statement"))
     rendered = recent.withColumns(
         {"cells": DETAIL_SECTION.cells(recent), "caption": F.format_string(DETAIL_SECTION.caption, "run_events")}

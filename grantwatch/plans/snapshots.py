@@ -1,7 +1,6 @@
 """Who holds which role or permission, read from the security catalogs.
 
-Only direct memberships are listed; nested roles are expanded in :mod:`grantwatch.analytics.reach`. Every join
-here is many-to-one between two plain scans, a shape in which Spark splits a crowded role or sid by itself.
+Only direct memberships are listed; nested roles are expanded in :mod:`grantwatch.analytics.reach`.
 """
 
 from collections.abc import Sequence
@@ -12,17 +11,23 @@ from pyspark.sql import functions as F
 from grantwatch.functions.patterns import EVERYTHING, matches_pattern
 from grantwatch.functions.text import fold, text_columns
 from grantwatch.functions.times import WEEKLY, Schedule
-from grantwatch.operators.joins import union_all
+from grantwatch.operators.joins import join_stored, union_all
 from grantwatch.operators.sizing import broadcast_if_small, fits_one_task
 from grantwatch.sources.exports import Catalog
-from grantwatch.tables import DANGLING_GRANTS
+from grantwatch.tables import DANGLING_GRANTS, DATABASE_GRANT
 
 NO_LOGIN = "N/A"
 
+_DATABASE_SNAPSHOT = ("instance_id", "id_snap", *DATABASE_GRANT)
+_RESOLVED = "principal_name IS NOT NULL AND permission_name IS NOT NULL"
+
 
 def resolve_logins(principals: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add ``login_name``, the directory's name for each principal's sid; null if it has none."""
-    return principals.join(directory, "sid", "left")
+    """Add ``login_name``, the directory's name for each principal's sid; null if it has none.
+
+    Database roles have no sid and service accounts have the same one everywhere, so this join is always skewed.
+    """
+    return join_stored(principals, directory, ["sid"], "left")
 
 
 def role_grants(catalog: Catalog, *role_columns: str) -> DataFrame:
@@ -36,7 +41,7 @@ def role_grants(catalog: Catalog, *role_columns: str) -> DataFrame:
         *role_columns,
     )
     members = catalog.role_members.withColumnRenamed("member_principal_id", "principal_id")
-    return members.join(roles, [*scope, "role_principal_id"], "left")
+    return join_stored(members, roles, [*scope, "role_principal_id"], "left")
 
 
 def direct_grants(catalog: Catalog) -> DataFrame:
@@ -121,56 +126,41 @@ def server_snapshots_by_pattern(catalog: Catalog, directory: DataFrame, patterns
     return distinct_grants(grants.where("pattern IS NOT NULL").drop("principal_name")).drop("_index")
 
 
-def _held_in_databases(catalog: Catalog) -> DataFrame:
-    return union_all(role_grants(catalog), filter_database_class(direct_grants(catalog)))
+def database_grants(catalog: Catalog, directory: DataFrame, database_pattern: str = EVERYTHING) -> DataFrame:
+    """One row per membership and database-wide permission in the matching databases, before merging.
 
-
-def database_grants(catalog: Catalog, directory: DataFrame) -> DataFrame:
-    """One row per database membership and database-wide permission whose principals exist, before merging."""
+    ``principal_name`` is null if the holder does not exist, and ``permission_name`` if the role does not.
+    """
     holders = broadcast_if_small(resolve_logins(catalog.principals, directory))
+    held = union_all(role_grants(catalog), filter_database_class(direct_grants(catalog)))
     return (
-        _held_in_databases(catalog)
-        .where("permission_name IS NOT NULL")
-        .join(holders, [*catalog.scope, "principal_id"])
-        .selectExpr(
-            "instance_id",
-            "capture AS id_snap",
-            "name AS principal_name",
-            "login_name",
-            "database_name",
-            "permission_name",
-            "permission_type",
-        )
+        filter_database(held, database_pattern)
+        .join(holders, [*catalog.scope, "principal_id"], "left")
+        .withColumnsRenamed({"capture": "id_snap", "name": "principal_name"})
+        .selectExpr(*_DATABASE_SNAPSHOT, "principal_id", "role_principal_id")
     )
 
 
-def database_snapshot(
-    catalog: Catalog, directory: DataFrame, login_pattern: str = EVERYTHING, database_pattern: str = EVERYTHING
-) -> DataFrame:
-    """Every database role and database-wide permission that each matching principal holds, in every database."""
-    grants = filter_database(database_grants(catalog, directory), database_pattern)
-    return distinct_grants(filter_login_or_principal(grants, login_pattern).fillna({"login_name": NO_LOGIN}))
+def _shown_in_snapshot(grants: DataFrame) -> DataFrame:
+    return grants.where(_RESOLVED).selectExpr(*_DATABASE_SNAPSHOT).fillna({"login_name": NO_LOGIN})
 
 
-def folded_database_snapshot(catalog: Catalog, directory: DataFrame) -> DataFrame:
+def database_snapshot(grants: DataFrame, login_pattern: str = EVERYTHING) -> DataFrame:
+    """From :func:`database_grants`, every role and permission that each matching principal holds."""
+    return distinct_grants(_shown_in_snapshot(filter_login_or_principal(grants, login_pattern)))
+
+
+def folded_database_snapshot(grants: DataFrame) -> DataFrame:
     """The database snapshot with all text folded, which spares the search for each text's smallest spelling."""
-    grants = database_grants(catalog, directory).fillna({"login_name": NO_LOGIN})
-    return grants.withColumns({name: fold(name) for name in text_columns(grants)}).distinct()
+    return _shown_in_snapshot(grants).withColumns({name: fold(name) for name in DATABASE_GRANT}).distinct()
 
 
-def dangling_database_grants(catalog: Catalog) -> DataFrame:
+def dangling_database_grants(grants: DataFrame) -> DataFrame:
     """The grants that no database snapshot can show, with ``missing`` naming the principals that do not exist."""
-    holders = catalog.principals.selectExpr(*catalog.scope, "principal_id", "name AS principal_name")
     missing = F.concat_ws(
         ",",
         F.expr("if(principal_name IS NULL, nvl2(role_principal_id, 'member', 'grantee'), NULL)"),
         F.expr("if(permission_name IS NULL, 'role', NULL)"),
     )
-    return (
-        _held_in_databases(catalog)
-        .join(holders, [*catalog.scope, "principal_id"], "left")
-        .where("principal_name IS NULL OR permission_name IS NULL")
-        .withColumns({"missing": missing, "id_snap": F.col("capture")})
-        .selectExpr(*DANGLING_GRANTS.schema.names)
-        .distinct()
-    )
+    dangling = grants.where(f"NOT ({_RESOLVED})").withColumn("missing", missing)
+    return dangling.selectExpr(*DANGLING_GRANTS.schema.names).distinct()

@@ -2,10 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+from grantwatch.operators.sizing import shuffle_partitions_for
+from grantwatch.sources.files import Files
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, and would no longer see which are skewed.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Successive audit runs compile the same few hundred stages; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -13,7 +18,17 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` add to the recommended ones and override them."""
     return SparkSession.builder.appName("grantwatch").config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, folder: str) -> None:
+    """Start shuffles wide enough for the data in a folder, unless the session says how wide. Spark narrows them."""
+    needed = min(shuffle_partitions_for(Files(spark, folder).total_bytes(folder)), _MOST_PARTITIONS)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) and not spark.conf.get(_INITIAL_PARTITIONS, None):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)

@@ -1,37 +1,44 @@
 """Catalog exports that come as one folder per database, with the database's name only in the path.
 
-A folder is called ``database=db-<URL-encoded name>``. The encoding keeps paths in ASCII, and the prefix keeps
-names that are empty or look like numbers from being read as anything but text.
+A folder is called ``database=db-<name>``. The name is URL-encoded with ``~`` in place of ``%``, which keeps paths in
+ASCII and safe from further escaping. File systems limit the length of a folder's name, so one that is too long
+continues in nested folders ``database2=db-<more>``, ``database3=db-<more>`` and so on.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantwatch.schemas import TEXT
 from grantwatch.sources.formats import export_reader, export_writer
 
-_FOLDER = "database"
-_PREFIX = "db-"
+_LEVEL = r"/database\d*=db-"
+_CHARACTERS_PER_LEVEL = 200
 
 
 def read_database_folders(
     spark: SparkSession, root: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read every database's folder in one scan. A filter on ``database_name`` skips the other folders."""
-    on_disk = StructType([field for field in schema if field.name != "database_name"]).add(_FOLDER, TEXT)
-    rows = export_reader(spark, on_disk, file_format).load(root)
-    name = F.url_decode(F.substr(_FOLDER, F.lit(len(_PREFIX) + 1)))
+    """Read every database's folder in one scan. A filter on ``database_name`` skips the other folders' files."""
+    on_disk = StructType([field for field in schema if field.name != "database_name"])
+    rows = export_reader(spark, on_disk, file_format).load(root, recursiveFileLookup=True)
+    pieces = F.regexp_extract_all("_metadata.file_path", F.lit(f"{_LEVEL}([^/]*)"))
+    name = F.url_decode(F.replace(F.array_join(pieces, ""), F.lit("~"), F.lit("%")))
     return rows.withColumn("database_name", name).select(*schema.names)
 
 
 def write_database_folders(rows: DataFrame, root: str, file_format: str = "parquet") -> None:
     """Write one folder per exact database name. A small database gets one file and a large one many."""
+    encoded = F.expr("replace(replace(url_encode(database_name), '*', '%2A'), '%', '~')")
+    longest = rows.agg(F.max(F.length(encoded))).first()[0] or 1
+    levels = {
+        f"database{level + 1 if level else ''}": F.concat(
+            F.lit("db-"), F.substring(encoded, level * _CHARACTERS_PER_LEVEL + 1, _CHARACTERS_PER_LEVEL)
+        )
+        for level in range(ceil(longest / _CHARACTERS_PER_LEVEL))
+    }
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    foldered = (
-        rows.withColumn(_FOLDER, F.concat(F.lit(_PREFIX), F.url_encode("database_name")))
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(tasks, _FOLDER, "_origin")
-        .drop("database_name", "_origin")
-    )
-    export_writer(foldered, file_format).partitionBy(_FOLDER).save(root)
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, "database_name", "_origin")
+    foldered = spread.withColumns(levels).drop("database_name", "_origin")
+    export_writer(foldered, file_format).partitionBy(*levels).save(root)

@@ -17,6 +17,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def total_bytes(self, folder: str) -> int:
+        """The size of all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._path(path))

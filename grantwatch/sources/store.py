@@ -12,7 +12,8 @@ A store takes one writer at a time. A writer that finds its commit number taken
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,11 +30,13 @@ _REPLACE = "replace"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """The declaration of a stored table."""
+    """The declaration of a stored table. Each file is sorted by ``sort_by``, so that readers can skip most of it."""
 
     name: str
     schema: StructType
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = field(default=(), kw_only=True)
+    write_options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """The table's content, given all rows written to it. In a plain table they all stand."""
@@ -123,7 +126,10 @@ class Transaction:
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         folder = self._enlist(table, mode)
-        conform(rows, table.schema, table.name).write.parquet(folder, partitionBy=table.partition_by)
+        rows = conform(rows, table.schema, table.name)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*map(F.expr, filter(None, (table.partition_by, *table.sort_by))))
+        rows.write.options(**table.write_options).parquet(folder, partitionBy=table.partition_by)
         return self.store.read_folders(table, [folder])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The tables that the jobs keep in a store."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructField
 
@@ -32,6 +32,7 @@ class HistoryTable(Table):
     """
 
     id_order: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = field(default=("instance_id", "id"), kw_only=True)
 
 
 @dataclass(frozen=True)
@@ -149,11 +150,13 @@ OUTBOX = Table(
         required(TEXT, "body"),
     ),
     "run_id",
+    # A single report can fill a row group, so its size is looked at after every row.
+    write_options={"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"},
 )
 
 _REPORT_ROWS = schema(INSTANCE, required(INT, "run_id"), required(LONG, "id"), required(TEXT, "cells", "row_html"))
-SERVER_CHANGE_REPORT = Table("server_change_report", _REPORT_ROWS, "run_id")
-DATABASE_CHANGE_REPORT = Table("database_change_report", _REPORT_ROWS, "run_id")
+SERVER_CHANGE_REPORT = Table("server_change_report", _REPORT_ROWS, "run_id", sort_by=("instance_id", "-id"))
+DATABASE_CHANGE_REPORT = Table("database_change_report", _REPORT_ROWS, "run_id", sort_by=("instance_id", "-id"))
 
 IMPORTED_EVENTS = Table("imported_events", AUDIT_EVENTS)
 TORN_RECORDS = Table("torn_records", schema(required(TEXT, "source_file", "torn_text")))

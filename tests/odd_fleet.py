@@ -27,6 +27,7 @@ _GROUPS = [
     "audit_change_group",
     None,
 ]
+_ACTION_CODES = ["G", "G", "ADD", "ADD", "DROP", "NEW", "OWN", "PW", "IMP", "TWO", "MIX", "g", None]
 _STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 1, 2, 3, 5, 10, 30, 60, 24 * 60)]
 _STRAY_TIMES = [datetime(1980, 1, 1), datetime(1990, 1, 1, 23, 59, 59)]
 _DAYLIGHT_GAP_TIMES = [datetime(2024, 3, 31, 0, 30), datetime(2024, 3, 31, 2, 30)]
@@ -81,7 +82,7 @@ def _episode(rng: random.Random, instance_id: int, capture: int) -> list[dict]:
             "capture": capture,
             "event_time": start + rng.choice(_STEPS) + TICK * rng.choice([0, 0, 0, 1, -1]),
             "sequence_number": rng.choice([*[1] * 12, 0, 2, 3]),
-            "action_id": rng.choice(["G", "G", "ADD", "ADD", "DROP", "NEW", "OWN", "PW", "IMP", "TWO", "MIX", "g", None]),
+            "action_id": rng.choice(_ACTION_CODES),
             "succeeded": rng.random() > failure_rate,
             "is_column_permission": rng.random() < 0.2,
             "session_id": rng.choice([*[51] * 6, 50, 32768]),

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from grantwatch.jobs.access import access_at, apply_changes, grant_lifetimes, merge_current_access
 from grantwatch.jobs.snapshots import read_snapshot, record_changes, record_snapshots
 from grantwatch.plans.changes import change_log, unchanged_grants
-from grantwatch.plans.snapshots import dangling_database_grants, database_snapshot, server_snapshot
+from grantwatch.plans.snapshots import dangling_database_grants, database_grants, database_snapshot, server_snapshot
 from grantwatch.tables import CURRENT_ACCESS, DATABASE, SERVER
 from tests.support import NOON, TICK, bag, catalog, export, frame, member, permission, principal, rows, values
 
@@ -75,7 +75,8 @@ def test_principal_ids_are_local_to_their_exact_database(spark, directory):
             permission(5, "DELETE", database_name="a", class_desc="SCHEMA"),
         ],
     )
-    held = rows(database_snapshot(database, directory), "principal_name", "login_name", "permission_name")
+    snapshot = database_snapshot(database_grants(database, directory))
+    held = rows(snapshot, "principal_name", "login_name", "permission_name")
     assert held == bag([("ann", "HQ\\ann", "SELECT"), ("zed", "N/A", "ALTER")])
 
 
@@ -86,7 +87,7 @@ def test_database_patterns_test_either_name_but_not_the_placeholder(spark, direc
     database = catalog(
         spark, "database", [principal(1, "ann"), principal(2, "zed")], [], [permission(1), permission(2)]
     )
-    assert values(database_snapshot(database, directory, login, name), "principal_name") == kept
+    assert values(database_snapshot(database_grants(database, directory, name), login), "principal_name") == kept
 
 
 def test_grants_that_lead_nowhere_are_set_aside_with_the_reason(spark, directory):
@@ -97,8 +98,9 @@ def test_grants_that_lead_nowhere_are_set_aside_with_the_reason(spark, directory
         [member(1, 2), member(1, 9), member(8, 2), member(8, 9)],
         [permission(7), permission(7, class_desc="SCHEMA")],
     )
-    assert values(dangling_database_grants(database), "missing") == ["grantee", "member", "member,role", "role"]
-    assert values(database_snapshot(database, directory), "permission_name") == ["readers"]
+    grants = database_grants(database, directory)
+    assert values(dangling_database_grants(grants), "missing") == ["grantee", "member", "member,role", "role"]
+    assert values(database_snapshot(grants), "permission_name") == ["readers"]
 
 
 @pytest.mark.parametrize(

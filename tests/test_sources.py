@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from grantwatch.jobs.intake import import_audit_files, validate_events
+from grantwatch.plans.snapshots import filter_database
 from grantwatch.sources.database_folders import write_database_folders
 from grantwatch.sources.exports import Exports
 from grantwatch.sources.formats import FORMATS, export_writer
@@ -54,6 +55,22 @@ def test_database_names_come_back_exactly_from_their_folders(spark, tmp_path, fi
     assert rows(Exports(spark, tmp_path).table("database_role_members")) == rows(original)
 
 
+def test_a_database_name_may_be_longer_than_a_folder_name(spark, tmp_path):
+    names = ["倉" * 128, "倉" * 127 + "~", "x" * 200, "x" * 201, "short"]
+    original = export(spark, "database_role_members", [member(1, 2, database_name=name) for name in names])
+    write_database_folders(original, str(tmp_path / "databases" / "database_role_members.parquet"))
+    assert rows(Exports(spark, tmp_path).table("database_role_members")) == rows(original)
+
+
+def test_the_folders_of_unwanted_databases_are_not_opened(spark, tmp_path):
+    root = tmp_path / "databases" / "database_role_members.parquet"
+    write_database_folders(export(spark, "database_role_members", [member(1, 2)]), str(root))
+    (root / "database=db-other").mkdir()
+    (root / "database=db-other" / "broken.parquet").write_text("made up, and not Parquet")
+    members = Exports(spark, tmp_path).table("database_role_members")
+    assert values(filter_database(members, "s%"), "role_principal_id") == [2]
+
+
 def test_audit_files_are_read_by_wildcard_and_torn_lines_set_aside(spark, store, tmp_path):
     original = events(spark, *({"statement": text, "event_time": time} for text in [*AWKWARD, None] for time in TIMES))
     for file_format in FORMATS:
