@@ -63,7 +63,8 @@ def exception_candidates(spark: SparkSession, exports_dir: str) -> DataFrame:
 def baseline_drift(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The net difference between today's server access and the first snapshot."""
     fleet = Fleet(spark, exports_dir)
-    return drift.baseline_drift(fleet.server_grants(), min(fleet.run_ids, default=0), fleet.last_run)
+    ends = min(fleet.run_ids, default=0), fleet.last_run
+    return drift.baseline_drift(fleet.server_grants(*ends), *ends)
 
 
 def flapping_grants(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.recipients,
         options.audit_path,
         null_safe=options.null_safe,
+        through=options.through,
     )
     totals = [F.count("*").alias("instances"), *(F.sum(name).alias(name) for name in RUN_COUNTS)]
     summary.groupBy("id_snap", "status").agg(*totals).orderBy(F.desc("id_snap")).show()
@@ -170,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--database-pattern", default=EVERYTHING)
     run.add_argument("--recipients", help="without them, no report is queued")
     run.add_argument("--null-safe", action="store_true", help="do not log unnamed logins as changed in every run")
+    run.add_argument("--through", type=int, help="the last capture to audit, if later ones are still landing")
 
     command("backfill", _backfill, exports, store, log)
     command("validate", _validate, exports, store, log)

@@ -3,13 +3,13 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import folded
 from grantwatch.functions.times import WEEKLY, Schedule, moment
 from grantwatch.jobs.history import pending_runs
-from grantwatch.operators.versions import GRANT
+from grantwatch.operators.versions import GRANT, stretches
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.tables import CURRENT_ACCESS, DATABASE_GRANT, GRANT_LIFETIMES
 
@@ -48,14 +48,9 @@ def merge_current_access(store: Store, snapshots: DataFrame, change_log: DataFra
 
 def grant_lifetimes(snapshots: DataFrame, last_snap: int, schedule: Schedule = WEEKLY) -> DataFrame:
     """One row per grant and unbroken stretch of snapshots that hold it. One that reaches ``last_snap`` is open."""
-    stretch = F.col("id_snap") - F.dense_rank().over(Window.partitionBy(*_GRANT).orderBy("id_snap"))
     ended = F.col("last_snap") != last_snap
     return (
-        _grants(snapshots, "id_snap")
-        .withColumn("_stretch", stretch)
-        .groupBy(*_GRANT, "_stretch")
-        .agg(F.expr("min(id_snap) AS first_snap"), F.expr("max(id_snap) AS last_snap"))
-        .drop("_stretch")
+        stretches(_grants(snapshots, "id_snap"), "id_snap", "first_snap", "last_snap")
         .withColumn("valid_from", schedule.run_time("first_snap"))
         .withColumn("valid_to", F.when(ended, schedule.run_time(F.col("last_snap") + 1)))
     )

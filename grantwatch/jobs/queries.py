@@ -7,14 +7,8 @@ from grantwatch.jobs import access, events, intake, policy, reports, snapshots,
 from grantwatch.jobs.audit import AuditRun, AuditSettings, run_audit
 from grantwatch.plans.fleet import Fleet
 from grantwatch.plans.numbering import assign_row_ids
-from grantwatch.plans.outbox import report_messages, report_subjects
-from grantwatch.plans.reports import (
-    DATABASE_SECTION,
-    SERVER_SECTION,
-    audit_detail_report,
-    audit_summary_report,
-    change_report,
-)
+from grantwatch.plans.outbox import report_subjects
+from grantwatch.plans.reports import DATABASE_SECTION, SERVER_SECTION
 from grantwatch.plans.snapshots import database_snapshot as snapshot_of
 from grantwatch.sources.exports import captures_in
 from grantwatch.sources.store import Transaction, trial_store
@@ -140,7 +134,7 @@ def current_access_merge(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Current database access, kept up to date by merging in each run's change log."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
     log = materialize(fleet.folded_database_changes())
-    access.merge_current_access(store, fleet.folded_database_snapshots(), log, fleet.run_ids)
+    access.merge_current_access(store, fleet.folded_database_snapshots(access.BASELINE_RUN), log, fleet.run_ids)
     return store.read(CURRENT_ACCESS)
 
 
@@ -170,15 +164,12 @@ def database_change_report(spark: SparkSession, exports_dir: str) -> DataFrame:
 def report_outbox(spark: SparkSession, exports_dir: str, recipients: str | None = TRIAL_RECIPIENTS) -> DataFrame:
     """One HTML security report per instance and run that found something new, as queued for the recipients."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    tables = concurrently(
+    findings = concurrently(
         spark,
-        lambda: materialize(change_report(assign_row_ids(fleet.server_changes(), SERVER.change_log), SERVER_SECTION)),
-        lambda: materialize(
-            change_report(assign_row_ids(fleet.database_changes(), DATABASE.change_log), DATABASE_SECTION)
-        ),
-        lambda: materialize(audit_detail_report(fleet.polled_history())),
-        lambda: materialize(audit_summary_report(fleet.polled_history())),
+        lambda: materialize(assign_row_ids(fleet.server_changes(), SERVER.change_log)),
+        lambda: materialize(assign_row_ids(fleet.database_changes(), DATABASE.change_log)),
+        fleet.polled_history,
     )
     subjects = report_subjects(fleet.targets(), fleet.schedule)
-    reports.queue_messages(store, report_messages(*tables, subjects, recipients))
+    reports.queue_messages(store, reports.compose_messages(*findings, subjects, recipients))
     return store.read(OUTBOX).drop("part")

@@ -33,6 +33,19 @@ def _look_up(mapping: Mapping[int, int], key: str) -> Column:
     return F.try_element_at(entries, key)
 
 
+def _unmatched(rows: DataFrame, version: str, pairs: Mapping[int, int]) -> DataFrame:
+    """Each row once for every comparison whose other side is not among its ``_versions``."""
+    older = _look_up(pairs, version)
+    newer = _look_up({old: new for new, old in pairs.items()}, version)
+
+    def lacking_in(other: Column, run_id: Column, change: str) -> Column:
+        tag = F.struct(run_id.alias("run_id"), F.lit(change).alias("permission_change"))
+        return F.when(~F.array_contains("_versions", other), tag)
+
+    changes = F.array(lacking_in(older, F.col(version), GRANT), lacking_in(newer, newer, REVOKE))
+    return rows.select("*", F.inline(changes)).where("permission_change IS NOT NULL").drop("_versions")
+
+
 def diff_versions(
     rows: DataFrame, keys: Sequence[Column], version: str, pairs: Mapping[int, int], null_safe: bool = True
 ) -> DataFrame:
@@ -41,17 +54,23 @@ def diff_versions(
     ``pairs`` maps each newer version to the older one that it is compared with. Two columns are added:
     ``run_id``, the newer version, and ``permission_change``, GRANT for a row of the newer side, else REVOKE.
     """
-    older = _look_up(pairs, version)
-    newer = _look_up({old: new for new, old in pairs.items()}, version)
+    return _unmatched(rows.withColumn("_versions", versions_holding(keys, version, null_safe)), version, pairs)
+
+
+def _collapse_versions(rows: DataFrame, version: str) -> DataFrame:
+    """Each distinct row once, with the ``_versions`` that hold it, in rising order."""
+    values = [name for name in rows.columns if name != version]
+    return rows.groupBy(*values).agg(F.sort_array(F.collect_set(version)).alias("_versions"))
+
+
+def diff_sets(rows: DataFrame, version: str, pairs: Mapping[int, int]) -> DataFrame:
+    """:func:`diff_versions` for rows that match only if all columns are equal. Its shuffle also merges repeats."""
+    return _unmatched(_collapse_versions(rows, version).withColumn(version, F.explode("_versions")), version, pairs)
 
-    def unmatched(other: Column, run_id: Column, change: str) -> Column:
-        tag = F.struct(run_id.alias("run_id"), F.lit(change).alias("permission_change"))
-        return F.when(~F.array_contains("_versions", other), tag)
 
-    changes = F.array(unmatched(older, F.col(version), GRANT), unmatched(newer, newer, REVOKE))
-    return (
-        rows.withColumn("_versions", versions_holding(keys, version, null_safe))
-        .select("*", F.inline(changes))
-        .where("permission_change IS NOT NULL")
-        .drop("_versions")
-    )
+def stretches(rows: DataFrame, version: str, first: str, last: str) -> DataFrame:
+    """Each distinct row once per unbroken stretch of versions that hold it, with the ``first`` and the ``last``."""
+    starts = "filter(_versions, (v, i) -> get(_versions, i - 1) IS DISTINCT FROM v - 1)"
+    ends = "filter(_versions, (v, i) -> get(_versions, i + 1) IS DISTINCT FROM v + 1)"
+    bounds = f"inline(arrays_zip({starts}, {ends})) AS ({first}, {last})"
+    return _collapse_versions(rows, version).selectExpr("*", bounds).drop("_versions")

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from grantwatch.operators.versions import consecutive_pairs, diff_sets
 from grantwatch.plans import snapshots
 from grantwatch.plans.changes import change_log
 from grantwatch.plans.events import impersonations, ingest_events, polled_history
@@ -33,9 +34,9 @@ class Fleet(Exports):
         """The latest capture of the database catalogs, or 0 if there is none."""
         return latest_capture(self.table("database_principals"))
 
-    def server_grants(self) -> DataFrame:
-        """The server grants of all captures, unmerged, for questions that repeats and spellings do not affect."""
-        return snapshots.server_grants(self.server_catalog(), self.directory())
+    def server_grants(self, *captures: int) -> DataFrame:
+        """The server grants of these captures, or of all, unmerged: for questions that repeats do not affect."""
+        return snapshots.server_grants(_narrowed(self.server_catalog(), captures), self.directory())
 
     def server_snapshots(self, *captures: int) -> DataFrame:
         """The server snapshots of these captures, or of all."""
@@ -62,8 +63,8 @@ class Fleet(Exports):
         return change_log(self.database_snapshots(), DATABASE, self.run_ids, schedule=self.schedule)
 
     def folded_database_changes(self) -> DataFrame:
-        """The database change log of all runs, with its names folded."""
-        return change_log(self.folded_database_snapshots(), DATABASE, self.run_ids, schedule=self.schedule)
+        """The database change log of all runs, with its names folded and without times."""
+        return diff_sets(self.folded_database_snapshots(), "id_snap", consecutive_pairs(self.run_ids))
 
     def history(self) -> DataFrame:
         """Every accepted event, late ones included."""

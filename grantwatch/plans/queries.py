@@ -39,7 +39,7 @@ def database_snapshot_by_pattern(
 def unchanged_server_grants(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The server grants that stood through the last two runs, whose approval can be carried forward."""
     fleet = Fleet(spark, exports_dir)
-    return changes.unchanged_grants(fleet.server_snapshots(), SERVER, fleet.last_run)
+    return changes.unchanged_grants(fleet.server_snapshots(fleet.last_run - 1, fleet.last_run), SERVER, fleet.last_run)
 
 
 def server_changes_null_safe(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from grantwatch.concurrency import concurrently
 from grantwatch.functions.text import fold
-from grantwatch.operators.versions import diff_versions
+from grantwatch.operators.versions import diff_sets
 from grantwatch.schemas import INSTANCE, INT, LONG, TEXT, required, schema
 from grantwatch.sources.exports import at_captures, captures_in
 from grantwatch.sources.store import Store, Table, Transaction
@@ -32,10 +32,9 @@ def append_membership_changes(transaction: Transaction, batch: DataFrame) -> Non
         raise ValueError(
             f"Rows of capture {captures[0]} came after capture {previous}; captures must land whole and in order."
         )
-    memberships = batch.withColumn("database_name", fold("database_name")).distinct()
+    memberships = batch.withColumn("database_name", fold("database_name"))
     pairs = {newer: older for older, newer in pairwise([previous, *captures]) if older is not None}
-    keys = [F.col(field.name) for field in _MEMBERSHIP]
-    changes = diff_versions(store.read(LATEST_MEMBERSHIPS).unionByName(memberships), keys, "capture", pairs)
+    changes = diff_sets(store.read(LATEST_MEMBERSHIPS).unionByName(memberships), "capture", pairs)
     concurrently(
         store.spark,
         lambda: transaction.append(MEMBERSHIP_FEED, changes.withColumn("capture", F.col("run_id"))),

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantwatch.operators.graph import connected_components, reachable
-from grantwatch.operators.joins import Dimension, salted_join
+from grantwatch.operators.joins import Dimension, join_stored, salted_join
 from grantwatch.operators.ordering import number_rows, running, top_rows, with_next_time
 from grantwatch.operators.sets import distinct_sets, similar_sets
 from grantwatch.operators.sizing import broadcast_if_small, fits_one_task
 from grantwatch.operators.substrings import join_containing
+from grantwatch.operators.versions import diff_sets, stretches
 from tests.support import bag, frame, later, rows, values
 
 
@@ -107,6 +108,14 @@ def test_a_salted_join_spreads_the_hot_key(spark_as_if_huge, key):
     assert sum(rows_per_task) == 900 and max(rows_per_task) < 600
 
 
+def test_a_salted_join_to_a_stored_table_lets_later_filters_reach_the_scan(spark_as_if_huge, tmp_path, capsys):
+    spark_as_if_huge.range(200).selectExpr("id", "nullif(id % 3, 2) AS key").write.parquet(str(tmp_path / "facts"))
+    facts, table = spark_as_if_huge.read.parquet(str(tmp_path / "facts")), spark_as_if_huge.range(1).toDF("key")
+    joined = join_stored(facts, table, ["key"]).where("id > 190")
+    assert values(joined, "id") == [192, 195, 198]
+    assert all(part in plan_of(joined, capsys) for part in ("_salt#", "GreaterThan(id,190)"))
+
+
 def test_only_what_is_known_to_be_small_is_broadcast(spark, spark_as_if_huge, capsys):
     for session, is_small in ((spark, True), (spark_as_if_huge, False)):
         joined = Dimension(session.range(3), ["id"]).join_to(session.range(10))
@@ -116,6 +125,24 @@ def test_only_what_is_known_to_be_small_is_broadcast(spark, spark_as_if_huge, ca
     assert fits_one_task(spark.range(10)) and not fits_one_task(spark.range(10).union(large.where("id < 3")))
 
 
+def test_differences_and_stretches_match_set_arithmetic(any_spark):
+    rng = random.Random(6)
+    held = [(rng.choice([None, *"abcdefg"]), rng.choice([1, 2, 3, 4, 6, 7])) for _ in range(45)]
+    series, pairs = frame(any_spark, "item string, version int", held), {2: 1, 3: 2, 5: 4, 7: 5}
+
+    def items(version):
+        return {item for item, number in held if number == version}
+
+    assert rows(diff_sets(series, "version", pairs), "item", "run_id", "permission_change") == bag(
+        (item, new, "GRANT" if item in items(new) else "REVOKE")
+        for new, old in pairs.items()
+        for item in items(new) ^ items(old)
+    )
+    found = stretches(series, "version", "since", "until").collect()
+    assert bag((item, number) for item, since, until in found for number in range(since, until + 1)) == bag(set(held))
+    assert not any(item in items(since - 1) | items(until + 1) for item, since, until in found)
+
+
 def test_reachability_matches_breadth_first_search(any_spark):
     rng = random.Random(2)
     graphs = {

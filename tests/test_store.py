@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from grantwatch.concurrency import concurrently
 from grantwatch.schemas import INT, TEXT, optional, required, schema
+from grantwatch.session import size_shuffles
+from grantwatch.sources.files import Files
 from grantwatch.sources.store import Store, Table, Transaction
 from grantwatch.workspace import materialize, scratch_scope, shared_folder
 from tests.support import frame, values
@@ -95,3 +97,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_shuffles_are_widened_only_for_large_folders_and_only_if_unset(spark, tmp_path, monkeypatch):
+    session, width = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get(width, None) is None
+    for terabytes in (1, 5):
+        monkeypatch.setattr(Files, "total_bytes", lambda *_, size=terabytes * 2**40: size)
+        size_shuffles(session, str(tmp_path))
+        assert session.conf.get(width) == "8192"
