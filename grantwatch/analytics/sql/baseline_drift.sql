@@ -1,6 +1,7 @@
 -- uses: server_snapshot
 WITH access AS (
-    SELECT id_snap, instance_id, lower(rtrim(login_name, ' ')) AS login_name, lower(rtrim(login_type, ' ')) AS login_type, is_disabled,
+    SELECT id_snap, instance_id, lower(rtrim(login_name, ' ')) AS login_name,
+           lower(rtrim(login_type, ' ')) AS login_type, is_disabled,
            lower(rtrim(permission_name, ' ')) AS permission_name, lower(rtrim(permission_type, ' ')) AS permission_type
     FROM server_snapshot
 ),

@@ -1,11 +1,15 @@
 WITH ids(source_table, column_name, instance_id, capture, database_name, principal_id) AS (
-    SELECT 'server_role_members', 'role_principal_id', instance_id, capture, NULL, role_principal_id FROM server_role_members
+    SELECT 'server_role_members', 'role_principal_id', instance_id, capture, NULL, role_principal_id
+    FROM server_role_members
     UNION ALL
-    SELECT 'server_role_members', 'member_principal_id', instance_id, capture, NULL, member_principal_id FROM server_role_members
+    SELECT 'server_role_members', 'member_principal_id', instance_id, capture, NULL, member_principal_id
+    FROM server_role_members
     UNION ALL
-    SELECT 'server_permissions', 'grantee_principal_id', instance_id, capture, NULL, grantee_principal_id FROM server_permissions
+    SELECT 'server_permissions', 'grantee_principal_id', instance_id, capture, NULL, grantee_principal_id
+    FROM server_permissions
     UNION ALL
-    SELECT 'server_permissions', 'grantor_principal_id', instance_id, capture, NULL, grantor_principal_id FROM server_permissions
+    SELECT 'server_permissions', 'grantor_principal_id', instance_id, capture, NULL, grantor_principal_id
+    FROM server_permissions
     UNION ALL
     SELECT 'database_role_members', 'role_principal_id', instance_id, capture, database_name, role_principal_id
     FROM database_role_members

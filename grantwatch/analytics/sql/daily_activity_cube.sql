@@ -1,6 +1,7 @@
 -- uses: audit_ingest
 WITH facts AS (
-    SELECT event_time::DATE AS "day", lower(rtrim(action_name, ' ')) AS action_name, lower(rtrim(class_type_desc, ' ')) AS class_type_desc,
+    SELECT event_time::DATE AS "day", lower(rtrim(action_name, ' ')) AS action_name,
+           lower(rtrim(class_type_desc, ' ')) AS class_type_desc,
            lower(rtrim(session_server_principal_name, ' ')) AS principal, succeeded
     FROM audit_ingest
 )

@@ -5,11 +5,13 @@ WITH failures AS (
 ),
 counted AS (
     SELECT *, count(*) OVER (
-        PARTITION BY instance_id, principal ORDER BY event_time RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW
+        PARTITION BY instance_id, principal ORDER BY event_time
+        RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW
     ) AS recent
     FROM failures
 )
-SELECT instance_id, principal, max(recent) AS peak_failures, first(event_time ORDER BY recent DESC, event_time) AS peak_time,
+SELECT instance_id, principal, max(recent) AS peak_failures,
+       first(event_time ORDER BY recent DESC, event_time) AS peak_time,
        count(*) AS total_failures
 FROM counted
 GROUP BY instance_id, principal

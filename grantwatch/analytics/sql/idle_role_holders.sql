@@ -1,7 +1,8 @@
 WITH holders AS (
     SELECT instance_id, principal_id, name, capture,
            (SELECT count(*) FROM server_role_members m
-            WHERE m.instance_id = p.instance_id AND m.capture = p.capture AND m.member_principal_id = p.principal_id) AS roles,
+            WHERE m.instance_id = p.instance_id AND m.capture = p.capture
+              AND m.member_principal_id = p.principal_id) AS roles,
            (SELECT max(event_time) FROM audit_events e
             WHERE e.instance_id = p.instance_id
               AND lower(rtrim(e.session_server_principal_name, ' ')) = lower(rtrim(p.name, ' '))) AS last_event_time

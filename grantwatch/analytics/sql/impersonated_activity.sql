@@ -9,7 +9,8 @@ WITH acts AS (
     ) AS switched
     FROM audit_ingest e
 )
-SELECT instance_id, principal, acted_as, count(*) AS events, count(*) FILTER (switched) AS with_switch, max(event_time) AS last_time
+SELECT instance_id, principal, acted_as, count(*) AS events, count(*) FILTER (switched) AS with_switch,
+       max(event_time) AS last_time
 FROM acts
 WHERE principal <> '' AND acted_as <> '' AND principal <> acted_as
 GROUP BY ALL

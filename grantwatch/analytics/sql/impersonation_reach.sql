@@ -1,6 +1,7 @@
 -- uses: impersonations
 WITH RECURSIVE steps AS (
-    SELECT DISTINCT instance_id, lower(rtrim(server_principal_name, ' ')) AS login, lower(rtrim(target_server_principal_name, ' ')) AS reaches
+    SELECT DISTINCT instance_id, lower(rtrim(server_principal_name, ' ')) AS login,
+           lower(rtrim(target_server_principal_name, ' ')) AS reaches
     FROM impersonations
     WHERE login <> '' AND reaches <> ''
 ),

@@ -7,4 +7,6 @@ SELECT u.instance_id, u.database_name, u.principal_id, u.name, d.login_name,
           AND g.grantee_principal_id = u.principal_id) AS permissions
 FROM database_principals u LEFT JOIN login_directory d ON d.sid = u.sid
 WHERE u.capture = (SELECT max(capture) FROM server_principals) AND u.type_desc <> 'DATABASE_ROLE' AND u.sid IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM server_principals s WHERE s.instance_id = u.instance_id AND s.capture = u.capture AND s.sid = u.sid)
+  AND NOT EXISTS (
+      SELECT 1 FROM server_principals s WHERE s.instance_id = u.instance_id AND s.capture = u.capture AND s.sid = u.sid
+  )

@@ -1,6 +1,7 @@
 -- uses: server_snapshot, audit_ingest
 WITH taken AS (
-    SELECT DISTINCT instance_id, id_snap, TIMESTAMP '2024-03-01 02:00:00' + to_days(7 * id_snap) AS run_time FROM server_snapshot
+    SELECT DISTINCT instance_id, id_snap, TIMESTAMP '2024-03-01 02:00:00' + to_days(7 * id_snap) AS run_time
+    FROM server_snapshot
 ),
 actors AS (
     SELECT e.instance_id, t.id_snap, lower(rtrim(e.session_server_principal_name, ' ')) AS principal, count(*) AS events

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from grantwatch.jobs.events import backfill_late_events
 from grantwatch.jobs.intake import read_events, validate_events
 from grantwatch.jobs.policy import install_policy, upgrade_specification
 from grantwatch.jobs.reports import spool_messages
-from grantwatch.jobs.upkeep import history_discrepancies, stored_state
+from grantwatch.jobs.upkeep import compact_table, history_discrepancies, stored_state
 from grantwatch.models import queries as models
 from grantwatch.plans import queries as plans
 from grantwatch.session import build_session, size_shuffles
@@ -27,7 +28,7 @@ from grantwatch.streaming import activity, alerts, ingest, memberships
 from grantwatch.streaming.feeds import read_feed
 from grantwatch.streaming.sinks import catch_up
 from grantwatch.tables import DATABASE
-from grantwatch.views import register_views
+from grantwatch.views import STORED_TABLES, register_views
 from grantwatch.workspace import materialize, scratch_scope
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -137,6 +138,16 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
             raise SystemExit("The stored history differs from what its runs recorded.")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the files of the named tables, then list the folders that the store no longer needs."""
+    store = Store(spark, options.store)
+    for table in STORED_TABLES:
+        if table.name in options.table:
+            compact_table(store, table)
+    for folder in store.unused_folders():
+        print(folder)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask the store's tables a question in Spark SQL."""
     register_views(Store(spark, options.store))
@@ -188,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     spool.add_argument("--output", required=True, help="new folder for the messages")
     spool.add_argument("--run", type=int, help="without it, the last finished run")
 
+    compact = command("compact", _compact, store)
+    compact.add_argument("--table", action="append", default=[], choices=[table.name for table in STORED_TABLES])
+
     command("status", _status, exports, store, result)
     command("verify", _verify, store, result)
     command("sql", _sql, store, result).add_argument("statement")
@@ -202,6 +216,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Carry out one command, on the given session or on one with the recommended settings."""
     options = _parser().parse_args(arguments)
     if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("grantwatch").setLevel(logging.INFO)
         spark = build_session()
         size_shuffles(spark, options.exports if "exports" in options else options.store)
     options.action(spark, options)

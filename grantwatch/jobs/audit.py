@@ -4,6 +4,7 @@ A run is a single transaction. If it stops half-way, readers see nothing of it,
 run again from the store alone.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ RUN_COUNTS = {
     "database_changes": DATABASE.change_log,
 }
 
+_PATTERNS = "patterns"
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AuditSettings:
@@ -122,9 +127,16 @@ class AuditRun:
         self.transaction.append(RUNS, record)
         self.transaction.progress[RUNS.name] = self.run_id
 
+    def _note_patterns(self) -> None:
+        patterns = [self.settings.login_pattern, self.settings.database_pattern]
+        if self.store.progress(_PATTERNS, patterns) != patterns:
+            _log.warning("Run %d has new patterns; what enters or leaves them is logged as changed.", self.run_id)
+        self.transaction.progress[_PATTERNS] = patterns
+
     def execute(self) -> None:
         """Do all steps, those that do not depend on each other side by side, and commit."""
         spark = self.store.spark
+        self._note_patterns()
         with scratch_scope(spark):
             findings = concurrently(
                 spark,

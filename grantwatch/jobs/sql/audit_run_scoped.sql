@@ -1,12 +1,15 @@
 -- uses: server_grants, database_grants, comparisons, audit_history_load
 WITH server_rows AS (
-    SELECT DISTINCT instance_id, id_snap, lower(rtrim(login_name, ' ')) AS login, lower(rtrim(login_type, ' ')) AS kind, is_disabled,
-           lower(rtrim(permission_name, ' ')) AS permission, lower(rtrim(permission_type, ' ')) AS class, create_date, modify_date
+    SELECT DISTINCT instance_id, id_snap, lower(rtrim(login_name, ' ')) AS login,
+           lower(rtrim(login_type, ' ')) AS kind, is_disabled,
+           lower(rtrim(permission_name, ' ')) AS permission, lower(rtrim(permission_type, ' ')) AS class, create_date,
+           modify_date
     FROM server_grants
     WHERE starts_with(lower(principal_name), 'hq\')
 ),
 database_rows AS (
-    SELECT DISTINCT instance_id, id_snap, lower(rtrim(principal_name, ' ')) AS principal, lower(rtrim(login_name, ' ')) AS login,
+    SELECT DISTINCT instance_id, id_snap, lower(rtrim(principal_name, ' ')) AS principal,
+           lower(rtrim(login_name, ' ')) AS login,
            lower(rtrim(database_name, ' ')) AS place, lower(rtrim(permission_name, ' ')) AS permission,
            lower(rtrim(permission_type, ' ')) AS class
     FROM database_grants
@@ -33,5 +36,6 @@ SELECT instance_id, id_snap, if(id_snap = 1, 'baseline', 'compared') AS status,
        count(*) FILTER (what = 'server change') AS server_changes,
        count(*) FILTER (what = 'database change') AS database_changes,
        new_events + server_changes + database_changes > 0 AS reported
-FROM (SELECT DISTINCT instance_id, capture AS id_snap FROM server_principals) LEFT JOIN stored USING (instance_id, id_snap)
+FROM (SELECT DISTINCT instance_id, capture AS id_snap FROM server_principals)
+LEFT JOIN stored USING (instance_id, id_snap)
 GROUP BY instance_id, id_snap

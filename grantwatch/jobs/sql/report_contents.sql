@@ -9,7 +9,9 @@ WITH lines AS (
 servers AS (SELECT instance_id, capture AS run_id, min(server_instance_name) AS name FROM audit_targets GROUP BY ALL)
 SELECT instance_id, run_id, 'audit@example.invalid' AS recipients,
        '[' || name || '] SECURITY REPORT OF ' || (DATE '2024-03-01' + 7 * run_id) AS subject,
-       array_to_string(list_select(['server', 'database', 'detail', 'summary'], list_sort(list(DISTINCT section))), ',') AS sections,
+       array_to_string(
+           list_select(['server', 'database', 'detail', 'summary'], list_sort(list(DISTINCT section))), ','
+       ) AS sections,
        count(*) AS data_rows,
        list(coalesce('<td align=right>' || id || '</td>', '') || cells ORDER BY section, place) AS table_rows
 FROM lines LEFT JOIN servers USING (instance_id, run_id)

@@ -1,4 +1,4 @@
-"""Looking after a store: where it stands, and whether its history is still as the runs left it."""
+"""Looking after a store: where it stands, whether its history is intact, and keeping its files few."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.jobs.history import tally
 from grantwatch.plans.state import run_state
-from grantwatch.sources.store import Store
+from grantwatch.sources.store import Store, Table, Transaction
 from grantwatch.tables import AUDIT_HISTORY, HISTORY_TABLES, RUNS, SERVER, TALLIES
 
 
@@ -37,3 +37,11 @@ def history_discrepancies(store: Store) -> DataFrame:
     )
     agrees = "row_count <=> recorded_rows AND first_id <=> recorded_first_id AND last_id <=> recorded_last_id"
     return recorded.join(recount_history(store), keys, "full").where(f"NOT ({agrees})")
+
+
+def compact_table(store: Store, table: Table) -> None:
+    """Write a table's rows again as few, large files. Streams leave a folder per batch, which slows readers down."""
+    if len(store.folders(table)) > 1:
+        transaction = Transaction(store)
+        transaction.replace(table, store.read(table).hint("rebalance", *filter(None, [table.partition_by])))
+        transaction.commit()

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.functions.times import day_of
@@ -22,7 +22,8 @@ def daily_volumes(events: DataFrame) -> DataFrame:
     return events.groupBy("instance_id", day_of("event_time").alias("day")).agg(F.expr("count(*) AS events"))
 
 
-def _sums(conditions: list[str], name: str):
+def _sums(conditions: list[str], name: str) -> Column:
+    """An aggregate: the events under each condition, as an array."""
     return F.array(*(F.expr(f"sum(if({condition}, events, 0))") for condition in conditions)).alias(name)
 
 

@@ -71,7 +71,7 @@ def number_rows(
     ``order`` holds plain expressions, which ascend with nulls first. ``after`` has the columns ``keys`` and ``name``;
     a group continues after its highest number there. ``group_size`` names a further column for the group's row count.
     """
-    if fits_one_task(rows):
+    if keys and fits_one_task(rows):
         return _count_up(rows.withColumn("_rows", F.lit(1)), keys, order, name, after, group_size)
 
     sliced, measured = materialize_measured(

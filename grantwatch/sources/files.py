@@ -17,6 +17,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def matching(self, wildcard: str) -> list[str]:
+        """The paths that match a wildcard."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(wildcard)) or []]
+
     def total_bytes(self, folder: str) -> int:
         """The size of all files under a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()

@@ -11,9 +11,12 @@ A store takes one writer at a time. A writer that finds its commit number taken
 """
 
 import json
+import logging
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +27,12 @@ from grantwatch.sources.files import Files
 from grantwatch.sources.formats import conform, no_rows
 from grantwatch.workspace import scratch_path
 
+_TABLE_FOLDER = re.compile(r"data/attempt=(\d+)-\w+/table=\w+$")
 _APPEND = "append"
 _REPLACE = "replace"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -43,6 +49,17 @@ class Table:
         return rows
 
 
+def _live_folders(commits: list[dict[str, Any]]) -> dict[str, list[str]]:
+    """Each table's folders after these commits, relative to the store."""
+    folders = {}
+    for commit in commits:
+        for name, mode in commit["tables"].items():
+            if mode == _REPLACE:
+                folders.pop(name, None)
+            folders.setdefault(name, []).append(f"{commit['folder']}/table={name}")
+    return folders
+
+
 class Store:
     """The committed state of the tables under one folder."""
 
@@ -80,12 +97,14 @@ class Store:
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table now: its last replacement and everything appended since."""
-        folders = []
-        for commit in self.commits():
-            if mode := commit["tables"].get(table.name):
-                folder = f"{self.root}/{commit['folder']}/table={table.name}"
-                folders = [folder] if mode == _REPLACE else [*folders, folder]
-        return folders
+        return [f"{self.root}/{folder}" for folder in _live_folders(self.commits()).get(table.name, [])]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed attempts. One that a writer could still commit is not listed."""
+        commits = self.commits()
+        live = set(chain.from_iterable(_live_folders(commits).values()))
+        found = map(_TABLE_FOLDER.search, self.files.matching(f"{self.root}/data/attempt=*/table=*"))
+        return [path.string for path in found if path and path[0] not in live and int(path[1]) <= len(commits)]
 
     def read(self, table: Table) -> DataFrame:
         """A table's committed rows; none if it was never written. A filter on its partition column skips files."""
@@ -151,3 +170,4 @@ class Transaction:
         """Publish the writes and the progress notes."""
         record = {"folder": self._folder, "tables": self._modes, "progress": self.progress}
         self.store.files.publish_text(self.store.commit_path(self._number), json.dumps(record))
+        _log.info("Commit %d to %s wrote %s.", self._number, self.store.root, ", ".join(sorted(self._modes)))

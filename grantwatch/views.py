@@ -4,7 +4,7 @@ from grantwatch import tables
 from grantwatch.sources.store import Store
 from grantwatch.streaming import activity, alerts, ingest, memberships
 
-PUBLISHED_TABLES = (
+STORED_TABLES = (
     *tables.HISTORY_TABLES,
     tables.RUNS,
     tables.OUTBOX,
@@ -15,11 +15,18 @@ PUBLISHED_TABLES = (
     tables.ACTIVE_SPECIFICATION,
     tables.SPECIFICATION_CHANGES,
     tables.DANGLING_GRANTS,
+    tables.IMPORTED_EVENTS,
     tables.TORN_RECORDS,
+    tables.CLEAN_EVENTS,
     tables.OVERSIZED_EVENTS,
     tables.UNREADABLE_TARGETS,
+    tables.SERVER_CHANGE_REPORT,
+    tables.DATABASE_CHANGE_REPORT,
+    ingest.DISTINCT_EVENTS,
     activity.LOGIN_COUNTS,
     activity.HOURLY_ACTIVITY,
+    activity.SESSION_SPANS,
+    alerts.ESCALATION_STEPS,
     alerts.ESCALATION_ALERTS,
     memberships.MEMBERSHIP_FEED,
 )
@@ -27,7 +34,6 @@ PUBLISHED_TABLES = (
 
 def register_views(store: Store) -> None:
     """Make each table a temporary view of the store's session, as it stands now. One never written is empty."""
-    for table in PUBLISHED_TABLES:
+    for table in STORED_TABLES:
         store.read(table).createOrReplaceTempView(table.name)
-    ingest.read_distinct_events(store).createOrReplaceTempView(ingest.DISTINCT_EVENTS.name)
     activity.read_sessions(store).createOrReplaceTempView("sessions")

@@ -136,6 +136,14 @@ def test_patterns_schedule_and_audit_files_from_the_command_line(spark, store, t
     assert values(store.read(AUDIT_HISTORY), "id") == [1, 2]
 
 
+def test_narrowing_the_patterns_revokes_the_rest_with_a_warning(spark, exports, store, caplog):
+    run_audit(spark, exports, store.root, through=1)
+    assert "new patterns" not in caplog.text
+    run_audit(spark, exports, store.root, login_pattern="b%")
+    assert "Run 2 has new patterns" in caplog.text
+    assert values(store.read(SERVER.change_log), "permission_change") == ["REVOKE"] * 3
+
+
 def test_policy_and_query_commands(spark, exports, store, tmp_path):
     main(["policy", "--exports", exports, "--store", store.root], spark)
     assert values(store.read(ACTIVE_SPECIFICATION), "instance_id") == [1] * 20 + [3] * 20
@@ -161,6 +169,8 @@ def test_the_companion_jobs_build_on_the_finished_runs(spark, exports, audited,
     assert rows(store.read(GRANT_LIFETIMES), "permission_name", "last_snap") == bag([("select", 1)])
     main(["spool", "--store", store.root, "--output", str(tmp_path / "spool")], spark)
     assert len(list((tmp_path / "spool").rglob("part-*"))) == 2
+    main(["compact", "--store", store.root, "--table", AUDIT_HISTORY.name], spark)
+    assert len(store.folders(AUDIT_HISTORY)) == 1 and contents(store) == contents(audited)
 
 
 def test_verifying_finds_history_that_has_gone_missing(spark, audited, store):

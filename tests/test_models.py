@@ -149,10 +149,8 @@ def test_the_forecast_learns_the_weekly_rhythm_from_earlier_weeks_only(spark):
     rhythm = [4, 4, 4, 4, 4, 1, 0]
     steady = [{"event_time": later(days=day)} for day in range(28) for _ in range(rhythm[day % 7])]
     surge = [{"event_time": later(days=34)}] * 50
-    newcomer, ancient = {"instance_id": 2, "event_time": later(days=28)}, {
-        "instance_id": 3,
-        "event_time": later(days=-1),
-    }
+    newcomer = {"instance_id": 2, "event_time": later(days=28)}
+    ancient = {"instance_id": 3, "event_time": later(days=-1)}
     week = forecast_latest_week(events(spark, *steady, *surge, newcomer, ancient)).orderBy("day").collect()
     assert [(row.instance_id, row.events) for row in week] == [(1, 0)] * 6 + [(1, 50)]
     assert [row.forecast for row in week] == pytest.approx(rhythm)

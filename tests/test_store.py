@@ -6,6 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from grantwatch.concurrency import concurrently
+from grantwatch.jobs.upkeep import compact_table
 from grantwatch.schemas import INT, TEXT, optional, required, schema
 from grantwatch.session import size_shuffles
 from grantwatch.sources.files import Files
@@ -62,6 +63,22 @@ def test_the_slower_of_two_writers_fails_without_effect(spark, store):
     assert values(store.read(NOTES), "note") == ["faster"]
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
+    assert store.unused_folders() == []
+    Transaction(store).append(NOTES, notes(spark, (1, "failed")))
+    for note in "aab":
+        commit(store, Transaction.append, (1, note))
+    assert len(store.unused_folders()) == 1
+    compact_table(store, NOTES)
+    assert values(store.read(NOTES), "note") == ["a", "a", "b"] and len(store.read(NOTES).inputFiles()) == 1
+
+    under_way = Transaction(store)
+    under_way.append(NOTES, notes(spark, (2, "c")))
+    unused = store.unused_folders()
+    under_way.commit()
+    assert len(unused) == 4 and not any(path.endswith(live) for path in unused for live in store.folders(NOTES))
+
+
 def test_a_null_in_a_required_column_is_refused(store):
     with pytest.raises(SparkRuntimeException, match="notes.run must not be null"):
         commit(store, Transaction.append, (None, "a"))
