@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold, folded
 from grantwatch.functions.times import day_of
+from grantwatch.workspace import materialize
 
 # 2^14 registers give a standard error below one percent.
 _SKETCH_BITS = 14
+_MERGE_GROUPS = 256
+_MERGED_SKETCHES = (
+    "nvl(sum(events), 0) AS events",
+    "hll_union_agg(actors) AS actors",
+    "hll_union_agg(targets) AS targets",
+)
 
 
 def daily_activity_cube(history: DataFrame) -> DataFrame:
@@ -71,11 +78,21 @@ def _name_sketch(name: str) -> Column:
 
 
 def approx_distinct_actors(events: DataFrame) -> DataFrame:
-    """Estimates of the logins that acted and were acted on, per day and, with ``day`` null, over the whole log."""
-    daily = events.groupBy(day_of("event_time").alias("day")).agg(
-        F.expr("count(*) AS events"),
-        _name_sketch("session_server_principal_name").alias("actors"),
-        _name_sketch("target_server_principal_name").alias("targets"),
+    """Estimates of the logins that acted and were acted on, per day and, with ``day`` null, over the whole log.
+
+    The sketches are merged in two levels, so that no task has to take one from every partition of the log.
+    """
+    daily = (
+        events.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(day_of("event_time").alias("day"), "merge_group")
+        .agg(
+            F.expr("count(*) AS events"),
+            _name_sketch("session_server_principal_name").alias("actors"),
+            _name_sketch("target_server_principal_name").alias("targets"),
+        )
+        .groupBy("day")
+        .agg(*map(F.expr, _MERGED_SKETCHES))
+        .transform(materialize)
     )
-    overall = daily.selectExpr("NULL", "nvl(sum(events), 0)", "hll_union_agg(actors)", "hll_union_agg(targets)")
+    overall = daily.selectExpr("NULL", *_MERGED_SKETCHES)
     return daily.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in ("actors", "targets")})

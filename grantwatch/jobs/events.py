@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.concurrency import concurrently
-from grantwatch.functions.times import WEEKLY, Schedule
+from grantwatch.functions.times import WEEKLY, Schedule, week_of
 from grantwatch.jobs.history import HistoryTransaction, pending_runs, stored_marks
 from grantwatch.operators.joins import union_all
 from grantwatch.plans.events import accept_events, as_history, events_after_mark, ingest_events, polled_history
@@ -14,6 +14,7 @@ from grantwatch.tables import AUDIT_HISTORY, EVENT_HISTORY
 from grantwatch.workspace import scratch_scope
 
 _LAST_POLL = "last_poll"
+_LAST_BACKFILL = "last_backfill"
 _UTC_OFFSET = "utc_offset_seconds"
 
 
@@ -26,23 +27,23 @@ def _append_to_history(transaction: HistoryTransaction, rows: DataFrame, schedul
     return transaction.append_numbered(AUDIT_HISTORY, rows)
 
 
-def _unsettled_events(transaction: HistoryTransaction, events: DataFrame, lookups: Lookups) -> DataFrame:
-    """The events up to the run's capture that could still enter the history.
+def _unsettled_events(transaction: HistoryTransaction, events: DataFrame, lookups: Lookups, note: str) -> DataFrame:
+    """The events up to the run's capture that a job, which keeps its progress under ``note``, has yet to look at.
 
-    What the last poll saw is settled: it was stored, hidden or too old. It needs reading again only if the rules
-    have changed since, or if files of its captures have come or gone.
+    What it saw last time is settled. That needs reading again only if the rules have changed since, or if files of
+    those captures have come or gone.
     """
     store, run_id = transaction.store, transaction.run_id
     visible = events.where(f"capture <= {run_id}")
     rules, counts = concurrently(store.spark, lookups.fingerprint, visible.groupBy("capture").count().collect)
 
-    def poll_through(capture: int) -> dict:
+    def seen_through(capture: int) -> dict:
         return {"capture": capture, "rules": rules, "events": sum(rows for seen, rows in counts if seen <= capture)}
 
-    transaction.progress[_LAST_POLL] = poll_through(run_id)
-    last_poll = store.progress(_LAST_POLL)
-    if last_poll and last_poll == poll_through(last_poll["capture"]):
-        return visible.where(f"capture > {last_poll['capture']}")
+    transaction.progress[note] = seen_through(run_id)
+    last_time = store.progress(note)
+    if last_time and last_time == seen_through(last_time["capture"]):
+        return visible.where(f"capture > {last_time['capture']}")
     return visible
 
 
@@ -50,7 +51,7 @@ def append_new_events(
     transaction: HistoryTransaction, events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY
 ) -> DataFrame:
     """Add the accepted events that are later than their instance's last stored one."""
-    unsettled = _unsettled_events(transaction, events, lookups)
+    unsettled = _unsettled_events(transaction, events, lookups, _LAST_POLL)
     newer = events_after_mark(unsettled, stored_marks(transaction.store, schedule))
     rows = as_history(accept_events(newer, lookups), f"{transaction.run_id} AS id_snap", schedule=schedule)
     return _append_to_history(transaction, rows, schedule)
@@ -93,12 +94,16 @@ def missing_events(wanted: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def backfill_late_events(store: Store, events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY) -> DataFrame:
-    """Insert the late and tied events that the polls so far have lost, under the last run. Returns the new rows."""
-    last_run = store.progress(AUDIT_HISTORY.name, 0)
-    wanted = ingest_events(events.where(f"capture <= {last_run}"), lookups, schedule)
+    """Insert the late and tied events that the polls so far have lost, under the last run. Returns the new rows.
+
+    Only the captures since the last backfill are compared, and only with the weeks of history that they touch.
+    """
+    transaction = HistoryTransaction(store, store.progress(AUDIT_HISTORY.name, 0))
+    unsettled = _unsettled_events(transaction, events, lookups, _LAST_BACKFILL)
+    (weeks,) = unsettled.agg(F.collect_set(week_of(schedule.to_local("event_time")))).first()
+    stored = store.read(AUDIT_HISTORY).where(week_of("event_time").isin(weeks))
+    missing = missing_events(ingest_events(unsettled, lookups, schedule), stored)
     with scratch_scope(store.spark):
-        transaction = HistoryTransaction(store, last_run)
-        missing = missing_events(wanted, store.read(AUDIT_HISTORY)).withColumn("id_snap", F.lit(last_run))
-        inserted = _append_to_history(transaction, missing, schedule)
+        inserted = _append_to_history(transaction, missing.withColumn("id_snap", F.lit(transaction.run_id)), schedule)
         transaction.commit()
     return inserted

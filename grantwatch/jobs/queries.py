@@ -10,7 +10,7 @@ from grantwatch.plans.numbering import assign_row_ids
 from grantwatch.plans.outbox import report_subjects
 from grantwatch.plans.reports import DATABASE_SECTION, SERVER_SECTION
 from grantwatch.plans.snapshots import database_snapshot as snapshot_of
-from grantwatch.sources.exports import captures_in
+from grantwatch.sources.exports import Exports, captures_in
 from grantwatch.sources.store import Transaction, trial_store
 from grantwatch.tables import (
     AUDIT_HISTORY,
@@ -99,7 +99,7 @@ def audit_ingest(spark: SparkSession, exports_dir: str) -> DataFrame:
 def audit_history_load(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The event history as polling builds it, taking only what is newer than each instance's last stored event."""
     store = trial_store(spark)
-    events.poll_events(store, Fleet(spark, exports_dir))
+    events.poll_events(store, Exports(spark, exports_dir))
     return store.read(AUDIT_HISTORY)
 
 

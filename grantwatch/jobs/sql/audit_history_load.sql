@@ -15,11 +15,14 @@ marks AS (
 SELECT e.instance_id,
        row_number() OVER (
            PARTITION BY e.instance_id
-           ORDER BY event_time, action_name, succeeded, is_column_permission, session_id, class_type_desc NULLS FIRST,
-                    session_server_principal_name NULLS FIRST, server_principal_name NULLS FIRST,
-                    target_server_principal_name NULLS FIRST, database_principal_name NULLS FIRST,
-                    server_instance_name NULLS FIRST, database_name NULLS FIRST, schema_name NULLS FIRST,
-                    object_name NULLS FIRST, statement NULLS FIRST, additional_information NULLS FIRST
+           ORDER BY event_time, md5(array_to_string([
+               coalesce(shown, chr(1)) FOR shown IN [
+                   action_name, succeeded::TEXT, is_column_permission::TEXT, session_id::TEXT, class_type_desc,
+                   session_server_principal_name, server_principal_name, target_server_principal_name,
+                   database_principal_name, server_instance_name, database_name, schema_name, object_name,
+                   statement, additional_information
+               ]
+           ], chr(2)))
        ) AS id,
        r.id_snap, e.* EXCLUDE (instance_id, capture)
 FROM marks m JOIN runs r ON r.step = m.step

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import folded
-from grantwatch.operators.joins import Dimension, join_dimension
+from grantwatch.operators.joins import Dimension, join_dimension, join_stored
 from grantwatch.operators.sets import distinct_sets
 from grantwatch.workspace import materialize_measured
 
@@ -27,7 +27,7 @@ def _measure_distances(elements: DataFrame, assignment: DataFrame, holders: list
     squared length. All three come from whole-number counts.
     """
     profiles = range(len(holders))
-    labelled = elements.join(assignment.select("set_id", "profile"), "set_id", "left")
+    labelled = join_stored(elements, assignment.select("set_id", "profile"), ["set_id"], "left")
     counts = [F.expr(f"sum(if(profile = {p}, copies, 0)) AS held_{p}") for p in profiles]
     means = Dimension(labelled.groupBy("element").agg(*counts), ["element"])
     (squares,) = means.rows.selectExpr(*(f"sum(CAST(held_{p} AS DEC(18,0)) * held_{p})" for p in profiles)).collect()

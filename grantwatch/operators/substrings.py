@@ -17,20 +17,30 @@ def _pieces(text: str) -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(text, overlapping)))
 
 
-def _anchored_candidates(texts: DataFrame, needles: DataFrame, keys: list[str], text: str, needle: str) -> DataFrame:
-    """Pair each needle with the texts that contain its anchor: the piece it shares with the fewest other needles."""
+def _anchors(needles: DataFrame, keys: list[str], needle: str) -> Dimension:
+    """Each needle under the ``_piece`` that it shares with the fewest other needles."""
     pieces = needles.withColumn("_width", F.least(F.length(needle), F.lit(_ANCHOR_LENGTH)))
     pieces = pieces.withColumn("_piece", _pieces(needle))
     popularity = pieces.groupBy(*keys, "_piece").agg(F.expr("count(*) AS _needles"))
-    anchors = (
+    rarest = (
         join_dimension(pieces, popularity, [*keys, "_piece"])
         .groupBy(*keys, needle)
         .agg(F.expr("min(struct(_needles, _piece))._piece AS _piece"))
     )
-    anchors = Dimension(anchors, [*keys, "_piece"])
+    return Dimension(rarest, [*keys, "_piece"])
+
+
+def _indexed_candidates(texts: DataFrame, needles: DataFrame, keys: list[str], text: str, needle: str) -> DataFrame:
+    """Pair each needle with the texts that contain its anchor.
+
+    Each distinct text is cut up once, and its pieces carry only its hash. A collision merely adds a candidate.
+    """
+    anchors = _anchors(needles, keys, needle)
     widths = anchors.rows.selectExpr(*keys, "length(_piece) AS _width").distinct()
-    text_pieces = join_dimension(texts, widths, keys).withColumn("_piece", _pieces(text))
-    return anchors.join_to(text_pieces).drop("_width", "_piece")
+    hashed = texts.withColumn("_hash", F.xxhash64(text))
+    wanted = join_dimension(hashed.select(*keys, text, "_hash"), widths, keys).distinct()
+    hits = anchors.join_to(wanted.select(*keys, "_hash", _pieces(text).alias("_piece")))
+    return join_dimension(hashed, hits.select(*keys, "_hash", needle).distinct(), [*keys, "_hash"]).drop("_hash")
 
 
 def join_containing(
@@ -51,6 +61,6 @@ def join_containing(
     crowded = Dimension(needles.groupBy(*keys).count().where(f"count > {direct_limit}").drop("count"), keys)
     candidates = join_dimension(texts, crowded.join_to(needles, "left_anti"), keys)
     if crowded.size_bytes:
-        indexed = _anchored_candidates(texts, crowded.join_to(needles, "left_semi"), keys, text, needle)
+        indexed = _indexed_candidates(texts, crowded.join_to(needles, "left_semi"), keys, text, needle)
         candidates = candidates.unionByName(indexed)
     return candidates.where(F.contains(text, needle))

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from grantwatch.operators.versions import consecutive_pairs, diff_sets
 from grantwatch.plans import snapshots
@@ -19,6 +19,16 @@ def _narrowed(catalog: Catalog, captures: tuple[int, ...]) -> Catalog:
 class Fleet(Exports):
     """The exports, and what an audit of all logins and databases makes of them."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """One export. Its files are listed once, so that all parts of an answer see the same ones."""
+        if name not in self._tables:
+            self._tables[name] = super().table(name)
+        return self._tables[name]
+
     @cached_property
     def run_ids(self) -> list[int]:
         """One run per capture of the server catalog."""

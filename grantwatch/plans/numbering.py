@@ -1,6 +1,8 @@
 """Row ids of the history tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import comparison_keys
@@ -8,9 +10,16 @@ from grantwatch.operators.ordering import number_rows
 from grantwatch.tables import HistoryTable
 
 
+def _tie_breaker(columns: Sequence[str]) -> Column:
+    """Eight bytes that stand for many values. Sort keys are sampled and compared, so they must not be long texts."""
+    values = (f"nvl(CAST({name} AS STRING), chr(1))" for name in columns)
+    return F.expr(f"unhex(left(md5(concat_ws(chr(2), {', '.join(values)})), 16))")
+
+
 def assign_row_ids(rows: DataFrame, table: HistoryTable, last_ids: DataFrame | None = None) -> DataFrame:
     """Add ``id``, counting each instance's rows in the table's order and continuing after ``last_ids``."""
-    leading = (table.partition_by, *table.id_order)
-    tie_breakers = [name for name in table.schema.names if name not in ("instance_id", "id", *leading)]
-    order = [*comparison_keys(rows, *leading), *map(F.expr, tie_breakers)]
-    return number_rows(rows, ["instance_id"], order, "id", after=last_ids)
+    order = comparison_keys(rows, table.partition_by, *table.id_order)
+    if table.ties_by:
+        rows = rows.withColumn("_tie_breaker", _tie_breaker(table.ties_by))
+        order.append(F.col("_tie_breaker"))
+    return number_rows(rows, ["instance_id"], order, "id", after=last_ids).drop("_tie_breaker")

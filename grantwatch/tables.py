@@ -28,10 +28,12 @@ from grantwatch.sources.store import Table
 class HistoryTable(Table):
     """An append-only table, partitioned by the run that added each row, whose ``id`` counts each instance's rows.
 
-    Within a run, ids follow ``id_order``, with text folded. The remaining columns break ties.
+    Within a run, ids follow ``id_order``, with text folded. Rows that tie come in an arbitrary order, which depends
+    only on their values in ``ties_by``.
     """
 
     id_order: tuple[str, ...] = ()
+    ties_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = field(default=("instance_id", "id"), kw_only=True)
 
 
@@ -109,7 +111,11 @@ _DECODED_EVENT = (
 
 # Polling fills the numbered history. A rebuild or a stream has no runs to number by, and fills the plain one.
 AUDIT_HISTORY = HistoryTable(
-    "audit_history", schema(_ROW_ID, required(INT, "id_snap"), _DECODED_EVENT), "id_snap", ("event_time",)
+    "audit_history",
+    schema(_ROW_ID, required(INT, "id_snap"), _DECODED_EVENT),
+    "id_snap",
+    id_order=("event_time",),
+    ties_by=tuple(column.name for column in _DECODED_EVENT if column.name != "event_time"),
 )
 EVENT_HISTORY = Table("event_history", schema(INSTANCE, _DECODED_EVENT))
 

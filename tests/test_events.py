@@ -114,6 +114,21 @@ def test_earlier_captures_are_polled_again_when_the_rules_or_the_files_change(sp
     )
 
 
+def test_a_later_backfill_finds_what_newer_captures_and_delayed_files_brought(spark, store, tmp_path):
+    weeks_ago = -60 * 24 * 20
+    deliveries = [
+        ([at(1, 0, "first"), at(1, weeks_ago, "old")], []),
+        ([at(2, 1, "second"), at(2, weeks_ago, "old"), at(2, weeks_ago, "late")], ["late"]),
+        ([at(3, weeks_ago, "late"), at(1, -1, "delayed file")], ["delayed file"]),
+    ]
+    log = []
+    for number, (records, lost) in enumerate(deliveries):
+        log += records
+        exports = Exports(spark, write_exports(tmp_path / str(number), audit_events=log))
+        poll_events(store, exports)
+        assert values(backfill_late_events(store, exports.events(), exports.lookups()), "statement") == lost
+
+
 def test_a_history_refuses_another_offset_from_utc(spark, store, tmp_path):
     exports = Exports(spark, write_exports(tmp_path / "exports", audit_events=[{}]))
     poll_events(store, exports)
