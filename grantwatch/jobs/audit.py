@@ -18,7 +18,7 @@ from grantwatch.jobs.intake import read_events
 from grantwatch.jobs.reports import compose_messages
 from grantwatch.jobs.snapshots import append_database_snapshot, append_server_snapshot, read_snapshot
 from grantwatch.operators.joins import union_all
-from grantwatch.plans.changes import change_log
+from grantwatch.plans.changes import run_change_log
 from grantwatch.plans.outbox import report_subjects
 from grantwatch.sources.exports import Exports, at_captures, captures_in
 from grantwatch.sources.formats import no_rows
@@ -97,7 +97,7 @@ class AuditRun:
         if self.is_baseline:
             return no_rows(self.store.spark, level.change_log.schema)
         both = snapshot.unionByName(read_snapshot(self.store, level, self.run_id - 1))
-        changes = change_log(both, level, [self.run_id], self.settings.null_safe, self.schedule)
+        changes = run_change_log(both, level, self.run_id, self.settings.null_safe, self.schedule)
         return self.transaction.append_numbered(level.change_log, changes)
 
     def queue_reports(self, server_log: DataFrame, database_log: DataFrame, history: DataFrame) -> None:

@@ -78,14 +78,14 @@ def database_snapshot_history(spark: SparkSession, exports_dir: str) -> DataFram
 def server_change_log(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Who gained or lost server access between each run and the one before."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    snapshots.record_changes(store, SERVER, fleet.server_snapshots(), fleet.run_ids, schedule=fleet.schedule)
+    snapshots.record_changes(store, SERVER, fleet.server_grants(), fleet.run_ids, schedule=fleet.schedule)
     return store.read(SERVER.change_log).drop("id")
 
 
 def database_change_log(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Who gained or lost database access between each run and the one before."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
-    snapshots.record_changes(store, DATABASE, fleet.database_snapshots(), fleet.run_ids, schedule=fleet.schedule)
+    snapshots.record_changes(store, DATABASE, fleet.resolved_database_grants(), fleet.run_ids, schedule=fleet.schedule)
     return store.read(DATABASE.change_log).drop("id")
 
 

@@ -78,7 +78,7 @@ def record_snapshots(
 def record_changes(
     store: Store,
     level: Level,
-    snapshots: DataFrame,
+    grants: DataFrame,
     run_ids: Iterable[int],
     null_safe: bool = False,
     schedule: Schedule = WEEKLY,
@@ -87,7 +87,7 @@ def record_changes(
     pending = pending_runs(store, level.change_log, run_ids)
     if not pending:
         return
-    compared = snapshots.where(f"id_snap BETWEEN {pending[0] - 1} AND {pending[-1]}")
+    compared = grants.where(f"id_snap BETWEEN {pending[0] - 1} AND {pending[-1]}")
     with scratch_scope(store.spark):
         transaction = HistoryTransaction(store, pending[-1])
         transaction.append_numbered(level.change_log, change_log(compared, level, pending, null_safe, schedule))

@@ -68,6 +68,15 @@ def diff_sets(rows: DataFrame, version: str, pairs: Mapping[int, int]) -> DataFr
     return _unmatched(_collapse_versions(rows, version).withColumn(version, F.explode("_versions")), version, pairs)
 
 
+def diff_series(
+    rows: DataFrame, keys: Sequence[Column], version: str, pairs: Mapping[int, int], null_safe: bool = True
+) -> DataFrame:
+    """:func:`diff_versions` for many versions, in which most rows recur. Each distinct row is compared only once."""
+    distinct = _collapse_versions(rows, version).withColumnRenamed("_versions", "_own")
+    matched = distinct.withColumn("_versions", F.flatten(versions_holding(keys, "_own", null_safe)))
+    return _unmatched(matched.withColumn(version, F.explode("_own")).drop("_own"), version, pairs)
+
+
 def stretches(rows: DataFrame, version: str, first: str, last: str) -> DataFrame:
     """Each distinct row once per unbroken stretch of versions that hold it, with the ``first`` and the ``last``."""
     starts = "filter(_versions, (v, i) -> get(_versions, i - 1) IS DISTINCT FROM v - 1)"

@@ -12,30 +12,44 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import comparison_keys
 from grantwatch.functions.times import WEEKLY, Schedule
-from grantwatch.operators.versions import consecutive_pairs, diff_versions, versions_holding
-from grantwatch.plans.snapshots import stamp_snapshot
+from grantwatch.operators.versions import consecutive_pairs, diff_series, diff_versions, versions_holding
+from grantwatch.plans.snapshots import distinct_grants, stamp_snapshot
 from grantwatch.tables import Level
 
 
-def changed_grants(snapshots: DataFrame, level: Level, run_ids: Iterable[int], null_safe: bool = False) -> DataFrame:
+def changed_grants(grants: DataFrame, level: Level, run_ids: Iterable[int], null_safe: bool = False) -> DataFrame:
     """For each run, the grants in its snapshot or the one before that the other lacks, with their own values.
 
     By default a null matches nothing, so a login that the directory cannot name is revoked and granted again in
     every run, which keeps it in front of the reader. With ``null_safe`` it stays quiet like any other.
+
+    ``grants`` need not have been merged into snapshots: that is done here, for the few that changed.
     """
-    keys = comparison_keys(snapshots, *level.match_on)
-    changes = diff_versions(snapshots, keys, "id_snap", consecutive_pairs(run_ids), null_safe)
-    grant = [name for name in snapshots.columns if name not in ("instance_id", "id")]
-    return changes.selectExpr("instance_id", "run_id", "permission_change", *grant)
+    grant = [name for name in level.snapshots.schema.names if name not in ("instance_id", "id", "date_snap")]
+    keys, pairs = comparison_keys(grants, *level.match_on), consecutive_pairs(run_ids)
+    changes = diff_series(grants.selectExpr("instance_id", *grant), keys, "id_snap", pairs, null_safe)
+    return distinct_grants(changes.selectExpr("instance_id", "run_id", "permission_change", *grant))
+
+
+def _as_log_entries(changes: DataFrame, level: Level, schedule: Schedule) -> DataFrame:
+    entries = stamp_snapshot(changes, schedule).withColumn("discover_change_date", schedule.run_time("run_id"))
+    return entries.selectExpr(*(name for name in level.change_log.schema.names if name != "id"))
 
 
 def change_log(
-    snapshots: DataFrame, level: Level, run_ids: Iterable[int], null_safe: bool = False, schedule: Schedule = WEEKLY
+    grants: DataFrame, level: Level, run_ids: Iterable[int], null_safe: bool = False, schedule: Schedule = WEEKLY
 ) -> DataFrame:
     """The changed grants as log entries, stamped with the time of their snapshot and of the run that found them."""
-    changes = stamp_snapshot(changed_grants(snapshots, level, run_ids, null_safe), schedule)
-    entries = changes.withColumn("discover_change_date", schedule.run_time("run_id"))
-    return entries.selectExpr(*(name for name in level.change_log.schema.names if name != "id"))
+    return _as_log_entries(changed_grants(grants, level, run_ids, null_safe), level, schedule)
+
+
+def run_change_log(
+    snapshots: DataFrame, level: Level, run_id: int, null_safe: bool = False, schedule: Schedule = WEEKLY
+) -> DataFrame:
+    """One run's part of :func:`change_log`, in a single shuffle, from its finished snapshot and the one before."""
+    keys = comparison_keys(snapshots, *level.match_on)
+    changes = diff_versions(snapshots, keys, "id_snap", consecutive_pairs([run_id]), null_safe)
+    return _as_log_entries(changes, level, schedule)
 
 
 def unchanged_grants(snapshots: DataFrame, level: Level, run_id: int, null_safe: bool = False) -> DataFrame:

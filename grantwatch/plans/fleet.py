@@ -56,6 +56,10 @@ class Fleet(Exports):
         """The database grants of these captures, or of all, unmerged and including those that lead nowhere."""
         return snapshots.database_grants(_narrowed(self.database_catalog(), captures), self.directory())
 
+    def resolved_database_grants(self) -> DataFrame:
+        """The database grants of all captures whose principals exist, unmerged."""
+        return snapshots.resolved_database_grants(self.database_grants())
+
     def database_snapshots(self, *captures: int) -> DataFrame:
         """The database snapshots of these captures, or of all."""
         return snapshots.database_snapshot(self.database_grants(*captures))
@@ -66,11 +70,11 @@ class Fleet(Exports):
 
     def server_changes(self) -> DataFrame:
         """The server change log of all runs, without row ids."""
-        return change_log(self.server_snapshots(), SERVER, self.run_ids, schedule=self.schedule)
+        return change_log(self.server_grants(), SERVER, self.run_ids, schedule=self.schedule)
 
     def database_changes(self) -> DataFrame:
         """The database change log of all runs, without row ids."""
-        return change_log(self.database_snapshots(), DATABASE, self.run_ids, schedule=self.schedule)
+        return change_log(self.resolved_database_grants(), DATABASE, self.run_ids, schedule=self.schedule)
 
     def folded_database_changes(self) -> DataFrame:
         """The database change log of all runs, with its names folded and without times."""

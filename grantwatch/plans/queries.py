@@ -45,7 +45,7 @@ def unchanged_server_grants(spark: SparkSession, exports_dir: str) -> DataFrame:
 def server_changes_null_safe(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Server changes with nulls equal, so that unresolved logins do not come and go in every run."""
     fleet = Fleet(spark, exports_dir)
-    return changes.changed_grants(fleet.server_snapshots(), SERVER, fleet.run_ids, null_safe=True)
+    return changes.changed_grants(fleet.server_grants(), SERVER, fleet.run_ids, null_safe=True)
 
 
 def run_state(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -141,18 +141,19 @@ def database_grants(catalog: Catalog, directory: DataFrame, database_pattern: st
     )
 
 
-def _shown_in_snapshot(grants: DataFrame) -> DataFrame:
+def resolved_database_grants(grants: DataFrame) -> DataFrame:
+    """The grants whose principals exist, as a snapshot shows them but not yet merged."""
     return grants.where(_RESOLVED).selectExpr(*_DATABASE_SNAPSHOT).fillna({"login_name": NO_LOGIN})
 
 
 def database_snapshot(grants: DataFrame, login_pattern: str = EVERYTHING) -> DataFrame:
     """From :func:`database_grants`, every role and permission that each matching principal holds."""
-    return distinct_grants(_shown_in_snapshot(filter_login_or_principal(grants, login_pattern)))
+    return distinct_grants(resolved_database_grants(filter_login_or_principal(grants, login_pattern)))
 
 
 def folded_database_snapshot(grants: DataFrame) -> DataFrame:
     """The database snapshot with all text folded, which spares the search for each text's smallest spelling."""
-    return _shown_in_snapshot(grants).withColumns({name: fold(name) for name in DATABASE_GRANT}).distinct()
+    return resolved_database_grants(grants).withColumns({name: fold(name) for name in DATABASE_GRANT}).distinct()
 
 
 def dangling_database_grants(grants: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from grantwatch.jobs.access import access_at, apply_changes, grant_lifetimes, merge_current_access
 from grantwatch.jobs.snapshots import read_snapshot, record_changes, record_snapshots
-from grantwatch.plans.changes import change_log, unchanged_grants
+from grantwatch.plans.changes import change_log, run_change_log, unchanged_grants
 from grantwatch.plans.snapshots import dangling_database_grants, database_grants, database_snapshot, server_snapshot
 from grantwatch.tables import CURRENT_ACCESS, DATABASE, SERVER
 from tests.support import NOON, TICK, bag, catalog, export, frame, member, permission, principal, rows, values
@@ -121,9 +121,16 @@ def test_what_counts_as_a_server_change(spark, before, after, changes, null_safe
     pair = snapshots(spark, SERVER, [before, after | {"id_snap": 2}])
     assert values(change_log(pair, SERVER, [1, 2]), "permission_change") == changes
     assert values(change_log(pair, SERVER, [1, 2], null_safe=True), "permission_change") == null_safe_changes
+    for null_safe in (False, True):
+        assert rows(run_change_log(pair, SERVER, 2, null_safe)) == rows(change_log(pair, SERVER, [2], null_safe))
     assert unchanged_grants(pair, SERVER, 2).count() == 2 - len(changes)
 
 
+def test_unmerged_grants_change_only_when_their_last_spelling_goes(spark):
+    log = change_log(held_in(spark, alter=[1, 1, 2, 3], Alter=[1, 3], ALTER=[1]), DATABASE, [2, 3, 4])
+    assert rows(log, "run_id", "permission_change", "permission_name") == bag([(4, "REVOKE", "Alter")])
+
+
 def test_a_revoke_keeps_the_stamp_of_the_snapshot_it_came_from(spark):
     log = change_log(held_in(spark, a=[2]), DATABASE, [1, 2, 3])
     second, third = datetime(2024, 3, 15, 2), datetime(2024, 3, 22, 2)
