@@ -1,6 +1,8 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,12 @@ class Files:
         """Create a folder unless it is there."""
         self._system.mkdirs(self._path(folder))
 
-    def remove_folder(self, folder: str) -> None:
-        """Remove a scratch folder that the caller itself created."""
-        self._system.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a new folder inside ``parent`` for the length of a block. Nothing else is ever removed."""
+        folder = f"{parent}/scope-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -16,8 +16,9 @@ _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="grantwatch-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="grantwatch-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -38,13 +39,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate results in a new folder of their own, and remove that folder afterwards."""
-    folder = scratch_path(spark, "scope")
-    token = _open_scope.set(folder)
-    try:
-        yield
-    finally:
-        _open_scope.reset(token)
-        Files(spark, folder).remove_folder(folder)
+    parent = shared_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        token = _open_scope.set(folder)
+        try:
+            yield
+        finally:
+            _open_scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

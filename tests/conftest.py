@@ -15,6 +15,9 @@ SHORT_JOB_JVM = (
     "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -Xms2g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 )
 
+# On a handful of rows, compiling a query takes longer than interpreting it.
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 # Under these settings a handful of rows takes the plans meant for huge, skewed tables.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -25,9 +28,16 @@ AS_IF_HUGE = {
 }
 
 
+def variant_of(session, settings):
+    variant = session.newSession()
+    for name, value in settings.items():
+        variant.conf.set(name, value)
+    return variant
+
+
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    """A session whose time zone has a daylight-saving gap on 2024-03-31, which no result may depend on."""
+def spark_as_deployed(tmp_path_factory):
+    """The recommended session. Its time zone has a daylight-saving gap on 2024-03-31, which must not matter."""
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -45,11 +55,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def spark_as_if_huge(spark):
-    session = spark.newSession()
-    for name, value in AS_IF_HUGE.items():
-        session.conf.set(name, value)
-    return session
+def spark(spark_as_deployed):
+    return variant_of(spark_as_deployed, INTERPRETED)
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark_as_deployed):
+    return variant_of(spark_as_deployed, INTERPRETED | AS_IF_HUGE)
 
 
 @pytest.fixture(scope="session", params=["spark", "spark_as_if_huge"])

@@ -16,9 +16,9 @@ FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPytho
 
 
 @pytest.fixture(scope="module")
-def fleets(spark, spark_as_if_huge, data_dir, tmp_path_factory):
+def fleets(spark, spark_as_deployed, spark_as_if_huge, data_dir, tmp_path_factory):
     return {
-        "sample": (spark, str(data_dir / "sf0.001")),
+        "sample": (spark_as_deployed, str(data_dir / "sf0.001")),
         "odd": (spark_as_if_huge, write_odd_fleet(tmp_path_factory.mktemp("odd"))),
         "empty": (spark, write_exports(tmp_path_factory.mktemp("empty"))),
     }
@@ -52,9 +52,9 @@ def test_query_returns_what_its_definition_says(answers, fleets, capsys, name, f
     assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
 
 
-@pytest.mark.parametrize("fleet", ["odd", "empty"])
+@pytest.mark.parametrize("fleet", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in defined_names()])
 def test_other_queries_find_something_exactly_if_there_are_rows(answers, name, fleet):
     _, records = answers[name, fleet].result()
     has_a_grand_total = name == "approx_distinct_actors"
-    assert bool(records) == (fleet == "odd" or has_a_grand_total)
+    assert bool(records) == (fleet != "empty" or has_a_grand_total)
