@@ -41,7 +41,8 @@ def history_discrepancies(store: Store) -> DataFrame:
 
 def compact_table(store: Store, table: Table) -> None:
     """Write a table's rows again as few, large files. Streams leave a folder per batch, which slows readers down."""
-    if len(store.folders(table)) > 1:
-        transaction = Transaction(store)
-        transaction.replace(table, store.read(table).hint("rebalance", *filter(None, [table.partition_by])))
-        transaction.commit()
+    if len(store.folders(table)) < 2:
+        return
+    transaction, rows, order = Transaction(store), store.read(table), table.file_order()
+    transaction.replace(table, rows.repartitionByRange(*order) if table.sort_by else rows.hint("rebalance", *order))
+    transaction.commit()

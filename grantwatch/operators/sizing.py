@@ -1,7 +1,5 @@
 """The size checks by which operators choose between a plain plan and one that spreads hot keys."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,6 @@ HOT_KEY_ROWS = "spark.grantwatch.hotKeyRows"
 
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 500_000}
 _FILE_EXPANSION = 16
-_PARTITION_BYTES = 2 * 2**30
 
 
 def limit(spark: SparkSession, setting: str) -> int:
@@ -43,8 +40,3 @@ def has_small_files(table: DataFrame) -> bool:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its files are small. Else it is shuffled."""
     return F.broadcast(table) if has_small_files(table) else table
-
-
-def shuffle_partitions_for(file_bytes: int) -> int:
-    """The partitions that a shuffle of this much stored data needs if none is to spill."""
-    return ceil(file_bytes * _FILE_EXPANSION / _PARTITION_BYTES)

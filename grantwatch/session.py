@@ -2,7 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from grantwatch.operators.sizing import shuffle_partitions_for
 from grantwatch.sources.files import Files
 
 RECOMMENDED_SETTINGS = {
@@ -23,6 +22,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STORED_BYTES_PER_PARTITION = 128 * 2**20
 _MOST_PARTITIONS = 100_000
 
 
@@ -33,6 +33,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def size_shuffles(spark: SparkSession, folder: str) -> None:
     """Start shuffles wide enough for the data in a folder, unless the session says how wide. Spark narrows them."""
-    needed = min(shuffle_partitions_for(Files(spark, folder).total_bytes(folder)), _MOST_PARTITIONS)
+    needed = min(Files(spark, folder).total_bytes(folder) // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
     if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) and not spark.conf.get(_INITIAL_PARTITIONS, None):
         spark.conf.set(_INITIAL_PARTITIONS, needed)

@@ -44,6 +44,10 @@ class Table:
     sort_by: tuple[str, ...] = field(default=(), kw_only=True)
     write_options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
+    def file_order(self) -> list[Column]:
+        """The partition column, if there is one, followed by the expressions that each file is sorted by."""
+        return [F.expr(key) for key in (self.partition_by, *self.sort_by) if key]
+
     def merged(self, rows: DataFrame) -> DataFrame:
         """The table's content, given all rows written to it. In a plain table they all stand."""
         return rows
@@ -147,7 +151,7 @@ class Transaction:
         folder = self._enlist(table, mode)
         rows = conform(rows, table.schema, table.name)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*map(F.expr, filter(None, (table.partition_by, *table.sort_by))))
+            rows = rows.sortWithinPartitions(*table.file_order())
         rows.write.options(**table.write_options).parquet(folder, partitionBy=table.partition_by)
         return self.store.read_folders(table, [folder])
 

@@ -15,7 +15,8 @@ def read_feed(
 ) -> DataFrame:
     """The files that appear in a folder or match a wildcard, with the table's declared schema.
 
-    A file is read once, so it must be complete when it appears.
+    A file is read once, so it must be complete when it appears. A malformed record stops the stream rather
+    than be passed over; mend the file and start again.
     """
     reader = spark.readStream.format(file_format).schema(EXPORT_SCHEMAS[table])
     if files_per_batch:
