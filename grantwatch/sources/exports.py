@@ -92,7 +92,8 @@ class Exports:
         schema = EXPORT_SCHEMAS[name]
         for file_format in FORMATS:
             if self._files.exists(path := f"{self.root}/{name}.{file_format}"):
-                return export_reader(self.spark, schema, file_format).load(path)
+                # A column that the files are partitioned by would otherwise come last.
+                return export_reader(self.spark, schema, file_format).load(path).selectExpr(*schema.names)
             if name in DATABASE_TABLES and self._files.exists(path := f"{self.root}/databases/{name}.{file_format}"):
                 return read_database_folders(self.spark, path, schema, file_format)
         raise FileNotFoundError(f"{self.root} has no export of {name}.")

@@ -28,7 +28,7 @@ AS_IF_HUGE = {
 }
 
 
-def variant_of(session, settings):
+def _variant_of(session, settings):
     variant = session.newSession()
     for name, value in settings.items():
         variant.conf.set(name, value)
@@ -56,12 +56,12 @@ def spark_as_deployed(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark(spark_as_deployed):
-    return variant_of(spark_as_deployed, INTERPRETED)
+    return _variant_of(spark_as_deployed, INTERPRETED)
 
 
 @pytest.fixture(scope="session")
 def spark_as_if_huge(spark_as_deployed):
-    return variant_of(spark_as_deployed, INTERPRETED | AS_IF_HUGE)
+    return _variant_of(spark_as_deployed, INTERPRETED | AS_IF_HUGE)
 
 
 @pytest.fixture(scope="session", params=["spark", "spark_as_if_huge"])
