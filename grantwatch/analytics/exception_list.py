@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold, statement_key
 from grantwatch.functions.times import day_of
-from grantwatch.plans.events import exception_rules, is_excepted, user_events
+from grantwatch.operators.sizing import broadcast_if_small
+from grantwatch.plans.events import exception_rules, user_events
 
 
 def exception_usage(events: DataFrame, exceptions: DataFrame) -> DataFrame:
     """What each entry hides. One that hides nothing is stale; one that ``hides_all`` blinds the audit to a login."""
+    same_login = fold("session_server_principal_name") == F.col("excepted_login")
+    may_be_same_statement = F.coalesce(statement_key("statement") == F.col("excepted_statement"), F.lit(True))
     hidden = (
         user_events(events)
-        .join(exception_rules(exceptions), is_excepted())
+        .join(broadcast_if_small(exception_rules(exceptions)), same_login & may_be_same_statement)
         .groupBy("id")
         .agg(
             F.expr("count(*) AS hidden_events"),

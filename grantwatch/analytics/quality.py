@@ -9,14 +9,7 @@ from grantwatch.functions.text import fold
 from grantwatch.functions.times import moment
 from grantwatch.operators.joins import join_dimension, union_all
 from grantwatch.operators.sizing import broadcast_if_small
-from grantwatch.plans.events import (
-    EARLIEST_MARK,
-    IMPERSONATE,
-    LAST_SYSTEM_SESSION,
-    exception_rules,
-    is_excepted,
-    polling_marks,
-)
+from grantwatch.plans.events import EARLIEST_MARK, IMPERSONATE, LAST_SYSTEM_SESSION, flag_exceptions, polling_marks
 from grantwatch.sources.exports import Catalog, Lookups
 
 
@@ -89,17 +82,13 @@ def lookup_coverage(events: DataFrame, lookups: Lookups) -> DataFrame:
 def ingest_funnel(events: DataFrame, lookups: Lookups) -> DataFrame:
     """Every record counted once, as stored by polling or under the first reason for which it is dropped."""
     codes = lookups.actions.groupBy("action_id").agg(F.every(fold("name") == IMPERSONATE).alias("is_noise"))
-    # The exception list has columns of the same names, which the subquery would pick instead.
-    records = events.withColumnsRenamed(
-        {"session_server_principal_name": "event_login", "statement": "event_statement"}
-    )
-    hidden = is_excepted(F.col("event_login").outer(), F.col("event_statement").outer())
+    records = flag_exceptions(events, lookups.exceptions)
     reason = (
         F.when(F.col("session_id") <= LAST_SYSTEM_SESSION, "system_session")
         .when(F.col("sequence_number") != 1, "fragment")
         .when(F.col("is_noise").isNull(), "unknown_action")
         .when(F.col("is_noise"), "impersonation")
-        .when(exception_rules(lookups.exceptions).where(hidden).exists(), "exception")
+        .when(F.col("is_excepted"), "exception")
     )
     judged = records.join(broadcast_if_small(codes), "action_id", "left").withColumn("reason", reason)
     marks = polling_marks(judged.where("reason IS NULL"))

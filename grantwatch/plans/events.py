@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import exception_key, fold, statement_key
@@ -61,29 +61,38 @@ def decode_class(events: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def exception_rules(exceptions: DataFrame) -> DataFrame:
-    """The exception list, ready to be joined on :func:`is_excepted`."""
-    return broadcast_if_small(
-        exceptions.select(
-            "id",
-            fold("session_server_principal_name").alias("excepted_login"),
-            exception_key("statement").alias("excepted_statement"),
-        )
+    """The exception list in the form in which events are compared with it."""
+    return exceptions.select(
+        "id",
+        fold("session_server_principal_name").alias("excepted_login"),
+        exception_key("statement").alias("excepted_statement"),
     )
 
 
-def is_excepted(login: Column | str = "session_server_principal_name", statement: Column | str = "statement") -> Column:
-    """Whether a row of :func:`exception_rules` hides an event.
+def flag_exceptions(events: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Add ``is_excepted``: whether the list has an entry that hides the event.
 
     The logins must be equal and the statements must not be known to differ. So an entry without a statement hides
-    all of its login's events, and an event without a statement is hidden by any entry for its login.
+    all of its login's events, and an event without a statement is hidden by any entry for its login. A login's
+    hand-kept entries are gathered into one row, so that each statement is folded once and not once per entry.
     """
-    same_statement = statement_key(statement) == F.col("excepted_statement")
-    return (fold(login) == F.col("excepted_login")) & F.coalesce(same_statement, F.lit(True))
+    listed = (
+        exception_rules(exceptions)
+        .groupBy("excepted_login")
+        .agg(F.expr("collect_set(excepted_statement) AS _routine"), F.expr("any(excepted_statement IS NULL) AS _all"))
+    )
+    same_login = fold("session_server_principal_name") == F.col("excepted_login")
+    matches = F.coalesce(F.col("_all") | F.array_contains("_routine", statement_key("statement")), F.lit(True))
+    return (
+        events.join(broadcast_if_small(listed), same_login, "left")
+        .withColumn("is_excepted", F.col("excepted_login").isNotNull() & matches)
+        .drop(*listed.columns)
+    )
 
 
 def suppress_exceptions(events: DataFrame, exceptions: DataFrame) -> DataFrame:
     """Drop the routine statements that are listed for the session's login."""
-    return events.join(exception_rules(exceptions), is_excepted(), "left_anti")
+    return flag_exceptions(events, exceptions).where("NOT is_excepted").drop("is_excepted")
 
 
 def accept_events(events: DataFrame, lookups: Lookups) -> DataFrame:
