@@ -39,12 +39,12 @@ def scans_of(plan, table):
     return found
 
 
-def test_loading_events_filters_at_the_scan_and_shuffles_only_the_action_names(session, sample, plan_of):
+def test_loading_events_filters_at_the_scan_and_shuffles_only_the_lookups(session, sample, plan_of):
     plan = plan_of(Fleet(session, sample).history())
     (scan,) = scans_of(plan, "audit_events")
     for pushed in ("GreaterThan(session_id,50)", "EqualTo(sequence_number,1)", "GreaterThan(event_time,1990"):
         assert pushed in scan
-    assert re.findall(r"Exchange \w+partitioning\((\w+)#", plan) == ["action_id"]
+    assert re.findall(r"Exchange \w+partitioning\((\w+)#", plan) == ["action_id", "excepted_login"]
 
 
 def test_a_detection_reads_only_the_columns_that_it_uses(session, sample, plan_of):
