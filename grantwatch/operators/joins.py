@@ -23,7 +23,6 @@ from grantwatch.workspace import materialize, materialize_measured
 
 _FIELD_OVERHEAD_BYTES = 16
 _PROBES_PER_TASK = 100
-_SALTED_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,8 +32,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _hottest_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of ``_salts`` that it needs.
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """Every key with too many rows for one task, with the number of ``_salts`` that it needs. None if there is none.
 
     The sizes are estimates. They decide only which task joins a row, never whether it is joined.
     """
@@ -42,24 +41,36 @@ def _hottest_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     probes_per_task = min(rows_per_task, _PROBES_PER_TASK)
     probes = facts.select(*keys).dropna().sample(probes_per_task / rows_per_task, seed=0)
     sizes = probes.groupBy(*keys).agg(F.expr(f"CAST(ceil(count(*) / {probes_per_task}) AS INT) AS _salts"))
-    return materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
+    hot = Dimension(sizes.where("_salts > 1"), keys)
+    return hot.for_join() if hot.size_bytes else None
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Shuffle join in which each of the hottest keys of ``facts`` is spread over as many tasks as its size needs.
+    """Shuffle join in which each hot key of ``facts`` is spread over as many tasks as its size needs.
 
     Only the rows of ``other`` with such a key are copied. Facts with a null key match nothing and are spread freely.
     A fact's salt comes from the columns ``spread_by``, or else from the partition that it is read from, which also
     spreads identical facts. Either way, a retried task salts its rows the same way again.
+
+    Finding the hot keys reads the facts once more. If that is costly, ``sized_by`` names a table with the same keys.
     """
     keys = list(keys)
-    hot = F.broadcast(_hottest_keys(facts, keys))
+    hot = _hot_keys(facts if sized_by is None else sized_by, keys)
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_salts", F.lit(1)) if hot is None else rows.join(hot, keys, "left")
+
     lot = f"hash({', '.join(spread_by)})" if spread_by else "spark_partition_id()"
     salt = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {lot}, pmod({lot}, nvl(_salts, 1)))"
-    spread = facts.join(hot, keys, "left").withColumn("_salt", F.expr(salt))
-    copied = other.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
+    spread = with_salts(facts).withColumn("_salt", F.expr(salt))
+    copied = with_salts(other).withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -82,6 +93,10 @@ class Dimension:
         self.rows, measured = materialize_measured(rows, size_bytes=F.sum(row_bytes))
         self.size_bytes = measured["size_bytes"] or 0
 
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small enough."""
+        return F.broadcast(self.rows) if can_broadcast(self.rows.sparkSession, self.size_bytes) else self.rows
+
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined with this table: by broadcast if it is small enough, else by a salted shuffle."""
         if can_broadcast(facts.sparkSession, self.size_bytes):
