@@ -19,6 +19,8 @@ Records = dict[str, np.ndarray]
 
 _NUMPY_TYPES = {"bigint": "<i8", "int": "<i4", "smallint": "<i2", "double": "<f8"}
 _BATCH_RECORDS = 2**19
+# A record's role among those that have met so far: the only one with its key, the first of several, or another.
+_ALONE, _FIRST, _FURTHER = range(3)
 
 
 def bucket_count(spark: SparkSession, items: int, per_bucket: int) -> int:
@@ -46,29 +48,33 @@ def _as_structs(records: Records, layout: np.dtype) -> np.ndarray:
     return structs
 
 
+def _roles(sorted_keys: np.ndarray) -> np.ndarray:
+    firsts = run_starts(sorted_keys)
+    return np.where(firsts, np.where(np.roll(firsts, -1), _ALONE, _FIRST), _FURTHER)
+
+
 def _deal(records: np.ndarray, buckets: int) -> pa.RecordBatch:
     by_key = np.argsort(records["key"])
-    records["shared"][by_key] = ~run_starts(records["key"][by_key])
-    detours = np.where(records["shared"], records["doc"] + np.arange(len(records)), 0)
+    records["role"][by_key] = _roles(records["key"][by_key])
+    detours = np.where(records["role"] == _FURTHER, records["doc"] + np.arange(len(records)), 0)
     routes = (rehash(records["key"].astype(np.uint64), detours) % buckets).astype(np.int32)
-    by_route = np.argsort(routes)
+    by_route = np.argsort(routes, kind="stable")
     firsts = np.flatnonzero(run_starts(routes[by_route]))
     parcels = Ragged(records.take(by_route), np.append(firsts, len(records)))
     return pa.record_batch({"bucket": routes[by_route[firsts]], "records": parcels.to_bytes()})
 
 
 def _sift(batches: Iterable[np.ndarray], layout: np.dtype) -> Iterator[np.ndarray]:
-    """The shared records of one bucket. Between batches one record per key is held, marked once it has been sent."""
+    """The shared records of one bucket. Between batches one record per key is held; it is sent once it is not alone."""
     held = np.zeros(0, layout)
     for records in batches:
-        yield records[records["shared"]]
-        held = np.concatenate((held, records.compress(~records["shared"])))
+        yield records.compress(records["role"] != _ALONE)
+        held = np.concatenate((held, records.compress(records["role"] != _FURTHER)))
         held = held.take(np.argsort(held["key"]))
-        firsts = run_starts(held["key"])
-        repeated = ~(firsts & np.roll(firsts, -1))
-        yield held[repeated & ~held["shared"]]
-        held["shared"] |= repeated
-        held = held.compress(firsts)
+        roles = _roles(held["key"])
+        yield held.compress((held["role"] == _ALONE) & (roles != _ALONE))
+        held["role"] = roles
+        held = held.compress(roles != _FURTHER)
 
 
 def shared_records(
@@ -80,7 +86,7 @@ def shared_records(
     records, from which only the number of buckets follows.
     """
     fields = {"key": "bigint", "doc": "bigint"} | fields
-    layout = np.dtype([*((name, _NUMPY_TYPES[kind]) for name, kind in fields.items()), ("shared", "?")])
+    layout = np.dtype([*((name, _NUMPY_TYPES[kind]) for name, kind in fields.items()), ("role", "u1")])
     buckets = bucket_count(texts.sparkSession, expected, _BATCH_RECORDS // 2)
 
     def deal_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
