@@ -98,29 +98,40 @@ def votes(excess: np.ndarray, voters: Sequence[Voter]) -> np.ndarray:
     return np.where(excess >= 0, YES, [NO if voter.clears else ABSTAIN for voter in voters]).astype(np.int8)
 
 
+def _distinct_pairs(owners: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort((owners << 32) | entries)
+    return np.divmod(pairs[run_starts(pairs)], 2**32)
+
+
 def _entry_counts(chunk: pa.RecordBatch, stem_lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """For each word or stem: the toxic texts that have it, and its occurrences in toxic and in clean texts."""
-    wording, targets = Wording(chunk["text"]), chunk["target"].to_numpy()
-    toxic = np.flatnonzero(targets[wording.words.owners] > 0.5)
+    """For each word or stem: its occurrences in ``toxic`` and in ``clean`` texts, and the toxic ``texts`` that have it.
+
+    In its toxic ``sightings``, a text counts once for each different word with that stem.
+    """
+    wording = Wording(chunk["text"])
+    owners, words = wording.words.owners, wording.words.values
+    is_toxic = chunk["target"].to_numpy()[owners] > 0.5
+    holders, held = _distinct_pairs(owners[is_toxic], words[is_toxic])
     for stem_length in stem_lengths:
         forms = wording.vocabulary(stem_length).dictionary_encode()
-        entries, size = forms.indices.to_numpy()[wording.words.values], len(forms.dictionary)
-        holdings = np.sort((entries[toxic].astype(np.int64) << 32) | wording.words.owners[toxic])
-        in_toxic = np.bincount(entries[toxic], minlength=size)
-        counts = {
-            "texts": np.bincount(holdings[run_starts(holdings)] >> 32, minlength=size),
-            "toxic": in_toxic,
-            "clean": np.bincount(entries, minlength=size) - in_toxic,
+        entry_of, size = forms.indices.to_numpy(), len(forms.dictionary)
+        counted = {
+            "toxic": entry_of[words[is_toxic]],
+            "clean": entry_of[words[~is_toxic]],
+            "texts": _distinct_pairs(holders, entry_of[held])[1],
+            "sightings": entry_of[held],
         }
+        counts = {name: np.bincount(entries, minlength=size) for name, entries in counted.items()}
         yield pa.record_batch({"stem_length": np.full(size, stem_length), "entry": forms.dictionary} | counts)
 
 
 def _calibrated(name: str, stem_length: int, rows: list, toxic_words: int, clean_words: int) -> Lexicon:
     """A lexicon that votes toxic where its hits are likelier at the toxic rate than at the clean one, by a margin.
 
-    Entries were chosen for being rare in clean texts, so each is credited with one more occurrence there.
+    Entries were chosen for being rare in clean texts, so each is credited with one more occurrence there. A text
+    that says a word over and over must not set the toxic rate, so a sighting counts three times at most.
     """
-    toxic_rate = sum(row.toxic for row in rows) / toxic_words
+    toxic_rate = sum(min(row.toxic, 3 * row.sightings) for row in rows) / toxic_words
     clean_rate = min(sum(row.clean + 1 for row in rows) / clean_words, toxic_rate / 2)
     per_hit = math.log(toxic_rate / clean_rate)
     entries = sorted(row.entry for row in rows)
@@ -128,7 +139,7 @@ def _calibrated(name: str, stem_length: int, rows: list, toxic_words: int, clean
 
 
 def induce_lexicons(
-    sample: DataFrame, stem_lengths: Sequence[int] = (WHOLE_WORDS, 4, 5, 7), most_entries: int = 500
+    sample: DataFrame, stem_lengths: Sequence[int] = (WHOLE_WORDS, 4, 5, 6, 7), most_entries: int = 500
 ) -> list[Lexicon]:
     """Lexicons of the words, and of the stems of each length, that mark the toxic texts of a labelled sample.
 
@@ -140,17 +151,17 @@ def induce_lexicons(
         for chunk in chunks(batches, _INDUCTION_BYTES):
             yield from _entry_counts(chunk, stem_lengths)
 
-    schema = "stem_length bigint, entry string, texts bigint, toxic bigint, clean bigint"
-    sums = {name: F.sum(name).alias(name) for name in ("texts", "toxic", "clean")}
+    schema = "stem_length bigint, entry string, toxic bigint, clean bigint, texts bigint, sightings bigint"
+    sums = {name: F.sum(name).alias(name) for name in ("toxic", "clean", "texts", "sightings")}
     counts = sample.mapInArrow(count_entries, schema).groupBy("stem_length", "entry").agg(*sums.values())
     counts, totals = materialize_measured(counts, **sums)
     if not totals["toxic"] or not totals["clean"]:
         return []
     toxic_words, clean_words = (totals[name] // len(stem_lengths) for name in ("toxic", "clean"))
-    expected, share = toxic_words / (toxic_words + clean_words), F.expr("texts / (texts + clean)")
+    expected, share = toxic_words / (toxic_words + clean_words), F.expr("sightings / (sightings + clean)")
     against = F.zeroifnull(F.col("clean") * F.log((1 - share) / (1 - expected)))
-    surprise = F.col("texts") * F.log(share / expected) + against
-    telling = counts.withColumn("surprise", surprise).where(share >= (1 + expected) / 2)
+    surprise = F.col("sightings") * F.log(share / expected) + against
+    telling = counts.withColumn("surprise", surprise).where("texts > 1").where(share >= (1 + expected) / 2)
     qualified = telling.where(F.col("surprise") >= min(_LEAST_SURPRISE.values()))
     best = top_rows(qualified, ["stem_length"], [F.desc("surprise"), "entry"], most_entries, "rank").collect()
     lexicons = []
