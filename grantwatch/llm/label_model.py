@@ -16,6 +16,7 @@ NO, ABSTAIN, YES = 0, 1, 2
 
 _MOST_PATTERNS = 2_000_000
 _MOST_STEPS = 200
+_LINKING_STEPS = 3
 _TOLERANCE = 1e-6
 # Votes imagined before any are seen, by class and vote: voters are taken to be better than chance.
 _PRIOR_VOTES = np.array([[0.5, 0.5, 0.05], [0.05, 0.5, 0.5]])
@@ -109,10 +110,10 @@ def _converge(seen: VoteCounts, beliefs: np.ndarray, parents: np.ndarray) -> Lab
     return model
 
 
-def correlations(seen: VoteCounts, model: LabelModel) -> np.ndarray:
+def correlations(seen: VoteCounts, beliefs: np.ndarray) -> np.ndarray:
     """For each two voters, the information that they share beyond the class, as a part of their joint entropy."""
-    weights = seen.by_class(model.posterior(seen.votes))
-    shared = np.zeros((len(model.parents),) * 2)
+    weights = seen.by_class(beliefs)
+    shared = np.zeros((seen.votes.shape[1],) * 2)
     for first, second in combinations(range(len(shared)), 2):
         joint = seen.cross_table(weights, first, second) + 1e-9
         given_class = joint / joint.sum(axis=(1, 2), keepdims=True)
@@ -139,10 +140,14 @@ def fit_label_model(seen: VoteCounts, beliefs: np.ndarray, least_correlation: fl
     """Fit by expectation-maximisation, from a first belief for each pattern. Known labels are held fixed.
 
     Voters are independent given the class, unless ``least_correlation`` is set: then those whose :func:`correlations`
-    reach it are linked, and the model is fitted again. Without any rows, the model is a majority vote.
+    reach it are linked. That comes before any fitting, or a chorus of echoes would be taken for the truth, and is
+    repeated with the fitted beliefs. Without any rows, the model is a majority vote.
     """
-    model = _converge(seen, beliefs, np.arange(seen.votes.shape[1]))
+    independent = np.arange(seen.votes.shape[1])
     if least_correlation is None:
-        return model
-    parents = _strongest_forest(correlations(seen, model), least_correlation, model.accuracies)
-    return _converge(seen, model.posterior(seen.votes), parents)
+        return _converge(seen, beliefs, independent)
+    for _ in range(_LINKING_STEPS):
+        accuracies = _maximise(seen, beliefs, independent).accuracies
+        model = _converge(seen, beliefs, _strongest_forest(correlations(seen, beliefs), least_correlation, accuracies))
+        beliefs = model.posterior(seen.votes)
+    return model

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from grantwatch.llm.arrays import Ragged
 from grantwatch.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from grantwatch.llm.frames import by_chunk, whole_text
-from grantwatch.llm.label_model import NO, YES, LabelModel, count_votes, fit_label_model
+from grantwatch.llm.label_model import YES, LabelModel, count_votes, fit_label_model
 from grantwatch.llm.samples import SampleBounds, collect_examples, known_labels, sample_texts
 from grantwatch.llm.toxicity_voters import GIVEN_VOTERS, Voter, Wording, excesses, induce_lexicons, votes
 
@@ -67,8 +67,9 @@ def fit_toxicity(
     verdicts = known.groupBy("doc_id").agg(F.max("target").alias("target"))
     voted = texts.select("doc_id", _votes_column(voters)).join(verdicts, "doc_id", "left")
     seen = count_votes(voted, F.col("votes"), len(voters), F.col("target"))
-    ayes, noes = (np.count_nonzero(seen.votes == vote, axis=1) for vote in (YES, NO))
-    label_model = fit_label_model(seen, ayes / np.maximum(ayes + noes, 1), _LEAST_CORRELATION)
+    # Each voter knows only some of the abuse, so at the outset every alarm halves the doubt.
+    suspicion = 1 - 0.5 ** np.count_nonzero(seen.votes == YES, axis=1)
+    label_model = fit_label_model(seen, suspicion, _LEAST_CORRELATION)
 
     sample = sample_texts(texts, bounds).select("lot", "text", _votes_column(voters))
     taught = sample.withColumn("target", label_model.posterior_column(F.col("votes")))
