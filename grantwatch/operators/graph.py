@@ -1,13 +1,15 @@
 """Reachability and connected components as iterated joins. Every step is written out, so none is ever redone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.operators.joins import join_dimension, join_stored
+from grantwatch.operators.joins import join_dimension, join_stored, union_all
 from grantwatch.workspace import materialize, materialize_measured
 
+_MOST_PARTS = 16
+
 
 def _with_extensions(known: DataFrame, heads: DataFrame, tails: DataFrame, scope: list[str]) -> DataFrame:
     """The shortest of the known paths and of those made of a head followed by a tail."""
@@ -32,9 +34,10 @@ def _all_paths(edges: DataFrame, scope: list[str]) -> DataFrame:
     while longest_count:
         thin = path_count <= depth * edge_count
         longer = _with_extensions(paths, paths.where(f"hops = {depth}"), paths if thin else edges, scope)
+        new = longer.where(f"hops > {depth}")
         depth += depth if thin else 1
-        paths, measured = materialize_measured(longer, paths=F.count("*"), longest=F.expr(f"count_if(hops = {depth})"))
-        path_count, longest_count = measured["paths"], measured["longest"]
+        new, measured = materialize_measured(new, paths=F.count("*"), longest=F.expr(f"count_if(hops = {depth})"))
+        paths, path_count, longest_count = paths.unionByName(new), path_count + measured["paths"], measured["longest"]
     return paths
 
 
@@ -52,6 +55,51 @@ def reachable(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return _with_extensions(edges, edges, onward, scope)
 
 
+def _spread_back(
+    edges: DataFrame, labels: DataFrame, scope: list[str], onward: Callable[[Column], Column]
+) -> DataFrame:
+    """The least ``label`` of every node (``source``) from which edges lead to a labelled one.
+
+    ``onward`` makes the label of an edge's source from that of its target. Each further column of ``labels`` keeps its
+    labels apart. A step extends only what the step before improved, so no other node is ever touched.
+    """
+    keys = [name for name in labels.columns if name != "label"]
+    parts = [improved := materialize(labels)]
+    while True:
+        offers = join_stored(edges, improved.withColumnRenamed("source", "target"), [*scope, "target"])
+        least = union_all(offers.select(*keys, onward(F.col("label")).alias("offer")), *parts).groupBy(*keys)
+        better = least.agg(F.min("offer").alias("offer"), F.min("label").alias("label"))
+        improved, measured = materialize_measured(
+            better.where("label IS NULL OR offer < label").selectExpr(*keys, "offer AS label"), nodes=F.count("*")
+        )
+        if not measured["nodes"]:
+            return union_all(*parts).groupBy(*keys).agg(F.min("label").alias("label"))
+        parts = [*parts, improved] if len(parts) < _MOST_PARTS else [materialize(union_all(*parts, improved))]
+
+
+def reaching(edges: DataFrame, goals: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every ``source`` with each ``goal`` that it reaches, and the fewest ``hops``. A goal reaches itself in none."""
+    labels = goals.selectExpr(*scope, "goal", "goal AS source", "0 AS label").distinct()
+    edges = materialize(edges.select(*scope, "source", "target").distinct())
+    return _spread_back(edges, labels, list(scope), lambda hops: hops + 1).withColumnRenamed("label", "hops")
+
+
+def cheapest_routes(edges: DataFrame, goals: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """For every ``source`` that reaches any ``goal``, the fewest edges marked as ``paid`` that it takes: its ``cost``.
+
+    ``first_paid`` is the smallest target of a first paid edge on such a route, and null for a free one.
+    """
+
+    def onward(label: Column) -> Column:
+        paid = F.struct((label["cost"] + 1).alias("cost"), F.col("target").alias("first_paid"))
+        return F.when(F.col("paid"), paid).otherwise(label)
+
+    free = "struct(0 AS cost, nullif(goal, goal) AS first_paid) AS label"
+    labels = goals.selectExpr(*scope, "goal AS source", free).distinct()
+    edges = materialize(edges.select(*scope, "source", "target", "paid").distinct())
+    return _spread_back(edges, labels, list(scope), onward).select(*scope, "source", "label.*")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with the smallest node connected to it as its ``component``.
 

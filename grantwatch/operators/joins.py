@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from grantwatch.operators.sizing import (
     HOT_KEY_ROWS,
-    broadcast_if_small,
     can_broadcast,
     fits_one_task,
-    has_small_files,
     limit,
+    measures_small,
+    size_in_memory,
 )
-from grantwatch.workspace import materialize, materialize_measured
+from grantwatch.workspace import materialize_measured
 
-_FIELD_OVERHEAD_BYTES = 16
 _PROBES_PER_TASK = 100
 
 
@@ -75,9 +74,11 @@ def salted_join(
 
 
 def join_stored(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed facts that all differ to a table that is read from files, whose size is therefore known."""
-    if has_small_files(table) or fits_one_task(facts):
-        return facts.join(broadcast_if_small(table), list(keys), how)
+    """Join skewed facts that all differ to a table that is read from files, and so is cheap to measure."""
+    if fits_one_task(facts):
+        return facts.join(table, list(keys), how)
+    if measures_small(table):
+        return facts.join(F.broadcast(table), list(keys), how)
     return salted_join(facts, table, keys, how, spread_by=facts.columns)
 
 
@@ -89,8 +90,7 @@ class Dimension:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD_BYTES * len(rows.columns)
-        self.rows, measured = materialize_measured(rows, size_bytes=F.sum(row_bytes))
+        self.rows, measured = materialize_measured(rows, size_bytes=size_in_memory(rows))
         self.size_bytes = measured["size_bytes"] or 0
 
     def for_join(self) -> DataFrame:

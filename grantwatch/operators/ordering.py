@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantwatch.operators.joins import join_null_safe, union_all
-from grantwatch.operators.sizing import can_broadcast, fits_one_task
+from grantwatch.operators.joins import Dimension, join_null_safe, union_all
+from grantwatch.operators.sizing import HOT_KEY_ROWS, can_broadcast, fits_one_task, limit
 from grantwatch.workspace import materialize, materialize_measured
 
 _SUMMARY_OVERHEAD_BYTES = 96
@@ -90,6 +90,31 @@ def number_rows(
     )
 
 
+def number_by_buckets(
+    rows: DataFrame,
+    keys: Sequence[str],
+    bucket: Column,
+    order: Sequence[Column],
+    name: str,
+    after: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`number_rows` for wide rows with filled keys, whose order refines that of a coarse ``bucket``.
+
+    A count of each bucket, which reads few columns, says where its numbers end. The rows are then shuffled once and
+    not written in between. If a bucket is too large for one task, they are sliced after all.
+    """
+    if fits_one_task(rows):
+        return number_rows(rows, keys, order, name, after)
+    place, bucketed = [*keys, "_bucket"], rows.withColumn("_bucket", bucket)
+    sizes, measured = materialize_measured(bucketed.groupBy(*place).count(), largest=F.max("count"))
+    if (measured["largest"] or 0) > limit(rows.sparkSession, HOT_KEY_ROWS):
+        return number_rows(rows, keys, order, name, after)
+    ends = _count_up(sizes.withColumn("_rows", F.col("count")), keys, [F.col("_bucket")], name, after, None)
+    starts = Dimension(ends.selectExpr(*place, f"{name} - count AS {name}"), place)
+    within = F.row_number().over(Window.partitionBy(*place).orderBy(*order))
+    return starts.join_to(bucketed).withColumn(name, F.col(name) + within).drop("_bucket")
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,13 +1,15 @@
 """The size checks by which operators choose between a plain plan and one that spreads hot keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = "spark.grantwatch.broadcastBytes"
 HOT_KEY_ROWS = "spark.grantwatch.hotKeyRows"
 
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 500_000}
-_FILE_EXPANSION = 16
+_FIELD_OVERHEAD_BYTES = 16
+# How many times its stored size a hand-kept lookup is allowed to take in memory, with a wide margin.
+_LOOKUP_EXPANSION = 256
 
 
 def limit(spark: SparkSession, setting: str) -> int:
@@ -32,11 +34,20 @@ def can_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= limit(spark, BROADCAST_BYTES)
 
 
-def has_small_files(table: DataFrame) -> bool:
-    """Whether a table may be broadcast, going by the size of its files and allowing for their compression."""
-    return can_broadcast(table.sparkSession, largest_source_bytes(table) * _FILE_EXPANSION)
+def size_in_memory(rows: DataFrame) -> Column:
+    """An aggregate for the bytes that these rows take once they are broadcast."""
+    return F.sum(F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD_BYTES * len(rows.columns))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its files are small. Else it is shuffled."""
-    return F.broadcast(table) if has_small_files(table) else table
+def measures_small(table: DataFrame) -> bool:
+    """Whether a table may be broadcast, going by its rows. They are not read if even its files are too large."""
+    spark = table.sparkSession
+    if not can_broadcast(spark, largest_source_bytes(table)):
+        return False
+    return can_broadcast(spark, table.agg(size_in_memory(table)).first()[0] or 0)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup that does not grow with the fleet for broadcast, if its files are tiny or it measures small."""
+    is_tiny = can_broadcast(lookup.sparkSession, largest_source_bytes(lookup) * _LOOKUP_EXPANSION)
+    return F.broadcast(lookup) if is_tiny or measures_small(lookup) else lookup

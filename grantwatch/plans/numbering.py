@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import comparison_keys
-from grantwatch.operators.ordering import number_rows
+from grantwatch.functions.times import hour_of
+from grantwatch.operators.ordering import number_by_buckets, number_rows
 from grantwatch.tables import HistoryTable
 
 
@@ -22,4 +23,7 @@ def assign_row_ids(rows: DataFrame, table: HistoryTable, last_ids: DataFrame | N
     if table.ties_by:
         rows = rows.withColumn("_tie_breaker", _tie_breaker(table.ties_by))
         order.append(F.col("_tie_breaker"))
+    if table.id_order[0] == "event_time":
+        hours = F.struct(table.partition_by, hour_of("event_time").alias("hour"))
+        return number_by_buckets(rows, ["instance_id"], hours, order, "id", last_ids).drop("_tie_breaker")
     return number_rows(rows, ["instance_id"], order, "id", after=last_ids).drop("_tie_breaker")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from grantwatch.functions.patterns import EVERYTHING, matches_pattern
 from grantwatch.functions.text import fold, text_columns
 from grantwatch.functions.times import WEEKLY, Schedule
-from grantwatch.operators.joins import join_stored, union_all
-from grantwatch.operators.sizing import broadcast_if_small, fits_one_task
+from grantwatch.operators.joins import join_dimension, join_stored, union_all
+from grantwatch.operators.sizing import fits_one_task
 from grantwatch.sources.exports import Catalog
 from grantwatch.tables import DANGLING_GRANTS, DATABASE_GRANT
 
@@ -30,6 +30,14 @@ def resolve_logins(principals: DataFrame, directory: DataFrame) -> DataFrame:
     return join_stored(principals, directory, ["sid"], "left")
 
 
+def _with_holders(grants: DataFrame, catalog: Catalog, directory: DataFrame, how: str) -> DataFrame:
+    """Add each grant's principal and login. The two tables are joined first and measured, unless both are tiny."""
+    keys = [*catalog.scope, "principal_id"]
+    if fits_one_task(grants, catalog.principals, directory):
+        return resolve_logins(grants.join(catalog.principals, keys, how), directory)
+    return join_dimension(grants, resolve_logins(catalog.principals, directory), keys, how)
+
+
 def role_grants(catalog: Catalog, *role_columns: str) -> DataFrame:
     """Memberships as grants, whose permission is the role's name and type. These are null for a missing role."""
     scope = catalog.scope
@@ -95,22 +103,17 @@ def server_grants(catalog: Catalog, directory: DataFrame) -> DataFrame:
     A membership shows whether the *role* is disabled, so disabling a login changes only its direct grants.
     """
     memberships = role_grants(catalog, "is_disabled AS role_is_disabled").where("permission_name IS NOT NULL")
-    holders = broadcast_if_small(resolve_logins(catalog.principals, directory))
-    return (
-        union_all(memberships, direct_grants(catalog))
-        .join(holders, [*catalog.scope, "principal_id"])
-        .selectExpr(
-            "instance_id",
-            "capture AS id_snap",
-            "name AS principal_name",
-            "login_name",
-            "type_desc AS login_type",
-            "nvl2(role_principal_id, role_is_disabled, is_disabled) AS is_disabled",
-            "permission_name",
-            "permission_type",
-            "create_date",
-            "modify_date",
-        )
+    return _with_holders(union_all(memberships, direct_grants(catalog)), catalog, directory, "inner").selectExpr(
+        "instance_id",
+        "capture AS id_snap",
+        "name AS principal_name",
+        "login_name",
+        "type_desc AS login_type",
+        "nvl2(role_principal_id, role_is_disabled, is_disabled) AS is_disabled",
+        "permission_name",
+        "permission_type",
+        "create_date",
+        "modify_date",
     )
 
 
@@ -131,11 +134,9 @@ def database_grants(catalog: Catalog, directory: DataFrame, database_pattern: st
 
     ``principal_name`` is null if the holder does not exist, and ``permission_name`` if the role does not.
     """
-    holders = broadcast_if_small(resolve_logins(catalog.principals, directory))
     held = union_all(role_grants(catalog), filter_database_class(direct_grants(catalog)))
     return (
-        filter_database(held, database_pattern)
-        .join(holders, [*catalog.scope, "principal_id"], "left")
+        _with_holders(filter_database(held, database_pattern), catalog, directory, "left")
         .withColumnsRenamed({"capture": "id_snap", "name": "principal_name"})
         .selectExpr(*_DATABASE_SNAPSHOT, "principal_id", "role_principal_id")
     )
