@@ -81,7 +81,7 @@ def access_review_sample(database_snapshot: DataFrame, percent: int = 5, seed: i
 def similar_logins(
     database_snapshot: DataFrame, threshold: Fraction = Fraction(4, 5), min_grants: int = 3
 ) -> DataFrame:
-    """Every pair of logins whose sets of database grants have a Jaccard similarity of at least ``threshold``.
+    """The pairs of logins whose sets of database grants have a Jaccard similarity of at least ``threshold``.
 
     Logins with equal sets are compared once, and multiplied out only when the pairs are known.
     """
@@ -92,16 +92,15 @@ def similar_logins(
     equal = elements.where("copies > 1").selectExpr(
         "set_id AS set_a", "set_id AS set_b", "size AS shared", "1D AS similarity"
     )
-    # The second login's side is split into blocks, so that many tasks share the pairs of one large group of clones.
-    second = sets.owners.selectExpr(
-        "set_id AS set_b", "login_name AS b", f"pmod(hash(login_name), {_CLONE_BLOCKS}) AS block"
-    )
-    return (
-        similar_sets(elements, threshold)
-        .unionByName(equal.distinct())
-        .join(second.drop("b").distinct(), "set_b")
-        .join(sets.owners.selectExpr("set_id AS set_a", "login_name AS a"), "set_a")
-        .join(second, ["set_b", "block"])
-        .where("set_a <> set_b OR a < b")
-        .selectExpr("least(a, b) AS login_a", "greatest(a, b) AS login_b", "shared AS shared_grants", "similarity")
+    # Both sides are split into blocks, so that many tasks share the pairs of one large group of clones.
+    logins = sets.owners.withColumn("block", F.expr(f"pmod(hash(login_name), {_CLONE_BLOCKS})"))
+    blocks = logins.groupBy("set_id").agg(F.collect_set("block").alias("blocks"))
+    pairs = materialize(similar_sets(elements, threshold).unionByName(equal.distinct()))
+    for side in "ab":
+        pairs = join_dimension(pairs, blocks.toDF(f"set_{side}", f"blocks_{side}"), [f"set_{side}"])
+    for side in "ab":
+        members = logins.selectExpr(f"set_id AS set_{side}", "block", f"login_name AS {side}")
+        pairs = pairs.withColumn("block", F.explode(f"blocks_{side}")).join(members, [f"set_{side}", "block"])
+    return pairs.where("set_a <> set_b OR a < b").selectExpr(
+        "least(a, b) AS login_a", "greatest(a, b) AS login_b", "shared AS shared_grants", "similarity"
     )

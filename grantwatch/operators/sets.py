@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil
+from math import ceil, log
+from random import Random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.operators.joins import join_dimension
-from grantwatch.operators.ordering import number_rows
-from grantwatch.workspace import materialize
+from grantwatch.operators.joins import join_dimension, join_stored
+from grantwatch.workspace import materialize, materialize_measured
+
+_MIN_HASHES = 256
+_MISS_PROBABILITY = 1e-4
+_BLOCK_SETS = 1000
 
 
 @dataclass(frozen=True)
@@ -63,48 +67,68 @@ def _one_element_apart(elements: DataFrame, below: int) -> DataFrame:
     return join_dimension(reduced, smaller, ["set_a"]).withColumn("shared", F.col("size_a"))
 
 
-def _sharing_a_rare_element(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that can reach the threshold, with the size of their intersection.
+def _signatures(elements: DataFrame) -> DataFrame:
+    """Each set's min-hashes. They are taken over one row per element and hash, which a task reduces as it goes."""
+    hashed = elements.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_MIN_HASHES))))
+    least = hashed.groupBy("set_id.high", "set_id.low", "size", "seed").agg(F.expr("min(xxhash64(seed, element)) least"))
+    signature = F.expr("sort_array(collect_list(struct(seed, least))).least AS signature")
+    return least.groupBy(F.struct("high", "low").alias("set_id"), "size").agg(signature)
+
+
+def _bands(sets: int, threshold: Fraction) -> Column:
+    """Random choices of min-hashes. They widen with the number of sets, so that chance meetings stay few per set."""
+    width = min(ceil((1 + log(sets + 1) / 5) / -log(threshold)), _MIN_HASHES // 4)
+    count = ceil(log(_MISS_PROBABILITY) / log(1 - threshold**width))
+    random = Random(0)
+    return F.from_json(F.lit(str([random.sample(range(_MIN_HASHES), width) for _ in range(count)])), "array<array<int>>")
 
-    With each set's elements ordered rarest first, two similar sets must meet within their first few (Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection", 2008). Common elements therefore pair nothing up.
+
+def candidate_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets whose min-hashes agree in a whole band, and whose sizes allow the threshold.
+
+    A large bucket is cut into blocks, each of which meets all of the bucket in a task of its own.
     """
-    top, bottom = threshold.numerator, threshold.denominator
-    popularity = elements.groupBy("element").agg(F.expr("count(*) AS _sets"))
-    ranked = number_rows(
-        join_dimension(elements, popularity, ["element"]), ["set_id"], [F.col("_sets"), F.col("element")], "_rank"
-    )
-    smaller = ranked.where(f"(size - _rank + 1) * {top + bottom} >= size * {2 * top}")
-    larger = ranked.where(f"(size - _rank + 1) * {bottom} >= size * {top}")
-    candidates = (
-        smaller.selectExpr("element", "set_id AS set_a", "size AS size_a", "size - _rank + 1 AS _left_a")
-        .join(
-            larger.selectExpr("element", "set_id AS set_b", "size AS size_b", "size - _rank + 1 AS _left_b"), "element"
-        )
+    signatures, measured = materialize_measured(_signatures(elements), sets=F.count("*"))
+
+    def bucket_of(band: Column, number: Column) -> Column:
+        return F.xxhash64(number, F.transform(band, lambda chosen: F.col("signature")[chosen]))
+
+    buckets = F.explode(F.transform(_bands(measured["sets"], threshold), bucket_of))
+    members = materialize(signatures.select("set_id", "size", buckets.alias("bucket")))
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    blocks = sizes.selectExpr("bucket", f"ceil(count / {_BLOCK_SETS}) AS blocks")
+    members = materialize(join_dimension(members, blocks, ["bucket"]))
+    placed = members.selectExpr("bucket", "pmod(hash(set_id), blocks) AS block", "set_id AS set_a", "size AS size_a")
+    visiting = members.selectExpr("bucket", "explode(sequence(0, blocks - 1)) block", "set_id set_b", "size size_b")
+    return (
+        placed.join(visiting, ["bucket", "block"])
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(f"least(_left_a, _left_b) * {top + bottom} >= (size_a + size_b) * {top}")
+        .where(f"size_a * {threshold.denominator} >= size_b * {threshold.numerator}")
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )
-    return (
-        candidates.join(elements.selectExpr("set_id AS set_a", "element"), "set_a")
-        .join(elements.selectExpr("set_id AS set_b", "element"), ["set_b", "element"])
-        .groupBy("set_a", "size_a", "set_b", "size_b")
-        .agg(F.expr("count(*) AS shared"))
-    )
+
+
+def _with_intersections(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """The pairs with the exact number of elements that they have ``shared``."""
+    probes = join_stored(materialize(pairs), elements.selectExpr("set_id AS set_a", "element"), ["set_a"])
+    found = join_stored(probes, elements.selectExpr("set_id AS set_b", "element"), ["set_b", "element"])
+    return found.groupBy(*pairs.columns).agg(F.expr("count(*) AS shared"))
 
 
 def similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of different sets whose Jaccard ``similarity`` reaches the threshold, once, exactly.
+    """The pairs of different sets whose Jaccard ``similarity`` reaches the threshold, once each, with exact values.
 
     The result has ``set_a``, ``set_b``, ``shared`` and ``similarity``. Small sets crowd together the most, but can
-    only be similar by being one element apart, so they are paired by lookup with no candidates to check.
+    only be similar by being one element apart, so they are paired by lookup with no candidates to check. Larger ones
+    meet by their min-hashes, which misses about one in a thousand of the pairs that lie just on the threshold.
     """
     if not 0 < threshold < 1:
         raise ValueError("The similarity threshold must lie strictly between 0 and 1.")
     two_apart_from = ceil(2 * threshold / (1 - threshold))
+    large = elements.where(f"size >= {two_apart_from}")
     pairs = _one_element_apart(elements, two_apart_from).unionByName(
-        _sharing_a_rare_element(elements.where(f"size >= {two_apart_from}"), threshold)
+        _with_intersections(candidate_pairs(large, threshold), large)
     )
     return (
         pairs.withColumn("_union", F.expr("size_a + size_b - shared"))

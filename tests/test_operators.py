@@ -8,13 +8,15 @@ from itertools import accumulate, combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from grantwatch.operators import joins
 from grantwatch.operators.graph import connected_components, reachable
 from grantwatch.operators.joins import Dimension, join_stored, salted_join
-from grantwatch.operators.ordering import number_rows, running, top_rows, with_next_time
-from grantwatch.operators.sets import distinct_sets, similar_sets
-from grantwatch.operators.sizing import broadcast_if_small, fits_one_task
+from grantwatch.operators.ordering import number_by_buckets, number_rows, running, top_rows, with_next_time
+from grantwatch.operators.sets import candidate_pairs, distinct_sets, similar_sets
+from grantwatch.operators.sizing import BROADCAST_BYTES, HOT_KEY_ROWS, broadcast_if_small, fits_one_task, measures_small
 from grantwatch.operators.substrings import join_containing
 from grantwatch.operators.versions import diff_sets, stretches
+from grantwatch.workspace import materialize
 from tests.support import bag, frame, later, rows, values
 
 
@@ -217,3 +219,37 @@ def test_similar_sets_match_comparing_all_pairs(any_spark, threshold):
     )
     assert len(expected) > 30
     assert found == expected
+
+
+def test_many_different_sets_of_common_elements_make_few_candidates_and_keep_their_twins(spark_as_deployed):
+    rng, threshold, candidates_per_set = random.Random(8), Fraction(4, 5), []
+    for count in (400, 3200):
+        drawn = [rng.sample(range(60), 20) for _ in range(count)]
+        contents = [held[:18] for held in drawn] + [held[2:] for held in drawn[: count // 20]]
+        held = [(owner, element) for owner, elements in enumerate(contents) for element in elements]
+        sets = distinct_sets(frame(spark_as_deployed, "owner int, item int", held), ["owner"], ["item"])
+        candidates_per_set.append(candidate_pairs(sets.elements, threshold).count() / count)
+    assert max(candidates_per_set) < 0.15
+    assert similar_sets(sets.elements, threshold).count() >= 0.98 * (count // 20)
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, 2)
+    assert joins._hot_keys(session.range(36_000).selectExpr("id % 12000 AS key"), ["key"]).count() == 12_000
+
+
+def test_a_table_is_measured_by_its_rows_and_not_by_its_files(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, 1_000_000)
+    repetitive = materialize(session.range(50_000, numPartitions=1).selectExpr("repeat('x', 100) AS text"))
+    assert not measures_small(repetitive) and measures_small(repetitive.limit(100))
+
+
+@pytest.mark.parametrize("bucket_rows", [4, 30])
+def test_numbering_by_buckets_gives_the_same_numbers_whatever_their_size(spark_as_if_huge, bucket_rows):
+    items = frame(spark_as_if_huge, "key int, item int", [(item % 7 // 6, item) for item in reversed(range(60))])
+    used = frame(spark_as_if_huge, "key int, n bigint", [(0, 100)])
+    numbered = number_by_buckets(items, ["key"], F.expr(f"item DIV {bucket_rows}"), [F.col("item")], "n", used)
+    expected = [(item, 1 + item // 7 if item % 7 == 6 else 101 + item - item // 7) for item in range(60)]
+    assert rows(numbered, "item", "n") == bag(expected)
