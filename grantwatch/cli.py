@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from grantwatch.analytics import queries as analytics
 from grantwatch.functions.patterns import EVERYTHING
 from grantwatch.jobs import queries as jobs
 from grantwatch.jobs.access import compact_snapshots, merge_current_access
-from grantwatch.jobs.audit import RUN_COUNTS, finished_runs, run_audit
-from grantwatch.jobs.events import backfill_late_events
+from grantwatch.jobs.audit import RUN_COUNTS, AuditSettings, run_audit, run_audit_at
+from grantwatch.jobs.events import backfill_late_events, last_polled_capture
+from grantwatch.jobs.exceptions import ExceptionList
 from grantwatch.jobs.intake import read_events, validate_events
 from grantwatch.jobs.policy import install_policy, upgrade_specification
 from grantwatch.jobs.reports import spool_messages
+from grantwatch.jobs.retention import apply_retention, finished_runs, read_with_archive
+from grantwatch.jobs.snapshots import record_state_changes
 from grantwatch.jobs.upkeep import compact_table, history_discrepancies, stored_state
 from grantwatch.models import queries as models
 from grantwatch.plans import queries as plans
@@ -57,19 +61,23 @@ def _emit(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
+def _local_time(text: str, exports: Exports) -> datetime:
+    """``now`` or an ISO time as the fleet's local time. A time without a zone is taken to be local already."""
+    time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) + exports.schedule.utc_offset if time.tzinfo else time
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Audit every capture that the store has not seen."""
-    summary = run_audit(
-        spark,
-        options.exports,
-        options.store,
-        options.login_pattern,
-        options.database_pattern,
-        options.recipients,
-        options.audit_path,
-        null_safe=options.null_safe,
-        through=options.through,
-    )
+    """Audit every capture that the store has not seen, or with --at do one run at that time."""
+    folders = options.exports, options.store
+    scope = options.login_pattern, options.database_pattern, options.recipients
+    if options.at:
+        time = _local_time(options.at, Exports(spark, options.exports))
+        settings = AuditSettings(*scope, options.null_safe)
+        summary = run_audit_at(spark, *folders, time, settings, options.audit_path, options.through)
+    else:
+        choices = {"null_safe": options.null_safe, "through": options.through}
+        summary = run_audit(spark, *folders, *scope, options.audit_path, **choices)
     totals = [F.count("*").alias("instances"), *(F.sum(name).alias(name) for name in RUN_COUNTS)]
     summary.groupBy("id_snap", "status").agg(*totals).orderBy(F.desc("id_snap")).show()
 
@@ -77,14 +85,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Insert the late events that polling lost."""
     exports, store = Exports(spark, options.exports), Store(spark, options.store)
-    events = read_events(store, exports, options.audit_path)
+    events = read_events(store, exports, options.audit_path, last_polled_capture(store))
     print(f"{backfill_late_events(store, events, exports.lookups(), exports.schedule).count()} events inserted")
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set aside the events that break a column limit."""
     store = Store(spark, options.store)
-    verdicts = validate_events(store, read_events(store, Exports(spark, options.exports), options.audit_path))
+    events = read_events(store, Exports(spark, options.exports), options.audit_path, last_polled_capture(store))
+    verdicts = validate_events(store, events)
     verdicts.groupBy("verdict").agg(F.sum("events").alias("events")).orderBy(F.desc("events")).show(truncate=False)
 
 
@@ -101,11 +110,32 @@ def _access(spark: SparkSession, options: argparse.Namespace) -> None:
     runs = finished_runs(store)
     if not runs:
         raise SystemExit(f"{store.root} holds no finished run.")
-    snapshots = store.read(DATABASE.snapshots)
-    merge_current_access(store, snapshots, store.read(DATABASE.change_log), runs)
+    snapshots = read_with_archive(store, DATABASE.snapshots)
+    merge_current_access(store, snapshots, read_with_archive(store, DATABASE.change_log), runs)
     compact_snapshots(store, snapshots, runs[-1], Exports(spark, options.exports).schedule)
 
 
+def _states(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Log the switches of permissions between granted, grantable and denied."""
+    record_state_changes(Store(spark, options.store), Exports(spark, options.exports))
+
+
+def _exceptions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Edit and show the store's exception list, which starts as a copy of the exported one."""
+    exceptions = ExceptionList(Store(spark, options.store))
+    exceptions.start_from(Exports(spark, options.exports).table("audit_exceptions"))
+    if options.remove:
+        exceptions.remove(F.col("id").isin(options.remove))
+    if options.add:
+        exceptions.add(spark.createDataFrame(options.add, "login string, statement string"))
+    _emit(exceptions.entries().orderBy("id"), options)
+
+
+def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the history of all but the latest runs to an archive."""
+    apply_retention(Store(spark, options.store), options.keep_runs, options.archive)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the files that land in a folder."""
     job, table, decodes = STREAMS[options.job]
@@ -183,11 +213,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--recipients", help="without them, no report is queued")
     run.add_argument("--null-safe", action="store_true", help="do not log unnamed logins as changed in every run")
     run.add_argument("--through", type=int, help="the last capture to audit, if later ones are still landing")
+    run.add_argument("--at", metavar="TIME", help="'now' or an ISO time, for one run on the latest capture")
 
     command("backfill", _backfill, exports, store, log)
     command("validate", _validate, exports, store, log)
     command("policy", _policy, exports, store)
     command("access", _access, exports, store)
+    command("states", _states, exports, store)
+
+    exceptions = command("exceptions", _exceptions, exports, store, result)
+    exceptions.add_argument("--add", nargs=2, action="append", metavar=("LOGIN", "STATEMENT"))
+    exceptions.add_argument("--remove", type=int, action="append", metavar="ID")
+
+    retain = command("retain", _retain, store)
+    retain.add_argument("--keep-runs", type=int, required=True, help="number of latest runs that stay live")
+    retain.add_argument("--archive", help="folder for the archive; without it, one inside the store")
 
     stream = command("stream", _stream, exports, store)
     stream.add_argument("job", choices=STREAMS)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NEW_LINE = "\r\n"
+NEW_LINE = "\r\n"
 _HTML_HEADERS = ("MIME-Version: 1.0", "Content-Type: text/html; charset=utf-8", "Content-Transfer-Encoding: base64")
 
 # Eleven characters of up to four bytes each still fit into an encoded word of 75.
@@ -14,15 +14,20 @@ def _header_text(text: Column | str) -> Column:
     """Text as encoded words, so that no character of a server's name can start a header of its own."""
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     encoded = F.transform(words, lambda word: F.format_string("=?utf-8?b?%s?=", F.base64(word.cast("binary"))))
-    return F.array_join(encoded, f"{_NEW_LINE} ")
+    return F.array_join(encoded, f"{NEW_LINE} ")
 
 
-def html_mail(recipients: str, subject: str, body: str) -> Column:
-    """A whole message from the named columns. Recipients may be divided by commas or semicolons."""
+def mail_head(recipients: str, subject: str) -> Column:
+    """The header lines of a message, each with its line end. Recipients may be divided by commas or semicolons."""
     return F.concat_ws(
-        _NEW_LINE,
+        NEW_LINE,
         F.concat(F.lit("To: "), F.regexp_replace(recipients, r"\s*[;\r\n]\s*", ", ")),
         F.concat(F.lit("Subject: "), _header_text(subject)),
         *map(F.lit, (*_HTML_HEADERS, "")),
-        F.base64(F.col(body).cast("binary")),
     )
+
+
+def mail_lines(html: str) -> Column:
+    """A piece of a body that ends between two tags, encoded. Blanks fill it up, so that the next piece can follow."""
+    filled = F.concat(html, F.repeat(F.lit(" "), F.pmod(-F.octet_length(html), 3)))
+    return F.base64(filled.cast("binary"))

@@ -5,6 +5,7 @@ those that fall into a daylight-saving gap, so they are avoided throughout.
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
@@ -41,6 +42,14 @@ def week_of(times: Column | str) -> Column:
     return F.floor(F.unix_date(day_of(times)) / 7).cast("int")
 
 
+def week_spans(weeks: Iterable[int]) -> list[tuple[datetime, datetime]]:
+    """The start and the end of each unbroken stretch of weeks, as :func:`week_of` numbers them."""
+    weeks, epoch = set(weeks), datetime(1970, 1, 1)
+    starts = sorted(epoch + timedelta(weeks=week) for week in weeks if week - 1 not in weeks)
+    lasts = sorted(epoch + timedelta(weeks=week) for week in weeks if week + 1 not in weeks)
+    return [(start, last + min(timedelta(weeks=1), datetime.max - last)) for start, last in zip(starts, lasts)]
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """The seconds from one time to a later one, rounded down."""
     return (_column(end) - _column(start)).cast("long")
@@ -101,4 +110,15 @@ class Schedule:
         return _column(local_time) - interval(self.utc_offset)
 
 
+@dataclass(frozen=True)
+class SingleRun(Schedule):
+    """The schedule of one run that takes place at ``origin``, whatever its number."""
+
+    def time_of(self, run_id: int) -> datetime:
+        return self.origin
+
+    def run_time(self, run_id: Column | str) -> Column:
+        return moment(self.origin)
+
+
 WEEKLY = Schedule()

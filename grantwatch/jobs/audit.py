@@ -6,21 +6,25 @@ run again from the store alone.
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantwatch.concurrency import concurrently
 from grantwatch.functions.patterns import EVERYTHING
+from grantwatch.functions.times import SingleRun
 from grantwatch.jobs.events import append_new_events
-from grantwatch.jobs.history import HistoryTransaction, pending_runs
+from grantwatch.jobs.history import HistoryTransaction
 from grantwatch.jobs.intake import read_events
-from grantwatch.jobs.reports import compose_messages
+from grantwatch.jobs.reports import append_messages, compose_reports, has_recipients
+from grantwatch.jobs.retention import read_with_archive
 from grantwatch.jobs.snapshots import append_database_snapshot, append_server_snapshot, read_snapshot
 from grantwatch.operators.joins import union_all
 from grantwatch.plans.changes import run_change_log
 from grantwatch.plans.outbox import report_subjects
-from grantwatch.sources.exports import Exports, at_captures, captures_in
+from grantwatch.sources.exports import Exports, as_run, at_captures, captures_in
 from grantwatch.sources.formats import no_rows
 from grantwatch.sources.store import Store
 from grantwatch.tables import (
@@ -29,6 +33,7 @@ from grantwatch.tables import (
     DATABASE,
     HISTORY_TABLES,
     OUTBOX,
+    OUTBOX_CHUNKS,
     RUNS,
     SERVER,
     TALLIES,
@@ -45,6 +50,7 @@ RUN_COUNTS = {
 }
 
 _PATTERNS = "patterns"
+_LAST_RUN = "last_run"
 
 _log = logging.getLogger(__name__)
 
@@ -63,60 +69,76 @@ class AuditSettings:
     null_safe: bool = False
 
 
+class Run(NamedTuple):
+    """A run's number in its store, the capture of the catalogs that it audits, and its local time."""
+
+    id: int
+    capture: int
+    time: datetime
+
+
+def last_run(store: Store) -> Run | None:
+    """The latest finished run."""
+    noted = store.progress(_LAST_RUN)
+    return noted and Run(noted["id"], noted["capture"], datetime.fromisoformat(noted["time"]))
+
+
 class AuditRun:
     """The steps of one run. Nothing that they write is visible until :meth:`execute` has done them all."""
 
-    def __init__(self, store: Store, exports: Exports, events: DataFrame, run_id: int, settings: AuditSettings):
+    def __init__(self, store: Store, exports: Exports, events: DataFrame, run: Run, settings: AuditSettings):
         self.store = store
         self.exports = exports
         self.events = events
-        self.run_id = run_id
+        self.run = run
         self.settings = settings
-        self.schedule = exports.schedule
-        self.is_baseline = run_id <= 1
-        self.transaction = HistoryTransaction(store, run_id)
+        self.schedule = SingleRun(run.time, utc_offset=exports.schedule.utc_offset)
+        self.is_baseline = run.id <= 1
+        self.transaction = HistoryTransaction(store, run.id)
 
     def snapshot_servers(self) -> DataFrame:
         """Store who holds what at server level."""
-        catalog, directory, settings = self.exports.server_catalog(), self.exports.directory(), self.settings
+        catalog = self.exports.server_catalog().as_run(self.run.capture, self.run.id)
+        directory, settings = self.exports.directory(), self.settings
         return append_server_snapshot(self.transaction, catalog, directory, settings.login_pattern, self.schedule)
 
     def snapshot_databases(self) -> DataFrame:
         """Store who holds what in each database, and quarantine the grants that lead nowhere."""
-        catalog, directory, settings = self.exports.database_catalog(), self.exports.directory(), self.settings
+        catalog = self.exports.database_catalog().as_run(self.run.capture, self.run.id)
+        directory, settings = self.exports.directory(), self.settings
         return append_database_snapshot(
             self.transaction, catalog, directory, settings.login_pattern, settings.database_pattern, self.schedule
         )
 
     def load_events(self) -> DataFrame:
         """Store the events that are newer than each instance's high-water mark."""
-        return append_new_events(self.transaction, self.events, self.exports.lookups(), self.schedule)
+        return append_new_events(self.transaction, self.events, self.exports.lookups(), self.run.capture, self.schedule)
 
     def log_changes(self, level: Level, snapshot: DataFrame) -> DataFrame:
         """Store how this run's snapshot differs from the previous run's."""
         if self.is_baseline:
             return no_rows(self.store.spark, level.change_log.schema)
-        both = snapshot.unionByName(read_snapshot(self.store, level, self.run_id - 1))
-        changes = run_change_log(both, level, self.run_id, self.settings.null_safe, self.schedule)
+        both = snapshot.unionByName(read_snapshot(self.store, level, self.run.id - 1))
+        changes = run_change_log(both, level, self.run.id, self.settings.null_safe, self.schedule)
         return self.transaction.append_numbered(level.change_log, changes)
 
     def queue_reports(self, server_log: DataFrame, database_log: DataFrame, history: DataFrame) -> None:
         """Store a message for each instance on which the run found something."""
-        if self.settings.recipients:
-            subjects = report_subjects(at_captures(self.exports.targets(), self.run_id), self.schedule)
-            messages = compose_messages(server_log, database_log, history, subjects, self.settings.recipients)
-            self.transaction.append(OUTBOX, messages)
+        if has_recipients(self.settings.recipients):
+            subjects = report_subjects(as_run(self.exports.targets(), self.run.capture, self.run.id), self.schedule)
+            chunks = compose_reports(server_log, database_log, history)
+            append_messages(self.transaction, chunks, subjects, self.settings.recipients)
 
     def record(self) -> None:
         """Store the run's time, patterns and counts, per instance that it saw or stored rows for."""
-        catalogued = at_captures(self.exports.table("server_principals"), self.run_id).select("instance_id")
+        catalogued = at_captures(self.exports.table("server_principals"), self.run.capture).select("instance_id")
         counts = [
             F.expr(f"sum(if(table_name = '{table.name}', row_count, 0)) AS {name}")
             for name, table in RUN_COUNTS.items()
         ]
         facts = {
-            "id_snap": F.lit(self.run_id),
-            "run_time": self.schedule.run_time(F.lit(self.run_id)),
+            "id_snap": F.lit(self.run.id),
+            "run_time": self.schedule.run_time(F.lit(self.run.id)),
             "login_pattern": F.lit(self.settings.login_pattern),
             "database_pattern": F.lit(self.settings.database_pattern),
             "status": F.lit("baseline" if self.is_baseline else "compared"),
@@ -125,12 +147,12 @@ class AuditRun:
         instances = union_all(self.transaction.tallies(), catalogued).groupBy("instance_id")
         record = instances.agg(*counts, F.expr("any(table_name IS NULL) AS in_catalog")).withColumns(facts)
         self.transaction.append(RUNS, record)
-        self.transaction.progress[RUNS.name] = self.run_id
+        self.transaction.progress[_LAST_RUN] = self.run._asdict() | {"time": self.run.time.isoformat()}
 
     def _note_patterns(self) -> None:
         patterns = [self.settings.login_pattern, self.settings.database_pattern]
         if self.store.progress(_PATTERNS, patterns) != patterns:
-            _log.warning("Run %d has new patterns; what enters or leaves them is logged as changed.", self.run_id)
+            _log.warning("Run %d has new patterns; what enters or leaves them is logged as changed.", self.run.id)
         self.transaction.progress[_PATTERNS] = patterns
 
     def execute(self) -> None:
@@ -148,16 +170,32 @@ class AuditRun:
             self.transaction.commit()
 
 
-def finished_runs(store: Store) -> list[int]:
-    """The ids of the runs that the store has committed, in rising order."""
-    return [commit["progress"][RUNS.name] for commit in store.commits() if RUNS.name in commit["progress"]]
-
-
 def run_summary(store: Store) -> DataFrame:
     """What each finished run stored for each instance that was in its capture."""
     return store.read(RUNS).where("in_catalog").select("instance_id", "id_snap", "status", *RUN_COUNTS, "reported")
 
 
+def run_stamps(store: Store) -> DataFrame:
+    """Each run's counts for each instance, with the times on the rows that it stored and the subject of its message."""
+    times = ("date_snap", "discover_change_date", "revoked_date_snap")
+    revoked = "if(permission_change = 'REVOKE', date_snap, NULL) AS revoked_date_snap"
+    stamped = []
+    for level in (SERVER, DATABASE):
+        snapshots, changes = (read_with_archive(store, table) for table in (level.snapshots, level.change_log))
+        stamped.append(snapshots.select("instance_id", "id_snap", "date_snap"))
+        stamped.append(changes.selectExpr("instance_id", "run_id AS id_snap", "discover_change_date", revoked))
+    keys = ["instance_id", "id_snap"]
+    stamps = union_all(*stamped).groupBy(*keys).agg(*(F.max(name).alias(name) for name in times))
+    subjects = store.read(OUTBOX).selectExpr("instance_id", "run_id AS id_snap", "subject")
+    return run_summary(store).select(*keys, *RUN_COUNTS).join(stamps, keys, "left").join(subjects, keys, "left")
+
+
+def _open_store(spark: SparkSession, store_dir: str) -> Store:
+    store = Store(spark, store_dir)
+    store.create(*HISTORY_TABLES, DANGLING_GRANTS, OUTBOX, OUTBOX_CHUNKS, RUNS, TALLIES)
+    return store
+
+
 def run_audit(
     spark: SparkSession,
     exports_dir: str,
@@ -172,16 +210,48 @@ def run_audit(
 ) -> DataFrame:
     """Audit every capture that the store has not seen, up to ``through``, and return the summary of all runs.
 
+    Each run takes its time from the schedule. Its id is its capture's number, plus any extra runs made on demand.
     ``audit_path`` is a wildcard for exported audit files; without it, events come from the exports' own table.
     :class:`AuditSettings` explains the other options.
     """
     settings = AuditSettings(login_pattern, database_pattern, recipients, null_safe)
-    exports, store = Exports(spark, exports_dir), Store(spark, store_dir)
-    store.create(*HISTORY_TABLES, DANGLING_GRANTS, OUTBOX, RUNS, TALLIES)
-    captures = captures_in(exports.table("server_principals"))
-    pending = pending_runs(store, RUNS, (capture for capture in captures if through is None or capture <= through))
+    exports, store = Exports(spark, exports_dir), _open_store(spark, store_dir)
+    last = last_run(store)
+    extra_runs = last.id - last.capture if last else 0
+    pending = [
+        Run(capture + extra_runs, capture, exports.schedule.time_of(capture))
+        for capture in captures_in(exports.table("server_principals"))
+        if (not last or capture > last.capture) and (through is None or capture <= through)
+    ]
     if pending:
-        events = read_events(store, exports, audit_path)
-        for run_id in pending:
-            AuditRun(store, exports, events, run_id, settings).execute()
+        events = read_events(store, exports, audit_path, pending[0].capture)
+        for run in pending:
+            AuditRun(store, exports, events, run, settings).execute()
+    return run_summary(store)
+
+
+def run_audit_at(
+    spark: SparkSession,
+    exports_dir: str,
+    store_dir: str,
+    run_time: datetime,
+    settings: AuditSettings = AuditSettings(),
+    audit_path: str | None = None,
+    capture: int | None = None,
+) -> DataFrame:
+    """Do one run at any local time, under the store's next id, and return the summary of all runs.
+
+    It audits the catalogs of ``capture``, or the latest, and compares them with the run before. Audit files need not
+    name a capture. Starting the last run again with the same time does nothing; an earlier time is refused.
+    """
+    exports, store = Exports(spark, exports_dir), _open_store(spark, store_dir)
+    last, captures = last_run(store), captures_in(exports.table("server_principals"))
+    capture = max(captures, default=None) if capture is None else capture
+    if capture not in captures:
+        raise ValueError(f"{exports.root} has no such capture of the server catalog; every grant would look revoked.")
+    if last and (run_time < last.time or capture < last.capture):
+        raise ValueError(f"Run {last.id} has already audited capture {last.capture} at {last.time}.")
+    if not last or run_time > last.time:
+        run = Run(last.id + 1 if last else 1, capture, run_time)
+        AuditRun(store, exports, read_events(store, exports, audit_path, capture), run, settings).execute()
     return run_summary(store)

@@ -1,17 +1,26 @@
 """Filling the event history: by polling, by a full rebuild, and by merging in what polling lost."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.concurrency import concurrently
-from grantwatch.functions.times import WEEKLY, Schedule, week_of
+from grantwatch.functions.text import fold
+from grantwatch.functions.times import WEEKLY, Schedule, moment, week_of, week_spans
+from grantwatch.jobs.exceptions import ExceptionList
 from grantwatch.jobs.history import HistoryTransaction, pending_runs, stored_marks
+from grantwatch.jobs.retention import read_with_archive
 from grantwatch.operators.joins import union_all
 from grantwatch.plans.events import accept_events, as_history, events_after_mark, ingest_events, polled_history
 from grantwatch.sources.exports import Exports, Lookups, captures_in, latest_capture
+from grantwatch.sources.ledger import Ledger, list_files
 from grantwatch.sources.store import Store, Transaction
-from grantwatch.tables import AUDIT_HISTORY, EVENT_HISTORY
-from grantwatch.workspace import scratch_scope
+from grantwatch.tables import AUDIT_HISTORY, EVENT_HISTORY, EXCEPTIONS_USED, TALLIES
+from grantwatch.workspace import materialize, scratch_scope
 
 _LAST_POLL = "last_poll"
 _LAST_BACKFILL = "last_backfill"
@@ -27,59 +36,89 @@ def _append_to_history(transaction: HistoryTransaction, rows: DataFrame, schedul
     return transaction.append_numbered(AUDIT_HISTORY, rows)
 
 
-def _unsettled_events(transaction: HistoryTransaction, events: DataFrame, lookups: Lookups, note: str) -> DataFrame:
-    """The events up to the run's capture that a job, which keeps its progress under ``note``, has yet to look at.
+def _file_of_each_row(events: DataFrame) -> Column | None:
+    """The file that a row comes from, or None if the events are not a scan of files."""
+    try:
+        return events.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return None
 
-    What it saw last time is settled. That needs reading again only if the rules have changed since, or if files of
-    those captures have come or gone.
-    """
-    store, run_id = transaction.store, transaction.run_id
-    visible = events.where(f"capture <= {run_id}")
-    rules, counts = concurrently(store.spark, lookups.fingerprint, visible.groupBy("capture").count().collect)
 
-    def seen_through(capture: int) -> dict:
-        return {"capture": capture, "rules": rules, "events": sum(rows for seen, rows in counts if seen <= capture)}
+def _unsettled_events(transaction: Transaction, events: DataFrame, lookups: Lookups, job: str, capture: int) -> DataFrame:
+    """The events up to a capture that a job has yet to look at.
 
-    transaction.progress[note] = seen_through(run_id)
-    last_time = store.progress(note)
-    if last_time and last_time == seen_through(last_time["capture"]):
-        return visible.where(f"capture > {last_time['capture']}")
-    return visible
+    What it saw last time is settled, unless the rules have changed since. So of the earlier captures it reads only the
+    files that are new or have changed, going by their path, size and time.
+    """
+    spark, ledger, last_time = events.sparkSession, Ledger(transaction, job), transaction.store.progress(job)
+    paths = [unquote(uri) for uri in events.inputFiles()]
+    rules, files = concurrently(spark, lookups.fingerprint, lambda: list_files(spark, paths))
+    ledger.record(files)
+    transaction.progress[job] = {"capture": capture, "rules": rules}
+    visible, source = events.where(f"capture <= {capture}"), _file_of_each_row(events)
+    if source is None or not last_time or last_time["rules"] != rules:
+        return visible
+    is_newer, unseen = F.col("capture") > last_time["capture"], [file.uri for file in ledger.unseen(files)]
+    if not unseen:
+        return visible.where(is_newer)
+    # Apart, each of the two filters keeps files from being opened.
+    return visible.where(is_newer).unionByName(visible.where(source.isin(unseen)).where(~is_newer))
+
+
+def last_polled_capture(store: Store) -> int:
+    """The capture up to which the history has been filled, or 0."""
+    return store.progress(_LAST_POLL, {"capture": store.progress(AUDIT_HISTORY.name, 0)})["capture"]
 
 
 def append_new_events(
-    transaction: HistoryTransaction, events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY
+    transaction: HistoryTransaction, events: DataFrame, lookups: Lookups, capture: int, schedule: Schedule = WEEKLY
 ) -> DataFrame:
-    """Add the accepted events that are later than their instance's last stored one."""
-    unsettled = _unsettled_events(transaction, events, lookups, _LAST_POLL)
+    """Add the accepted events up to a capture that are later than their instance's last stored one.
+
+    If the store keeps its own exception list, that applies, and the entries that the run went by are recorded.
+    """
+    own_list = ExceptionList(transaction.store)
+    if own_list.is_kept:
+        lookups = own_list.applied_to(lookups)
+        transaction.append(EXCEPTIONS_USED, lookups.exceptions.withColumn("id_snap", F.lit(transaction.run_id)))
+    unsettled = _unsettled_events(transaction, events, lookups, _LAST_POLL, capture)
     newer = events_after_mark(unsettled, stored_marks(transaction.store, schedule))
     rows = as_history(accept_events(newer, lookups), f"{transaction.run_id} AS id_snap", schedule=schedule)
     return _append_to_history(transaction, rows, schedule)
 
 
-def poll_events(store: Store, exports: Exports) -> None:
+def poll_events(store: Store, exports: Exports, most_runs: int | None = None) -> None:
     """Poll once for each capture that has not been polled, reading the lookups afresh every time."""
-    for run_id in pending_runs(store, AUDIT_HISTORY, captures_in(exports.events())):
+    for run_id in pending_runs(store, AUDIT_HISTORY, captures_in(exports.events()))[:most_runs]:
         with scratch_scope(store.spark):
             transaction = HistoryTransaction(store, run_id)
-            append_new_events(transaction, exports.events(), exports.lookups(), exports.schedule)
+            append_new_events(transaction, exports.events(), exports.lookups(), run_id, exports.schedule)
             transaction.commit()
 
 
+def exceptions_by_run(store: Store) -> DataFrame:
+    """The entries that each run went by, with the number of events that it stored all the same for their login."""
+    login = fold("session_server_principal_name").alias("login")
+    stored = read_with_archive(store, AUDIT_HISTORY).groupBy("id_snap", login).count()
+    counted = store.read(EXCEPTIONS_USED).select("*", login).join(stored, ["id_snap", "login"], "left")
+    return counted.selectExpr(*EXCEPTIONS_USED.schema.names, "nvl(count, 0) AS stored_events")
+
+
 def seed_history(store: Store, events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY) -> None:
     """Fill an empty history, in one pass, with what polling every capture would have stored."""
     if store.progress(AUDIT_HISTORY.name) is not None:
         return
     with scratch_scope(store.spark):
         transaction = HistoryTransaction(store, latest_capture(events))
-        _append_to_history(transaction, polled_history(events, lookups, schedule), schedule)
+        history = polled_history(events, ExceptionList(store).applied_to(lookups), schedule)
+        _append_to_history(transaction, history, schedule)
         transaction.commit()
 
 
 def rebuild_history(store: Store, events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY) -> None:
     """Replace the plain event history with all accepted events, late ones included."""
     transaction = Transaction(store)
-    transaction.replace(EVENT_HISTORY, ingest_events(events, lookups, schedule))
+    transaction.replace(EVENT_HISTORY, ingest_events(events, ExceptionList(store).applied_to(lookups), schedule))
     transaction.commit()
 
 
@@ -93,17 +132,31 @@ def missing_events(wanted: DataFrame, history: DataFrame) -> DataFrame:
     return sides.groupBy(*columns).agg(F.expr("any(_stored) AS _stored")).where("NOT _stored").drop("_stored")
 
 
+def history_of_weeks(store: Store, weeks: list[int]) -> DataFrame:
+    """The stored events of some weeks. The tallies choose the runs to open, and literal times the parts to read."""
+
+    def meets_a_week(first: str, last: str) -> Column:
+        tests = ((F.col(last) >= moment(start)) & (F.col(first) < moment(end)) for start, end in week_spans(weeks))
+        return reduce(or_, tests, F.lit(False))
+
+    tallies = store.read(TALLIES).where(meets_a_week("first_event_time", "last_event_time"))
+    (runs,) = tallies.agg(F.collect_set("run_id")).first()
+    history = read_with_archive(store, AUDIT_HISTORY)
+    return history.where(F.col("id_snap").isin(runs) & meets_a_week("event_time", "event_time"))
+
+
 def backfill_late_events(store: Store, events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY) -> DataFrame:
     """Insert the late and tied events that the polls so far have lost, under the last run. Returns the new rows.
 
-    Only the captures since the last backfill are compared, and only with the weeks of history that they touch.
+    Only what has arrived since the last backfill is compared, and only with the weeks of history that it touches.
     """
     transaction = HistoryTransaction(store, store.progress(AUDIT_HISTORY.name, 0))
-    unsettled = _unsettled_events(transaction, events, lookups, _LAST_BACKFILL)
-    (weeks,) = unsettled.agg(F.collect_set(week_of(schedule.to_local("event_time")))).first()
-    stored = store.read(AUDIT_HISTORY).where(week_of("event_time").isin(weeks))
-    missing = missing_events(ingest_events(unsettled, lookups, schedule), stored)
+    lookups = ExceptionList(store).applied_to(lookups)
+    unsettled = _unsettled_events(transaction, events, lookups, _LAST_BACKFILL, last_polled_capture(store))
+    (weeks,) = events_after_mark(unsettled).agg(F.collect_set(week_of(schedule.to_local("event_time")))).first()
+    missing = missing_events(ingest_events(unsettled, lookups, schedule), history_of_weeks(store, weeks))
     with scratch_scope(store.spark):
-        inserted = _append_to_history(transaction, missing.withColumn("id_snap", F.lit(transaction.run_id)), schedule)
+        rows = materialize(missing).withColumn("id_snap", F.lit(transaction.run_id))
+        inserted = _append_to_history(transaction, rows, schedule)
         transaction.commit()
     return inserted

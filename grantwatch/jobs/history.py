@@ -18,7 +18,7 @@ from grantwatch.tables import AUDIT_HISTORY, TALLIES, HistoryTable
 
 
 def tally(rows_by_table: Mapping[HistoryTable, DataFrame]) -> DataFrame:
-    """Per table, instance and run: the number of rows, their lowest and highest id, and the latest event."""
+    """Per table, instance and run: the number of rows, their lowest and highest id, and their span of time."""
     marked = (
         rows.selectExpr(
             f"'{table.name}' AS table_name",
@@ -36,6 +36,7 @@ def tally(rows_by_table: Mapping[HistoryTable, DataFrame]) -> DataFrame:
             F.expr("count(*) AS row_count"),
             F.expr("min(id) AS first_id"),
             F.expr("max(id) AS last_id"),
+            F.expr("min(event_time) AS first_event_time"),
             F.expr("max(event_time) AS last_event_time"),
         )
     )

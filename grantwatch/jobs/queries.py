@@ -1,10 +1,13 @@
 """Each job as a trial: run on a folder of exports, into a new store in the shared folder, and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from grantwatch.analytics.exception_list import exception_candidates
 from grantwatch.concurrency import concurrently
-from grantwatch.jobs import access, events, intake, policy, reports, snapshots, upkeep
-from grantwatch.jobs.audit import AuditRun, AuditSettings, run_audit
+from grantwatch.jobs import access, events, intake, policy, reports, retention, snapshots, upkeep
+from grantwatch.jobs.audit import AuditRun, AuditSettings, Run, run_audit
+from grantwatch.jobs.exceptions import ExceptionList
 from grantwatch.plans.fleet import Fleet
 from grantwatch.plans.numbering import assign_row_ids
 from grantwatch.plans.outbox import report_subjects
@@ -20,9 +23,9 @@ from grantwatch.tables import (
     DATABASE_CHANGE_REPORT,
     EVENT_HISTORY,
     GRANT_LIFETIMES,
-    OUTBOX,
     SERVER,
     SERVER_CHANGE_REPORT,
+    STATE_CHANGE_LOG,
 )
 from grantwatch.workspace import materialize
 
@@ -45,13 +48,41 @@ def audit_run_restart(spark: SparkSession, exports_dir: str) -> DataFrame:
     """A recovery drill: abandon the last run between its two snapshots, start it twice more, and tally the store."""
     fleet, store = Fleet(spark, exports_dir), trial_store(spark)
     run_audit(spark, exports_dir, store.root, recipients=TRIAL_RECIPIENTS, through=fleet.last_run - 1)
-    abandoned = AuditRun(store, fleet, fleet.events(), fleet.last_run, AuditSettings(recipients=TRIAL_RECIPIENTS))
-    abandoned.snapshot_servers()
+    abandoned = Run(fleet.last_run, fleet.last_run, fleet.schedule.time_of(fleet.last_run))
+    AuditRun(store, fleet, fleet.events(), abandoned, AuditSettings(recipients=TRIAL_RECIPIENTS)).snapshot_servers()
     for _ in range(2):
         run_audit(spark, exports_dir, store.root, recipients=TRIAL_RECIPIENTS)
+    return upkeep.recount_history(store).drop("place")
+
+
+def store_retention(spark: SparkSession, exports_dir: str, keep_runs: int = 2) -> DataFrame:
+    """The whole audit with old runs archived after each run: where the rows of each table, instance and run end up."""
+    store = trial_store(spark)
+    for capture in Fleet(spark, exports_dir).run_ids:
+        run_audit(spark, exports_dir, store.root, recipients=TRIAL_RECIPIENTS, through=capture)
+        retention.apply_retention(store, keep_runs)
     return upkeep.recount_history(store)
 
 
+def exception_list_upkeep(spark: SparkSession, exports_dir: str, review_after_runs: int = 2) -> DataFrame:
+    """Polling with one review of the exception list, which drops blanket entries and adds the routine statements."""
+    exports, store = Exports(spark, exports_dir), trial_store(spark)
+    exceptions = ExceptionList(store)
+    exceptions.start_from(exports.table("audit_exceptions"))
+    events.poll_events(store, exports, review_after_runs)
+    exceptions.remove(F.isnull("statement"))
+    exceptions.add(exception_candidates(store.read(AUDIT_HISTORY)).select("principal", "statement"))
+    events.poll_events(store, exports)
+    return events.exceptions_by_run(store)
+
+
+def permission_state_changes(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Switches of server and database permissions between granted, grantable and denied."""
+    store = trial_store(spark)
+    snapshots.record_state_changes(store, Exports(spark, exports_dir))
+    return store.read(STATE_CHANGE_LOG)
+
+
 def database_snapshot(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Every database role and database-wide permission held, after setting aside the grants that lead nowhere."""
     fleet, transaction = Fleet(spark, exports_dir), Transaction(trial_store(spark))
@@ -168,8 +199,8 @@ def report_outbox(spark: SparkSession, exports_dir: str, recipients: str | None
         spark,
         lambda: materialize(assign_row_ids(fleet.server_changes(), SERVER.change_log)),
         lambda: materialize(assign_row_ids(fleet.database_changes(), DATABASE.change_log)),
-        fleet.polled_history,
+        lambda: materialize(fleet.polled_history()),
     )
     subjects = report_subjects(fleet.targets(), fleet.schedule)
-    reports.queue_messages(store, reports.compose_messages(*findings, subjects, recipients))
-    return store.read(OUTBOX).drop("part")
+    reports.queue_messages(store, reports.compose_reports(*findings), subjects, recipients)
+    return reports.read_messages(store)

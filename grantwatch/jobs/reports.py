@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.functions.mail import html_mail
-from grantwatch.plans.outbox import report_messages
+from grantwatch.functions.mail import NEW_LINE, mail_head, mail_lines
+from grantwatch.operators.joins import join_stored, union_all
+from grantwatch.plans.outbox import REPORT, body_pieces, report_chunks, report_headers, with_bodies
 from grantwatch.plans.reports import (
     DATABASE_SECTION,
     SERVER_SECTION,
@@ -14,7 +15,7 @@ from grantwatch.plans.reports import (
     change_report,
 )
 from grantwatch.sources.store import Store, Table, Transaction
-from grantwatch.tables import OUTBOX
+from grantwatch.tables import OUTBOX, OUTBOX_CHUNKS
 
 
 def publish_change_report(store: Store, table: Table, log: DataFrame, section: Section) -> None:
@@ -25,29 +26,50 @@ def publish_change_report(store: Store, table: Table, log: DataFrame, section: S
     transaction.commit()
 
 
-def compose_messages(
-    server_log: DataFrame, database_log: DataFrame, history: DataFrame, subjects: DataFrame, recipients: str | None
-) -> DataFrame:
-    """The messages that report on these rows of the two change logs and the event history."""
-    return report_messages(
+def compose_reports(server_log: DataFrame, database_log: DataFrame, history: DataFrame) -> DataFrame:
+    """The chunks of the reports on these rows of the two change logs and the event history."""
+    return report_chunks(
         change_report(server_log, SERVER_SECTION),
         change_report(database_log, DATABASE_SECTION),
         audit_detail_report(history),
         audit_summary_report(history),
-        subjects,
-        recipients,
     )
 
 
-def queue_messages(store: Store, messages: DataFrame) -> None:
-    """Add to the outbox the messages of every instance and run that has none there yet."""
-    transaction = Transaction(store)
-    transaction.append(OUTBOX, messages.join(store.read(OUTBOX), ["instance_id", "run_id", "part"], "left_anti"))
-    transaction.commit()
+def has_recipients(recipients: str | None) -> bool:
+    """Whether there is anybody to report to."""
+    return bool(recipients and recipients.strip())
+
+
+def append_messages(transaction: Transaction, chunks: DataFrame, subjects: DataFrame, recipients: str) -> None:
+    """Add the chunks of some reports, and one outbox row for each report."""
+    transaction.append(OUTBOX, report_headers(transaction.append(OUTBOX_CHUNKS, chunks), subjects, recipients))
+
+
+def queue_messages(store: Store, chunks: DataFrame, subjects: DataFrame, recipients: str | None) -> None:
+    """Queue the report of every instance and run that has no message yet. Without recipients, nothing is queued."""
+    if has_recipients(recipients):
+        transaction = Transaction(store)
+        if store.folders(OUTBOX):
+            chunks = join_stored(chunks, store.read(OUTBOX).select(*REPORT), REPORT, "left_anti")
+        append_messages(transaction, chunks, subjects, recipients)
+        transaction.commit()
+
+
+def read_messages(store: Store) -> DataFrame:
+    """The queued messages, each with its whole body."""
+    return with_bodies(store.read(OUTBOX), store.read(OUTBOX_CHUNKS))
 
 
 def spool_messages(store: Store, run_id: int, folder: str) -> None:
-    """Write a run's queued messages into a new folder, one file each, for a mail agent to pick up and send."""
-    queued = store.read(OUTBOX).where(F.col("run_id") == run_id)
-    mails = queued.select("instance_id", "part", html_mail("recipients", "subject", "body").alias("mail"))
-    mails.write.partitionBy("instance_id", "part").text(folder, lineSep="\r\n")
+    """Write a run's queued messages into a new folder, one file each, for a mail agent to pick up and send.
+
+    A body streams into its file piece by piece, so it may be of any size.
+    """
+    headers, chunks = (store.read(table).where(F.col("run_id") == run_id) for table in (OUTBOX, OUTBOX_CHUNKS))
+    lines = union_all(
+        headers.select("instance_id", mail_head("recipients", "subject").alias("lines")),
+        body_pieces(chunks).select("instance_id", "section", "position", mail_lines("html").alias("lines")),
+    )
+    in_order = lines.repartition("instance_id").sortWithinPartitions("instance_id", "section", "position")
+    in_order.select("instance_id", "lines").write.partitionBy("instance_id").text(folder, lineSep=NEW_LINE)

@@ -8,7 +8,9 @@ from grantwatch.concurrency import concurrently
 from grantwatch.functions.patterns import EVERYTHING
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.jobs.history import HistoryTransaction, pending_runs
+from grantwatch.operators.joins import union_all
 from grantwatch.plans.changes import change_log
+from grantwatch.plans.permission_states import state_changes
 from grantwatch.plans.snapshots import (
     dangling_database_grants,
     database_grants,
@@ -16,9 +18,9 @@ from grantwatch.plans.snapshots import (
     server_snapshot,
     stamp_snapshot,
 )
-from grantwatch.sources.exports import Catalog, captures_in
+from grantwatch.sources.exports import Catalog, Exports, captures_in
 from grantwatch.sources.store import Store, Transaction
-from grantwatch.tables import DANGLING_GRANTS, DATABASE, SERVER, Level
+from grantwatch.tables import DANGLING_GRANTS, DATABASE, SERVER, STATE_CHANGE_LOG, Level
 from grantwatch.workspace import materialize, scratch_scope
 
 
@@ -92,3 +94,18 @@ def record_changes(
         transaction = HistoryTransaction(store, pending[-1])
         transaction.append_numbered(level.change_log, change_log(compared, level, pending, null_safe, schedule))
         transaction.commit()
+
+
+def record_state_changes(store: Store, exports: Exports) -> None:
+    """Append the switches between granted, grantable and denied of each capture that is not logged yet."""
+    names = ("server_permission_states", "server_principals", "database_permission_states", "database_principals")
+    tables = [exports.table(name) for name in names]
+    pending = pending_runs(store, STATE_CHANGE_LOG, captures_in(union_all(tables[0], tables[2])))
+    if not pending:
+        return
+    compared = (rows.where(f"capture BETWEEN {pending[0] - 1} AND {pending[-1]}") for rows in tables)
+    with scratch_scope(store.spark):
+        transaction = Transaction(store)
+        transaction.append(STATE_CHANGE_LOG, state_changes(*compared, exports.schedule))
+        transaction.progress[STATE_CHANGE_LOG.name] = pending[-1]
+        transaction.commit()

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.jobs.history import tally
+from grantwatch.jobs.retention import read_archive, read_with_archive
+from grantwatch.operators.joins import union_all
 from grantwatch.plans.state import run_state
 from grantwatch.sources.store import Store, Table, Transaction
 from grantwatch.tables import AUDIT_HISTORY, HISTORY_TABLES, RUNS, SERVER, TALLIES
@@ -12,12 +14,16 @@ from grantwatch.tables import AUDIT_HISTORY, HISTORY_TABLES, RUNS, SERVER, TALLI
 
 def stored_state(store: Store, schedule: Schedule = WEEKLY) -> DataFrame:
     """Each instance's snapshot ids and high-water mark, going by what has been committed."""
-    return run_state(store.read(RUNS), store.read(SERVER.snapshots), store.read(AUDIT_HISTORY), schedule)
+    snapshots, history = (read_with_archive(store, table) for table in (SERVER.snapshots, AUDIT_HISTORY))
+    return run_state(store.read(RUNS), snapshots, history, schedule)
 
 
 def recount_history(store: Store) -> DataFrame:
-    """A fresh tally of the rows that the history tables hold now."""
-    return tally({table: store.read(table) for table in HISTORY_TABLES}).drop("last_event_time")
+    """A fresh tally of the rows that the history tables hold now, by the ``place`` where they lie."""
+    live = tally({table: store.read(table) for table in HISTORY_TABLES})
+    archived = tally({table: read_archive(store, table) for table in HISTORY_TABLES})
+    both = union_all(live.withColumn("place", F.lit("live")), archived.withColumn("place", F.lit("archive")))
+    return both.select("table_name", "instance_id", "run_id", "place", "row_count", "first_id", "last_id")
 
 
 def history_discrepancies(store: Store) -> DataFrame:

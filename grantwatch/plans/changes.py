@@ -32,7 +32,7 @@ def changed_grants(grants: DataFrame, level: Level, run_ids: Iterable[int], null
 
 
 def _as_log_entries(changes: DataFrame, level: Level, schedule: Schedule) -> DataFrame:
-    entries = stamp_snapshot(changes, schedule).withColumn("discover_change_date", schedule.run_time("run_id"))
+    entries = changes.withColumn("discover_change_date", schedule.run_time("run_id"))
     return entries.selectExpr(*(name for name in level.change_log.schema.names if name != "id"))
 
 
@@ -40,13 +40,13 @@ def change_log(
     grants: DataFrame, level: Level, run_ids: Iterable[int], null_safe: bool = False, schedule: Schedule = WEEKLY
 ) -> DataFrame:
     """The changed grants as log entries, stamped with the time of their snapshot and of the run that found them."""
-    return _as_log_entries(changed_grants(grants, level, run_ids, null_safe), level, schedule)
+    return _as_log_entries(stamp_snapshot(changed_grants(grants, level, run_ids, null_safe), schedule), level, schedule)
 
 
 def run_change_log(
     snapshots: DataFrame, level: Level, run_id: int, null_safe: bool = False, schedule: Schedule = WEEKLY
 ) -> DataFrame:
-    """One run's part of :func:`change_log`, in a single shuffle, from its finished snapshot and the one before."""
+    """One run's part of :func:`change_log`, in a single shuffle, from its stored snapshot and the one before."""
     keys = comparison_keys(snapshots, *level.match_on)
     changes = diff_versions(snapshots, keys, "id_snap", consecutive_pairs([run_id]), null_safe)
     return _as_log_entries(changes, level, schedule)

@@ -1,4 +1,8 @@
-"""Report rows assembled into messages. Sending them is left to whatever reads the outbox."""
+"""Report rows assembled into messages. Sending them is left to whatever reads the outbox.
+
+There is one message for each instance and run. Its rows are kept in chunks of bounded size, so that no task holds a
+whole report until a reader asks for the body as one value.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,81 +18,74 @@ from grantwatch.plans.reports import (
     SUMMARY_SECTION,
     Section,
 )
-from grantwatch.sources.formats import no_rows
-from grantwatch.tables import OUTBOX
 
-TABLE_ROWS_PER_MESSAGE = 250_000
+REPORT = ["instance_id", "run_id"]
 
+_CHUNK_ROWS = 500
 _STYLE = "table{border-collapse:collapse;margin-bottom:1.5em} th,td{border:1px solid #000;padding:1px 5px}"
-_REPORT = ["instance_id", "run_id"]
 
 
 def report_subjects(targets: DataFrame, schedule: Schedule = WEEKLY) -> DataFrame:
     """The subject line for each instance and run, from the name that the instance had in that capture."""
     name, date = F.min("server_instance_name"), format_date(schedule.run_time("run_id"))
     subject = F.concat(F.lit("["), name, F.lit("] SECURITY REPORT OF "), date)
-    return targets.withColumnRenamed("capture", "run_id").groupBy(*_REPORT).agg(subject.alias("subject"))
+    return targets.withColumnRenamed("capture", "run_id").groupBy(*REPORT).agg(subject.alias("subject"))
 
 
 def _lines(rows: DataFrame, section: Section, run_id: str, position: str) -> DataFrame:
     caption = F.col("caption") if "caption" in rows.columns else F.lit(section.caption)
-    labelled = rows.withColumns({"section": F.lit(section.name), "caption": caption, "html": section.row_html()})
-    return labelled.selectExpr(
-        "instance_id", f"{run_id} AS run_id", "section", "caption", f"{position} AS position", "html"
-    )
+    labels = {"section": F.lit(SECTIONS.index(section)), "caption": caption, "html": section.row_html()}
+    return rows.withColumns(labels).selectExpr("instance_id", f"{run_id} AS run_id", f"{position} AS position", *labels)
 
 
-def _change_lines(server: DataFrame, database: DataFrame) -> DataFrame:
-    """Change rows, highest id first. A run's ids have no gaps, so positions follow from the highest."""
+def report_chunks(
+    server: DataFrame, database: DataFrame, detail: DataFrame, summary: DataFrame, chunk_rows: int = _CHUNK_ROWS
+) -> DataFrame:
+    """The rendered rows of each report, joined ``chunk_rows`` at a time. ``section`` and ``position`` give the order."""
     lines = union_all(
-        _lines(server, SERVER_SECTION, "run_id", "id"), _lines(database, DATABASE_SECTION, "run_id", "id")
+        _lines(server, SERVER_SECTION, "run_id", "-id"),
+        _lines(database, DATABASE_SECTION, "run_id", "-id"),
+        _lines(detail, DETAIL_SECTION, "id_snap", "position"),
+        _lines(summary, SUMMARY_SECTION, "id_snap", "position"),
+    )
+    return lines.groupBy(*REPORT, "section", "caption", F.expr(f"position DIV {chunk_rows} AS position")).agg(
+        F.expr("count(*) AS data_rows"),
+        F.expr("array_join(sort_array(collect_list(struct(position, html))).html, '') AS html"),
     )
-    keys = [*_REPORT, "section"]
-    highest = lines.groupBy(*keys).agg(F.expr("max(position) AS _highest"))
-    from_the_top = F.expr("_highest - position + 1")
-    return join_dimension(lines, highest, keys).withColumn("position", from_the_top).drop("_highest")
 
 
-def _table(section: Section) -> Column:
-    """A section's table from its sorted lines, or null if it has none."""
-    lines = F.col(section.name)
-    table = element(
-        "table", element("caption", lines[0].caption), F.lit(section.header_html()), F.array_join(lines.html, "")
-    )
-    return F.when(F.size(lines) > 0, table)
+def report_headers(chunks: DataFrame, subjects: DataFrame, recipients: str) -> DataFrame:
+    """One row for each report that has chunks: whom it goes to, its subject, its sections and its number of rows."""
+    names = F.concat_ws(",", *(F.when(F.bool_or(F.col("section") == n), s.name) for n, s in enumerate(SECTIONS)))
+    reports = chunks.groupBy(*REPORT).agg(names.alias("sections"), F.sum("data_rows").alias("data_rows"))
+    addressed = join_dimension(reports, subjects, REPORT, "left").withColumn("recipients", F.lit(recipients))
+    return addressed.select(*REPORT, "recipients", "subject", "sections", "data_rows")
 
 
-def report_messages(
-    server: DataFrame,
-    database: DataFrame,
-    detail: DataFrame,
-    summary: DataFrame,
-    subjects: DataFrame,
-    recipients: str | None,
-    table_rows: int = TABLE_ROWS_PER_MESSAGE,
-) -> DataFrame:
-    """One HTML message per instance and run that has any report rows; none at all without recipients.
+def _piece(section: Column | int, position: Column | int, html: Column | str) -> Column:
+    return F.struct(F.lit(section).alias("section"), F.lit(position).alias("position"), F.lit(html).alias("html"))
 
-    A message is a single value and has to fit into a task. So a table longer than ``table_rows`` continues in
-    further messages, numbered by ``part``. No row is ever left out.
-    """
-    if not (recipients or "").strip():
-        return no_rows(subjects.sparkSession, OUTBOX.schema)
-    lines = union_all(
-        _change_lines(server, database),
-        _lines(detail, DETAIL_SECTION, "id_snap", "position"),
-        _lines(summary, SUMMARY_SECTION, "id_snap", "position"),
+
+def body_pieces(chunks: DataFrame) -> DataFrame:
+    """The chunks and the markup around them. In order of ``section`` and ``position`` they make each document."""
+    section = F.col("section")
+    tables = chunks.groupBy(*REPORT, "section", "caption").agg(F.expr("min(position) low"), F.expr("max(position) high"))
+    headings = F.get(F.lit([layout.header_html() for layout in SECTIONS]), section)
+    around_table = F.array(
+        _piece(section, F.col("low") - 1, F.concat(F.lit("<table>"), element("caption", "caption"), headings)),
+        _piece(section, F.col("high") + 1, "</table>"),
     )
-    part = F.expr(f"CAST((position - 1) DIV {table_rows} + 1 AS INT) AS part")
-    section_lines = [
-        F.expr(f"sort_array(collect_list(if(section = '{name}', struct(position, caption, html), NULL))) AS `{name}`")
-        for name in (section.name for section in SECTIONS)
-    ]
-    messages = lines.groupBy(*_REPORT, part).agg(F.expr("count(*) AS data_rows"), *section_lines)
-    head = F.lit(f"<head><style>{_STYLE}</style></head>")
-    content = {
-        "recipients": F.lit(recipients),
-        "sections": F.concat_ws(",", *(F.when(F.size(section.name) > 0, section.name) for section in SECTIONS)),
-        "body": element("html", head, element("body", F.concat_ws("", *map(_table, SECTIONS)))),
-    }
-    return join_dimension(messages.withColumns(content), subjects, _REPORT, "left").selectExpr(*OUTBOX.schema.names)
+    around_all = F.array(
+        _piece(-1, 0, f"<html><head><style>{_STYLE}</style></head><body>"), _piece(len(SECTIONS), 0, "</body></html>")
+    )
+    return union_all(
+        chunks.select(*REPORT, "section", "position", "html"),
+        tables.select(*REPORT, F.inline(around_table)),
+        chunks.select(*REPORT).distinct().select(*REPORT, F.inline(around_all)),
+    )
+
+
+def with_bodies(headers: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each message with its whole ``body`` as one value, which Spark limits to 2 GB."""
+    body = F.expr("array_join(sort_array(collect_list(struct(section, position, html))).html, '') AS body")
+    return headers.join(body_pieces(chunks).groupBy(*REPORT).agg(body), REPORT)

@@ -99,6 +99,28 @@ EXPORT_SCHEMAS = {
         required(TEXT, "scope"),
         optional(TEXT, "database_name"),
     ),
+    "audit_switches": schema(
+        CAPTURE,
+        required(TIME, "event_time"),
+        required(INT, "session_id"),
+        optional(TEXT, "session_server_principal_name"),
+        required(FLAG, "succeeded"),
+        optional(TEXT, "new_state"),
+    ),
+    "server_permission_states": schema(
+        CAPTURE,
+        required(LONG, "grantee_principal_id", "grantor_principal_id"),
+        required(TEXT, "permission_name", "class_desc"),
+        optional(TEXT, "object_name"),
+        required(TEXT, "state_desc"),
+    ),
+    "database_permission_states": schema(
+        DATABASE_CAPTURE,
+        required(LONG, "grantee_principal_id"),
+        required(TEXT, "permission_name", "class_desc"),
+        optional(TEXT, "schema_name", "object_name", "column_name"),
+        required(TEXT, "state_desc"),
+    ),
     "audit_actions": schema(required(TEXT, "action_id", "name")),
     "audit_class_map": schema(required(TEXT, "class_type", "class_type_desc")),
     "audit_exceptions": schema(required(LONG, "id"), optional(TEXT, "session_server_principal_name", "statement")),

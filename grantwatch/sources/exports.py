@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.operators.joins import union_all
 from grantwatch.schemas import EXPORT_SCHEMAS
+from grantwatch.sources.csv_records import strict_csv_records
 from grantwatch.sources.database_folders import read_database_folders
 from grantwatch.sources.files import Files
 from grantwatch.sources.formats import FORMATS, conform, export_reader
@@ -32,6 +33,12 @@ def at_captures(rows: DataFrame, *captures: int) -> DataFrame:
     return rows.where(F.col("capture").isin(list(captures)))
 
 
+def as_run(rows: DataFrame, capture: int, run_id: int) -> DataFrame:
+    """The rows of one capture, under the number of the run that audits it."""
+    chosen = at_captures(rows, capture)
+    return chosen if run_id == capture else chosen.withColumn("capture", F.col("capture") + (run_id - capture))
+
+
 @dataclass(frozen=True)
 class Catalog:
     """Who exists and who holds what, at server or at database level."""
@@ -49,6 +56,10 @@ class Catalog:
         """The catalog as of some captures."""
         return replace(self, **{name: at_captures(rows, *captures) for name, rows in vars(self).items()})
 
+    def as_run(self, capture: int, run_id: int) -> "Catalog":
+        """The catalog as of one capture, under the number of the run that audits it."""
+        return replace(self, **{name: as_run(rows, capture, run_id) for name, rows in vars(self).items()})
+
     def latest(self) -> "Catalog":
         """The catalog as of its highest capture."""
         return self.at(latest_capture(self.principals))
@@ -92,6 +103,8 @@ class Exports:
         schema = EXPORT_SCHEMAS[name]
         for file_format in FORMATS:
             if self._files.exists(path := f"{self.root}/{name}.{file_format}"):
+                if file_format == "csv" and "statement" in schema.names:
+                    return strict_csv_records(self.spark.read.text(path, wholetext=True), schema)
                 # A column that the files are partitioned by would otherwise come last.
                 return export_reader(self.spark, schema, file_format).load(path).selectExpr(*schema.names)
             if name in DATABASE_TABLES and self._files.exists(path := f"{self.root}/databases/{name}.{file_format}"):

@@ -35,6 +35,18 @@ class Files:
         finally:
             stream.close()
 
+    def ends_with(self, path: str, ending: bytes) -> bool:
+        """Whether these are a file's last bytes."""
+        start = self._system.getFileStatus(self._path(path)).getLen() - len(ending)
+        if start <= 0:
+            return False
+        stream = self._system.open(self._path(path))
+        try:
+            stream.seek(start)
+            return bytes(self._streams.toByteArray(stream)) == ending
+        finally:
+            stream.close()
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a small text file that appears whole or not at all, and never replaces another."""
         folder, name = path.rsplit("/", 1)

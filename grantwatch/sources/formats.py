@@ -1,8 +1,10 @@
 """The file formats that exports come in, set up so that every value survives a round trip."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "csv", "json")
@@ -57,3 +59,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def text_rows(spark: SparkSession, column: str, lines: Sequence[str]) -> DataFrame:
+    """A frame with one row for each line. The lines reach Spark as a single literal."""
+    rows = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit("\n".join(lines)), "\n")).alias(column))
+    return rows if lines else rows.limit(0)

@@ -7,6 +7,7 @@ commit files, so they never see the rows of a job that stopped half-way. Nothing
     <root>/commits/<number>.json
     <root>/data/attempt=<number>-<random>/table=<table>/...
 
+Every so many commits also state all that holds after them, so opening a store reads only the last few.
 A store takes one writer at a time. A writer that finds its commit number taken fails without effect.
 """
 
@@ -14,8 +15,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 from itertools import chain
 from typing import Any
 
@@ -30,6 +31,7 @@ from grantwatch.workspace import scratch_path
 _TABLE_FOLDER = re.compile(r"data/attempt=(\d+)-\w+/table=\w+$")
 _APPEND = "append"
 _REPLACE = "replace"
+_SUMMARY_EVERY = 32
 
 _log = logging.getLogger(__name__)
 
@@ -53,15 +55,21 @@ class Table:
         return rows
 
 
-def _live_folders(commits: list[dict[str, Any]]) -> dict[str, list[str]]:
-    """Each table's folders after these commits, relative to the store."""
-    folders = {}
-    for commit in commits:
+@dataclass(frozen=True)
+class _State:
+    """A store after ``version`` commits: each table's folders, relative to the store, and the jobs' notes."""
+
+    version: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    def after(self, commit: dict[str, Any]) -> "_State":
+        retired = set(commit.get("retired", ()))
+        folders = {name: [path for path in paths if path not in retired] for name, paths in self.folders.items()}
         for name, mode in commit["tables"].items():
-            if mode == _REPLACE:
-                folders.pop(name, None)
-            folders.setdefault(name, []).append(f"{commit['folder']}/table={name}")
-    return folders
+            kept = [] if mode == _REPLACE else folders.get(name, [])
+            folders[name] = [*kept, f"{commit['folder']}/table={name}"]
+        return _State(self.version + 1, folders, self.progress | commit["progress"])
 
 
 class Store:
@@ -71,24 +79,48 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = Files(spark, self.root)
-        self._commits: list[dict[str, Any]] = []
+        self._known: _State | None = None
 
-    def commit_path(self, number: int) -> str:
-        """Where a commit is recorded. Commits count from 1 without gaps."""
+    def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
 
-    def commits(self) -> list[dict[str, Any]]:
-        """All commits, oldest first. They never change, so only new ones are fetched."""
-        commits = list(self._commits)
-        while self.files.exists(path := self.commit_path(len(commits) + 1)):
-            commits.append(json.loads(self.files.read_text(path)))
-        self._commits = commits
-        return commits
+    def _last_summary(self) -> _State:
+        """The latest summarised state, found by doubling and halving, as commits count from 1 without gaps."""
+        number, step = 0, _SUMMARY_EVERY
+        while step >= _SUMMARY_EVERY:
+            if self.files.exists(self._commit_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        commit = json.loads(self.files.read_text(self._commit_path(number))) if number else {}
+        return _State(**commit.get("summary", {}))
+
+    def _state(self) -> _State:
+        """The present state. Commits never change, so only new ones are fetched."""
+        state = self._known or self._last_summary()
+        while self.files.exists(path := self._commit_path(state.version + 1)):
+            state = state.after(json.loads(self.files.read_text(path)))
+        self._known = state
+        return state
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state().version
+
+    def publish(self, number: int, commit: dict[str, Any]) -> None:
+        """Record a commit under its number, or fail if another writer has taken that."""
+        if number % _SUMMARY_EVERY == 0:
+            commit = commit | {"summary": asdict(self._state().after(commit))}
+        self.files.publish_text(self._commit_path(number), json.dumps(commit))
 
     def progress(self, name: str, default: Any = None) -> Any:
         """The value that a job last committed under this name, such as the last run that it finished."""
-        recorded = (commit["progress"] for commit in reversed(self.commits()))
-        return next((progress[name] for progress in recorded if name in progress), default)
+        return self._state().progress.get(name, default)
+
+    def attachment(self, name: str) -> str | None:
+        """The text that a job last attached under this name."""
+        path = self.progress(name)
+        return path and self.files.read_text(f"{self.root}/{path}")
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing, and refuse any that exists with another schema."""
@@ -101,14 +133,19 @@ class Store:
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table now: its last replacement and everything appended since."""
-        return [f"{self.root}/{folder}" for folder in _live_folders(self.commits()).get(table.name, [])]
+        return [f"{self.root}/{folder}" for folder in self._state().folders.get(table.name, [])]
+
+    def partitions(self, table: Table) -> dict[str, list[int]]:
+        """The values of the partition column in each of a table's folders that has any rows."""
+        found = {folder: self.files.matching(f"{folder}/{table.partition_by}=*") for folder in self.folders(table)}
+        return {folder: [int(path.rsplit("=", 1)[1]) for path in paths] for folder, paths in found.items() if paths}
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and failed attempts. One that a writer could still commit is not listed."""
-        commits = self.commits()
-        live = set(chain.from_iterable(_live_folders(commits).values()))
+        state = self._state()
+        live = set(chain.from_iterable(state.folders.values()))
         found = map(_TABLE_FOLDER.search, self.files.matching(f"{self.root}/data/attempt=*/table=*"))
-        return [path.string for path in found if path and path[0] not in live and int(path[1]) <= len(commits)]
+        return [path.string for path in found if path and path[0] not in live and int(path[1]) <= state.version]
 
     def read(self, table: Table) -> DataFrame:
         """A table's committed rows; none if it was never written. A filter on its partition column skips files."""
@@ -136,9 +173,10 @@ class Transaction:
     def __init__(self, store: Store):
         self.store = store
         self.progress: dict[str, Any] = {}
-        self._number = len(store.commits()) + 1
+        self._number = store.version() + 1
         self._folder = f"data/attempt={self._number}-{uuid.uuid4().hex}"
         self._modes: dict[str, str] = {}
+        self._retired: list[str] = []
 
     def _enlist(self, table: Table, mode: str) -> str:
         if table.name in self._modes:
@@ -163,15 +201,32 @@ class Transaction:
         """Make these rows a table's whole content. They may be derived from its present content."""
         return self._write(table, rows, _REPLACE)
 
-    def replace_split(self, rows: DataFrame, passes: Column, passed: Table, failed: Table) -> None:
-        """Replace two unpartitioned tables in one pass over ``rows``, which have the columns of both."""
+    def _split(self, rows: DataFrame, passes: Column, passed: Table, failed: Table, mode: str) -> None:
         routed = rows.withColumn("table", F.when(passes, passed.name).otherwise(failed.name))
-        routed.write.parquet(f"{self.store.root}/{self._folder}", mode="append", partitionBy="table")
+        partitions = ["table", *filter(None, [passed.partition_by])]
+        routed.write.parquet(f"{self.store.root}/{self._folder}", mode="append", partitionBy=partitions)
         for table in (passed, failed):
-            self.store.files.make_folder(self._enlist(table, _REPLACE))
+            self.store.files.make_folder(self._enlist(table, mode))
+
+    def append_split(self, rows: DataFrame, passes: Column, passed: Table, failed: Table) -> None:
+        """Add to two tables in one pass over ``rows``, which have the columns of both."""
+        self._split(rows, passes, passed, failed, _APPEND)
+
+    def replace_split(self, rows: DataFrame, passes: Column, passed: Table, failed: Table) -> None:
+        """Replace two tables in one pass over ``rows``, which have the columns of both."""
+        self._split(rows, passes, passed, failed, _REPLACE)
+
+    def retire(self, folders: Iterable[str]) -> None:
+        """Take some folders out of their tables. The files stay, and count as unused."""
+        self._retired += [folder.removeprefix(f"{self.store.root}/") for folder in folders]
+
+    def attach(self, name: str, text: str) -> None:
+        """Leave a note that is too long for ``progress`` in a file of its own."""
+        self.progress[name] = f"{self._folder}/_{name}"
+        self.store.files.publish_text(f"{self.store.root}/{self.progress[name]}", text)
 
     def commit(self) -> None:
         """Publish the writes and the progress notes."""
-        record = {"folder": self._folder, "tables": self._modes, "progress": self.progress}
-        self.store.files.publish_text(self.store.commit_path(self._number), json.dumps(record))
+        record = {"folder": self._folder, "tables": self._modes, "retired": self._retired, "progress": self.progress}
+        self.store.publish(self._number, record)
         _log.info("Commit %d to %s wrote %s.", self._number, self.store.root, ", ".join(sorted(self._modes)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantwatch.schemas import EXPORT_SCHEMAS
+from grantwatch.sources.csv_records import strict_csv_records
 from grantwatch.sources.formats import READ_OPTIONS
 
 
@@ -18,7 +19,9 @@ def read_feed(
     A file is read once, so it must be complete when it appears. A malformed record stops the stream rather
     than be passed over; mend the file and start again.
     """
-    reader = spark.readStream.format(file_format).schema(EXPORT_SCHEMAS[table])
+    schema, reader = EXPORT_SCHEMAS[table], spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(mode="FAILFAST", **READ_OPTIONS[file_format]).load(path)
+    if file_format == "csv":
+        return strict_csv_records(reader.text(path, wholetext=True), schema)
+    return reader.options(mode="FAILFAST", **READ_OPTIONS[file_format]).load(path, file_format, schema)

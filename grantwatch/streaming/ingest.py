@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantwatch.functions.times import WEEKLY, Schedule, week_of
+from grantwatch.jobs.exceptions import ExceptionList
 from grantwatch.plans.events import accept_events, as_history
 from grantwatch.schemas import AUDIT_EVENTS, BYTES, INT, required, schema
 from grantwatch.sources.exports import Lookups
 from grantwatch.sources.store import Store, Table, Transaction
-from grantwatch.streaming.sinks import StoreSink, appending_to
+from grantwatch.streaming.sinks import StoreSink
 from grantwatch.tables import EVENT_HISTORY
 from grantwatch.workspace import materialize_measured
 
@@ -21,8 +22,17 @@ _RECORD = [name for name in AUDIT_EVENTS.names if name != "capture"]
 
 
 def ingest_stream(events: DataFrame, lookups: Lookups, store: Store, schedule: Schedule = WEEKLY) -> DataStreamWriter:
-    """Append accepted events to the plain event history. Progress is kept by file, so late events are kept too."""
-    return appending_to(store, EVENT_HISTORY).writer(as_history(accept_events(events, lookups), schedule=schedule))
+    """Append accepted events to the plain event history. Progress is kept by file, so late events are kept too.
+
+    If the store keeps its own exception list, each batch goes by that list as it then stands.
+    """
+    exceptions = ExceptionList(store)
+
+    def append_accepted(transaction: Transaction, batch: DataFrame) -> None:
+        accepted = accept_events(batch, exceptions.applied_to(lookups))
+        transaction.append(EVENT_HISTORY, as_history(accepted, schedule=schedule))
+
+    return StoreSink(store, EVENT_HISTORY.name, append_accepted).writer(events)
 
 
 def append_first_deliveries(transaction: Transaction, batch: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Writing streams into a store, exactly once."""
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -21,8 +22,18 @@ class StoreSink:
     name: str
     apply: Callable[[Transaction, DataFrame], object]
 
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.store.root}/streams/{self.name}"
+
+    def _query_id(self) -> str:
+        """The id that Spark gave the stream when it made the checkpoint. Batch ids count from 0 under each."""
+        return json.loads(self.store.files.read_text(f"{self._checkpoint}/metadata"))["id"]
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        note = f"{self.name}_batch"
+        note, owner, query_id = f"{self.name}_batch", f"{self.name}_query", self._query_id()
+        if self.store.progress(owner, query_id) != query_id:
+            raise RuntimeError(f"{self._checkpoint} is not the checkpoint that wrote the store. Restore that one.")
         if batch_id <= self.store.progress(note, -1):
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -30,13 +41,13 @@ class StoreSink:
         with scratch_scope(self.store.spark):
             transaction = Transaction(self.store)
             self.apply(transaction, batch)
-            transaction.progress[note] = batch_id
+            transaction.progress |= {note: batch_id, owner: query_id}
             transaction.commit()
 
     def writer(self, rows: DataFrame, output_mode: str = "append") -> DataStreamWriter:
         """A writer that lacks only its trigger. Its checkpoint lies in the store, beside the recorded batch ids."""
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(self)
-        return writer.option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
+        return writer.option("checkpointLocation", self._checkpoint)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -44,11 +55,6 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def appending_to(store: Store, table: Table) -> StoreSink:
-    """A sink that appends each batch to a table."""
-    return StoreSink(store, table.name, lambda transaction, batch: transaction.append(table, batch))
-
-
 @dataclass(frozen=True, eq=False)
 class KeyedTable(Table):
     """A table with one row per key. ``merge`` names the aggregate that folds a new row's values into the old one's."""

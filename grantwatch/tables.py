@@ -128,7 +128,7 @@ TALLIES = Table(
         INSTANCE,
         required(INT, "run_id"),
         required(LONG, "row_count", "first_id", "last_id"),
-        optional(TIME, "last_event_time"),
+        optional(TIME, "first_event_time", "last_event_time"),
     ),
 )
 
@@ -148,24 +148,53 @@ OUTBOX = Table(
     "outbox",
     schema(
         INSTANCE,
-        required(INT, "run_id", "part"),
+        required(INT, "run_id"),
         required(TEXT, "recipients"),
         optional(TEXT, "subject"),
         required(TEXT, "sections"),
         required(LONG, "data_rows"),
-        required(TEXT, "body"),
     ),
     "run_id",
-    # A single report can fill a row group, so its size is looked at after every row.
-    write_options={"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"},
+)
+OUTBOX_CHUNKS = Table(
+    "outbox_chunks",
+    schema(
+        INSTANCE,
+        required(INT, "run_id", "section"),
+        required(LONG, "position", "data_rows"),
+        required(TEXT, "caption", "html"),
+    ),
+    "run_id",
+)
+
+EXCEPTION_LIST = Table("audit_exceptions", EXPORT_SCHEMAS["audit_exceptions"])
+EXCEPTIONS_USED = Table("exceptions_used", schema(required(INT, "id_snap"), EXCEPTION_LIST.schema.fields))
+
+STATE_CHANGE_LOG = Table(
+    "state_change_log",
+    schema(
+        required(TEXT, "level"),
+        INSTANCE,
+        required(INT, "run_id"),
+        optional(TEXT, "database_name"),
+        required(LONG, "grantee_principal_id"),
+        required(TEXT, "class_desc", "permission_name"),
+        optional(TEXT, "schema_name", "object_name", "column_name", "principal_name"),
+        required(TEXT, "old_state", "new_state"),
+        required(TIME, "discover_change_date"),
+    ),
+    "run_id",
 )
 
 _REPORT_ROWS = schema(INSTANCE, required(INT, "run_id"), required(LONG, "id"), required(TEXT, "cells", "row_html"))
 SERVER_CHANGE_REPORT = Table("server_change_report", _REPORT_ROWS, "run_id", sort_by=("instance_id", "-id"))
 DATABASE_CHANGE_REPORT = Table("database_change_report", _REPORT_ROWS, "run_id", sort_by=("instance_id", "-id"))
 
-IMPORTED_EVENTS = Table("imported_events", AUDIT_EVENTS)
-TORN_RECORDS = Table("torn_records", schema(required(TEXT, "source_file", "torn_text")))
+# Each import has a number. A file's rows are superseded if a later import read the file again.
+_ORIGIN = required(TEXT, "source_file") + required(INT, "import_id")
+IMPORTED_EVENTS = Table("imported_events", schema(AUDIT_EVENTS.fields, _ORIGIN), "capture")
+TORN_RECORDS = Table("torn_records", schema(_ORIGIN, required(TEXT, "torn_text")))
+REREAD_FILES = Table("reread_files", schema(_ORIGIN))
 CLEAN_EVENTS = Table("clean_events", AUDIT_EVENTS)
 OVERSIZED_EVENTS = Table("oversized_events", schema(AUDIT_EVENTS.fields, required(TEXT, "verdict")))
 

@@ -1,6 +1,9 @@
 """A store's tables under their names, for questions asked in SQL."""
 
 from grantwatch import tables
+from grantwatch.jobs.exceptions import ExceptionList
+from grantwatch.jobs.reports import read_messages
+from grantwatch.jobs.retention import read_archive
 from grantwatch.sources.store import Store
 from grantwatch.streaming import activity, alerts, ingest, memberships
 
@@ -8,6 +11,9 @@ STORED_TABLES = (
     *tables.HISTORY_TABLES,
     tables.RUNS,
     tables.OUTBOX,
+    tables.OUTBOX_CHUNKS,
+    tables.STATE_CHANGE_LOG,
+    tables.EXCEPTIONS_USED,
     tables.EVENT_HISTORY,
     tables.CURRENT_ACCESS,
     tables.GRANT_LIFETIMES,
@@ -37,3 +43,7 @@ def register_views(store: Store) -> None:
     for table in STORED_TABLES:
         store.read(table).createOrReplaceTempView(table.name)
     activity.read_sessions(store).createOrReplaceTempView("sessions")
+    read_messages(store).createOrReplaceTempView("messages")
+    ExceptionList(store).entries().createOrReplaceTempView(tables.EXCEPTION_LIST.name)
+    for table in tables.HISTORY_TABLES:
+        read_archive(store, table).createOrReplaceTempView(f"archived_{table.name}")

@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from grantwatch.cli import main
-from grantwatch.jobs.audit import AuditRun, run_audit, run_summary
-from grantwatch.jobs.upkeep import history_discrepancies
+from grantwatch.jobs.audit import AuditRun, run_audit, run_audit_at, run_stamps, run_summary
+from grantwatch.jobs.retention import apply_retention, read_archive, read_with_archive
+from grantwatch.jobs.upkeep import compact_table, history_discrepancies
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.tables import (
     ACTIVE_SPECIFICATION,
@@ -19,6 +20,7 @@ from grantwatch.tables import (
     GRANT_LIFETIMES,
     HISTORY_TABLES,
     OUTBOX,
+    OUTBOX_CHUNKS,
     RUNS,
     SERVER,
     TALLIES,
@@ -27,7 +29,7 @@ from grantwatch.tables import (
 from tests.support import NOON, bag, later, member, permission, principal, rows, values, write_exports, write_table
 
 RECIPIENTS = "audit@example.invalid"
-TABLES = (*HISTORY_TABLES, DANGLING_GRANTS, OUTBOX, RUNS, TALLIES)
+TABLES = (*HISTORY_TABLES, DANGLING_GRANTS, OUTBOX, OUTBOX_CHUNKS, RUNS, TALLIES)
 
 # Instance 1 changes, instance 2 retires after the first capture, and nothing happens on instance 3.
 PRESENT = [
@@ -136,6 +138,48 @@ def test_patterns_schedule_and_audit_files_from_the_command_line(spark, store, t
     assert values(store.read(AUDIT_HISTORY), "id") == [1, 2]
 
 
+def test_runs_on_demand_carry_their_own_times_and_load_files_without_a_capture(spark, exports, store, tmp_path):
+    morning, evening = datetime(2024, 3, 31, 2, 30), datetime(2024, 3, 31, 20)
+    options = ["--exports", exports, "--store", store.root, "--audit-path", str(tmp_path / "log_*")]
+    record = {"instance_id": 1, "sequence_number": 1, "action_id": "G", "session_id": 51}
+    for capture, time in enumerate((morning, evening), 1):
+        flags = {"succeeded": True, "is_column_permission": False, "event_time": later(hours=capture).isoformat()}
+        (tmp_path / f"log_{capture}.json").write_text(json.dumps(record | flags))
+        main(["run", *options, "--recipients", RECIPIENTS, "--at", time.isoformat(), "--through", "1"], spark)
+    run_audit_at(spark, exports, store.root, evening, capture=1)
+    with pytest.raises(ValueError, match="already audited"):
+        run_audit_at(spark, exports, store.root, morning)
+    run_audit(spark, exports, store.root)
+    scheduled, subject = datetime(2024, 3, 15, 2), "[host] SECURITY REPORT OF 2024-03-31"
+    assert rows(run_stamps(store).where("instance_id = 1").drop("instance_id")) == bag(
+        [
+            (1, 1, 1, 1, 0, 0, morning, None, None, subject),
+            (2, 1, 1, 1, 0, 0, evening, None, None, subject),
+            (3, 2, 0, 1, 1, 1, scheduled, scheduled, evening, None),
+        ]
+    )
+
+
+def test_retention_moves_old_runs_once_even_if_it_fails_half_way(spark, exports, audited, store, monkeypatch):
+    shutil.copytree(audited.root, store.root)
+    compact_table(store, AUDIT_HISTORY)
+    commit = Transaction.commit
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(Transaction, "commit", lambda it: fail() if it.store.root == store.root else commit(it))
+        apply_retention(store, keep_runs=1)
+    assert contents(store) == contents(audited) and read_archive(store, AUDIT_HISTORY).isEmpty()
+
+    main(["retain", "--store", store.root, "--keep-runs", "1"], spark)
+    before = files_of(store)
+    apply_retention(store, keep_runs=1)
+    assert files_of(store) == before and history_discrepancies(store).isEmpty()
+    for table in HISTORY_TABLES:
+        assert set(values(store.read(table), table.partition_by)) <= {2}
+        assert rows(read_with_archive(store, table)) == rows(audited.read(table))
+    main(["backfill", "--exports", exports, "--store", store.root], spark)
+    assert rows(store.read(AUDIT_HISTORY), "id", "statement") == bag([(2, None), (3, "tied")])
+
+
 def test_narrowing_the_patterns_revokes_the_rest_with_a_warning(spark, exports, store, caplog):
     run_audit(spark, exports, store.root, through=1)
     assert "new patterns" not in caplog.text

@@ -1,12 +1,14 @@
+import re
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from grantwatch.analytics.exception_list import exception_candidates, exception_usage
 from grantwatch.analytics.quality import ingest_funnel
+from grantwatch.cli import main
 from grantwatch.functions.times import Schedule
-from grantwatch.jobs.events import backfill_late_events, poll_events, rebuild_history
+from grantwatch.jobs.events import backfill_late_events, exceptions_by_run, history_of_weeks, poll_events, rebuild_history
 from grantwatch.plans.events import EARLIEST_MARK, ingest_events, polled_history
 from grantwatch.sources.exports import Exports
 from grantwatch.tables import AUDIT_HISTORY, EVENT_HISTORY
@@ -114,6 +116,33 @@ def test_earlier_captures_are_polled_again_when_the_rules_or_the_files_change(sp
     )
 
 
+def test_a_replaced_file_with_as_many_rows_loses_nothing(spark, store, tmp_path):
+    for log in ([at(1, 0, "first")], [at(1, 1, "newer"), at(2, 2, "second")]):
+        poll_events(store, Exports(spark, write_exports(tmp_path / "with space", audit_events=log)))
+    assert rows(store.read(AUDIT_HISTORY), "id_snap", "statement") == bag([(1, "first"), (2, "newer"), (2, "second")])
+
+
+def test_a_backfill_reads_only_the_runs_and_times_of_its_weeks(spark, store, tmp_path, capsys):
+    log = [at(capture, 60 * 24 * 14 * (capture - 1), f"run {capture}") for capture in (1, 2)]
+    poll_events(store, Exports(spark, write_exports(tmp_path / "exports", audit_events=log)))
+    history = history_of_weeks(store, [(NOON - datetime(1970, 1, 1)).days // 7 + 2])
+    assert values(history, "statement") == ["run 2"]
+    history.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*id_snap#\d+ = 2", plan) and "GreaterThanOrEqual(event_time,2024-03-14" in plan
+
+
+def test_an_edit_of_the_stored_list_takes_effect_in_the_next_run_and_reuses_no_id(spark, store, tmp_path):
+    log = [at(capture, 2 * capture + n, text) for capture in (1, 2) for n, text in enumerate(("old chore", "new chore"))]
+    listed = [{"id": 7, "session_server_principal_name": "cy", "statement": "old chore"}]
+    exports = write_exports(tmp_path / "exports", audit_events=log, audit_exceptions=listed)
+    for edits in ([], ["--remove", "7", "--add", "CY", "New chore"]):
+        main(["exceptions", "--exports", exports, "--store", store.root, *edits], spark)
+        poll_events(store, Exports(spark, exports), most_runs=1)
+    assert rows(store.read(AUDIT_HISTORY), "id_snap", "statement") == bag([(1, "new chore"), (2, "old chore")])
+    assert rows(exceptions_by_run(store)) == bag([(1, 7, "cy", "old chore", 1), (2, 8, "CY", "New chore", 1)])
+
+
 def test_a_later_backfill_finds_what_newer_captures_and_delayed_files_brought(spark, store, tmp_path):
     weeks_ago = -60 * 24 * 20
     deliveries = [

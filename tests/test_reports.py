@@ -7,9 +7,9 @@ import pytest
 
 from grantwatch.definitions import definition
 from grantwatch.jobs.queries import report_outbox
-from grantwatch.jobs.reports import publish_change_report, queue_messages, spool_messages
+from grantwatch.jobs.reports import publish_change_report, queue_messages, read_messages, spool_messages
 from grantwatch.plans.numbering import assign_row_ids
-from grantwatch.plans.outbox import report_messages, report_subjects
+from grantwatch.plans.outbox import report_chunks, report_subjects
 from grantwatch.plans.reports import (
     DATABASE_SECTION,
     SERVER_SECTION,
@@ -17,7 +17,7 @@ from grantwatch.plans.reports import (
     audit_summary_report,
     change_report,
 )
-from grantwatch.tables import AUDIT_HISTORY, DATABASE, OUTBOX, SERVER, SERVER_CHANGE_REPORT
+from grantwatch.tables import AUDIT_HISTORY, DATABASE, OUTBOX, OUTBOX_CHUNKS, SERVER, SERVER_CHANGE_REPORT
 from tests.odd_fleet import write_odd_fleet
 from tests.support import NOON, bag, export, frame, later, rows, run_sql, values
 
@@ -48,17 +48,19 @@ def numbered_history(spark, records):
     return frame(spark, AUDIT_HISTORY.schema, [record | {"id": number} for number, record in enumerate(records, 1)])
 
 
-def messages(spark, server_ids=(), event_count=0, recipients="audit@example.invalid", **options):
-    history = numbered_history(spark, [{}] * event_count)
-    return report_messages(
+def queue(store, server_ids=(), event_count=0, recipients="audit@example.invalid", host="Host", **options):
+    spark = store.spark
+    history = numbered_history(spark, [{"statement": "é" * number} for number in range(event_count)])
+    chunks = report_chunks(
         change_report(log_of(spark, SERVER, server_ids), SERVER_SECTION),
         change_report(log_of(spark, DATABASE, []), DATABASE_SECTION),
         audit_detail_report(history),
         audit_summary_report(history),
-        report_subjects(export(spark, "audit_targets", [{}, {"server_instance_name": "Host"}])),
-        recipients,
         **options,
     )
+    targets = export(spark, "audit_targets", [{}, {"server_instance_name": host}] if host else [])
+    queue_messages(store, chunks, report_subjects(targets), recipients)
+    return read_messages(store)
 
 
 def test_a_server_change_renders_as_nine_cells_led_by_its_id(spark, store):
@@ -100,8 +102,8 @@ def test_the_summary_keeps_a_missing_login_apart_from_one_spelled_like_it(spark)
     assert rows(summary, "position", "principal", "events") == bag([(1, "BOB ", 2), (2, None, 1), (3, "n/a", 1)])
 
 
-def test_a_message_holds_only_the_sections_that_have_rows(spark):
-    (message,) = messages(spark, event_count=12).collect()
+def test_a_message_holds_only_the_sections_that_have_rows(store):
+    (message,) = queue(store, event_count=12).collect()
     assert (message.subject, message.sections, message.data_rows) == (
         "[Host] SECURITY REPORT OF 2024-03-08",
         "detail,summary",
@@ -114,41 +116,36 @@ def test_a_message_holds_only_the_sections_that_have_rows(spark):
 
 
 @pytest.mark.parametrize("case", [{}, {"server_ids": [1], "recipients": ""}, {"server_ids": [1], "recipients": None}])
-def test_there_is_no_message_without_news_or_without_recipients(spark, case):
-    assert messages(spark, **case).isEmpty()
+def test_there_is_no_message_without_news_or_without_recipients(store, case):
+    assert queue(store, **case).isEmpty()
 
 
-def test_a_huge_report_continues_in_further_messages_and_loses_no_row(spark):
-    parts = messages(spark, range(11, 19), event_count=1, table_rows=3).orderBy("part").collect()
-    assert [(part.part, part.sections) for part in parts] == [
-        (1, "server,detail,summary"),
-        (2, "server"),
-        (3, "server"),
-    ]
-    shown = re.findall(
-        r"(\d+)</td><td align=left>GRANT</td><td align=center>2024", "".join(part.body for part in parts)
-    )
-    assert shown == [str(number) for number in range(18, 10, -1)]
+def test_a_huge_report_is_one_message_that_is_stored_in_small_chunks(spark, store):
+    changes = spark.range(1, 250_002).selectExpr("1L AS instance_id", "1 AS run_id", "id", "'' AS cells")
+    no_events = numbered_history(spark, [])
+    chunks = report_chunks(changes, changes.limit(0), audit_detail_report(no_events), audit_summary_report(no_events))
+    queue_messages(store, chunks, report_subjects(export(spark, "audit_targets", [{}])), "audit@example.invalid")
+    (message,) = read_messages(store).collect()
+    assert (message.data_rows, message.body.count("<table>"), message.body.count("</table>")) == (250_001, 1, 1)
+    assert re.findall(r"(\d+)</td>", message.body) == [str(number) for number in range(250_001, 0, -1)]
+    assert max(values(store.read(OUTBOX_CHUNKS), "data_rows")) == 500
 
 
-def test_a_message_is_queued_once(spark, store):
-    for _ in range(2):
-        queue_messages(store, messages(spark, [1]))
+def test_a_message_is_queued_once(store):
+    assert queue(store, [1]).collect() == queue(store, [1]).collect()
     assert values(store.read(OUTBOX), "run_id") == [1]
 
 
-@pytest.mark.parametrize("subject", [None, "[倉🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑\r\nBcc: x@example.invalid] REPORT"])
-def test_a_spooled_message_reads_back_as_the_same_mail(spark, store, tmp_path, subject):
+@pytest.mark.parametrize("host", [None, "A倉🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑🔑\r\nBcc: x@example.invalid"])
+def test_a_spooled_message_reads_back_as_the_same_mail(store, tmp_path, host):
     # The addresses and the server name that tries to add a header are made up for the test.
-    body = "<html>" + "é&amp;\n" * 100 + "</html>"
-    queued = [(1, run_id, 1, "a@example.invalid; b@example.invalid", subject, "server", 1, body) for run_id in (1, 2)]
-    queue_messages(store, frame(spark, OUTBOX.schema, queued))
-    spool_messages(store, 2, str(tmp_path / "spool"))
+    (message,) = queue(store, range(11, 19), 7, "a@example.invalid; b@example.invalid", host, chunk_rows=3).collect()
+    spool_messages(store, 1, str(tmp_path / "spool"))
     (path,) = (tmp_path / "spool").rglob("part-*")
     mail = email.message_from_bytes(path.read_bytes(), policy=email.policy.strict)
     assert [address.username for address in mail["To"].addresses] == ["a", "b"]
-    assert (mail["Subject"], mail["Bcc"]) == (subject, None)
-    assert (mail.get_content_type(), mail.get_content()) == ("text/html", body)
+    assert (mail["Subject"], mail["Bcc"]) == (message.subject, None)
+    assert (mail.get_content_type(), re.sub(r"> +(?=<|$)", ">", mail.get_content())) == ("text/html", message.body)
 
 
 def test_bodies_are_well_formed_and_list_every_row_in_order(any_spark, tmp_path):

@@ -179,7 +179,7 @@ def test_current_access_resumes_after_the_last_merged_run(spark, store):
         merge_current_access(store, history, log, run_ids)
     access = store.read(CURRENT_ACCESS)
     assert rows(access, "permission_name", "since_run") == bag([("kept", 1), ("new", 2), ("back", 3)])
-    assert len(store.commits()) == 3
+    assert store.version() == 3
     assert rows(apply_changes(access, log.where("run_id = 3"))) == rows(access)
 
 

@@ -9,11 +9,12 @@ from pyspark.errors import SparkRuntimeException
 
 from grantwatch.jobs.intake import import_audit_files, validate_events
 from grantwatch.plans.snapshots import filter_database
+from grantwatch.schemas import AUDIT_EVENTS
 from grantwatch.sources.database_folders import write_database_folders
 from grantwatch.sources.exports import Exports
 from grantwatch.sources.formats import FORMATS, export_writer
-from grantwatch.tables import CLEAN_EVENTS, OVERSIZED_EVENTS, TORN_RECORDS
-from tests.support import bag, events, export, member, principal, rows, values
+from grantwatch.tables import CLEAN_EVENTS, IMPORTED_EVENTS, OVERSIZED_EVENTS, TORN_RECORDS
+from tests.support import bag, events, export, member, principal, rows, values, write_table
 
 AWKWARD = ["", " a ", "a\r\nb", "\r", "\n", '"', 'a"\n"b', "x\\", '\\"', "a,b", "\\N", "null", "#", "007", "1e3", "倉🔑"]
 TIMES = [datetime(2024, 3, 31, 2, 30, 0, 999999), datetime(1980, 1, 1, 0, 0, 0, 1)]
@@ -86,6 +87,53 @@ def test_audit_files_are_read_by_wildcard_and_torn_lines_set_aside(spark, store,
     assert all(path.endswith("audit_torn.json") for path in values(store.read(TORN_RECORDS), "source_file"))
 
 
+def csv_record(statement, group="A_GROUP"):
+    return f"1,1,2024-03-04T12:00:00,1,G,true,false,51,{',' * 9}{statement},,{group}"
+
+
+def csv_file(*lines, end="\r\n"):
+    return end.join([",".join(AUDIT_EVENTS.names), *lines]).encode()
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_torn_csv_record_costs_none_of_its_neighbours(store, tmp_path, end):
+    forged = f"x\r\n{csv_record('forged')}\ny"
+    torn = [csv_record('"open\nquote')[:-10], csv_record("bad").replace("true", "maybe"), csv_record("last", "A_GRO")]
+    lines = [csv_record("a"), torn[0], csv_record("b"), csv_record(f'"{forged}"'), torn[1], csv_record('""'), torn[2]]
+    (tmp_path / "audit [1].csv").write_bytes(csv_file(*lines, end=end))
+    assert values(import_audit_files(store, str(tmp_path / "audit*")), "statement") == ["", "a", "b", forged]
+    assert values(store.read(TORN_RECORDS), "torn_text") == sorted(torn)
+
+
+def test_an_exported_log_keeps_the_line_ends_in_its_statements(spark, tmp_path):
+    (tmp_path / "audit_events.csv").write_bytes(csv_file(csv_record('"x\r\ny"')))
+    assert rows(Exports(spark, tmp_path).events(), "statement", "action_group") == bag([("x\r\ny", "A_GROUP")])
+
+
+def test_a_half_copied_parquet_file_is_quarantined_by_name_and_read_once_it_is_whole(store, tmp_path):
+    for name, records in (("whole", [{"statement": "a"}]), ("empty", []), ("half", [{"statement": "b"}])):
+        write_table(tmp_path / f"audit_{name}.parquet", "audit_events", records)
+    half = tmp_path / "audit_half.parquet"
+    content = half.read_bytes()
+    half.write_bytes(content[: len(content) // 2])
+    assert values(import_audit_files(store, str(tmp_path / "audit_*")), "statement") == ["a"]
+    assert [path.endswith(half.name) for path in values(store.read(TORN_RECORDS), "source_file")] == [True]
+    half.write_bytes(content)
+    assert values(import_audit_files(store, str(tmp_path / "audit_*")), "statement") == ["a", "b"]
+
+
+def test_only_new_and_changed_files_are_parsed_again(store, tmp_path):
+    def imported(**files):
+        for name, statements in files.items():
+            write_table(tmp_path / f"audit_{name}.parquet", "audit_events", [{"statement": text} for text in statements])
+        return values(import_audit_files(store, str(tmp_path / "audit_*")), "statement")
+
+    assert imported() == []
+    assert imported(closed="ab", open="c") == imported() == list("abc") and store.version() == 1
+    assert imported(open="cd", next="e") == list("abcde")
+    assert values(store.read_folders(IMPORTED_EVENTS, store.folders(IMPORTED_EVENTS)[1:]), "statement") == list("cde")
+
+
 def test_events_that_break_a_column_limit_are_quarantined_whole(spark, store):
     fitting = [{"session_id": 32767, "statement": "🔑" * 4000, "object_name": "o" * 128}, {"session_id": -32768}]
     oversized = [{"session_id": 32768, "statement": "s" * 4001, "database_name": "d" * 128 + " "}] * 2

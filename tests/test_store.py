@@ -82,7 +82,20 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
 def test_a_null_in_a_required_column_is_refused(store):
     with pytest.raises(SparkRuntimeException, match="notes.run must not be null"):
         commit(store, Transaction.append, (None, "a"))
-    assert store.commits() == []
+    assert store.version() == 0
+
+
+def test_opening_a_store_reads_only_its_last_few_commits(spark, store, monkeypatch):
+    commit(store, Transaction.append, (1, "early"))
+    for number in range(99):
+        transaction = Transaction(store)
+        transaction.progress[f"note {number}"] = number
+        transaction.commit()
+    reads, read_text = [], Files.read_text
+    monkeypatch.setattr(Files, "read_text", lambda files, path: reads.append(path) or read_text(files, path))
+    reopened = Store(spark, store.root)
+    assert (reopened.version(), reopened.progress("note 0"), reopened.progress("note 98")) == (100, 0, 98)
+    assert values(reopened.read(NOTES), "note") == ["early"] and len(reads) == 5
 
 
 def test_a_changed_declaration_is_refused(store):

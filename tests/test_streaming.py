@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and started again after every file."""
 
+import shutil
 from itertools import count
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from grantwatch.cli import main
+from grantwatch.jobs.exceptions import ExceptionList
 from grantwatch.sources.formats import export_writer
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.streaming import activity, alerts, ingest, memberships
@@ -65,6 +67,28 @@ def test_ingest_keeps_late_events_and_adds_nothing_on_a_replay(spark, store, del
     assert values(store.read(EVENT_HISTORY), "statement") == ["a", "a", "b", "c"]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_go_on(spark, store, deliver):
+    deliver(ingest.ingest_stream, {"statement": "a"}, lookups=lookups(spark))
+    shutil.rmtree(Path(store.root, "streams"))
+    with pytest.raises(StreamingQueryException, match="not the checkpoint that wrote the store"):
+        deliver(ingest.ingest_stream, {"statement": "b"}, lookups=lookups(spark))
+
+
+def test_a_running_stream_uses_an_edited_exception_list_from_its_next_batch(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = ingest.ingest_stream(read_feed(spark, str(landing)), lookups(spark), store).start()
+    try:
+        for number, listed in enumerate(("other", "chore")):
+            ExceptionList(store).add(frame(spark, "login string, statement string", [("cy", listed)]))
+            write_table(tmp_path / "draft", "audit_events", [{"statement": "chore"}, {"statement": f"batch {number}"}])
+            (tmp_path / "draft").rename(landing / f"{number}.parquet")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values(store.read(EVENT_HISTORY), "statement") == ["batch 0", "batch 1", "chore"]
+
+
 def test_login_counts_survive_a_replay_without_counting_twice(spark, store, deliver, crash_after_commit):
     rules = lookups(spark)
     deliver(activity.count_logins, {}, {"session_server_principal_name": None}, lookups=rules)
