@@ -1,125 +1,90 @@
 """Permissions on schemas, objects and columns, rebuilt by replaying the audited statements that set them.
 
-The catalog exports do not say which object a permission is on, so snapshots leave these out. The replay knows
-only what happened while auditing was on, and what no exception hides.
+The snapshots leave these out. The replay knows only what happened while auditing was on, and what no exception hides.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantwatch.analytics.statements import EVENT_KEY, ordered_fragments
-from grantwatch.functions.text import fold
+from grantwatch.analytics.permission_commands import (
+    dropped_principals,
+    permission_changes,
+    split_commands,
+    with_whole_statements,
+)
+from grantwatch.functions.text import fold, folded
 from grantwatch.functions.times import WEEKLY, Schedule
-from grantwatch.operators.joins import join_dimension
+from grantwatch.operators.joins import join_dimension, union_all
 from grantwatch.plans.events import accept_events, events_after_mark
 from grantwatch.sources.exports import Lookups
-
-_QUOTED_NAME = r'\[[^\]\r\n]*+(?:\]\][^\]\r\n]*+)*+\]|"[^"\r\n]*+"'
-_NAME = rf"(?:{_QUOTED_NAME}|[\p{{L}}\p{{N}}_@#$]++)"
-_NOT_CODE = rf"(?s)({_QUOTED_NAME})|'[^']*+'|--[^\r\n]*+|/\*.*?\*/"
-_PERMISSION = r"(?:(?!(?:on|to|from)\b)[a-z]++\s*+)++(?:\([^()]*+\)\s*+)?"
-_COMMAND_PARTS = {
-    "verb": r"(grant|deny|revoke)\s++",
-    "option_only": r"(grant\s++option\s++for\s++)?",
-    "permissions": rf"({_PERMISSION}(?:,\s*+{_PERMISSION})*+)on\b\s*+",
-    "securable": r"(?:(object|schema)\s*+::\s*+)?",
-    "qualifier": rf"(?:({_NAME})\s*+\.\s*+)?",
-    "target": rf"({_NAME})\s*+",
-    "columns": r"(\([^()]*+\))?\s*+(?:to|from)\b\s*+",
-    "grantees": rf"({_NAME}(?:\s*+,\s*+{_NAME})*+)",
-    "with_option": r"(\s++with\s++grant\s++option)?+(?!\s*+\?)",
-}
-_COMMAND = "".join(_COMMAND_PARTS.values())
-
-# Stands in for a lost fragment. The command that it interrupts cannot match, and the next one starts afresh.
-_GAP = "?\n;"
-
-_ENTRY = ["instance_id", "database_name", "schema_name", "object_name", "grantee", "permission_name"]
-
-
-def with_whole_statements(first_records: DataFrame, events: DataFrame) -> DataFrame:
-    """Extend each first record's statement with the further fragments that the raw log holds for it."""
-
-    def marked(piece: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get("pieces", index - 1).sequence_number, F.lit(1))
-        return F.concat(F.when(piece.sequence_number == previous + 1, "").otherwise(_GAP), piece.text)
-
-    rests = ordered_fragments(events.where("sequence_number > 1")).select(
-        *EVENT_KEY, F.array_join(F.transform("pieces", marked), "").alias("_rest")
-    )
-    extended = join_dimension(first_records, rests, EVENT_KEY, "left")
-    return extended.withColumn("statement", F.concat_ws("", "statement", "_rest")).drop("_rest")
-
-
-def _unquoted(name: Column | str) -> Column:
-    bare = F.regexp_replace(name, r'\A\[(.*)\]\z|\A"(.*)"\z', "$1$2")
-    return F.nullif(F.rtrim(F.replace(bare, F.lit("]]"), F.lit("]"))), F.lit(""))
-
-
-def _names_in(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_NAME), 0)
-
-
-def _with_command_parts(commands: DataFrame) -> DataFrame:
-    """Add a column for each part of ``command``, matching it only once. No name contains a CR, so one divides them."""
-    groups = "\r".join(f"${number}" for number in range(1, len(_COMMAND_PARTS) + 1))
-    divided = F.regexp_replace(F.replace("command", F.lit("\r"), F.lit(" ")), _COMMAND, groups)
-    parts = (f"_parts[{index}] AS {name}" for index, name in enumerate(_COMMAND_PARTS))
-    return commands.withColumn("_parts", F.split(divided, "\r")).selectExpr(*commands.columns, *parts)
-
-
-def permission_commands(statements: DataFrame) -> DataFrame:
-    """One row per command, permission, grantee and column in each ``statement``, with all names folded.
-
-    Comments, string literals and quoted names are skipped, so a command that is only mentioned has no effect.
-    An object without a schema takes the event's.
-    """
-    text = F.lower("statement")
-    has_verb = text.contains("grant") | text.contains("deny") | text.contains("revoke")
-    code = F.regexp_replace(text, _NOT_CODE, "$1 ")
-    commands = F.regexp_extract_all(code, F.lit(rf"{_QUOTED_NAME}|\b({_COMMAND})"), 1)
-    on_schema = F.col("securable") == "schema"
-    listed_columns = F.concat(F.regexp_extract("permission", r"(?s)\(.*", 0), "columns")
-    return (
-        statements.where(has_verb)
-        .select("*", F.posexplode(commands).alias("position", "command"))
-        .where("command <> ''")
-        .transform(_with_command_parts)
-        .withColumn("permission", F.explode(F.regexp_extract_all("permissions", F.lit(_PERMISSION), 0)))
-        .withColumn("grantee", F.explode(_names_in("grantees")))
-        .withColumn("column_name", F.explode_outer(_names_in(listed_columns)))
-        .withColumns(
-            {
-                "database_name": fold("database_name"),
-                "schema_name": F.when(on_schema, _unquoted("target")).otherwise(
-                    F.coalesce(_unquoted("qualifier"), fold("schema_name"))
-                ),
-                "object_name": F.when(~on_schema, _unquoted("target")),
-                "column_name": _unquoted("column_name"),
-                "grantee": _unquoted("grantee"),
-                "permission_name": F.trim(F.regexp_replace("permission", r"(?s)\s*\(.*|\s+", " ")),
-            }
+from grantwatch.workspace import materialize, materialize_measured
+
+_GRANTEE = ["instance_id", "database_name", "grantee"]
+_RIGHT = ["instance_id", "database_name", "schema_name", "object_name", "permission_name"]
+_STEP = "struct(event_time, position, verb, actor)"
+
+
+def _undo_passed_on_grants(changes: DataFrame) -> DataFrame:
+    """Mark as ``undone`` each grant whose grantor lost the permission to a later CASCADE, at any remove."""
+    right = F.struct(*_RIGHT).alias("right")
+    losses = changes.where("cascades").select(right, F.col("grantee").alias("grantor"), "column_name", "step")
+    covers = "loss -> loss.step > step AND (loss.column_name IS NULL OR loss.column_name = column_name)"
+    first_loss = F.expr(f"if(step.verb = 'grant' AND NOT undone, array_min(filter(losses, {covers}).step), NULL)")
+    while True:
+        by_grantor = losses.groupBy("right", "grantor").agg(F.expr("collect_set(struct(step, column_name)) AS losses"))
+        struck, measured = materialize_measured(
+            join_dimension(changes.select("*", right), by_grantor, ["right", "grantor"], "left")
+            .withColumn("lost_at", first_loss)
+            .drop("losses"),
+            onward=F.expr("count_if(lost_at IS NOT NULL AND with_option)"),
         )
+        changes = struck.withColumn("undone", F.expr("undone OR lost_at IS NOT NULL")).drop("right", "lost_at")
+        if not measured["onward"]:
+            return changes
+        onward = struck.where("lost_at IS NOT NULL AND with_option")
+        losses = onward.selectExpr("right", "grantee AS grantor", "column_name", "lost_at AS step")
+
+
+def _changes_in_force(commands: DataFrame) -> DataFrame:
+    """The changes that came after their grantee was last dropped, each with its ``step`` in the order of all."""
+    flags = ("option_only", "with_option", "cascades")
+    changes, measured = materialize_measured(
+        permission_changes(commands).selectExpr(
+            *_RIGHT, "column_name", "grantee", "grantor", *flags, f"{_STEP} AS step", "false AS undone"
+        ),
+        cascades=F.count_if("cascades"),
     )
+    if measured["cascades"]:
+        changes = _undo_passed_on_grants(changes)
+    drops = dropped_principals(commands).groupBy(*_GRANTEE).agg(F.expr("max(struct(event_time, position)) AS dropped"))
+    outlived = "(dropped > struct(step.event_time, step.position)) IS NOT TRUE"
+    return join_dimension(changes, drops, _GRANTEE, "left").where(outlived)
 
 
 def replay_commands(commands: DataFrame) -> DataFrame:
-    """The permissions left granted or denied when the commands are applied in order of time and position.
+    """The ``state`` that each permission is left in when the commands are applied in order of time and position.
 
-    The last command on an entry decides its state, so the replay is an aggregate and needs no sequential pass.
-    A command on a whole object also supersedes earlier ones on its columns. Revoking just the grant option leaves
-    the permission in place.
+    The last command on an entry decides, so the replay is an aggregate and needs no sequential pass. A command on a
+    whole object supersedes earlier ones on its columns, which then count as revoked. Revoking just the grant option
+    leaves the permission in place. ``is_exception`` marks a column that was taken out of its object's permission.
     """
-    step = "struct(event_time, position, verb, actor)"
-    entries = commands.groupBy(*_ENTRY, "column_name").agg(
-        F.expr(f"max({step}) FILTER (WHERE option_only = '') AS decided"),
-        F.expr(f"max({step}) FILTER (WHERE with_option <> '') AS option_given"),
-        F.expr(f"max({step}) FILTER (WHERE verb <> 'grant') AS option_lost"),
+    entries = (
+        _changes_in_force(commands)
+        .groupBy(*_RIGHT, "grantee", "column_name")
+        .agg(
+            F.expr("max(step) FILTER (WHERE NOT option_only) AS last"),
+            F.expr("max(step) FILTER (WHERE NOT option_only AND NOT undone) AS standing"),
+            F.expr("max(step) FILTER (WHERE with_option AND NOT undone) AS option_given"),
+            F.expr("max(step) FILTER (WHERE step.verb <> 'grant') AS option_lost"),
+        )
+        .where("last IS NOT NULL")
+        # A grant that was undone has still lifted any deny before it.
+        .withColumn("verb", F.expr("if(standing.verb = 'grant' OR standing = last, standing.verb, 'revoke')"))
     )
-    whole_object = F.max(F.expr("if(column_name IS NULL, decided, NULL)")).over(Window.partitionBy(*_ENTRY))
+    of_object = F.max(F.expr("if(column_name IS NULL, struct(last, verb), NULL)"))
     return (
-        entries.withColumn("object_decided", whole_object)
-        .where("decided.verb <> 'revoke' AND (object_decided > decided) IS NOT TRUE")
+        entries.withColumn("object", of_object.over(Window.partitionBy(*_RIGHT, "grantee")))
+        .withColumn("state", F.expr("if(object.last > last, 'REVOKE', upper(verb))"))
         .selectExpr(
             "instance_id",
             "database_name",
@@ -129,23 +94,44 @@ def replay_commands(commands: DataFrame) -> DataFrame:
             "column_name",
             "grantee",
             "permission_name",
-            "upper(decided.verb) AS state",
-            "option_given IS NOT NULL AND (option_lost > option_given) IS NOT TRUE AS grantable",
-            "decided.event_time AS changed_at",
-            "decided.actor AS changed_by",
+            "state",
+            "state = 'GRANT' AND option_given IS NOT NULL AND (option_lost > option_given) IS NOT TRUE AS grantable",
+            "last.event_time AS changed_at",
+            "last.actor AS changed_by",
+            "(last.verb = 'revoke' AND object.last < last AND object.verb <> 'revoke') IS TRUE AS is_exception",
         )
     )
 
 
-def object_permissions(events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY) -> DataFrame:
-    """The schema, object and column permissions in force after all successful accepted events."""
+def audited_commands(events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY) -> DataFrame:
+    """The commands of all successful accepted events, with their names folded and in local time."""
     accepted = accept_events(events_after_mark(events.where("succeeded")), lookups)
     statements = with_whole_statements(accepted, events).select(
         "instance_id",
-        "database_name",
-        "schema_name",
+        *folded("database_name", "schema_name"),
+        "class_type_desc",
         "statement",
         schedule.to_local("event_time").alias("event_time"),
         fold("session_server_principal_name").alias("actor"),
+        fold("database_principal_name").alias("grantor"),
+    )
+    return materialize(split_commands(statements))
+
+
+def object_permissions(events: DataFrame, lookups: Lookups, schedule: Schedule = WEEKLY) -> DataFrame:
+    """The schema, object and column permissions in force, and the commands that could not be replayed.
+
+    A column that was revoked under a permission on its object has the state ``REVOKE``. A command that cannot be
+    parsed, as when one of its fragments was lost, has the level ``UNPARSED`` and its text in ``unparsed_command``.
+    """
+    commands = audited_commands(events, lookups, schedule)
+    in_force = replay_commands(commands).where("state <> 'REVOKE' OR is_exception").drop("is_exception")
+    unparsed = commands.where("kind = 'unparsed'").selectExpr(
+        "instance_id",
+        "database_name",
+        "'UNPARSED' AS level",
+        "event_time AS changed_at",
+        "actor AS changed_by",
+        "command AS unparsed_command",
     )
-    return replay_commands(permission_commands(statements))
+    return union_all(in_force, unparsed.distinct())

@@ -1,38 +1,75 @@
 """Who owns databases, schemas and objects. An owner needs no grant, so no snapshot shows this access."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.functions.text import fold, folded
+from grantwatch.functions.commands import NAME, code_of, unquoted
+from grantwatch.functions.text import fold
 from grantwatch.operators.joins import join_dimension
 
-_SECURABLE = ("class_type_desc", "database_name", "schema_name", "object_name")
+_TRANSFER = (
+    rf"\balter\s++authorization\s++on\s++(?:([a-z ]+?)\s*+::\s*+)?(?:({NAME})\s*+\.\s*+)?({NAME})\s*+to\b\s*+({NAME})"
+)
+_KIND, _SCHEMA, _OBJECT, _OWNER = range(1, 5)
+# What belongs to the server, whichever database the session was in.
+_SERVER_KINDS = ("endpoint", "server role")
 
 
-def object_ownership(history: DataFrame, server_principals: DataFrame) -> DataFrame:
-    """The latest owner of everything that changed hands in the log, and how that login stands in one capture.
+def _transfers(history: DataFrame) -> DataFrame:
+    """Each successful transfer. What the event's columns lack is taken from its statement."""
 
-    ``owner_status`` is ``enabled``, ``disabled`` or ``missing``; the last two mark things that need a new owner.
-    Of two transfers at the same moment, the one to the later name counts.
-    """
-    securable = ["instance_id", *_SECURABLE]
-    owned = (
+    def stated(part: int) -> Column:
+        return unquoted(F.regexp_extract("code", _TRANSFER, part))
+
+    def logged(name: str) -> Column:
+        return F.nullif(fold(name), F.lit(""))
+
+    named = (
         history.where(F.col("succeeded") & (fold("action_name") == "take ownership"))
+        .withColumn("code", code_of("statement"))
         .select(
             "instance_id",
-            *folded(*_SECURABLE),
+            logged("class_type_desc").alias("class_type_desc"),
+            F.when(stated(_OBJECT).isNotNull(), F.coalesce(stated(_KIND), F.lit("object"))).alias("kind"),
+            logged("database_name").alias("database_name"),
+            F.coalesce(logged("schema_name"), stated(_SCHEMA)).alias("schema_name"),
+            F.coalesce(logged("object_name"), stated(_OBJECT)).alias("object_name"),
+            F.coalesce(logged("target_server_principal_name"), stated(_OWNER)).alias("owner"),
             F.col("event_time").alias("owned_since"),
-            fold("target_server_principal_name").alias("owner"),
             fold("session_server_principal_name").alias("given_by"),
         )
-        .where("owner <> '' AND object_name <> ''")
-        .groupBy(*securable)
-        .agg(F.expr("max(struct(owned_since, owner, given_by)) AS latest"))
-        .select(*securable, "latest.*")
+    )
+    kind_by_columns = """CASE
+        WHEN class_type_desc = 'schema' OR (class_type_desc IS NULL AND schema_name = object_name) THEN 'schema'
+        WHEN schema_name IS NOT NULL THEN 'object'
+        WHEN class_type_desc IS NULL AND database_name = object_name THEN 'database'
+        ELSE class_type_desc END"""
+    places = {
+        "database_name": F.when(F.col("kind").isin(*_SERVER_KINDS), None).otherwise(F.col("database_name")),
+        "schema_name": F.expr("if(kind = 'schema', object_name, schema_name)"),
+    }
+    kinded = named.withColumn("kind", F.coalesce("kind", F.expr(kind_by_columns)))
+    return kinded.withColumns(places).where("object_name IS NOT NULL")
+
+
+def object_ownership(history: DataFrame, server_principals: DataFrame) -> DataFrame:
+    """The latest owner of everything that changed hands in the log, and how that login stands in one capture.
+
+    ``owner_status`` is ``enabled``, ``disabled`` or ``missing``, which includes a user without a login; the last two
+    mark things that need a new owner. It is ``unknown`` if the latest transfer names nobody. Of two transfers at the
+    same moment, the one to the later name counts.
+    """
+    names = ("database_name", "schema_name", "object_name")
+    owned = (
+        _transfers(history)
+        .groupBy("instance_id", "kind", *names)
+        .agg(F.expr("max(struct(owned_since, owner, given_by)) AS latest"), F.expr("max(class_type_desc) AS class"))
+        .selectExpr("instance_id", "nvl(class, kind) AS class_type_desc", *names, "latest.*")
     )
     logins = server_principals.groupBy("instance_id", fold("name").alias("owner")).agg(
         F.expr("if(every(is_disabled IS TRUE), 'disabled', 'enabled') AS owner_status")
     )
+    status = "nvl(owner_status, nvl2(owner, 'missing', 'unknown')) AS owner_status"
     return join_dimension(owned, logins, ["instance_id", "owner"], "left").selectExpr(
-        *securable, "owner", "nvl(owner_status, 'missing') AS owner_status", "owned_since", "given_by"
+        "instance_id", "class_type_desc", *names, "owner", status, "owned_since", "given_by"
     )

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantwatch.functions.commands import NAME, code_of, unquoted
 from grantwatch.functions.text import fold
 from grantwatch.functions.times import day_of, hour_of, interval, moment, whole_seconds_between
 from grantwatch.operators.joins import join_dimension
@@ -15,14 +16,20 @@ from grantwatch.workspace import materialize
 PASSWORD_ACTIONS = ("change password", "reset password")
 
 _LOGIN = ["instance_id", "login"]
+_SETS_PASSWORD = rf"\balter\s++login\s++({NAME})\s*+with\s[^;]*?\bpassword\s*+="
 
 
 def password_changes(history: DataFrame) -> DataFrame:
-    """Each successful change of a ``login``'s password, with who made it."""
-    sets_password = fold("action_name").isin(*PASSWORD_ACTIONS) & (fold("class_type_desc") == "login")
-    changes = history.where(F.col("succeeded") & sets_password).select(
+    """Each successful change of a ``login``'s password, with who made it.
+
+    The statement counts as well as the action, because one that also unlocks the login is logged as an unlock.
+    """
+    code = F.when(F.lower("statement").contains("password"), code_of("statement"))
+    stated = history.where("succeeded").withColumn("stated", unquoted(F.regexp_extract(code, _SETS_PASSWORD, 1)))
+    logged = fold("action_name").isin(*PASSWORD_ACTIONS) & (fold("class_type_desc") == "login")
+    changes = stated.where(logged | F.isnotnull("stated")).select(
         "instance_id",
-        fold("target_server_principal_name").alias("login"),
+        F.coalesce(F.nullif(fold("target_server_principal_name"), F.lit("")), "stated").alias("login"),
         fold("session_server_principal_name").alias("changed_by"),
         "event_time",
     )

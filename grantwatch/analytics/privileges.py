@@ -6,9 +6,11 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.analytics.reach import effective_permissions, role_closure
+from grantwatch.analytics.reach import inherited, memberships, with_principal
 from grantwatch.functions.text import fold
-from grantwatch.operators.joins import union_all
+from grantwatch.operators.graph import cheapest_routes
+from grantwatch.operators.joins import join_dimension, union_all
+from grantwatch.plans.permission_states import GRANTED
 from grantwatch.plans.snapshots import direct_grants
 from grantwatch.sources.exports import Catalog
 
@@ -31,16 +33,14 @@ def administrator_logins(server: Catalog) -> DataFrame:
     A login whose powers are ``only_inherited`` looks harmless in the snapshots, which show one step of membership.
     """
     is_role = F.col("type_desc") == "SERVER_ROLE"
-    sources = union_all(
-        server.principals.where(is_role & fold("name").isin(*ADMIN_ROLES)).withColumnRenamed("name", "permission_name"),
-        direct_grants(server).where(fold("permission_name").isin(*ADMIN_PERMISSIONS)),
-    )
-    login, visible_depth = [*server.scope, "principal_id"], F.col("permission_name").isin(*ADMIN_ROLES).cast("int")
+    roles = server.principals.withColumn("power", fold("name")).where(is_role & F.col("power").isin(*ADMIN_ROLES))
+    grants = direct_grants(server).withColumn("power", fold("permission_name"))
+    login, visible_depth = [*server.scope, "principal_id"], F.col("power").isin(*ADMIN_ROLES).cast("int")
     powers = (
-        effective_permissions(server, sources, "permission_name")
+        inherited(server, union_all(roles, grants.where(F.col("power").isin(*ADMIN_PERMISSIONS))))
         .groupBy(*login)
         .agg(
-            F.array_join(F.sort_array(F.collect_set("permission_name")), ",").alias("powers"),
+            F.array_join(F.sort_array(F.collect_set("power")), ",").alias("powers"),
             F.every(F.col("depth") > visible_depth).alias("only_inherited"),
         )
     )
@@ -52,16 +52,45 @@ def duty_conflicts(database: Catalog, conflicts: Sequence[tuple[str, str]] = CON
     """The users and roles that hold both roles of a conflicting pair, with the depth at which they hold each."""
 
     def side(role: str, suffix: str) -> list[Column]:
-        depth = F.min(F.when(fold("role_name") == role, F.col("depth")))
+        depth = F.min(F.when(F.col("power") == role, F.col("depth")))
         return [F.lit(role).alias(f"role_{suffix}"), depth.alias(f"depth_{suffix}")]
 
     pairs = F.array(*(F.struct(*side(first, "a"), *side(second, "b")) for first, second in conflicts))
-    return (
-        role_closure(database)
-        .where(fold("role_name").isin(*chain.from_iterable(conflicts)))
-        .withColumnsRenamed({"member_principal_id": "principal_id", "member_name": "principal_name"})
-        .groupBy(*database.scope, "principal_id", "principal_name")
+    named = database.principals.withColumn("power", fold("name"))
+    conflicted = (
+        inherited(database, named.where(F.col("power").isin(*chain.from_iterable(conflicts))), least_depth=1)
+        .groupBy(*database.scope, "principal_id")
         .agg(pairs.alias("pairs"))
-        .selectExpr("instance_id", "database_name", "principal_id", "principal_name", "inline(pairs)")
+        .selectExpr(*database.scope, "principal_id", "inline(pairs)")
         .where("depth_a IS NOT NULL AND depth_b IS NOT NULL")
     )
+    return with_principal(conflicted, database, "principal_id", "name AS principal_name").select(
+        "instance_id", "database_name", "principal_id", "principal_name", "role_a", "depth_a", "role_b", "depth_b"
+    )
+
+
+def escalation_paths(server: Catalog, states: DataFrame) -> DataFrame:
+    """The logins that reach ``sysadmin`` or a holder of CONTROL SERVER, but only by impersonating someone on the way.
+
+    Memberships are free steps. ``first_target_id`` is the first to be impersonated on a route with the fewest
+    ``impersonations``. Denies and disabled flags are ignored, since whoever is impersonated may be able to lift them.
+    """
+    scope, permission = server.scope, fold("permission_name")
+    grants = states.where(F.col("state_desc").isin(*GRANTED)).withColumnRenamed("grantee_principal_id", "source")
+    named = server.principals.select(*scope, F.col("principal_id").alias("target"), fold("name").alias("name"))
+    controllers = with_principal(grants.where(permission == "control server"), server, "source")
+    administrators = union_all(
+        named.where("name = 'sysadmin'").withColumnRenamed("target", "goal"),
+        controllers.withColumnRenamed("source", "goal"),
+    )
+    rights = grants.where((permission == "impersonate") & (fold("class_desc") == "server_principal"))
+    rights = rights.select(*scope, "source", fold("object_name").alias("name")).distinct()
+    steps = union_all(
+        memberships(server).withColumn("paid", F.lit(False)),
+        join_dimension(with_principal(rights, server, "source"), named, [*scope, "name"]).withColumn("paid", F.lit(True)),
+    )
+    routes = cheapest_routes(steps, administrators, scope).where("cost > 0")
+    logins = with_principal(routes, server, "source", "name", "type_desc").where("type_desc <> 'SERVER_ROLE'")
+    return logins.selectExpr(
+        "instance_id", "source AS principal_id", "name", "cost AS impersonations", "first_paid AS first_target_id"
+    )

@@ -3,14 +3,17 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantwatch.analytics import (
     accounts,
     activity,
     attribution,
+    denials,
     detections,
     drift,
     exception_list,
+    outages,
     ownership,
     passwords,
     privileges,
@@ -19,9 +22,11 @@ from grantwatch.analytics import (
     reviews,
     statements,
 )
-from grantwatch.analytics.object_permissions import object_permissions
+from grantwatch.analytics.object_permissions import audited_commands, object_permissions, replay_commands
+from grantwatch.analytics.reconciliation import reconcile_permissions
+from grantwatch.functions.times import moment
 from grantwatch.plans.fleet import Fleet
-from grantwatch.sources.exports import DATABASE_TABLES, SERVER_TABLES, at_captures, latest_capture
+from grantwatch.sources.exports import DATABASE_TABLES, SERVER_TABLES, at_captures, captures_in, latest_capture
 
 
 def catalog_integrity_check(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -237,7 +242,40 @@ def frequent_statements(spark: SparkSession, exports_dir: str) -> DataFrame:
 def object_permission_replay(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Schema, object and column permissions, rebuilt from audited GRANT, DENY and REVOKE statements."""
     fleet = Fleet(spark, exports_dir)
-    return object_permissions(fleet.events(), fleet.lookups())
+    return object_permissions(fleet.events(), fleet.lookups(), fleet.schedule)
+
+
+def object_permission_reconciliation(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Replayed permissions that the latest catalog lacks or has in another state, and those that no command explains."""
+    fleet = Fleet(spark, exports_dir)
+    states = fleet.table("database_permission_states")
+    captures = captures_in(states) or [0]
+    commands = audited_commands(fleet.events(), fleet.lookups(), fleet.schedule)
+    replayed = replay_commands(commands.where(F.col("event_time") < moment(fleet.schedule.time_of(captures[-1]))))
+    return reconcile_permissions(replayed, fleet.database_catalog(), states, captures[0], captures[-1])
+
+
+def overridden_grants(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Database grants without effect, because a deny reaches the principal directly, by a role or from a wider scope."""
+    fleet = Fleet(spark, exports_dir)
+    states = at_captures(fleet.table("database_permission_states"), fleet.last_database_capture)
+    return denials.overridden_grants(fleet.database_catalog().at(fleet.last_database_capture), states)
+
+
+def escalation_paths(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Logins that could become administrators by chaining impersonation rights and role memberships."""
+    fleet = Fleet(spark, exports_dir)
+    states = at_captures(fleet.table("server_permission_states"), fleet.last_run)
+    return privileges.escalation_paths(fleet.server_catalog().at(fleet.last_run), states)
+
+
+def audit_outages(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Periods in which auditing was off, who switched it off, and the unexplained changes that may lie in them."""
+    fleet = Fleet(spark, exports_dir)
+    history, schedule = fleet.history(), fleet.schedule
+    server = attribution.server_change_attribution(fleet.server_changes(), history, schedule).where("evidence = 0")
+    database = attribution.unaudited_database_changes(fleet.database_changes(), history, schedule)
+    return outages.changes_during(outages.outages(fleet.table("audit_switches"), schedule), server, database, schedule)
 
 
 def server_role_closure(spark: SparkSession, exports_dir: str) -> DataFrame:

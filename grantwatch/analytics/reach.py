@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold, folded
-from grantwatch.operators.graph import connected_components, reachable
+from grantwatch.operators.graph import connected_components, reachable, reaching
 from grantwatch.operators.joins import join_dimension, join_stored
 from grantwatch.operators.versions import consecutive_pairs, diff_versions
 from grantwatch.plans.snapshots import direct_grants, filter_database_class
@@ -14,22 +14,38 @@ from grantwatch.sources.exports import Catalog
 from grantwatch.workspace import materialize
 
 
-def _with_principal(rows: DataFrame, catalog: Catalog, id_column: str, *attributes: str) -> DataFrame:
+def with_principal(rows: DataFrame, catalog: Catalog, id_column: str, *attributes: str) -> DataFrame:
     """The rows whose ``id_column`` names an existing principal, with some of that principal's attributes."""
     principals = catalog.principals.selectExpr(*catalog.scope, f"principal_id AS {id_column}", *attributes)
     return join_stored(rows, principals, [*catalog.scope, id_column])
 
 
+def memberships(catalog: Catalog) -> DataFrame:
+    """An edge from each member (``source``) to its role (``target``), if both exist."""
+    edges = catalog.role_members.withColumnsRenamed({"member_principal_id": "source", "role_principal_id": "target"})
+    return with_principal(with_principal(edges, catalog, "target"), catalog, "source")
+
+
 def role_paths(catalog: Catalog) -> DataFrame:
     """Every role (``target``) that each principal (``source``) holds at any depth, through principals that exist."""
-    edges = catalog.role_members.withColumnsRenamed({"member_principal_id": "source", "role_principal_id": "target"})
-    sound = _with_principal(_with_principal(edges, catalog, "target"), catalog, "source")
-    return materialize(reachable(sound, catalog.scope))
+    return materialize(reachable(memberships(catalog), catalog.scope))
+
+
+def inherited(catalog: Catalog, powers: DataFrame, least_depth: int = 0) -> DataFrame:
+    """Each ``power`` of a ``principal_id``, for that principal at ``depth`` 0 and for its members at any other.
+
+    The search starts from the holders, so its work follows the answer and not the number of all roles.
+    """
+    scope = catalog.scope
+    held = powers.selectExpr(*scope, "principal_id AS goal", "power").distinct()
+    paths = reaching(memberships(catalog), held, scope).where(f"hops >= {least_depth}")
+    members = join_dimension(paths, held, [*scope, "goal"])
+    return members.groupBy(*scope, F.col("source").alias("principal_id"), "power").agg(F.min("hops").alias("depth"))
 
 
 def _named_paths(paths: DataFrame, catalog: Catalog) -> DataFrame:
-    members = _with_principal(paths, catalog, "source", "name AS member_name")
-    named = _with_principal(members, catalog, "target", "name AS role_name")
+    members = with_principal(paths, catalog, "source", "name AS member_name")
+    named = with_principal(members, catalog, "target", "name AS role_name")
     return named.withColumnsRenamed({"source": "member_principal_id", "target": "role_principal_id", "hops": "depth"})
 
 
@@ -44,7 +60,7 @@ def server_role_usage(server: Catalog) -> DataFrame:
     """For each server role of one capture, its direct members and the logins that it reaches at any depth."""
     counts = ["direct_members", "logins", "enabled_logins"]
     members = (
-        _with_principal(role_paths(server), server, "source", "type_desc <> 'SERVER_ROLE' AS is_login", "is_disabled")
+        with_principal(role_paths(server), server, "source", "type_desc <> 'SERVER_ROLE' AS is_login", "is_disabled")
         .groupBy(*server.scope, F.col("target").alias("principal_id"))
         .agg(
             F.expr("count_if(hops = 1) AS direct_members"),
@@ -70,7 +86,7 @@ def effective_permissions(catalog: Catalog, grants: DataFrame, *permission: str)
         .groupBy(*scope, F.col("source").alias("principal_id"), *permission)
         .agg(F.expr("min(hops) AS depth"), F.expr("count_if(hops > 0) AS via_roles"))
     )
-    named = _with_principal(held, catalog, "principal_id", "name AS principal_name")
+    named = with_principal(held, catalog, "principal_id", "name AS principal_name")
     return named.select(*scope, "principal_id", *permission, "principal_name", "depth", "via_roles")
 
 

@@ -110,6 +110,27 @@ def _add_clones(tables: dict[str, list[dict]]) -> None:
         tables["database_permissions"] += [permission(number, name, **here) for name in grants]
 
 
+def _add_states(rng: random.Random, tables: dict[str, list[dict]]) -> None:
+    """The fuller exports of the permissions, and switches of the audit at the times of some events."""
+    for level, names in (("server", ["IMPERSONATE", "impersonate "] * 8), ("database", ["SELECT", "select "])):
+        tables[f"{level}_permission_states"] = []
+        for grant in tables[f"{level}_permissions"]:
+            lasting = random.Random(str(grant | {"capture": None}))
+            on = [lasting.choice(pool) for pool in (["dbo", "DBO "], _NAMES[:8], ["id"])]
+            on = on if level == "server" else on[: lasting.randrange(4)]
+            tables[f"{level}_permission_states"].append(
+                grant
+                | dict(zip(("schema_name", "object_name", "column_name"), on))
+                | {
+                    "permission_name": lasting.choice([*names, "Control Server"]),
+                    "class_desc": lasting.choice(["SERVER_PRINCIPAL", "object_or_column"]),
+                    "state_desc": rng.choice(["GRANT", "GRANT", "GRANT_WITH_GRANT_OPTION", "DENY", "deny"]),
+                }
+            )
+    switches = rng.sample(tables["audit_events"], 120)
+    tables["audit_switches"] = [event | {"new_state": rng.choice(["ON", "OFF", "on", None])} for event in switches * 2]
+
+
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     tables = {
@@ -147,6 +168,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
                 for capture in captures
             )
     _add_clones(tables)
+    _add_states(rng, tables)
     return tables
 
 

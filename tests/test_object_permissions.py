@@ -34,6 +34,25 @@ SCRIPTS = [
     (["-- it's urgent\r\nGRANT/* \"x\" */SELECT ON s.t TO u /* DENY SELECT ON s.t TO u */"], [granted()]),
     (["EXEC note 'GRANT SELECT ON s.t TO u'", "CREATE USER [grant select on s.t to u]"], []),
     (["GRANT CONNECT TO u GRANT IMPERSONATE ON LOGIN::[x] TO u", "", None], []),
+    (["GRANT CONNECT TO u WITH GRANT OPTION", "REVOKE GRANT OPTION FOR CONNECT FROM u CASCADE"], []),
+    (["GRANT SELECT ON s.t TO u, v", "DROP USER IF EXISTS [V]", "ALTER ROLE r DROP MEMBER u"], [granted()]),
+    (["DENY ALTER ON s.t TO u; DROP USER u; GRANT SELECT ON s.t TO u"], [granted()]),
+    (["GRANT SELECT, CONTROL ON s.t TO u", "REVOKE ALL PRIVILEGES ON s.t FROM u"], [granted("control")]),
+    (["GRANT ALL ON s.t TO u"], [granted(name) for name in ("delete", "insert", "references", "select", "update")]),
+    (
+        ["GRANT SELECT ON s.t TO u", "REVOKE SELECT ON s.t (a) FROM u"],
+        [granted(), granted(on=("s", "t", "a"), state="REVOKE")],
+    ),
+    (
+        [
+            "GRANT SELECT ON s.t TO a WITH GRANT OPTION; GRANT SELECT ON s.t TO u; DENY SELECT ON s.t TO c",
+            "GRANT SELECT ON s.t TO b WITH GRANT OPTION AS a",
+            "GRANT SELECT ON s.t TO c, u AS b",
+            "REVOKE SELECT ON s.t FROM a CASCADE",
+            "GRANT SELECT ON s.t TO later AS a",
+        ],
+        [granted(), granted(to="later")],
+    ),
 ]
 
 
@@ -73,7 +92,16 @@ def test_whole_statements_are_replayed_and_a_lost_fragment_invents_nothing(spark
     }
     log = [{"sequence_number": number, "statement": text} for number, text in fragments.items()]
     failed = {"statement": "GRANT SELECT ON s.t TO e", "succeeded": False, "session_id": 99}
-    assert rows(replay(spark, *log, *log, failed), "grantee") == bag(["a", "b", "d"])
+    assert rows(replay(spark, *log, *log, failed), "grantee", "unparsed_command") == bag(
+        [("a", None), ("b", None), ("d", None), (None, "grant select on s.t to pub?\n")]
+    )
+
+
+def test_a_name_may_lead_into_another_database_and_what_makes_no_sense_is_reported(spark):
+    texts = ["GRANT SELECT ON [HR].dbo.t TO u", "GRANT SELECT ON hr..v TO u", "GRANT SELECT ON TO u"]
+    assert rows(replay(spark, *script(texts)), "level", "database_name", "schema_name", "object_name") == bag(
+        [("OBJECT", "hr", "dbo", "t"), ("OBJECT", "hr", "home", "v"), ("UNPARSED", "sales", None, None)]
+    )
 
 
 def test_a_random_log_matches_applying_it_step_by_step(any_spark):
@@ -87,5 +115,9 @@ def test_a_random_log_matches_applying_it_step_by_step(any_spark):
         state[table, column, user] = verb
     log = script(texts)
     rng.shuffle(log)
-    expected = [("s", *key, "select", verb) for key, verb in state.items() if verb != "REVOKE"]
+    expected = [
+        ("s", table, column, user, "select", verb)
+        for (table, column, user), verb in state.items()
+        if {verb, state.get((table, None, user), "REVOKE")} != {"REVOKE"}
+    ]
     assert rows(replay(any_spark, *log), *SHOWN) == bag(expected)

@@ -6,6 +6,7 @@ from grantwatch.analytics.ownership import object_ownership
 from grantwatch.analytics.passwords import password_ages, password_takeovers
 from grantwatch.analytics.privileges import administrator_logins, duty_conflicts
 from grantwatch.analytics.reach import effective_server_permissions
+from grantwatch.operators import graph
 from tests.support import NOON, TICK, bag, catalog, export, history, later, member, permission, principal, rows
 
 
@@ -59,6 +60,23 @@ def test_a_conflict_needs_both_roles_in_the_same_database(spark):
     assert rows(duty_conflicts(database, [("pay", "approve")])) == bag([(1, "sales", 1, "ann", "pay", 1, "approve", 2)])
 
 
+def test_a_long_chain_of_harmless_roles_is_never_walked(spark, monkeypatch):
+    found, store_step = [], graph.materialize_measured
+
+    def counting(step, **measures):
+        stored, measured = store_step(step, **measures)
+        found.append(stored.count())
+        return stored, measured
+
+    monkeypatch.setattr(graph, "materialize_measured", counting)
+    names = ["sysadmin", "db_securityadmin", "db_ddladmin", *(f"link {number}" for number in range(200))]
+    people = [principal(-1, "ann"), *(role(number, name) for number, name in enumerate(names))]
+    links = [*(member(-1, number) for number in range(4)), *(member(number, number + 1) for number in range(3, 202))]
+    assert administrator_logins(catalog(spark, "server", people, links)).count() == 1
+    assert duty_conflicts(catalog(spark, "database", people, links)).count() == 1
+    assert found == [1, 0, 2, 0]
+
+
 def test_the_last_successful_transfer_names_the_owner(spark):
     def transfer(thing, owner, minutes, **columns):
         target = {"action_name": "TAKE OWNERSHIP", "object_name": thing, "target_server_principal_name": owner}
@@ -67,11 +85,23 @@ def test_the_last_successful_transfer_names_the_owner(spark):
     log = history(
         spark,
         *(transfer("orders", "bob", 0), transfer("ORDERS", "Ann", 1), transfer("orders", "bob", 2, succeeded=False)),
-        *(transfer("stock", "bob", 0), transfer("notes", "leaver", 0), transfer("notes", None, 1)),
+        *(transfer("stock", "bob", 0), transfer("notes", "leaver", 0), transfer("memos", "ann", 0)),
+        transfer("memos", None, 1),
+        transfer("stage", "ann", 0, class_type_desc="SCHEMA", schema_name="stage"),
+        transfer(None, None, 1, statement="/* to [ann] */ ALTER AUTHORIZATION ON SCHEMA::[Stage] TO [old user]"),
+        transfer("lines", "bob", 0, class_type_desc="TABLE", schema_name="s"),
+        transfer("lines", "ann", 1, schema_name="s", statement="ALTER AUTHORIZATION ON s.lines TO ann"),
     )
     logins = export(spark, "server_principals", [principal(1, "ann"), principal(2, "Bob", is_disabled=True)])
     assert rows(object_ownership(log, logins), "object_name", "owner", "owner_status") == bag(
-        [("orders", "ann", "enabled"), ("stock", "bob", "disabled"), ("notes", "leaver", "missing")]
+        [
+            ("orders", "ann", "enabled"),
+            ("stock", "bob", "disabled"),
+            ("notes", "leaver", "missing"),
+            ("memos", None, "unknown"),
+            ("stage", "old user", "missing"),
+            ("lines", "ann", "enabled"),
+        ]
     )
 
 
@@ -82,6 +112,8 @@ def test_a_password_is_as_old_as_its_last_change_or_its_login(spark):
         principal(3, "recreated", create_date=later(days=4)),
         principal(4, "disabled", is_disabled=True),
         principal(5, "domain", type_desc="WINDOWS_LOGIN"),
+        principal(6, "unlocked"),
+        principal(7, "unclassed"),
     ]
     log = history(
         spark,
@@ -89,10 +121,19 @@ def test_a_password_is_as_old_as_its_last_change_or_its_login(spark):
         reset("untouched", NOON, succeeded=False),
         reset("untouched", NOON, class_type_desc="USER"),
         reset("recreated", NOON),
+        reset("untouched", NOON, action_name="ALTER", statement="-- ALTER LOGIN untouched WITH PASSWORD = ''"),
+        reset("unlocked", later(days=2), action_name="UNLOCK", statement="ALTER LOGIN [x] WITH PASSWORD = '' UNLOCK"),
+        reset(None, later(days=3), class_type_desc=None, statement="ALTER LOGIN [Unclassed] WITH PASSWORD = ''"),
     )
     ages = password_ages(export(spark, "server_principals", logins), log, as_of=later(days=10))
     assert rows(ages, "name", "change_logged", "age_days") == bag(
-        [("Changed", True, 9), ("untouched", False, 100), ("recreated", False, 6)]
+        [
+            ("Changed", True, 9),
+            ("untouched", False, 100),
+            ("recreated", False, 6),
+            ("unlocked", True, 8),
+            ("unclassed", True, 7),
+        ]
     )
 
 
