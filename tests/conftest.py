@@ -78,4 +78,6 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample fleets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample fleets sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

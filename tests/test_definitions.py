@@ -4,8 +4,10 @@ The fleets are a sample, an odd one that is treated as huge, and one without any
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from grantwatch.cli import QUERIES
 from grantwatch.definitions import defined_names, definition
@@ -14,6 +16,30 @@ from tests.support import bag, run_sql, write_exports
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+_executed: ContextVar[list[DataFrame]] = ContextVar("executed")
+
+
+@pytest.fixture(scope="module")
+def recording():
+    """Notes every frame that a query collects or writes, since its last plan shows nothing of the earlier ones."""
+
+    def noting(action):
+        def noted(rows):
+            _executed.get([]).append(rows)
+            return action(rows)
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "collect", noting(DataFrame.collect))
+        patch.setattr(DataFrame, "write", property(noting(DataFrame.write.fget)))
+        yield
+
+
+def forbidden_operators(frames):
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in frames]
+    return [operator for operator in FORBIDDEN_OPERATORS if any(operator in plan for plan in plans)]
+
 
 @pytest.fixture(scope="module")
 def fleets(spark, spark_as_deployed, spark_as_if_huge, data_dir, tmp_path_factory):
@@ -25,12 +51,15 @@ def fleets(spark, spark_as_deployed, spark_as_if_huge, data_dir, tmp_path_factor
 
 
 @pytest.fixture(scope="module")
-def answers(request, fleets):
+def answers(request, fleets, recording):
     """Starts the selected queries a few at a time, since on such small data each mostly waits."""
 
     def answer(name, fleet):
+        _executed.set(frames := [])
         result = QUERIES[name](*fleets[fleet])
-        return result, result.collect()
+        records = result.collect()
+        assert forbidden_operators(frames) == []
+        return result, records
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
@@ -40,17 +69,13 @@ def answers(request, fleets):
 
 @pytest.mark.parametrize("fleet", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
-def test_query_returns_what_its_definition_says(answers, fleets, capsys, name, fleet):
+def test_query_returns_what_its_definition_says(answers, fleets, name, fleet):
     result, records = answers[name, fleet].result()
     columns, expected = run_sql(fleets[fleet][1], definition(name))
     assert result.columns == columns
     assert bag(records) == bag(expected)
     assert expected or fleet != "odd", "the odd fleet should give every query something to find"
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
-
 
 @pytest.mark.parametrize("fleet", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in defined_names()])
