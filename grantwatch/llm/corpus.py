@@ -11,7 +11,7 @@ from grantwatch.operators.joins import Dimension, salted_join
 from grantwatch.workspace import materialize, materialize_measured
 
 _NULL_ID = 2**63 - 1
-_DIGEST = "unhex(md5(text))"
+_DIGEST = "unhex(left(sha2(text, 256), 32))"
 
 
 class Corpus:

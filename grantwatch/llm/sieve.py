@@ -55,7 +55,9 @@ def _roles(sorted_keys: np.ndarray) -> np.ndarray:
 
 def _deal(records: np.ndarray, buckets: int) -> pa.RecordBatch:
     by_key = np.argsort(records["key"])
-    records["role"][by_key] = _roles(records["key"][by_key])
+    groups = np.flatnonzero(run_starts(records["key"][by_key]))
+    records["role"] = _FURTHER
+    records["role"][np.minimum.reduceat(by_key, groups)] = _roles(records["key"][by_key])[groups]
     detours = np.where(records["role"] == _FURTHER, records["doc"] + np.arange(len(records)), 0)
     routes = (rehash(records["key"].astype(np.uint64), detours) % buckets).astype(np.int32)
     by_route = np.argsort(routes, kind="stable")
@@ -83,7 +85,7 @@ def shared_records(
     """The records that ``produce`` makes of chunks of ``texts``, without those whose ``key`` no other record has.
 
     ``fields`` are the names and SQL types of the columns besides ``key`` and ``doc``. ``expected`` is a rough number of
-    records, from which only the number of buckets follows.
+    records, from which only the number of buckets follows. The columns of ``texts`` besides ``text`` identify a row.
     """
     fields = {"key": "bigint", "doc": "bigint"} | fields
     layout = np.dtype([*((name, _NUMPY_TYPES[kind]) for name, kind in fields.items()), ("role", "u1")])
@@ -98,5 +100,7 @@ def shared_records(
         for records in _sift(_gathered(parcels), layout):
             yield pa.record_batch({name: np.ascontiguousarray(records[name]) for name in fields})
 
-    dealt = texts.mapInArrow(deal_records, "bucket int, records binary")
+    # Routes depend on which records share a batch, so a task that is done again must see its rows in the same order.
+    in_order = texts.sortWithinPartitions(*(name for name in texts.columns if name != "text"))
+    dealt = in_order.mapInArrow(deal_records, "bucket int, records binary")
     return dealt.groupBy("bucket").applyInArrow(sift_bucket, ", ".join(map(" ".join, fields.items())))

@@ -112,7 +112,7 @@ class _RunWriter:
 
     def add(self, doc: int, offset: int, text: bytes, suffixes: np.ndarray) -> None:
         """Add the suffixes of one piece. The segments of a crowded key have no bucket yet."""
-        for key, first, lead, windows, crowded in suffixes.tolist():
+        for key, first, lead, windows, crowded in suffixes[np.argsort(suffixes[:, 1])].tolist():
             segment = text[first - offset : first - offset + windows + self._min_bytes - 1]
             places = self._segments[None if crowded else key % self._buckets, lead, segment]
             self.size += windows if crowded and not places else 1
@@ -225,7 +225,9 @@ def _repeats(corpus: Corpus, min_bytes: int, bucket_suffixes: int) -> DataFrame:
         .agg(F.collect_list(suffix).alias("suffixes"))
     )
     pieces = _pieces(corpus.texts_of(candidates), min_bytes).join(by_piece.hint("merge"), ["doc", "offset"])
-    runs = pieces.mapInArrow(lambda batches: _sorted_runs(batches, min_bytes, buckets), _RUNS)
+    # The order decides which of equal segments is sent on, and must be the same if a task is done again.
+    in_order = pieces.sortWithinPartitions("doc", "offset")
+    runs = in_order.mapInArrow(lambda batches: _sorted_runs(batches, min_bytes, buckets), _RUNS)
 
     def merge_bucket(table: pa.Table) -> pa.Table:
         return _repeats_in_bucket(table, min_bytes)
