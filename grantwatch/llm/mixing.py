@@ -18,6 +18,7 @@ from grantwatch.workspace import materialize, materialize_measured
 Weighting = Callable[[DataFrame], DataFrame]
 
 _DRAW_BITS = 53
+_SOURCE = ("unnamed", "source")
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
@@ -55,6 +56,21 @@ def source_targets(sources: DataFrame, share: float, max_repeats: float) -> Data
     return sources.withColumns({"target": target, "rate": F.zeroifnull(F.try_divide(target, "source_size"))})
 
 
+def _copies(trial: Column) -> Column:
+    """How often a row is emitted at its ``rate``, under one seed for the draw."""
+    draw = F.shiftrightunsigned(F.xxhash64("lot", trial), 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    return (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+
+
+def _with_nearest_trial(targets: DataFrame, sizes: DataFrame, trials: int) -> DataFrame:
+    """Add the ``trial`` whose draws bring each source nearest to its target."""
+    rates = Dimension(targets, _SOURCE)
+    taken = F.array([F.sum(F.col("size") * _copies(F.lit(trial))) for trial in range(trials)])
+    outcomes = rates.join_to(sizes).groupBy(*targets.columns).agg(taken.alias("taken"))
+    misses = F.transform("taken", lambda total, trial: F.struct(F.abs(total - F.col("target")), trial.alias("trial")))
+    return outcomes.withColumn("trial", F.array_min(misses)["trial"]).drop("taken")
+
+
 def plan_mix(
     docs: DataFrame,
     weighting: Weighting,
@@ -62,28 +78,32 @@ def plan_mix(
     max_repeats: int = 3,
     size: Column | None = None,
     seed: int = 0,
+    trials: int = 16,
 ) -> DataFrame:
     """Add each row's ``size``, its source's ``source_size``, ``target`` and ``rate``, and its number of ``copies``.
 
     ``size`` defaults to the words of the text; pass a token count to mix by tokens. A null size is 0. Null is a source
-    of its own. A source without size or without weight gets no copies. The draw for the further copy depends only on
-    ``seed``, ``doc_id`` and the text, so reruns and retried tasks agree. Repeated rows each count, and draw alike.
+    of its own. A source without size or without weight gets no copies. Repeated rows each count, and draw alike.
+
+    The draw for the further copy is a hash of ``seed``, ``doc_id`` and the text, so reruns and retried tasks agree. A
+    few long documents can throw a small source far off its target, so each source takes the best of ``trials`` seeds.
     """
     sized = pack(
         docs,
         source=F.col("source").cast("string"),
         size=F.zeroifnull(word_count() if size is None else size).cast("bigint"),
-        draw=F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS) / 2**_DRAW_BITS,
+        lot=F.xxhash64(F.lit(seed), "doc_id", "text"),
     )
-    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sizes = materialize(sized.drop("row"))
+    sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     # A null source needs a key that joins.
-    keys = {"unnamed": F.isnull("source"), "source": F.coalesce("source", F.lit(""))}
-    rates = Dimension(source_targets(weighting(sources), share, max_repeats).withColumns(keys), list(keys))
-    copies = F.floor("rate") + (F.col("draw") < F.col("rate") - F.floor("rate")).cast("int")
+    keys = dict(zip(_SOURCE, (F.isnull("source"), F.coalesce("source", F.lit("")))))
+    targets = source_targets(weighting(sources), share, max_repeats).withColumns(keys)
+    rates = Dimension(_with_nearest_trial(targets, sizes.withColumns(keys), trials), _SOURCE)
     return unpack(
         rates.join_to(sized.withColumns(keys)),
         **{name: F.col(name) for name in ("size", "source_size", "target", "rate")},
-        copies=copies.cast("int"),
+        copies=_copies(F.col("trial")),
     )
 
 
