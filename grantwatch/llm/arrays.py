@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads small numbers evenly.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-TALLY_BITS = 48
+_TALLY_BITS = 48
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -132,14 +132,30 @@ class Ragged:
         return Ragged(np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], sizes), offsets)
 
 
+def _by_row(keys: np.ndarray, rows: int) -> Ragged:
+    starts = np.searchsorted(keys, np.arange(rows, dtype=np.uint64) << _TALLY_BITS)
+    return Ragged(keys & (2**_TALLY_BITS - 1), np.append(starts, len(keys)))
+
+
 def tally(owners: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[Ragged, np.ndarray]:
     """The distinct hashes of each of up to 2^16 rows, cut to 48 bits and in order, and how often each occurs."""
-    keys = (owners.astype(np.uint64) << TALLY_BITS) | (hashes >> (64 - TALLY_BITS))
+    keys = (owners.astype(np.uint64) << _TALLY_BITS) | (hashes >> (64 - _TALLY_BITS))
     keys.sort()
     firsts = np.flatnonzero(run_starts(keys))
-    distinct = keys[firsts]
-    offsets = np.append(np.searchsorted(distinct, np.arange(rows, dtype=np.uint64) << TALLY_BITS), len(distinct))
-    return Ragged(distinct & (2**TALLY_BITS - 1), offsets), np.diff(firsts, append=len(keys))
+    return _by_row(keys[firsts], rows), np.diff(firsts, append=len(keys))
+
+
+def tally_keys(hashes: Ragged) -> np.ndarray:
+    """The hashes of a tally with their row in the leading bits, which makes them distinct and sorted."""
+    return (hashes.owners.astype(np.uint64) << _TALLY_BITS) | hashes.values
+
+
+def add_tallies(first: tuple[Ragged, np.ndarray], second: tuple[Ragged, np.ndarray]) -> tuple[Ragged, np.ndarray]:
+    """Two results of :func:`tally` for the same rows as one."""
+    keys = np.concatenate([tally_keys(first[0]), tally_keys(second[0])])
+    distinct, places = np.unique(keys, return_inverse=True)
+    counts = np.bincount(places, np.concatenate((first[1], second[1]))).astype(np.int64)
+    return _by_row(distinct, len(first[0])), counts
 
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:

@@ -6,6 +6,7 @@ language in whose profile its own n-grams are least out of place.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.llm.arrays import GOLDEN, Ragged, expand, offsets_of, run_starts, scramble, struct_array, tally
+from grantwatch.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    add_tallies,
+    expand,
+    offsets_of,
+    run_starts,
+    scramble,
+    struct_array,
+    tally,
+)
 from grantwatch.llm.frames import by_chunk, chunks, whole_text, with_fields
 from grantwatch.llm.texts import code_points
 from grantwatch.operators.ordering import top_rows
@@ -21,27 +32,37 @@ from grantwatch.operators.ordering import top_rows
 UNDETERMINED = "und"
 
 _CHUNK_BYTES = 2**17
+_BLOCK_POINTS = 2**18
 _HELD_COUNTS = 2**19
 _MOST_LANGUAGES = 2000
 
 
+def _grams(points: np.ndarray, owners: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and the hash of each n-gram that starts at one of the first ``len(owners)`` characters."""
+    letters = np.strings.isalpha(points.view("U1"))
+    symbols = scramble(np.where(letters, points, ord(" ")).astype(np.uint64))
+    grams, unbroken, found = symbols, letters, []
+    for length in range(1, longest + 1):
+        starts = np.flatnonzero(unbroken[: len(owners)])
+        found.append((owners[starts], grams[starts]))
+        grams = grams[:-1] * GOLDEN + symbols[length:]
+        unbroken = letters[:-1] | letters[1:] if length == 1 else unbroken[:-1] & letters[length - 1 : -1]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _count_grams(texts: pa.Array, groups: np.ndarray, longest: int) -> tuple[Ragged, np.ndarray]:
-    """The hashed n-grams of each group of texts, with their counts.
+    """The hashed n-grams of each group of texts, with their counts. A long text is counted block by block.
 
     Words are runs of letters in lower case, with a blank at either end. An n-gram never spans two words.
     """
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
-    points = code_points(Ragged.from_bytes(padded).values)
-    letters = np.strings.isalpha(points.view("U1"))
-    symbols = scramble(np.where(letters, points, ord(" ")).astype(np.uint64))
+    points, rows = code_points(Ragged.from_bytes(padded).values), int(groups.max()) + 1
     owners = np.repeat(groups.astype(np.uint16), pc.utf8_length(padded).to_numpy())
-    found = [(owners[letters], symbols[letters])]
-    grams, unbroken = symbols, letters[:-1] | letters[1:]
-    for extra in range(1, longest):
-        grams = grams[:-1] * GOLDEN + symbols[extra:]
-        found.append((owners[: len(grams)][unbroken], grams[unbroken]))
-        unbroken = unbroken[:-1] & letters[extra:-1]
-    return tally(*map(np.concatenate, zip(*found)), int(groups.max()) + 1)
+    blocks = (
+        _grams(points[start : start + _BLOCK_POINTS + longest], owners[start : start + _BLOCK_POINTS], longest)
+        for start in range(0, len(points), _BLOCK_POINTS)
+    )
+    return reduce(add_tallies, (tally(*block, rows) for block in blocks))
 
 
 def text_profiles(texts: pa.Array, longest: int, size: int) -> Ragged:

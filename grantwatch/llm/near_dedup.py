@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantwatch.llm.arrays import TALLY_BITS, Ragged, tally
+from grantwatch.llm.arrays import Ragged, tally, tally_keys
 from grantwatch.llm.corpus import Corpus
 from grantwatch.llm.darts import band_keys, signatures
 from grantwatch.llm.frames import by_chunk, unpack, whole_text
@@ -50,7 +50,7 @@ def weighted_shingles(texts: pa.Array, shingle_words: int) -> tuple[Ragged, np.n
 def similarities(left: pa.Array, right: pa.Array, shingle_words: int) -> np.ndarray:
     """The weighted Jaccard similarity of each two texts: the smaller counts over the larger ones."""
     (ours, our_counts), (theirs, their_counts) = (weighted_shingles(texts, shingle_words) for texts in (left, right))
-    our_keys, their_keys = ((side.owners.astype(np.uint64) << TALLY_BITS) | side.values for side in (ours, theirs))
+    our_keys, their_keys = tally_keys(ours), tally_keys(theirs)
     slots = np.searchsorted(their_keys, our_keys)
     opposite = np.where(np.append(their_keys, np.uint64(0))[slots] == our_keys, np.append(their_counts, 0)[slots], 0)
     overlap = ours.sums(np.minimum(our_counts, opposite))
