@@ -39,6 +39,9 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     rows_per_task = limit(facts.sparkSession, HOT_KEY_ROWS)
     probes_per_task = min(rows_per_task, _PROBES_PER_TASK)
     probes = facts.select(*keys).dropna().sample(probes_per_task / rows_per_task, seed=0)
+    probes, measured = materialize_measured(probes, count=F.count("*"))
+    if measured["count"] <= probes_per_task:
+        return None
     sizes = probes.groupBy(*keys).agg(F.expr(f"CAST(ceil(count(*) / {probes_per_task}) AS INT) AS _salts"))
     hot = Dimension(sizes.where("_salts > 1"), keys)
     return hot.for_join() if hot.size_bytes else None
