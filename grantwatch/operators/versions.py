@@ -17,15 +17,17 @@ def consecutive_pairs(versions: Iterable[int]) -> dict[int, int]:
     return {version: version - 1 for version in versions if version > 1}
 
 
-def versions_holding(keys: Sequence[Column], version: str, null_safe: bool = True) -> Column:
+def versions_holding(rows: DataFrame, keys: Sequence[Column], version: str, null_safe: bool = True) -> Column:
     """The versions that have a row with this row's keys. Unless ``null_safe``, a null key matches nothing.
 
-    The keys all but identify a row within a version, so a window holds about one row per version.
+    The keys all but identify a row within a version, so a window holds about one row per version. Rows that can match
+    nothing are kept apart by their other values.
     """
-    versions = F.collect_set(version).over(Window.partitionBy(*keys))
     if null_safe:
-        return versions
-    return F.when(reduce(and_, (key.isNotNull() for key in keys)), versions).otherwise(F.array())
+        return F.collect_set(version).over(Window.partitionBy(*keys))
+    filled = reduce(and_, (key.isNotNull() for key in keys))
+    window = Window.partitionBy(*keys, F.when(~filled, F.hash(*rows.columns)))
+    return F.when(filled, F.collect_set(version).over(window)).otherwise(F.array())
 
 
 def _look_up(mapping: Mapping[int, int], key: str) -> Column:
@@ -54,7 +56,7 @@ def diff_versions(
     ``pairs`` maps each newer version to the older one that it is compared with. Two columns are added:
     ``run_id``, the newer version, and ``permission_change``, GRANT for a row of the newer side, else REVOKE.
     """
-    return _unmatched(rows.withColumn("_versions", versions_holding(keys, version, null_safe)), version, pairs)
+    return _unmatched(rows.withColumn("_versions", versions_holding(rows, keys, version, null_safe)), version, pairs)
 
 
 def _collapse_versions(rows: DataFrame, version: str) -> DataFrame:
@@ -73,7 +75,7 @@ def diff_series(
 ) -> DataFrame:
     """:func:`diff_versions` for many versions, in which most rows recur. Each distinct row is compared only once."""
     distinct = _collapse_versions(rows, version).withColumnRenamed("_versions", "_own")
-    matched = distinct.withColumn("_versions", F.flatten(versions_holding(keys, "_own", null_safe)))
+    matched = distinct.withColumn("_versions", F.flatten(versions_holding(distinct, keys, "_own", null_safe)))
     return _unmatched(matched.withColumn(version, F.explode("_own")).drop("_own"), version, pairs)
 
 

@@ -55,5 +55,5 @@ def run_change_log(
 def unchanged_grants(snapshots: DataFrame, level: Level, run_id: int, null_safe: bool = False) -> DataFrame:
     """The rows of a run's snapshot and the one before that have a match in the other."""
     pair = snapshots.where(f"id_snap IN ({run_id - 1}, {run_id})")
-    holding = versions_holding(comparison_keys(pair, *level.match_on), "id_snap", null_safe)
+    holding = versions_holding(pair, comparison_keys(pair, *level.match_on), "id_snap", null_safe)
     return pair.withColumn("_sides", F.size(holding)).where("_sides = 2").drop("_sides")
