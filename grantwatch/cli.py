@@ -139,9 +139,10 @@ def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the files that land in a folder."""
     job, table, decodes = STREAMS[options.job]
-    exports = Exports(spark, options.exports)
-    rules = {"lookups": exports.lookups(), "schedule": exports.schedule} if decodes else {}
-    writer = job(read_feed(spark, options.landing, table, options.format), store=Store(spark, options.store), **rules)
+    exports, store, rules = Exports(spark, options.exports), Store(spark, options.store), {}
+    if decodes:
+        rules = {"lookups": ExceptionList(store).applied_to(exports.lookups()), "schedule": exports.schedule}
+    writer = job(read_feed(spark, options.landing, table, options.format), store=store, **rules)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
