@@ -40,7 +40,7 @@ def revocation_examples(snapshots: DataFrame) -> DataFrame:
     tracked = materialize(
         snapshots.withColumns(
             {
-                "_grant_snaps": versions_holding(grant, "id_snap"),
+                "_grant_snaps": versions_holding(snapshots, grant, "id_snap"),
                 "_database": fold("database_name"),
                 "_principal": fold("principal_name"),
             }
