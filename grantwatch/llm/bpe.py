@@ -25,7 +25,7 @@ _MOST_TOKENS = 2**20
 # Fills the rows of a matrix, and is also the rank of two tokens that do not merge.
 _NOTHING = _MOST_TOKENS
 _WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 
 
 class PairRanks:
@@ -170,19 +170,21 @@ class Vocabulary:
         return pc.if_else(whole, Ragged(spelled.values, spelled.offsets[ids.offsets]).to_bytes(), None)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, and_decode: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. Special tokens are ordinary text, and a null or empty text has no tokens.
 
     The ids are an array, or with ``packed`` the little-endian 32-bit integers that training loaders map into memory.
-    Of pairs with the same rank, the leftmost merges first.
+    Of pairs with the same rank, the leftmost merges first. ``and_decode`` also adds what :func:`decode` would, without
+    a second Python worker for each task.
     """
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         ids = vocabulary.encode(texts)
-        return struct_array(token_ids=ids.to_bytes() if packed else ids.to_lists(), n_tokens=ids.sizes)
+        decoded = {"decoded": vocabulary.decode(ids)} if and_decode else {}
+        return struct_array(token_ids=ids.to_bytes() if packed else ids.to_lists(), n_tokens=ids.sizes, **decoded)
 
-    result_type = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return with_fields(docs, by_chunk(encode_texts, result_type, whole_text(), chunk_bytes=_CHUNK_BYTES))
+    fields = [f"token_ids {'binary' if packed else 'array<int>'}", "n_tokens bigint", *["decoded binary"] * and_decode]
+    return with_fields(docs, by_chunk(encode_texts, ", ".join(fields), whole_text(), chunk_bytes=_CHUNK_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

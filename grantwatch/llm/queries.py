@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantwatch.llm import bpe
+from grantwatch.llm.frames import use_small_batches
 from grantwatch.llm.languages import fit_profiles, identify_languages
 from grantwatch.llm.mixing import plan_mix, repeating_weights
 from grantwatch.llm.near_dedup import near_duplicate_classes
@@ -24,7 +25,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus."""
+    """One table of a corpus, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -44,9 +46,8 @@ def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every text: the number of tokens, and digests of the ids and of what they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    encoded = bpe.encode(read_table(spark, folder, "documents"), default_vocabulary(), packed=True, and_decode=True)
+    return encoded.selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
