@@ -54,8 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``. ``round_trip`` says that they decode to it again."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(_shielded(docs, "text"), vocabulary), vocabulary)
+    decoded = bpe.encode(_shielded(docs, "text"), default_vocabulary(), and_decode=True)
     round_trip = F.col("decoded") == whole_text().cast("binary")
     return unpack(decoded, token_ids=F.col("token_ids"), n_tokens=F.col("n_tokens"), round_trip=round_trip).drop("text")
 
