@@ -34,7 +34,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     """Every key with too many rows for one task, with the number of ``_salts`` that it needs. None if there is none.
 
-    The sizes are estimates. They decide only which task joins a row, never whether it is joined.
+    The sizes are estimates. They decide only which task joins a row, never whether it is joined. The table is
+    broadcast, as it has at most one row for each task's worth of facts.
     """
     rows_per_task = limit(facts.sparkSession, HOT_KEY_ROWS)
     probes_per_task = min(rows_per_task, _PROBES_PER_TASK)
@@ -43,8 +44,8 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     if measured["count"] <= probes_per_task:
         return None
     sizes = probes.groupBy(*keys).agg(F.expr(f"CAST(ceil(count(*) / {probes_per_task}) AS INT) AS _salts"))
-    hot = Dimension(sizes.where("_salts > 1"), keys)
-    return hot.for_join() if hot.size_bytes else None
+    hot, measured = materialize_measured(sizes.where("_salts > 1"), count=F.count("*"))
+    return F.broadcast(hot) if measured["count"] else None
 
 
 def salted_join(
@@ -96,10 +97,6 @@ class Dimension:
         self.rows, measured = materialize_measured(rows, size_bytes=size_in_memory(rows))
         self.size_bytes = measured["size_bytes"] or 0
 
-    def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough."""
-        return F.broadcast(self.rows) if can_broadcast(self.rows.sparkSession, self.size_bytes) else self.rows
-
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined with this table: by broadcast if it is small enough, else by a salted shuffle."""
         if can_broadcast(facts.sparkSession, self.size_bytes):
