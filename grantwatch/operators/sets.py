@@ -14,7 +14,7 @@ from grantwatch.workspace import materialize, materialize_measured
 
 _MIN_HASHES = 256
 _MISS_PROBABILITY = 1e-4
-_BLOCK_SETS = 1000
+_BLOCK_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -68,11 +68,17 @@ def _one_element_apart(elements: DataFrame, below: int) -> DataFrame:
 
 
 def _signatures(elements: DataFrame) -> DataFrame:
-    """Each set's min-hashes. They are taken over one row per element and hash, which a task reduces as it goes."""
-    hashed = elements.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_MIN_HASHES))))
-    least = hashed.groupBy("set_id.high", "set_id.low", "size", "seed").agg(F.expr("min(xxhash64(seed, element)) least"))
-    signature = F.expr("sort_array(collect_list(struct(seed, least))).least AS signature")
-    return least.groupBy(F.struct("high", "low").alias("set_id"), "size").agg(signature)
+    """Each set's min-hashes, taken over blocks of its elements and then over the blocks."""
+    block = F.expr(f"pmod(element.high, ceil(size / {_BLOCK_ROWS}))")
+    of_block = f"transform(sequence(1, {_MIN_HASHES}), seed -> array_min(transform(lows, low -> xxhash64(seed, low))))"
+    of_set = "reduce(parts, parts[0], (ours, theirs) -> zip_with(ours, theirs, (a, b) -> least(a, b)))"
+    return (
+        elements.groupBy("set_id", "size", block)
+        .agg(F.collect_list("element.low").alias("lows"))
+        .groupBy("set_id", "size")
+        .agg(F.collect_list(F.expr(of_block)).alias("parts"))
+        .selectExpr("set_id", "size", f"{of_set} AS signature")
+    )
 
 
 def _bands(sets: int, threshold: Fraction) -> Column:
@@ -80,7 +86,8 @@ def _bands(sets: int, threshold: Fraction) -> Column:
     width = min(ceil((1 + log(sets + 1) / 5) / -log(threshold)), _MIN_HASHES // 4)
     count = ceil(log(_MISS_PROBABILITY) / log(1 - threshold**width))
     random = Random(0)
-    return F.from_json(F.lit(str([random.sample(range(_MIN_HASHES), width) for _ in range(count)])), "array<array<int>>")
+    choices = [random.sample(range(_MIN_HASHES), width) for _ in range(count)]
+    return F.from_json(F.lit(str(choices)), "array<array<int>>")
 
 
 def candidate_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
@@ -96,7 +103,7 @@ def candidate_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
     buckets = F.explode(F.transform(_bands(measured["sets"], threshold), bucket_of))
     members = materialize(signatures.select("set_id", "size", buckets.alias("bucket")))
     sizes = members.groupBy("bucket").count().where("count > 1")
-    blocks = sizes.selectExpr("bucket", f"ceil(count / {_BLOCK_SETS}) AS blocks")
+    blocks = sizes.selectExpr("bucket", f"ceil(count / {_BLOCK_ROWS}) AS blocks")
     members = materialize(join_dimension(members, blocks, ["bucket"]))
     placed = members.selectExpr("bucket", "pmod(hash(set_id), blocks) AS block", "set_id AS set_a", "size AS size_a")
     visiting = members.selectExpr("bucket", "explode(sequence(0, blocks - 1)) block", "set_id set_b", "size size_b")
