@@ -35,7 +35,9 @@ def outages(switches: DataFrame, schedule: Schedule = WEEKLY) -> DataFrame:
     )
 
 
-def changes_during(periods: DataFrame, server: DataFrame, database: DataFrame, schedule: Schedule = WEEKLY) -> DataFrame:
+def changes_during(
+    periods: DataFrame, server: DataFrame, database: DataFrame, schedule: Schedule = WEEKLY
+) -> DataFrame:
     """Each outage with every change that was found by a run whose period it overlaps, or once with none."""
 
     def overlaps(run_id: Column) -> Column:

@@ -85,10 +85,8 @@ def escalation_paths(server: Catalog, states: DataFrame) -> DataFrame:
     )
     rights = grants.where((permission == "impersonate") & (fold("class_desc") == "server_principal"))
     rights = rights.select(*scope, "source", fold("object_name").alias("name")).distinct()
-    steps = union_all(
-        memberships(server).withColumn("paid", F.lit(False)),
-        join_dimension(with_principal(rights, server, "source"), named, [*scope, "name"]).withColumn("paid", F.lit(True)),
-    )
+    switches = join_dimension(with_principal(rights, server, "source"), named, [*scope, "name"])
+    steps = union_all(memberships(server).withColumn("paid", F.lit(False)), switches.withColumn("paid", F.lit(True)))
     routes = cheapest_routes(steps, administrators, scope).where("cost > 0")
     logins = with_principal(routes, server, "source", "name", "type_desc").where("type_desc <> 'SERVER_ROLE'")
     return logins.selectExpr(

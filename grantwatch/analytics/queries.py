@@ -246,7 +246,7 @@ def object_permission_replay(spark: SparkSession, exports_dir: str) -> DataFrame
 
 
 def object_permission_reconciliation(spark: SparkSession, exports_dir: str) -> DataFrame:
-    """Replayed permissions that the latest catalog lacks or has in another state, and those that no command explains."""
+    """Replayed permissions that the latest catalog lacks or has otherwise, and those that no command explains."""
     fleet = Fleet(spark, exports_dir)
     states = fleet.table("database_permission_states")
     captures = captures_in(states) or [0]
@@ -256,7 +256,7 @@ def object_permission_reconciliation(spark: SparkSession, exports_dir: str) -> D
 
 
 def overridden_grants(spark: SparkSession, exports_dir: str) -> DataFrame:
-    """Database grants without effect, because a deny reaches the principal directly, by a role or from a wider scope."""
+    """Database grants without effect, because the principal also holds a deny on the same or a wider scope."""
     fleet = Fleet(spark, exports_dir)
     states = at_captures(fleet.table("database_permission_states"), fleet.last_database_capture)
     return denials.overridden_grants(fleet.database_catalog().at(fleet.last_database_capture), states)

@@ -12,7 +12,9 @@ from grantwatch.sources.exports import Catalog, at_captures
 _NAMES = ("database_name", "schema_name", "object_name", "column_name", "grantee", "permission_name")
 
 
-def reconcile_permissions(replayed: DataFrame, database: Catalog, states: DataFrame, first: int, last: int) -> DataFrame:
+def reconcile_permissions(
+    replayed: DataFrame, database: Catalog, states: DataFrame, first: int, last: int
+) -> DataFrame:
     """The schema, object and column permissions on which a replay up to capture ``last`` and that capture disagree.
 
     The ``finding`` is ``missing`` if only the log has the permission, as after a rollback; ``other_state`` if the

@@ -44,7 +44,9 @@ def _file_of_each_row(events: DataFrame) -> Column | None:
         return None
 
 
-def _unsettled_events(transaction: Transaction, events: DataFrame, lookups: Lookups, job: str, capture: int) -> DataFrame:
+def _unsettled_events(
+    transaction: Transaction, events: DataFrame, lookups: Lookups, job: str, capture: int
+) -> DataFrame:
     """The events up to a capture that a job has yet to look at.
 
     What it saw last time is settled, unless the rules have changed since. So of the earlier captures it reads only the

@@ -41,7 +41,7 @@ def _lines(rows: DataFrame, section: Section, run_id: str, position: str) -> Dat
 def report_chunks(
     server: DataFrame, database: DataFrame, detail: DataFrame, summary: DataFrame, chunk_rows: int = _CHUNK_ROWS
 ) -> DataFrame:
-    """The rendered rows of each report, joined ``chunk_rows`` at a time. ``section`` and ``position`` give the order."""
+    """The rendered rows of each report, joined ``chunk_rows`` at a time, by ``section`` and ``position``."""
     lines = union_all(
         _lines(server, SERVER_SECTION, "run_id", "-id"),
         _lines(database, DATABASE_SECTION, "run_id", "-id"),
@@ -69,7 +69,8 @@ def _piece(section: Column | int, position: Column | int, html: Column | str) ->
 def body_pieces(chunks: DataFrame) -> DataFrame:
     """The chunks and the markup around them. In order of ``section`` and ``position`` they make each document."""
     section = F.col("section")
-    tables = chunks.groupBy(*REPORT, "section", "caption").agg(F.expr("min(position) low"), F.expr("max(position) high"))
+    ends = F.min("position").alias("low"), F.max("position").alias("high")
+    tables = chunks.groupBy(*REPORT, "section", "caption").agg(*ends)
     headings = F.get(F.lit([layout.header_html() for layout in SECTIONS]), section)
     around_table = F.array(
         _piece(section, F.col("low") - 1, F.concat(F.lit("<table>"), element("caption", "caption"), headings)),

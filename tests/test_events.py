@@ -8,7 +8,13 @@ from grantwatch.analytics.exception_list import exception_candidates, exception_
 from grantwatch.analytics.quality import ingest_funnel
 from grantwatch.cli import main
 from grantwatch.functions.times import Schedule
-from grantwatch.jobs.events import backfill_late_events, exceptions_by_run, history_of_weeks, poll_events, rebuild_history
+from grantwatch.jobs.events import (
+    backfill_late_events,
+    exceptions_by_run,
+    history_of_weeks,
+    poll_events,
+    rebuild_history,
+)
 from grantwatch.plans.events import EARLIEST_MARK, ingest_events, polled_history
 from grantwatch.sources.exports import Exports
 from grantwatch.tables import AUDIT_HISTORY, EVENT_HISTORY
@@ -129,11 +135,12 @@ def test_a_backfill_reads_only_the_runs_and_times_of_its_weeks(spark, store, tmp
     assert values(history, "statement") == ["run 2"]
     history.explain("formatted")
     plan = capsys.readouterr().out
-    assert re.search(r"PartitionFilters: .*id_snap#\d+ = 2", plan) and "GreaterThanOrEqual(event_time,2024-03-14" in plan
+    assert re.search(r"PartitionFilters: .*id_snap#\d+ = 2", plan)
+    assert "GreaterThanOrEqual(event_time,2024-03-14" in plan
 
 
 def test_an_edit_of_the_stored_list_takes_effect_in_the_next_run_and_reuses_no_id(spark, store, tmp_path):
-    log = [at(capture, 2 * capture + n, text) for capture in (1, 2) for n, text in enumerate(("old chore", "new chore"))]
+    log = [at(1, 0, "old chore"), at(1, 1, "new chore"), at(2, 2, "old chore"), at(2, 3, "new chore")]
     listed = [{"id": 7, "session_server_principal_name": "cy", "statement": "old chore"}]
     exports = write_exports(tmp_path / "exports", audit_events=log, audit_exceptions=listed)
     for edits in ([], ["--remove", "7", "--add", "CY", "New chore"]):

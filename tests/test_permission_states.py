@@ -76,7 +76,7 @@ def test_an_escalation_takes_the_fewest_impersonations_and_then_the_lowest_targe
 
 def test_an_outage_runs_from_the_first_off_to_the_next_on(any_spark):
     def switch(hours, new_state, login="cy", **columns):
-        return {"event_time": later(hours=hours), "new_state": new_state, "session_server_principal_name": login} | columns
+        return dict(event_time=later(hours=hours), new_state=new_state, session_server_principal_name=login, **columns)
 
     switches = [
         *(switch(0, "ON"), switch(1, "OFF", succeeded=False), switch(1, "off"), switch(2, "OFF", None)),

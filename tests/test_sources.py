@@ -124,8 +124,8 @@ def test_a_half_copied_parquet_file_is_quarantined_by_name_and_read_once_it_is_w
 
 def test_only_new_and_changed_files_are_parsed_again(store, tmp_path):
     def imported(**files):
-        for name, statements in files.items():
-            write_table(tmp_path / f"audit_{name}.parquet", "audit_events", [{"statement": text} for text in statements])
+        for name, texts in files.items():
+            write_table(tmp_path / f"audit_{name}.parquet", "audit_events", [{"statement": text} for text in texts])
         return values(import_audit_files(store, str(tmp_path / "audit_*")), "statement")
 
     assert imported() == []
