@@ -111,8 +111,8 @@ def _linked_windows(corpus: Corpus, search: PassageSearch) -> DataFrame:
     window = F.struct("doc", "first", "starts")
     earliest = shared.groupBy("key").agg(F.min(window).alias("earliest"))
     links = salted_join(shared, earliest, ["key"], spread_by=["doc"]).where(window != F.col("earliest"))
-    link = F.expr("struct(first, starts, earliest.doc AS source, earliest.first AS at, earliest.starts AS span) AS link")
-    by_doc = links.select("doc", link).repartition("doc").groupBy("doc")
+    link = F.expr("struct(first, starts, earliest.doc AS source, earliest.first AS at, earliest.starts AS span)")
+    by_doc = links.select("doc", link.alias("link")).repartition("doc").groupBy("doc")
     return by_doc.agg(F.collect_list("link").alias("windows")).where(F.size("windows") >= search.min_agreeing)
 
 

@@ -89,7 +89,7 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability that the text is of good quality. A null or empty text is scored like any other."""
+    """Add ``score``, the probability that the text is good. A null or empty text is scored like any other."""
     machine = model.machine
 
     def score_texts(texts: pa.Array, metadata: pa.Array) -> pa.Array:

@@ -119,7 +119,7 @@ class _RunWriter:
             places.append((doc, first))
 
     def _split_crowded(self) -> Iterator[tuple[int, int, int]]:
-        """Turn crowded segments into single windows, whose buckets follow from all their bytes. Yields their repeats."""
+        """Turn crowded segments into single windows, routed by all their bytes. Yields the repeats among them."""
         for name in [name for name in self._segments if name[0] is None]:
             segment, places = name[2], self._segments.pop(name)
             yield from _spans_if_repeated(segment, places)
@@ -214,8 +214,8 @@ def _repeats(corpus: Corpus, min_bytes: int, bucket_suffixes: int) -> DataFrame:
     )
     candidates, measured = materialize_measured(candidates, n=F.count("*"))
     buckets = bucket_count(candidates.sparkSession, measured["n"], bucket_suffixes)
-    crowded = candidates.groupBy("key").count().where(F.col("count") > bucket_suffixes).selectExpr("key", "1 AS crowded")
-    suffix = F.struct("key", "first", "lead", "windows", F.zeroifnull("crowded"))
+    crowded = candidates.groupBy("key").count().where(F.col("count") > bucket_suffixes)
+    suffix = F.struct("key", "first", "lead", "windows", F.isnotnull("count").cast("int").alias("crowded"))
     by_piece = (
         Dimension(crowded, ["key"])
         .join_to(candidates, "left")
@@ -258,7 +258,7 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int = 2**15) -> DataFrame:
-    """Remove every byte that lies in a string of ``min_bytes`` which also starts elsewhere, in the same text or another.
+    """Remove every byte that lies in a string of ``min_bytes`` which also starts elsewhere, in any text.
 
     Adds ``spans``, the maximal removed byte ranges, and what is left as ``kept_bytes`` and as ``kept_text``. The latter
     also lacks any character that was cut in two. Every occurrence goes, the first too, and occurrences may overlap. A

@@ -76,13 +76,14 @@ Voter = Lexicon | Pattern
 _INSULTS = ("dumb", "fool", "idiot", "idiots", "imbecile", "jerk", "loser", "losers", "moron", "morons", "stupid")
 _CONTEMPT = ("despicable", "disgusting", "filth", "pathetic", "scum", "subhuman", "vermin", "worthless")
 _PROFANITY = ("asshole", "bastard", "bitch", "bullshit", "crap", "fuck", "fucking", "shit")
+_ANY_ABUSE = "|".join(_INSULTS + _CONTEMPT)
 
 GIVEN_VOTERS: tuple[Voter, ...] = (
     Lexicon("insults", _INSULTS),
     Lexicon("contempt", _CONTEMPT),
     Lexicon("profanity", _PROFANITY),
     Lexicon("sustained abuse", _INSULTS + _CONTEMPT + _PROFANITY, least=1.5, per_word=0.001),
-    Pattern("personal attack", rf"(?i)\byou(?:'re| are)?(?: an?| so| such an?)? (?:{'|'.join(_INSULTS + _CONTEMPT)})\b"),
+    Pattern("personal attack", rf"(?i)\byou(?:'re| are)?(?: an?| so| such an?)? (?:{_ANY_ABUSE})\b"),
     Pattern("threat", r"(?i)\b(?:(?:kill|hurt|beat|destroy) you(?:rself)?|go to hell|shut up|i hate you)\b"),
     Pattern("masked profanity", r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]+t|b[*#!1]+tch|a[*$]{2}hole)"),
 )

@@ -19,7 +19,8 @@ from tests.support import frame
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,8 @@ def test_the_leftmost_lowest_pair_merges_first_even_if_ranks_are_in_no_order(see
     merged = dict.fromkeys("".join(rng.choices("ab", k=rng.randrange(2, 6))).encode() for _ in range(40))
     ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *merged])}
     texts = ["".join(rng.choices("aab", k=length)) for length in (*range(40), 511, 512, 513, 1500)] + ["a" * 1001]
-    assert [row.tolist() for row in bpe.Vocabulary(ranks).encode(pa.array(texts))] == [*map(library_encoder(ranks), texts)]
+    ids = bpe.Vocabulary(ranks).encode(pa.array(texts))
+    assert [row.tolist() for row in ids] == [*map(library_encoder(ranks), texts)]
 
 
 @pytest.mark.parametrize("packed", [False, True])

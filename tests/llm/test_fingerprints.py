@@ -43,7 +43,8 @@ def test_likeness_follows_the_shared_part_wherever_it_has_moved(spark):
 
 def test_odd_rows_have_fingerprints_without_any_python(spark, capsys):
     texts = [None, "", "one", (None, "twin row"), (None, "twin row"), "la " * 5000, "x" * 50_000, prose(1, 30_000)]
-    result = with_fingerprints(with_clashing_columns(documents(spark, texts))).withColumn("shown", as_text(F.col("anchors")))
+    docs = with_clashing_columns(documents(spark, texts))
+    result = with_fingerprints(docs).withColumn("shown", as_text(F.col("anchors")))
     records = result.collect()
     assert [record.shown for record in records[:2]] == ["", ""] and all(record.shown for record in records[2:])
     assert records[3] == records[4] and len(records[5].anchors) < 20 and kept_clashing_columns(records)

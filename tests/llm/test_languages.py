@@ -23,9 +23,9 @@ def profiles(spark):
 
 
 def test_a_profile_has_every_n_gram_of_the_padded_words():
-    texts = ["Aa, ab! ÄÖ 12 x", "", "ab" * 5]
+    texts = ["Aa, ab! ÄÖ 12 x", "", "ab" * (2**17 - 9) + "cdefghijklmnopqrstuvwxyz"]
     padded = [[f" {word} " for word in regex.findall(r"\p{L}+", text.lower())] for text in texts]
-    grams = [{word[at : at + n] for word in row for n in (1, 2, 3) for at in range(len(word) - n + 1)} for row in padded]
+    grams = [{word[at : at + n] for word in row for n in (1, 2, 3) for at in range(len(word))} for row in padded]
     assert text_profiles(pa.array(texts), 3, 1000).sizes.tolist() == [len(row - {" "}) for row in grams]
 
 

@@ -53,7 +53,7 @@ def test_classes_are_the_components_of_all_similar_pairs(spark):
     assert classes_of(spark, texts) == classes_by_brute_force(texts)
 
 
-def test_links_are_found_where_the_lightest_member_of_every_bucket_has_none(spark_as_if_huge):
+def test_links_are_found_where_the_centre_of_every_bucket_has_none(spark_as_if_huge):
     rng, template = random.Random(1), prose(1, 100)
     tails = [prose(seed, 32) for seed in range(2, 14)]
     texts = [template, *(f"{template} {rng.choice(tails)} last{number}" for number in range(24))]

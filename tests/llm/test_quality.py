@@ -52,7 +52,8 @@ def test_counts_follow_their_definitions(texts):
 def test_the_sum_of_squares_gives_all_pairwise_interactions():
     rng = np.random.default_rng(0)
     (row,), weights, factors = rng.normal(size=(1, 6)), rng.normal(size=6), rng.normal(size=(3, 6)) / 2
-    odds = 0.5 + row @ weights + sum(row[a] * row[b] * factors[:, a] @ factors[:, b] for a, b in combinations(range(6), 2))
+    pairs = (row[a] * row[b] * factors[:, a] @ factors[:, b] for a, b in combinations(range(6), 2))
+    odds = 0.5 + row @ weights + sum(pairs)
     (probability,) = FactorisationMachine(0.5, weights, factors).probabilities(SparseRows.dense(row[None]))
     assert probability == pytest.approx(1 / (1 + np.exp(-odds)))
 
@@ -92,7 +93,8 @@ def test_without_labels_every_score_is_one_half(spark):
 def test_rules_reject_junk_but_forgive_a_lone_objection(spark):
     with_refrain = "\n".join(line for seed in range(8) for line in (" ".join(prose(seed, 30).split()), "refrain"))
     odd = [None, "", prose(1, 49), prose(1, 40) + " " + prose(1, 40), (None, prose(1, 50)), (None, prose(1, 50))]
-    records = apply_rules(with_clashing_columns(documents(spark, [*TEXTS, *odd, prose(1, 30_000), with_refrain]))).collect()
+    docs = documents(spark, [*TEXTS, *odd, prose(1, 30_000), with_refrain])
+    records = apply_rules(with_clashing_columns(docs)).collect()
     assert [record.kept for record in records[:200]] == [number % 5 > 0 for number in range(200)]
     assert [(record.base_failed, record.kept) for record in records[200:]] == [(True, False)] * 4 + [(False, True)] * 4
     assert 0 in records[-1].votes and kept_clashing_columns(records)

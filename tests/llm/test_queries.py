@@ -36,7 +36,8 @@ def test_the_basic_counts_match_their_sql(spark, sample):
 
 
 def test_every_text_decodes_to_itself(spark, sample):
-    digests = {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in by_id(sample, "documents", "text").items()}
+    texts = by_id(sample, "documents", "text")
+    digests = {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
     assert rows(queries.token_digests(spark, sample), "doc_id", "decoded_sha256") == bag(digests.items())
 
 
@@ -53,7 +54,8 @@ def test_held_out_documents_are_judged_right(spark, data_dir, query, answer, tru
     folder = str(data_dir / "sf0.01")
     records, known = query(spark, folder).collect(), by_id(folder, *truth)
     assert all(record.held_out == (zlib.crc32(b"%d" % record.doc_id) % folds == fold) for record in records)
-    right = Counter(record[answer] == known[record.doc_id] for record in records if record.held_out and record.doc_id in known)
+    tested = [record for record in records if record.held_out and record.doc_id in known]
+    right = Counter(record[answer] == known[record.doc_id] for record in tested)
     assert right[True] >= 0.96 * right.total() > 0
 
 
@@ -71,8 +73,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
         9: prose(9, 20_000),
         None: texts[3],
     }
-    records = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in [*given.items(), (1, texts[0])]]
-    docs, kept = with_clashing_columns(frame(spark, DOCUMENTS, records)).withColumn("score", F.lit("own")).coalesce(2), []
+    records = [(doc_id, text, None, None, len(text or "")) for doc_id, text in [*given.items(), (1, texts[0])]]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, records)).withColumn("score", F.lit("own")).coalesce(2)
+    kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         after = materialize(stage(spark, docs, sample))
         assert after.dtypes == docs.dtypes
