@@ -3,7 +3,8 @@
 A document is the multiset of its word shingles, and two are linked if their weighted Jaccard similarity reaches a
 threshold. The classes are the connected components of the links. No bucket is ever expanded into all of its pairs:
 
-1. The members of a bucket are compared with its lightest one, exactly. That connects nearly everything.
+1. The members of a bucket are compared exactly with its centre, the one that has the most bucket mates over all bands.
+   In a family of variants that is the one nearest to the original, so this connects nearly everything.
 2. Where a bucket's other members still lie in several classes, a link between those could be hiding. Two similar
    documents must share one of their rarest shingles (Xiao et al., 2008), so only such pairs are compared.
 
@@ -62,7 +63,7 @@ def _readable(texts: DataFrame) -> DataFrame:
 
 
 def _buckets(corpus: Corpus, search: NearSearch) -> DataFrame:
-    """The members of each bucket that has several: its ``key``, their ``doc`` and ``weight``, and the ``lightest``."""
+    """The ``key``, ``doc`` and ``weight`` of each member of a bucket but its ``centre``, and that centre."""
 
     def bands(texts: pa.RecordBatch) -> Records:
         elements, counts = weighted_shingles(texts["text"], search.shingle_words)
@@ -73,11 +74,14 @@ def _buckets(corpus: Corpus, search: NearSearch) -> DataFrame:
 
     texts = _readable(corpus.distinct_texts())
     members = materialize(shared_records(texts, bands, {"weight": "int"}, expected=search.bands * corpus.rows))
-    lightest = members.groupBy("key").agg(F.min(F.struct("weight", "doc")).alias("lightest"))
-    return materialize(salted_join(members, lightest, ["key"], spread_by=["doc"]).where("doc <> lightest.doc"))
+    sized = salted_join(members, members.groupBy("key").count(), ["key"], spread_by=["doc"])
+    members = materialize(sized.withColumn("mates", F.sum(F.col("count") - 1).over(Window.partitionBy("doc"))))
+    centres = members.groupBy("key").agg(F.expr("min(struct(-mates AS rank, weight, doc)) AS centre"))
+    centred = salted_join(members, centres, ["key"], spread_by=["doc"]).where("doc <> centre.doc")
+    return materialize(centred.select("key", "doc", "weight", "centre"))
 
 
-def _verified(corpus: Corpus, pairs: DataFrame, search: NearSearch) -> DataFrame:
+def _verified(texts: DataFrame, pairs: DataFrame, search: NearSearch) -> DataFrame:
     """The pairs of ``source`` and ``target`` whose texts are similar enough."""
 
     def compare_texts(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -86,8 +90,6 @@ def _verified(corpus: Corpus, pairs: DataFrame, search: NearSearch) -> DataFrame
     pairs, measured = materialize_measured(pairs.select("source", "target").distinct(), n=F.count("*"))
     if not measured["n"]:
         return pairs
-    involved = corpus.texts_of(pairs.selectExpr("explode(array(source, target)) AS doc"))
-    texts = materialize(_readable(involved))
     halves = salted_join(pairs, texts.toDF("source", "left"), ["source"], spread_by=["target"])
     whole = salted_join(halves, texts.toDF("target", "right"), ["target"], spread_by=["source"], sized_by=pairs)
     similarity = by_chunk(compare_texts, "double", "left", "right").alias("similarity")
@@ -95,8 +97,8 @@ def _verified(corpus: Corpus, pairs: DataFrame, search: NearSearch) -> DataFrame
     return compared.where(F.col("similarity") >= search.similarity).drop("similarity")
 
 
-def _rare_shingles(corpus: Corpus, docs: DataFrame, total_weight: int, search: NearSearch) -> DataFrame:
-    """Each ``shingle`` of ``docs`` that could be the rarest which a ``doc`` shares with a similar one.
+def _rare_shingles(texts: DataFrame, total_weight: int, search: NearSearch) -> DataFrame:
+    """Each ``shingle`` that could be the rarest which a ``doc`` shares with a similar one.
 
     ``reach`` is the greatest weight that such a partner can have, given how much of the document is commoner.
     """
@@ -107,7 +109,7 @@ def _rare_shingles(corpus: Corpus, docs: DataFrame, total_weight: int, search: N
         return {"key": elements.values.view(np.int64), "times": counts} | holders
 
     fields = {"times": "int", "weight": "int"}
-    shared = materialize(shared_records(_readable(corpus.texts_of(docs)), elements_of, fields, total_weight))
+    shared = materialize(shared_records(texts, elements_of, fields, total_weight))
     counted = salted_join(shared, shared.groupBy("key").count(), ["key"], spread_by=["doc"])
     commonest_first = Window.partitionBy("doc").orderBy(F.desc("count"), "key")
     overlap = F.sum("times").over(commonest_first)
@@ -143,7 +145,7 @@ def _pairs_across_classes(entries: DataFrame) -> DataFrame:
     )
 
 
-def _hidden_links(corpus: Corpus, buckets: DataFrame, classes: DataFrame, search: NearSearch) -> DataFrame | None:
+def _hidden_links(texts: DataFrame, buckets: DataFrame, classes: DataFrame, search: NearSearch) -> DataFrame | None:
     """The links between members of a bucket that ``classes`` do not connect yet, or None if there can be none."""
     classed = buckets.join(classes.toDF("doc", "class"), "doc", "left")
     members = materialize(classed.selectExpr("key", "doc", "weight", "coalesce(class, doc) AS class"))
@@ -153,21 +155,24 @@ def _hidden_links(corpus: Corpus, buckets: DataFrame, classes: DataFrame, search
     docs, measured = materialize_measured(by_doc, weight=F.sum("weight"))
     if not measured["weight"]:
         return None
-    rare = materialize(_rare_shingles(corpus, docs, measured["weight"], search).join(docs.drop("keys"), "doc"))
+    rare = _rare_shingles(texts.join(docs, "doc", "left_semi"), measured["weight"], search)
+    rare = materialize(rare.join(docs.drop("keys"), "doc"))
     promising = rare.groupBy("shingle").agg(mixed, F.expr("any(weight <= reach) AS open")).where("mixed AND open")
     contested = salted_join(rare, promising, ["shingle"], "left_semi", ["doc"]).join(docs.select("doc", "keys"), "doc")
     cells = contested.withColumn("cell", F.explode(F.transform("keys", lambda key: F.xxhash64(key, "shingle"))))
     entries, measured = materialize_measured(cells.drop("keys", "shingle"), n=F.count("*"))
-    return _verified(corpus, _pairs_across_classes(entries), search) if measured["n"] else None
+    return _verified(texts, _pairs_across_classes(entries), search) if measured["n"] else None
 
 
 def _classes(corpus: Corpus, search: NearSearch) -> DataFrame:
     """The ``class_id`` of each ``doc`` that has a copy or a link."""
     buckets = _buckets(corpus, search)
-    comparable = buckets.where(F.col("lightest.weight") * _SLACK >= search.similarity * F.col("weight"))
-    stars = comparable.selectExpr("doc AS source", "lightest.doc AS target")
-    classes = connected_components(_verified(corpus, stars, search))
-    hidden = _hidden_links(corpus, buckets, classes, search)
+    texts = materialize(_readable(corpus.texts_of(buckets.selectExpr("explode(array(doc, centre.doc)) AS doc"))))
+    weights = "weight", "centre.weight"
+    comparable = buckets.where(F.least(*weights) * _SLACK >= search.similarity * F.greatest(*weights))
+    stars = comparable.selectExpr("doc AS source", "centre.doc AS target")
+    classes = connected_components(_verified(texts, stars, search))
+    hidden = _hidden_links(texts, buckets, classes, search)
     if hidden is not None and not hidden.isEmpty():
         classes = connected_components(classes.toDF("source", "target").unionByName(hidden))
     copies = salted_join(corpus.copies, classes.toDF("first", "class_id"), ["first"], "left", ["doc"])
