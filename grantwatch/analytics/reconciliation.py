@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantwatch.analytics.reach import with_principal
 from grantwatch.functions.text import fold, folded
 from grantwatch.operators.joins import join_dimension, union_all
 from grantwatch.plans.permission_states import STATES, state_name, state_rank
 from grantwatch.sources.exports import Catalog, at_captures
 
 _NAMES = ("database_name", "schema_name", "object_name", "column_name", "grantee", "permission_name")
+_DATABASE = ["instance_id", "database_name"]
+
+
+def _under_present_names(logged: DataFrame, principals: DataFrame, present: DataFrame) -> DataFrame:
+    """Follow renamed users: a name that nobody has now stands for the principal who had it in an earlier capture."""
+    successor = F.expr("min(struct(name <> grantee, name)).name AS name")
+    ever_named = principals.withColumnRenamed("name", "grantee").join(present, [*_DATABASE, "principal_id"])
+    renamed = ever_named.groupBy(*_DATABASE, "grantee").agg(successor).where("name <> grantee")
+    followed = join_dimension(logged, renamed, [*_DATABASE, "grantee"], "left")
+    return followed.withColumn("grantee", F.coalesce("name", "grantee"))
 
 
 def reconcile_permissions(
@@ -22,14 +31,17 @@ def reconcile_permissions(
     it. An unexplained one that was already ``in_first_capture`` is probably just older than the log. Databases that
     the capture lacks cannot be checked and are left out.
     """
-    exported = at_captures(states, first, last).where(
-        fold("class_desc").isin("schema", "object_or_column") & F.col("state_desc").isin(*STATES)
-    )
-    catalogued = with_principal(exported, database.at(first, last), "grantee_principal_id", "name AS grantee").select(
-        "instance_id", *folded(*_NAMES), "capture", state_rank().alias("rank")
+    principals = database.principals.select("instance_id", "capture", "principal_id", *folded("database_name", "name"))
+    present = at_captures(principals, last).groupBy(*_DATABASE, "principal_id").agg(F.min("name").alias("name"))
+    exported = (
+        at_captures(states, first, last)
+        .where(fold("class_desc").isin("schema", "object_or_column") & F.col("state_desc").isin(*STATES))
+        .withColumns({"database_name": fold("database_name"), "principal_id": F.col("grantee_principal_id")})
     )
-    databases = database.at(last).principals.select("instance_id", *folded("database_name")).distinct()
-    logged = join_dimension(replayed, databases, databases.columns, "left_semi").withColumn(
+    named = join_dimension(exported, present.withColumnRenamed("name", "grantee"), [*_DATABASE, "principal_id"])
+    catalogued = named.select("instance_id", *folded(*_NAMES), "capture", state_rank().alias("rank"))
+    checkable = join_dimension(replayed, present.select(*_DATABASE).distinct(), _DATABASE, "left_semi")
+    logged = _under_present_names(checkable, principals, present).withColumn(
         "state_desc", F.expr("if(grantable, 'GRANT_WITH_GRANT_OPTION', state)")
     )
     sides = (

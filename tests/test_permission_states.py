@@ -111,7 +111,7 @@ def test_log_and_catalog_are_reconciled_as_of_the_last_capture(spark, tmp_path):
         {"statement": "GRANT SELECT ON dropped.s.t TO ann", "session_id": 53},
     ]
     states = [state(1, "GRANT", "s", name, capture=2) for name in ("Agreed", "left", "switched", "old", "slipped")]
-    users = [principal(1, "Ann", capture=capture) for capture in (1, 2)]
+    users = [principal(1, "Ann"), principal(1, "renamed since", capture=2)]
     tables = {"audit_events": log, "database_permission_states": [*states, state(1, "GRANT", "s", "old")]}
     found = object_permission_reconciliation(spark, write_exports(tmp_path, database_principals=users, **tables))
     assert rows(found, "object_name", "finding", "logged_state", "in_first_capture") == bag(
