@@ -7,7 +7,13 @@ from hypothesis import strategies as st
 from grantwatch.jobs.access import access_at, apply_changes, grant_lifetimes, merge_current_access
 from grantwatch.jobs.snapshots import read_snapshot, record_changes, record_snapshots
 from grantwatch.plans.changes import change_log, run_change_log, unchanged_grants
-from grantwatch.plans.snapshots import dangling_database_grants, database_grants, database_snapshot, server_snapshot
+from grantwatch.plans.snapshots import (
+    dangling_database_grants,
+    database_grants,
+    database_snapshot,
+    server_snapshot,
+    stamp_snapshot,
+)
 from grantwatch.tables import CURRENT_ACCESS, DATABASE, SERVER
 from tests.support import NOON, TICK, bag, catalog, export, frame, member, permission, principal, rows, values
 
@@ -122,7 +128,8 @@ def test_what_counts_as_a_server_change(spark, before, after, changes, null_safe
     assert values(change_log(pair, SERVER, [1, 2]), "permission_change") == changes
     assert values(change_log(pair, SERVER, [1, 2], null_safe=True), "permission_change") == null_safe_changes
     for null_safe in (False, True):
-        assert rows(run_change_log(pair, SERVER, 2, null_safe)) == rows(change_log(pair, SERVER, [2], null_safe))
+        one_run = run_change_log(stamp_snapshot(pair), SERVER, 2, null_safe)
+        assert rows(one_run) == rows(change_log(pair, SERVER, [2], null_safe))
     assert unchanged_grants(pair, SERVER, 2).count() == 2 - len(changes)
 
 
