@@ -310,15 +310,19 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     """Cut out the passages that repeat, or nearly repeat, one in a document with a lower ``doc_id``.
 
     Adds ``passages``, each a range of words counted from 0 with the ``source_id`` that it repeats and their similarity,
-    and ``n_words``, ``n_removed_words`` and ``kept_text``. The first occurrence stays, and so do repeats within one
-    document. A repeated row is the same document, so it loses nothing for that. A text of fewer than ``min_words``
-    stays whole, and a null one becomes empty. :class:`Corpus` says how null and shared ids are treated.
+    and ``n_words``, ``n_removed_words`` and ``kept_text``. ``shares_passage`` is true for the sources as well.
+
+    The first occurrence stays, and so do repeats within one document. A repeated row is the same document, so it loses
+    nothing for that. A text of fewer than ``min_words`` stays whole, and a null one becomes empty. :class:`Corpus` says
+    how null and shared ids are treated.
     """
     if not 0 < search.length < 2**15:
         raise ValueError("A passage must have between 1 and 32,767 shingles.")
     corpus = Corpus(docs)
     passage = F.struct("start", "end", F.col("source").alias("source_id"), "similarity")
-    found = corpus.attach(_passages(corpus, search).groupBy("doc").agg(F.collect_set(passage).alias("found")))
+    sides = F.stack(F.lit(2), "doc", passage, "source", F.lit(None)).alias("doc", "passage")
+    by_doc = _passages(corpus, search).select(sides).groupBy("doc")
+    found = corpus.attach(by_doc.agg(F.collect_set("passage").alias("found")))
     # A later copy has one passage, whose end is not known until its words have been counted.
     is_copy = F.get("found", 0)["end"] == _WHOLE_TEXT
     counted = found.withColumn("copied", F.when(is_copy, word_count()))
@@ -329,6 +333,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     return unpack(
         listed.withColumn("cut", cut),
         passages=F.col("passages"),
+        shares_passage=F.isnotnull("found") & (F.col("cut.n_words") >= search.min_words),
         n_words=F.col("cut.n_words"),
         n_removed_words=F.col("cut.n_removed_words"),
         kept_text=F.col("cut.kept").cast("string"),

@@ -55,7 +55,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of 50 words or more that nearly repeat an earlier document, and every text without them."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"))
-    return cut.selectExpr("doc_id", "n_words", "n_removed_words", "passages", "kept_text AS text")
+    return cut.selectExpr("doc_id", "shares_passage", "n_words", "n_removed_words", "passages", "kept_text AS text")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

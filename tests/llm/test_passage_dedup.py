@@ -48,6 +48,8 @@ def assert_complete_and_sound(records, length):
             assert source < record.doc_id and similarity >= 0.8
             assert any(len(ours & other) >= similarity * len(ours) - 1e-9 for other in ranges)
         earlier.update(runs)
+    sources = {passage.source_id for record in records for passage in record.passages}
+    assert all(record.shares_passage == (bool(record.passages) or record.doc_id in sources) for record in records)
 
 
 def test_later_occurrences_of_passages_go_and_the_rest_stays(spark):
