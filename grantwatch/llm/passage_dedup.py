@@ -160,16 +160,31 @@ def _join_intervals(windows: pa.Array, search: PassageSearch) -> pa.Array:
     return struct_array(excerpts=excerpts, linked=linked)
 
 
+def _dense_ranges(starts: np.ndarray, ends: np.ndarray, search: PassageSearch) -> list[tuple[int, int]]:
+    """A few ranges of the runs of shared tokens that cover every range which is long enough and shares enough."""
+    share, shared = 2 * search.similarity / (1 + search.similarity) - 1e-9, offsets_of(ends - starts)
+    best_closing = np.maximum.accumulate((shared[1:] - share * ends)[::-1])[::-1]
+    highs = np.searchsorted(-best_closing, share * starts - shared[:-1], "right")
+    ranges = []
+    for low in np.flatnonzero(ends[highs - 1] - starts >= search.length).tolist():
+        if not ranges or highs[low] > ranges[-1][1]:
+            if len(ranges) > 1 and ranges[-2][1] > low:
+                ranges.pop()
+            ranges.append((low, int(highs[low])))
+    return ranges
+
+
 def similar_passages(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, float]]:
     """Ranges of ``own`` tokens, each with its Jaccard similarity to the equally long range of ``other`` opposite it.
 
-    A range begins and ends with shared tokens. If it is not similar enough, it is split at its widest gap.
+    A range begins and ends with shared tokens. It is split at its widest gap if that could hold a passage of its own,
+    or if the shared tokens turn out to be scattered over ``other``.
     """
     known, places = np.unique(other, return_index=True)
     slots = np.minimum(np.searchsorted(known, own), len(known) - 1)
     matched = known[slots] == own
     starts, ends = true_runs(matched)
-    pending = [(0, len(starts))] if len(starts) else []
+    pending = _dense_ranges(starts, ends, search)
     while pending:
         low, high = pending.pop()
         start, end = int(starts[low]), int(ends[high - 1])

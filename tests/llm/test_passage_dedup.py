@@ -1,13 +1,14 @@
 """Removal of repeated passages, against listing every run of words."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantwatch.llm.arrays import Ragged, offsets_of
-from grantwatch.llm.passage_dedup import PassageSearch, compact_windows, remove_repeated_passages
+from grantwatch.llm.passage_dedup import PassageSearch, compact_windows, remove_repeated_passages, similar_passages
 from tests.llm.support import documents, edited, kept_clashing_columns, prose, with_clashing_columns
 
 
@@ -24,6 +25,20 @@ def test_every_long_enough_range_lies_in_one_window_which_has_its_minimum(rows,
                 assert values[holder] == values[start:end].min()
 
 
+@settings(deadline=None)
+@given(st.sets(st.integers(0, 79), max_size=19))
+def test_verification_covers_every_range_that_is_similar_enough(changed):
+    other = np.arange(80)
+    own = np.where(np.isin(other, list(changed)), other + 100, other)
+    expected = set()
+    for first, last in combinations(sorted(set(range(80)) - changed), 2):
+        inside = set(range(first, last + 1))
+        if len(inside) >= 20 and 5 * len(inside - changed) >= 4 * (len(inside) + len(inside & changed)):
+            expected |= inside
+    found = similar_passages(own, other, PassageSearch(min_words=24))
+    assert {token for start, end, _ in found for token in range(start, end)} == expected
+
+
 def removed_words(record):
     return {word for passage in record.passages for word in range(passage.start, passage.end)}
 
