@@ -140,6 +140,7 @@ def _unite_links(links: np.ndarray) -> tuple[np.ndarray, ...]:
 def _join_intervals(windows: pa.Array, search: PassageSearch) -> pa.Array:
     """For each text: the ``excerpts`` to compare it with, and the passage starts that are ``linked`` under every hash.
 
+    An excerpt sets the text's tokens from ``low`` to ``high`` against those of a ``source`` from ``start`` to ``end``.
     One hash function's windows never overlap in their starts, so the depth at a start is the number that agree.
     """
     tables = integer_tables(windows)
