@@ -5,6 +5,8 @@ CRLF inside quotes into LF if the file's lines end so. Here a record must have a
 end. A task holds one file at a time, which suits logs that roll over at a bounded size.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,10 +27,11 @@ def _value(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
+def parse_csv_files(files: DataFrame, schema: StructType, may_lack: Collection[str] = ()) -> DataFrame:
     """The records of files that come whole in ``value``, with their ``source_file``. Columns are found by the header.
 
     ``unparsed_text`` holds whatever is no complete record or has a value of the wrong type, and is otherwise null.
+    No record is complete if the header lacks a column, other than those in ``may_lack``.
     """
     first_line = F.concat(F.substring_index("value", "\n", 1), F.lit("\n"))
     header = F.transform(_fields(F.ltrim(first_line, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))), _value)
@@ -49,7 +52,10 @@ def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     ]
     values = [text.try_cast(field.dataType) for text, field in zip(texts, schema)]
     mistyped = F.array([text.isNotNull() & value.isNull() for text, value in zip(texts, values)])
-    unparsed = F.when(F.isnull("fields") | F.array_contains(mistyped, True), F.regexp_replace("text", r"\r?\n\z", ""))
+    needed = [index for index, name in enumerate(schema.names) if name not in (*may_lack, *from_folders)]
+    lacking = F.array_min(F.array([F.col("positions")[index] for index in needed])) < 0
+    faulty = F.isnull("fields") | lacking | F.array_contains(mistyped, True)
+    unparsed = F.when(faulty, F.regexp_replace("text", r"\r?\n\z", ""))
     named = (value.alias(name) for value, name in zip(values, schema.names))
     return records.select(*named, unparsed.alias("unparsed_text"), "source_file")
 

@@ -15,7 +15,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 from typing import Any
@@ -44,7 +44,6 @@ class Table:
     schema: StructType
     partition_by: str | None = None
     sort_by: tuple[str, ...] = field(default=(), kw_only=True)
-    write_options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def file_order(self) -> list[Column]:
         """The partition column, if there is one, followed by the expressions that each file is sorted by."""
@@ -190,7 +189,7 @@ class Transaction:
         rows = conform(rows, table.schema, table.name)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.file_order())
-        rows.write.options(**table.write_options).parquet(folder, partitionBy=table.partition_by)
+        rows.write.parquet(folder, partitionBy=table.partition_by)
         return self.store.read_folders(table, [folder])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:

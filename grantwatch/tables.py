@@ -194,7 +194,6 @@ DATABASE_CHANGE_REPORT = Table("database_change_report", _REPORT_ROWS, "run_id",
 _ORIGIN = required(TEXT, "source_file") + required(INT, "import_id")
 IMPORTED_EVENTS = Table("imported_events", schema(AUDIT_EVENTS.fields, _ORIGIN), "capture")
 TORN_RECORDS = Table("torn_records", schema(_ORIGIN, required(TEXT, "torn_text")))
-REREAD_FILES = Table("reread_files", schema(_ORIGIN))
 CLEAN_EVENTS = Table("clean_events", AUDIT_EVENTS)
 OVERSIZED_EVENTS = Table("oversized_events", schema(AUDIT_EVENTS.fields, required(TEXT, "verdict")))
 

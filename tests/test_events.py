@@ -1,6 +1,8 @@
+import os
 import re
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -9,16 +11,20 @@ from grantwatch.analytics.quality import ingest_funnel
 from grantwatch.cli import main
 from grantwatch.functions.times import Schedule
 from grantwatch.jobs.events import (
+    append_new_events,
     backfill_late_events,
     exceptions_by_run,
     history_of_weeks,
     poll_events,
     rebuild_history,
 )
+from grantwatch.jobs.history import HistoryTransaction
+from grantwatch.jobs.intake import import_audit_files
 from grantwatch.plans.events import EARLIEST_MARK, ingest_events, polled_history
 from grantwatch.sources.exports import Exports
-from grantwatch.tables import AUDIT_HISTORY, EVENT_HISTORY
-from tests.support import NOON, TICK, bag, events, later, lookups, rows, values, write_exports
+from grantwatch.sources.store import Store
+from grantwatch.tables import AUDIT_HISTORY, EVENT_HISTORY, IMPORTED_EVENTS
+from tests.support import NOON, TICK, bag, events, later, lookups, rows, values, write_exports, write_table
 
 EXCEPTIONS = [("a", " x y "), ("b", None), (None, "x y")]
 
@@ -128,6 +134,23 @@ def test_a_replaced_file_with_as_many_rows_loses_nothing(spark, store, tmp_path)
     assert rows(store.read(AUDIT_HISTORY), "id_snap", "statement") == bag([(1, "first"), (2, "newer"), (2, "second")])
 
 
+def test_a_growing_audit_file_is_followed_without_opening_what_is_settled(any_spark, tmp_path):
+    store, log = Store(any_spark, tmp_path / "store"), []
+    for run_id in (1, 2):
+        log.append(at(1, run_id, f"run {run_id}"))
+        write_table(tmp_path / "audit.parquet", "audit_events", log)
+        imported = import_audit_files(store, str(tmp_path / "audit*"))
+        transaction = HistoryTransaction(store, run_id)
+        append_new_events(transaction, imported, lookups(any_spark), capture=1)
+        transaction.commit()
+        # Spoiled on purpose, under the same size and time, so that reading them again would fail.
+        for path in Path(store.folders(IMPORTED_EVENTS)[-1]).rglob("*.parquet"):
+            status = path.stat()
+            path.write_bytes(bytes(status.st_size))
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert rows(store.read(AUDIT_HISTORY), "id_snap", "statement") == bag([(1, "run 1"), (2, "run 2")])
+
+
 def test_a_backfill_reads_only_the_runs_and_times_of_its_weeks(spark, store, tmp_path, capsys):
     log = [at(capture, 60 * 24 * 14 * (capture - 1), f"run {capture}") for capture in (1, 2)]
     poll_events(store, Exports(spark, write_exports(tmp_path / "exports", audit_events=log)))

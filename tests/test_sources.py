@@ -110,6 +110,12 @@ def test_an_exported_log_keeps_the_line_ends_in_its_statements(spark, tmp_path):
     assert rows(Exports(spark, tmp_path).events(), "statement", "action_group") == bag([("x\r\ny", "A_GROUP")])
 
 
+def test_an_exception_list_without_its_statement_column_is_refused(spark, tmp_path):
+    (tmp_path / "audit_exceptions.csv").write_text("id,session_server_principal_name,text\n1,cy,chore\n")
+    with pytest.raises(SparkRuntimeException, match="Malformed record"):
+        Exports(spark, tmp_path).table("audit_exceptions").collect()
+
+
 def test_a_half_copied_parquet_file_is_quarantined_by_name_and_read_once_it_is_whole(store, tmp_path):
     for name, records in (("whole", [{"statement": "a"}]), ("empty", []), ("half", [{"statement": "b"}])):
         write_table(tmp_path / f"audit_{name}.parquet", "audit_events", records)
