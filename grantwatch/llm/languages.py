@@ -35,6 +35,7 @@ _CHUNK_BYTES = 2**17
 _BLOCK_POINTS = 2**18
 _HELD_COUNTS = 2**19
 _MOST_LANGUAGES = 2000
+_HEATS = 16
 
 
 def _grams(points: np.ndarray, owners: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +131,10 @@ def fit_profiles(docs: DataFrame, longest: int = 4, size: int = 1000) -> Languag
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     counts = labelled.mapInArrow(lambda batches: _gram_counts(batches, longest), "lang string, gram bigint, n bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    ranked = top_rows(totals, ["lang"], [F.desc("n"), "gram"], size, "rank").limit(_MOST_LANGUAGES * size + 1)
+    # Heats keep the final of each language the same size, however many partitions there are.
+    by_count, heats = [F.desc("n"), "gram"], totals.withColumn("heat", F.pmod("gram", F.lit(_HEATS)))
+    finalists = top_rows(heats, ["lang", "heat"], by_count, size, "rank")
+    ranked = top_rows(finalists, ["lang"], by_count, size, "rank").limit(_MOST_LANGUAGES * size + 1)
     table = ranked.toArrow().sort_by("gram")
     languages, users = np.unique(table["lang"].to_numpy(), return_inverse=True)
     if len(languages) > _MOST_LANGUAGES:
