@@ -10,9 +10,13 @@ and Deng, 2023). A text has only about ``2 / length`` such windows per token tha
 3. These are verified against the linked excerpts by the exact Jaccard similarity of their shingles.
 4. The earliest windows may all belong to texts that have only parts of a passage. Such passages are settled among
    themselves by a hash of their whole content, so no verbatim repeat is ever missed.
+5. Candidates that still have words left are set against all other earlier holders of their min-hashes. Equal excerpts
+   count once, and a holder is passed over only if it lacks the shingles that it would need to remove another word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from grantwatch.llm.arrays import (
     Ragged,
     coverage,
+    expand,
     integer_tables,
     merge_intervals,
     offsets_of,
@@ -36,7 +41,7 @@ from grantwatch.llm.corpus import Corpus
 from grantwatch.llm.frames import by_chunk, chunks, unpack, word_count
 from grantwatch.llm.sieve import Records, shared_records
 from grantwatch.llm.texts import shingles, words
-from grantwatch.operators.joins import salted_join, union_all
+from grantwatch.operators.joins import Dimension, salted_join, union_all
 from grantwatch.workspace import materialize
 
 # An odd number and its inverse modulo 2^32. Ties between equal tokens go by their positions times the first, which
@@ -48,8 +53,11 @@ _CHUNK_WINDOWS = 2**16
 
 _CANDIDATES = (
     "excerpts array<struct<source: bigint, low: bigint, high: bigint, start: bigint, end: bigint>>,"
-    " linked array<struct<start: bigint, end: bigint>>"
+    " linked array<struct<start: bigint, end: bigint>>,"
+    " windows array<struct<key: bigint, first: bigint, starts: bigint, source: bigint>>"
 )
+_OPEN_WINDOWS = "array<struct<key: bigint, low: bigint, high: bigint>>"
+_EXCERPTS = "array<struct<is_open: boolean, low: bigint, tokens: array<int>>>"
 _FINDINGS = pa.schema(
     dict.fromkeys(("doc", "start", "end", "source"), pa.int64()) | {"similarity": pa.float64(), "content": pa.int64()}
 )
@@ -70,6 +78,11 @@ class PassageSearch(NamedTuple):
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def share(self) -> float:
+        """The part of its shingles that a passage needs in common with an equally long one to be similar."""
+        return 2 * self.similarity / (1 + self.similarity) - 1e-9
+
 
 def compact_windows(hashes: Ragged, length: int) -> np.ndarray:
     """``left``, ``centre`` and ``right`` of each Cartesian tree node with at least ``length`` values under it.
@@ -103,15 +116,19 @@ def _windows(texts: pa.RecordBatch, search: PassageSearch) -> Records:
     return {"key": keys, "doc": docs, "first": firsts - tokens.offsets[owners], "starts": starts}
 
 
-def _linked_windows(corpus: Corpus, search: PassageSearch) -> DataFrame:
-    """For each ``doc``, its ``windows`` that are not the earliest with their min-hash, each with that earliest."""
+def _shared_windows(corpus: Corpus, search: PassageSearch) -> DataFrame:
+    """The windows whose min-hash another window has too."""
     expected = search.hashes * corpus.total_bytes // (3 * search.length)
     fields = {"first": "int", "starts": "smallint"}
-    shared = materialize(shared_records(corpus.distinct_texts(), lambda rows: _windows(rows, search), fields, expected))
+    return materialize(shared_records(corpus.distinct_texts(), lambda rows: _windows(rows, search), fields, expected))
+
+
+def _linked_windows(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each ``doc``, its ``windows`` that are not the earliest with their min-hash, each with that earliest."""
     window = F.struct("doc", "first", "starts")
     earliest = shared.groupBy("key").agg(F.min(window).alias("earliest"))
     links = salted_join(shared, earliest, ["key"], spread_by=["doc"]).where(window != F.col("earliest"))
-    link = F.expr("struct(first, starts, earliest.doc AS source, earliest.first AS at, earliest.starts AS span)")
+    link = F.expr("struct(first, starts, earliest.doc AS source, earliest.first AS at, earliest.starts AS span, key)")
     by_doc = links.select("doc", link.alias("link")).repartition("doc").groupBy("doc")
     return by_doc.agg(F.collect_list("link").alias("windows")).where(F.size("windows") >= search.min_agreeing)
 
@@ -142,9 +159,10 @@ def _join_intervals(windows: pa.Array, search: PassageSearch) -> pa.Array:
 
     An excerpt sets the text's tokens from ``low`` to ``high`` against those of a ``source`` from ``start`` to ``end``.
     One hash function's windows never overlap in their starts, so the depth at a start is the number that agree.
+    The ``windows`` that hold a candidate are returned as well.
     """
     tables = integer_tables(windows)
-    firsts, starts, sources, source_firsts, source_starts = tables.values.T
+    firsts, starts, sources, source_firsts, source_starts, keys = tables.values.T
     owners = tables.owners
     origins = offsets_of(tables.reduce(np.maximum, firsts + starts) + 1)
     begins = origins[owners] + firsts
@@ -158,12 +176,13 @@ def _join_intervals(windows: pa.Array, search: PassageSearch) -> pa.Array:
     low, high = true_runs(depth == search.hashes)
     holders = np.searchsorted(origins, low, "right") - 1
     linked = _as_lists(holders, len(tables), start=low - origins[holders], end=high - origins[holders])
-    return struct_array(excerpts=excerpts, linked=linked)
+    held = {"key": keys[used], "first": firsts[used], "starts": starts[used], "source": sources[used]}
+    return struct_array(excerpts=excerpts, linked=linked, windows=_as_lists(owners[used], len(tables), **held))
 
 
 def _dense_ranges(starts: np.ndarray, ends: np.ndarray, search: PassageSearch) -> list[tuple[int, int]]:
     """A few ranges of the runs of shared tokens that cover every range which is long enough and shares enough."""
-    share, shared = 2 * search.similarity / (1 + search.similarity) - 1e-9, offsets_of(ends - starts)
+    share, shared = search.share, offsets_of(ends - starts)
     best_closing = np.maximum.accumulate((shared[1:] - share * ends)[::-1])[::-1]
     highs = np.searchsorted(-best_closing, share * starts - shared[:-1], "right")
     ranges = []
@@ -287,6 +306,155 @@ def _settle(unsettled: DataFrame) -> DataFrame:
     )
 
 
+def _open_windows(docs: pa.Array, windows: pa.Array, removed: pa.Array, search: PassageSearch) -> pa.Array:
+    """Each text's windows that hold a candidate with a word left: their ``key`` and their range of tokens."""
+    tables, gone = integer_tables(windows), integer_tables(removed)
+    (keys, firsts, starts, sources), owners = tables.values.T, tables.owners
+    reach = tables.reduce(np.maximum, firsts + starts) + search.min_words
+    origins = offsets_of(np.maximum(reach, gone.reduce(np.maximum, gone.values[:, 1])))
+    left_before = offsets_of(coverage(*(gone.values.T + origins[gone.owners]), origins[-1]) == 0)
+    has_words_left = left_before[search.min_words :] > left_before[: -search.min_words]
+    begins, earlier = origins[owners] + firsts, sources < docs.to_numpy()[owners]
+    depth = coverage(begins[earlier], (begins + starts)[earlier], len(has_words_left))
+    open_before = offsets_of(has_words_left & (depth >= search.min_agreeing))
+    used = earlier & (open_before[begins + starts] > open_before[begins])
+    highs = firsts + starts + search.length - 1
+    return _as_lists(owners[used], len(tables), key=keys[used], low=firsts[used], high=highs[used])
+
+
+def _cut_excerpts(texts: pa.Array, ranges: pa.Array, search: PassageSearch) -> pa.Array:
+    """The tokens in each text's ranges. Those that overlap are united, the open ones apart from the others."""
+    tokens, tables = shingles(words(texts).hashes(), search.shingle_words), integer_tables(ranges)
+    groups, lows, highs = merge_intervals(2 * tables.owners + tables.values[:, 0], *tables.values[:, 1:].T)
+    owners, (excerpts, places) = groups // 2, expand(highs - lows)
+    cut = tokens.values[(tokens.offsets[owners] + lows)[excerpts] + places].astype(np.int32)
+    lists = Ragged(cut, offsets_of(highs - lows)).to_lists()
+    return _as_lists(owners, len(tables), is_open=groups % 2 == 1, low=lows, tokens=lists)
+
+
+def _further_excerpts(corpus: Corpus, shared: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``tokens`` from ``low`` of each range that ``is_open``, and of all windows with one of its min-hashes."""
+
+    def open_windows(windows: pa.Array, docs: pa.Array, removed: pa.Array) -> pa.Array:
+        return _open_windows(docs, windows, removed, search)
+
+    def cut_excerpts(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return _cut_excerpts(texts, ranges, search)
+
+    windows = by_chunk(open_windows, _OPEN_WINDOWS, "windows", "doc", "removed", chunk_bytes=_CHUNK_WINDOWS)
+    opened = materialize(candidates.select("doc", F.inline(windows)))
+    holders = Dimension(opened.select("key").distinct(), ["key"]).join_to(shared, "left_semi")
+    ranges = union_all(
+        opened.selectExpr("doc", "1 AS is_open", "low", "high"),
+        holders.selectExpr("doc", "0 AS is_open", "first AS low", f"first + starts + {search.length - 1} AS high"),
+    )
+    by_doc = ranges.repartition("doc").groupBy("doc").agg(F.expr("collect_list(struct(is_open, low, high)) AS ranges"))
+    texts = Dimension(by_doc, ["doc"]).join_to(corpus.distinct_texts())
+    return materialize(texts.select("doc", F.inline(by_chunk(cut_excerpts, _EXCERPTS, "text", "ranges"))))
+
+
+def _words_left(removed: np.ndarray, low: int, tokens: int, search: PassageSearch) -> np.ndarray:
+    """Whether each word of so many tokens from ``low`` lies outside the removed ranges."""
+    count = tokens + search.shingle_words - 1
+    return coverage(*np.clip(removed - low, 0, count).T, count) == 0
+
+
+def telling_tokens(holders: np.ndarray, left: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Marks tokens of which a source needs at least one for a similar passage over any of the words that are ``left``.
+
+    ``holders`` counts the excerpts with each token, and is zero if none of them is earlier. A passage has too many
+    shared tokens to do with the commonest alone. It also has one close before each of its words and one close behind,
+    as it ends in shared tokens and has no wide gap. Any of these sets will do, so the least held one is taken.
+    """
+
+    def cheapest(*choices: np.ndarray) -> np.ndarray:
+        return min(choices, key=lambda places: holders[places].sum())
+
+    telling = np.zeros(len(holders), bool)
+    starts, ends = true_runs(holders > 0)
+    lows, highs = np.array(_dense_ranges(starts, ends, search), np.int64).reshape(-1, 2).T
+    overhang = search.shingle_words - 1
+    for low, high in zip(*true_runs(coverage(starts[lows], ends[highs - 1], len(holders)) > 0)):
+        seen, sides = low + np.flatnonzero(holders[low:high]), []
+        for start, end in low + np.column_stack(true_runs(left[low : high + overhang])):
+            before, behind = (start - search.min_words, end), (start - overhang, end + search.length)
+            sides.append(cheapest(*(seen[slice(*np.searchsorted(seen, side))] for side in (before, behind))))
+        if sides:
+            commonest_first = seen[np.argsort(-holders[seen], kind="stable")]
+            telling[cheapest(np.concatenate(sides), commonest_first[ceil(search.share * search.length) - 1 :])] = True
+    return telling
+
+
+def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        numbers = (batch[name].to_pylist() for name in ("doc", "low", "source"))
+        tokens = (Ragged.from_lists(batch[name]) for name in ("tokens", "other"))
+        yield from zip(*numbers, *tokens, integer_tables(batch["removed"]))
+
+
+def _further_findings(pairs: Iterable[tuple], search: PassageSearch) -> Iterator[tuple]:
+    """The passages of one open range that each remove another word. Its sources come earliest first."""
+    left = None
+    for doc, low, source, own, other, removed in pairs:
+        if left is None:
+            left, tokens = _words_left(removed, low, len(own), search), own.tolist()
+        if sum(map(set(other.tolist()).__contains__, tokens)) < search.share * search.length:
+            continue
+        for start, end, similarity in similar_passages(own, other, search):
+            end += search.shingle_words - 1
+            if left[start:end].any():
+                left[start:end] = False
+                yield doc, low + start, low + end, source, similarity, None
+        if not left.any():
+            return
+
+
+def _compare_further(excerpts: DataFrame, removed: DataFrame, search: PassageSearch) -> DataFrame:
+    """Verify each open range against every distinct, earlier excerpt that has one of its :func:`telling_tokens`."""
+
+    def choose_tokens(tokens: pa.Array, lows: pa.Array, seen: pa.Array, gone: pa.Array) -> pa.Array:
+        chosen, tables = [], (integer_tables(seen), integer_tables(gone))
+        for own, low, counts, ranges in zip(Ragged.from_lists(tokens), lows.to_pylist(), *tables):
+            holders = np.bincount(*counts.T, len(own))
+            chosen.append(np.unique(own[telling_tokens(holders, _words_left(ranges, low, len(own), search), search)]))
+        return pa.array(chosen, pa.list_(pa.int32()))
+
+    def verify_further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pairs in groupby(_pairs(batches), lambda pair: pair[:2]):
+            if verified := list(_further_findings(pairs, search)):
+                yield pa.record_batch(list(zip(*verified)), _FINDINGS)
+
+    equal = excerpts.where("NOT is_open").groupBy(F.col("tokens").alias("other"))
+    distinct = equal.agg(F.expr("min(struct(doc AS source, low AS at)) AS first"), F.max("doc").alias("last"))
+    sources = materialize(distinct.select("first.*", "last", "other"))
+    index = sources.selectExpr("source", "at", "last", "explode(array_distinct(other)) AS token")
+    counts = index.groupBy("token").agg(*map(F.expr, ("count(*) holders", "min(source) earliest", "max(last) last")))
+
+    opened = excerpts.where("is_open").drop("is_open")
+    places = opened.selectExpr("doc", "low", "posexplode(tokens) AS (place, token)")
+    seen = salted_join(places, counts.where("earliest < last"), ["token"], spread_by=["doc"]).where("earliest < doc")
+    ranges = materialize(
+        seen.groupBy("doc", "low")
+        .agg(F.collect_list(F.struct("place", "holders")).alias("seen"))
+        .where(F.size("seen") >= search.share * search.length)
+        .join(opened.hint("merge"), ["doc", "low"])
+        .join(removed.hint("merge"), "doc", "left")
+        .withColumn("telling", by_chunk(choose_tokens, "array<int>", "tokens", "low", "seen", "removed"))
+        .drop("seen")
+    ).where(F.size("telling") > 0)
+
+    probes = ranges.selectExpr("doc", "low", "explode(telling) AS token")
+    met = Dimension(probes, ["token"]).join_to(index).where("source < doc").select("doc", "low", "source", "at")
+    fetched = salted_join(materialize(met.distinct()), sources.drop("last"), ["source", "at"], spread_by=["doc"])
+    return (
+        fetched.join(ranges.drop("telling").hint("merge"), ["doc", "low"])
+        .repartition("doc", "low")
+        .sortWithinPartitions("doc", "low", "source", "at")
+        .mapInArrow(verify_further, from_arrow_schema(_FINDINGS))
+        .drop("content")
+    )
+
+
 def _passages(corpus: Corpus, search: PassageSearch) -> DataFrame:
     """Each repeated passage: its ``doc``, its range of words, its ``source`` and their ``similarity``."""
 
@@ -294,12 +462,18 @@ def _passages(corpus: Corpus, search: PassageSearch) -> DataFrame:
         return _join_intervals(windows, search)
 
     joined = by_chunk(join_intervals, _CANDIDATES, "windows", chunk_bytes=_CHUNK_WINDOWS).alias("joined")
-    candidates = materialize(_linked_windows(corpus, search).select("doc", joined).select("doc", "joined.*"))
-    findings = materialize(_compare(corpus, candidates.where(F.size("excerpts") > 0), search))
+    shared = _shared_windows(corpus, search)
+    linked = materialize(_linked_windows(shared, search).select("doc", joined).select("doc", "joined.*"))
+    candidates = linked.where(F.size("excerpts") > 0)
+    findings = materialize(_compare(corpus, candidates, search))
+    settled = materialize(_settle(findings.where("content IS NOT NULL").select("doc", "start", "end", "content")))
+    found = union_all(findings.where("content IS NULL").drop("content"), settled)
+    removed = found.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+    tried = candidates.select("doc", "windows").join(removed.hint("merge"), "doc", "left")
     copies = corpus.copies.where("doc <> first")
     return union_all(
-        findings.where("content IS NULL").drop("content"),
-        _settle(findings.where("content IS NOT NULL").select("doc", "start", "end", "content")),
+        found,
+        _compare_further(_further_excerpts(corpus, shared, tried, search), removed, search),
         copies.selectExpr("doc", "0L AS start", f"{_WHOLE_TEXT} AS end", "first AS source", "1D AS similarity"),
     )
 

@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantwatch.llm.arrays import Ragged, offsets_of
-from grantwatch.llm.passage_dedup import PassageSearch, compact_windows, remove_repeated_passages, similar_passages
+from grantwatch.llm.passage_dedup import (
+    PassageSearch,
+    compact_windows,
+    remove_repeated_passages,
+    similar_passages,
+    telling_tokens,
+)
 from tests.llm.support import documents, edited, kept_clashing_columns, prose, with_clashing_columns
 
 
@@ -39,6 +45,17 @@ def test_verification_covers_every_range_that_is_similar_enough(changed):
     assert {token for start, end, _ in found for token in range(start, end)} == expected
 
 
+@settings(deadline=None)
+@given(st.sets(st.integers(0, 79), max_size=19), st.sets(st.integers(0, 83)), st.integers(0, 999))
+def test_every_source_that_removes_another_word_has_a_telling_token(changed, kept, seed):
+    other, search = np.arange(80), PassageSearch(min_words=24)
+    shared, left = ~np.isin(other, list(changed)), np.isin(np.arange(84), list(kept))
+    holders = shared + np.random.default_rng(seed).choice([0, 0, 3, 500], 80)
+    passages = similar_passages(np.where(shared, other, other + 100), other, search)
+    if any(left[start : end + 4].any() for start, end, _ in passages):
+        assert (telling_tokens(holders, left, search) & shared).any()
+
+
 def removed_words(record):
     return {word for passage in record.passages for word in range(passage.start, passage.end)}
 
@@ -98,6 +115,33 @@ def test_no_repeat_is_missed_when_all_its_parts_came_earlier_on_their_own(spark_
     assert_complete_and_sound(records, 24)
 
 
+def nearly_repeated_words(text, earlier):
+    """The words in runs of 50 that have a Jaccard similarity of 0.8 with any run of 50 in an earlier text."""
+
+    def runs(words):
+        return [shingle_set(words[at : at + 50]) for at in range(len(words) - 49)]
+
+    others = [run for other in earlier for run in runs(other.split())]
+    similar = (any(5 * len(run & other) >= 4 * len(run | other) for other in others) for run in runs(text.split()))
+    return {at + step for at, is_similar in enumerate(similar) if is_similar for step in range(50)}
+
+
+def test_a_near_copy_meets_its_source_behind_earlier_holders_of_its_parts(any_spark):
+    texts, expected = [], {}
+    for seed, holders in enumerate([1, 3, 10] * 10):
+        passage, first = prose(seed, 70).split(), len(texts)
+        for part in [passage[:40], passage[30:]] * holders + [passage]:
+            texts.append(" ".join([prose(1000 + len(texts), 60), *part, prose(5000 + len(texts), 60)]))
+        near_copy = edited(" ".join(passage), 36)
+        expected[len(texts)] = nearly_repeated_words(near_copy, texts[first:])
+        texts.append(near_copy)
+    records = remove_repeated_passages(documents(any_spark, texts)).collect()
+    removed = {record.doc_id: removed_words(record) for record in records}
+    assert all(len(words) == 70 for words in expected.values())
+    assert sum(removed[doc_id] == words for doc_id, words in expected.items()) == len(expected)
+    assert_complete_and_sound(records, 50)
+
+
 def test_a_repeated_row_is_no_repeat_and_a_null_id_comes_last(spark):
     text = prose(1, 60)
     records = remove_repeated_passages(documents(spark, [(None, text + " more"), (4, text), (4, text)])).collect()
