@@ -76,13 +76,13 @@ def apply_rules(
     """Add the text's counts, the rules' ``votes``, ``quality_probability``, ``base_failed`` and the verdict ``kept``.
 
     A text fails the base test if it has fewer than ``min_words`` words, as a null or empty one does, or if more than
-    ``max_repeat_percent`` of them lie in repeated runs of three. Any other text is kept if no rule objects to it or if
-    its probability reaches ``min_probability``. The ``model`` is fitted on ``docs`` unless one is given; repeated
-    rows then each count.
+    ``max_repeat_percent`` of them lie in repeated runs of three. Any other text is kept exactly if its probability
+    reaches ``min_probability``. The ``model`` is fitted on ``docs`` unless one is given; repeated rows then each
+    count.
     """
     model = model or fit_rules(docs, rules, min_words, max_repeat_percent)
     voted = _with_votes(docs, rules, min_words, max_repeat_percent)
     judged = voted.withColumn("quality_probability", model.posterior_column(F.col("votes")))
-    acceptable = (F.col("quality_probability") >= min_probability) | ~F.array_contains("votes", NO)
+    acceptable = F.col("quality_probability") >= min_probability
     results = {name: F.col(name) for name in (*COUNTS, "votes", "quality_probability", "base_failed")}
     return unpack(judged, **results, kept=~F.col("base_failed") & acceptable)

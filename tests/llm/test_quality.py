@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantwatch.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
+from grantwatch.llm.label_model import ABSTAIN, NO
 from grantwatch.llm.quality_model import fit_quality, length_class, score_quality
 from grantwatch.llm.quality_rules import apply_rules
 from grantwatch.llm.samples import SampleBounds, sample_texts
@@ -100,6 +101,19 @@ def test_rules_reject_junk_but_forgive_a_lone_objection(spark):
     assert 0 in records[-1].votes and kept_clashing_columns(records)
 
 
+def test_an_improbable_text_is_rejected_though_no_rule_objects(spark):
+    def spoiled(seed, every):
+        # Made up for the test: prose with price tags strewn in.
+        return " ".join(f"${n}99!!" if n % every == 0 else word for n, word in enumerate(prose(seed, 300).split()))
+
+    texts = [*TEXTS[1::5], *(spoiled(seed, 4 + seed % 6) for seed in range(20)), spoiled(20, 12)]
+    records = apply_rules(documents(spark, texts)).collect()
+    doubtful = records[-1]
+    assert ABSTAIN in doubtful.votes and NO not in doubtful.votes and not doubtful.base_failed
+    assert doubtful.quality_probability < 0.5
+    assert [record.kept for record in records] == [True] * 40 + [False] * 21
+
+
 def test_rules_keep_a_corpus_without_junk_and_pass_an_empty_one(spark):
     assert set(values(apply_rules(documents(spark, TEXTS[1::5])), "kept")) == {True}
     assert apply_rules(documents(spark, [])).collect() == []
