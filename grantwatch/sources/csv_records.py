@@ -2,19 +2,25 @@
 
 Spark's own reader lets an open quote swallow the records after it, accepts a last field that was cut short, and turns
 CRLF inside quotes into LF if the file's lines end so. Here a record must have all of the header's fields and a line
-end. A task holds one file at a time, which suits logs that roll over at a bounded size.
+end. Files are read as lines and put together in blocks that begin at a record, so a task holds a block at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+from grantwatch.workspace import materialize
+
+_CHUNK_LINES = 1024
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED}"|[^",\r\n]*+)'
+_OPENING = rf'(?:{_FIELD},)*+"{_QUOTED}'
+_NUMBER = r"-?\d++,"
 _LINE = r"(?:[^\n]++\n?|\n)"
 # What is no record reaches up to the next line that starts with a number, as every record does.
-_REMNANT = rf"{_LINE}(?:(?!-?\d++,){_LINE})*+"
+_REMNANT = rf"{_LINE}(?:(?!{_NUMBER}){_LINE})*+"
 
 
 def _fields(record: Column) -> Column:
@@ -27,23 +33,105 @@ def _value(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def parse_csv_files(files: DataFrame, schema: StructType, may_lack: Collection[str] = ()) -> DataFrame:
-    """The records of files that come whole in ``value``, with their ``source_file``. Columns are found by the header.
+def _may_end_in_quotes(line: Column) -> Column:
+    """Whether a record can go on behind a line. Null if that is so just when one goes on into the line."""
+    goes_on = line.rlike(rf'\A{_QUOTED}(?:",{_OPENING})?\z')
+    return F.when(line.contains('"'), F.when(line.rlike(rf"\A{_OPENING}\z"), True).when(~goes_on, False))
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """Rows of the text reader with their ``source_file``, in which ``split`` and ``place`` put them in order."""
+    origin = "_metadata.file_path AS source_file", "_metadata.file_block_start AS split"
+    return pieces.selectExpr("*", *origin, "monotonically_increasing_id() AS place")
+
+
+def _chunks(lines: DataFrame, from_folders: list[str]) -> DataFrame:
+    """Runs of lines, each divided into ``head`` and ``tail`` before its first line that starts with a number."""
+    line = F.struct("place", F.concat("value", F.lit("\n")).alias("text"), "numbered", "open")
+    marks = {"numbered": F.col("value").rlike(rf"\A{_NUMBER}"), "open": _may_end_in_quotes(F.col("value"))}
+    return (
+        _placed(lines)
+        .withColumns(marks | {"chunk": F.expr(f"struct(split, place DIV {_CHUNK_LINES} AS number)")})
+        .groupBy(*from_folders, "source_file", "chunk")
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .withColumn("lead", F.expr("int(nvl(nullif(array_position(lines.numbered, true), 0) - 1, size(lines)))"))
+        .selectExpr(
+            "*",
+            "lines[0].text AS first_line",
+            "array_join(slice(lines.text, 1, lead), '') AS head",
+            "array_join(slice(lines.text, lead + 1, size(lines)), '') AS tail",
+            "lead < size(lines) AS has_tail",
+            "try_element_at(array_compact(slice(lines.open, 1, lead)), -1) AS head_open",
+            "try_element_at(array_compact(lines.open), -1) AS open",
+        )
+        .drop("lines", "lead")
+    )
+
+
+def csv_blocks(read: Callable[..., DataFrame], complete: bool = False) -> DataFrame:
+    """Files in numbered blocks of whole records. ``read`` opens them as text, with the options that it is given.
+
+    A block begins only at a line that starts with a number and that no quoted field can reach, so the blocks divide
+    into the same records as the whole file. The last line of a ``complete`` file gets a line end if it has none.
+    """
+    lines = read(lineSep="\n")
+    from_folders = [name for name in lines.columns if name != "value"]
+    chunks = materialize(_chunks(lines, from_folders))
+    in_order = Window.partitionBy("source_file").orderBy("chunk")
+    open_before = F.last("open", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    cuts = chunks.withColumn("cut", F.col("has_tail") & ~F.coalesce("head_open", open_before, F.lit(False))).select(
+        "source_file",
+        "chunk",
+        "cut",
+        F.count_if("cut").over(in_order).alias("cuts"),
+        F.first("first_line").over(in_order).alias("first_line"),
+        F.lead("chunk").over(in_order).isNull().alias("is_last"),
+    )
+    parts = F.expr("stack(2, cuts - int(cut), 0, head, cuts, 1, tail) AS (block, side, text)")
+    blocks = (
+        chunks.drop("first_line")
+        .join(cuts.hint("merge"), ["source_file", "chunk"])
+        .select(*from_folders, "source_file", "first_line", "chunk", "is_last", parts)
+        .repartition("source_file", "block")
+        .groupBy(*from_folders, "source_file", "first_line", "block")
+        .agg(
+            F.expr("array_join(sort_array(collect_list(struct(chunk, side, text))).text, '') AS value"),
+            F.expr("any(is_last AND side = 1) AS is_last"),
+        )
+    )
+    if complete:
+        return blocks
+    # The reader does not say whether the last line had an end. Divided at commas instead, a file keeps its line ends.
+    last_pieces = _placed(read(lineSep=",")).groupBy("source_file", "split")
+    by_split = last_pieces.agg(F.max_by(F.col("value").endswith("\n"), "place").alias("ended"))
+    endings = by_split.groupBy("source_file").agg(F.max_by("ended", "split").alias("ended"))
+    as_written = F.expr("if(is_last AND NOT ended, left(value, length(value) - 1), value)")
+    return blocks.join(F.broadcast(endings), "source_file", "left").withColumn("value", as_written)
+
+
+def whole_file_blocks(files: DataFrame) -> DataFrame:
+    """Complete files that come whole in ``value`` as one block each, for streams, which cannot put lines in order."""
+    first_line = r"concat(substring_index(value, '\n', 1), '\n') AS first_line"
+    blocks = files.selectExpr("*", "_metadata.file_path AS source_file", "0 AS block", first_line)
+    return blocks.withColumn("value", F.concat("value", F.lit("\n")))
+
+
+def parse_csv_blocks(blocks: DataFrame, schema: StructType, may_lack: Collection[str] = ()) -> DataFrame:
+    """The records of the blocks in ``value``, with their ``source_file``. Columns are found by the file's header.
 
     ``unparsed_text`` holds whatever is no complete record or has a value of the wrong type, and is otherwise null.
     No record is complete if the header lacks a column, other than those in ``may_lack``.
     """
-    first_line = F.concat(F.substring_index("value", "\n", 1), F.lit("\n"))
-    header = F.transform(_fields(F.ltrim(first_line, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))), _value)
+    header = F.transform(_fields(F.ltrim("first_line", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))), _value)
     grammar = F.format_string(rf"{_FIELD}(?:,{_FIELD}){{%d}}\r?\n", F.greatest(F.size("header") - 1, F.lit(0)))
     positions = F.array([(F.array_position("header", name) - 1).cast("int") for name in schema.names])
     pieces = F.regexp_extract_all("value", F.concat("grammar", F.lit(f"|{_REMNANT}")), 0)
-    from_folders = [name for name in files.columns if name in schema.names]
+    from_folders = [name for name in blocks.columns if name in schema.names]
     records = (
-        files.withColumn("header", header)
+        blocks.withColumn("header", header)
         .withColumns({"grammar": grammar, "positions": positions})
-        .select(*from_folders, "source_file", "grammar", "positions", F.posexplode(pieces).alias("number", "text"))
-        .where(r"(number > 0 OR array_max(positions) < 0) AND btrim(text, '\r\n') <> ''")
+        .select("*", F.posexplode(pieces).alias("number", "text"))
+        .where(r"(block > 0 OR number > 0 OR array_max(positions) < 0) AND btrim(text, '\r\n') <> ''")
         .withColumn("fields", F.when(F.rlike("text", F.concat(F.lit(r"\A"), "grammar")), _fields(F.col("text"))))
     )
     texts = [
@@ -60,9 +148,8 @@ def parse_csv_files(files: DataFrame, schema: StructType, may_lack: Collection[s
     return records.select(*named, unparsed.alias("unparsed_text"), "source_file")
 
 
-def strict_csv_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """The records of complete files from the text reader, failing on a malformed one. The last needs no line end."""
-    ended = files.withColumns({"value": F.concat("value", F.lit("\n")), "source_file": F.col("_metadata.file_path")})
+def strict_csv_records(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """The records in the blocks of complete files, failing on a malformed one."""
     failure = F.raise_error(F.format_string("Malformed record in %s: %s", "source_file", "unparsed_text"))
     checked = (F.when(F.isnull("unparsed_text"), F.col(name)).otherwise(failure).alias(name) for name in schema.names)
-    return parse_csv_files(ended, schema).select(*checked)
+    return parse_csv_blocks(blocks, schema).select(*checked)

@@ -1,7 +1,7 @@
 """A folder of exports from the fleet: security catalogs, audit events and lookups."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.operators.joins import union_all
 from grantwatch.schemas import EXPORT_SCHEMAS
-from grantwatch.sources.csv_records import strict_csv_records
+from grantwatch.sources.csv_records import csv_blocks, strict_csv_records
 from grantwatch.sources.database_folders import read_database_folders
 from grantwatch.sources.files import Files
 from grantwatch.sources.formats import FORMATS, conform, export_reader
@@ -104,7 +104,7 @@ class Exports:
         for file_format in FORMATS:
             if self._files.exists(path := f"{self.root}/{name}.{file_format}"):
                 if file_format == "csv" and "statement" in schema.names:
-                    return strict_csv_records(self.spark.read.text(path, wholetext=True), schema)
+                    return strict_csv_records(csv_blocks(partial(self.spark.read.text, path), complete=True), schema)
                 # A column that the files are partitioned by would otherwise come last.
                 return export_reader(self.spark, schema, file_format).load(path).selectExpr(*schema.names)
             if name in DATABASE_TABLES and self._files.exists(path := f"{self.root}/databases/{name}.{file_format}"):

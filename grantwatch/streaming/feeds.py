@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantwatch.schemas import EXPORT_SCHEMAS
-from grantwatch.sources.csv_records import strict_csv_records
+from grantwatch.sources.csv_records import strict_csv_records, whole_file_blocks
 from grantwatch.sources.formats import READ_OPTIONS
 
 
@@ -23,5 +23,5 @@ def read_feed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv" and "statement" in schema.names:
-        return strict_csv_records(reader.text(path, wholetext=True), schema)
+        return strict_csv_records(whole_file_blocks(reader.text(path, wholetext=True)), schema)
     return reader.options(mode="FAILFAST", **READ_OPTIONS[file_format]).load(path, file_format, schema)

@@ -1,15 +1,20 @@
 """Exports survive a round trip exactly. The awkward texts and the torn lines are made up for the tests."""
 
+import gzip
 import json
+import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from grantwatch.jobs.intake import import_audit_files, validate_events
 from grantwatch.plans.snapshots import filter_database
 from grantwatch.schemas import AUDIT_EVENTS
+from grantwatch.sources.csv_records import csv_blocks, parse_csv_blocks, whole_file_blocks
 from grantwatch.sources.database_folders import write_database_folders
 from grantwatch.sources.exports import Exports
 from grantwatch.sources.formats import FORMATS, export_writer
@@ -105,6 +110,23 @@ def test_a_torn_csv_record_costs_none_of_its_neighbours(store, tmp_path, end):
     assert values(store.read(TORN_RECORDS), "torn_text") == sorted(torn)
 
 
+@pytest.mark.parametrize(("name", "end", "pack"), [("log.csv", "\r\n", bytes), ("log.csv.gz", "\n", gzip.compress)])
+def test_a_long_csv_file_is_parsed_in_small_blocks_as_if_it_were_whole(spark, tmp_path, name, end, pack):
+    # Made up for the test: statements that look like records, and records that are torn on purpose.
+    statements = ["a", '"a,""b"""', f'"x\r\n{csv_record("forged")}\n{csv_record("forged")}\ny"', '"a\n"', '"\n\n1,"']
+    kinds = [*map(csv_record, statements), csv_record('"open\nquote')[:-10], "stray", ""]
+    content = csv_file(*random.Random(0).choices(kinds, k=12_000), csv_record("last", "A_GRO"), end=end)
+    (tmp_path / name).write_bytes(pack(content))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    blocks = csv_blocks(partial(session.read.text, str(tmp_path / name)))
+    texts = [block.value for block in sorted(blocks.collect(), key=lambda block: block.block)]
+    assert "".join(texts).encode() == content and max(map(len, texts)) < len(content) / 2
+    whole = whole_file_blocks(session.read.text(str(tmp_path / name), wholetext=True))
+    expected = parse_csv_blocks(whole.withColumn("value", F.expr("left(value, length(value) - 1)")), AUDIT_EVENTS)
+    assert rows(parse_csv_blocks(blocks, AUDIT_EVENTS)) == rows(expected)
+
+
 def test_an_exported_log_keeps_the_line_ends_in_its_statements(spark, tmp_path):
     (tmp_path / "audit_events.csv").write_bytes(csv_file(csv_record('"x\r\ny"')))
     assert rows(Exports(spark, tmp_path).events(), "statement", "action_group") == bag([("x\r\ny", "A_GROUP")])
