@@ -2,11 +2,14 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from grantwatch.llm import passage_dedup
 from grantwatch.llm.arrays import Ragged, offsets_of
 from grantwatch.llm.passage_dedup import (
     PassageSearch,
@@ -15,6 +18,7 @@ from grantwatch.llm.passage_dedup import (
     similar_passages,
     telling_tokens,
 )
+from grantwatch.workspace import shared_folder
 from tests.llm.support import documents, edited, kept_clashing_columns, prose, with_clashing_columns
 
 
@@ -56,6 +60,12 @@ def test_every_source_that_removes_another_word_has_a_telling_token(changed, kep
         assert (telling_tokens(holders, left, search) & shared).any()
 
 
+def test_common_tokens_that_lie_too_thinly_for_a_passage_are_not_looked_up():
+    holders = np.where(np.arange(200) % 20 < 16, 5000, 2)
+    telling = telling_tokens(holders, np.ones(204, bool), PassageSearch())
+    assert set(holders[telling]) == {2}
+
+
 def removed_words(record):
     return {word for passage in record.passages for word in range(passage.start, passage.end)}
 
@@ -142,6 +152,20 @@ def test_a_near_copy_meets_its_source_behind_earlier_holders_of_its_parts(any_sp
     assert_complete_and_sound(records, 50)
 
 
+def test_a_search_in_passes_finds_the_near_copies_and_leaves_no_shingles_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_LEAST_PASS_BYTES", 1)
+    monkeypatch.setattr(passage_dedup, "_TOKEN_ROW_BYTES", 2)
+    passage = prose(2, 70).split()
+    parts = [passage[:40], passage[30:]] * 10 + [passage]
+    texts = [" ".join([prose(1012 + at, 60), *part, prose(5012 + at, 60)]) for at, part in enumerate(parts)]
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    records = remove_repeated_passages(documents(spark, [*texts, edited(" ".join(passage), 36)])).collect()
+    assert {record.doc_id: record.n_removed_words for record in records if record.passages} == {len(texts): 70}
+    files = [file for table in set(folder.iterdir()) - before for file in table.rglob("*.parquet")]
+    assert not {name for file in files for name in pq.read_schema(file).names} & {"text", "tokens", "other", "key"}
+
+
 def test_a_repeated_row_is_no_repeat_and_a_null_id_comes_last(spark):
     text = prose(1, 60)
     records = remove_repeated_passages(documents(spark, [(None, text + " more"), (4, text), (4, text)])).collect()
