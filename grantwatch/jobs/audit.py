@@ -24,6 +24,7 @@ from grantwatch.jobs.snapshots import append_database_snapshot, append_server_sn
 from grantwatch.operators.joins import union_all
 from grantwatch.plans.changes import run_change_log
 from grantwatch.plans.outbox import report_subjects
+from grantwatch.session import small_tasks
 from grantwatch.sources.exports import Exports, as_run, at_captures, captures_in
 from grantwatch.sources.formats import no_rows
 from grantwatch.sources.store import Store
@@ -159,7 +160,7 @@ class AuditRun:
         """Do all steps, those that do not depend on each other side by side, and commit."""
         spark = self.store.spark
         self._note_patterns()
-        with scratch_scope(spark):
+        with scratch_scope(spark), small_tasks(spark):
             findings = concurrently(
                 spark,
                 lambda: self.log_changes(SERVER, self.snapshot_servers()),

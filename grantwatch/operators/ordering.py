@@ -15,6 +15,8 @@ from grantwatch.operators.sizing import HOT_KEY_ROWS, can_broadcast, fits_one_ta
 from grantwatch.workspace import materialize, materialize_measured
 
 _SUMMARY_OVERHEAD_BYTES = 96
+# A task takes many groups, so one is divided well before it would fill a task alone.
+_WHOLE_GROUPS_PER_TASK = 8
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -90,6 +92,10 @@ def number_rows(
     )
 
 
+def _last_numbers(after: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return after.groupBy(*keys).agg(F.max(name).alias("_used"))
+
+
 def number_by_buckets(
     rows: DataFrame,
     keys: Sequence[str],
@@ -101,18 +107,28 @@ def number_by_buckets(
     """:func:`number_rows` for wide rows with filled keys, whose order refines that of a coarse ``bucket``.
 
     A count of each bucket, which reads few columns, says where its numbers end. The rows are then shuffled once and
-    not written in between. If a bucket is too large for one task, they are sliced after all.
+    not written in between. Only large groups are divided, so the table of first numbers has about one row per group.
+    If a bucket is too large for one task, the rows are sliced after all.
     """
     if fits_one_task(rows):
         return number_rows(rows, keys, order, name, after)
     place, bucketed = [*keys, "_bucket"], rows.withColumn("_bucket", bucket)
     sizes, measured = materialize_measured(bucketed.groupBy(*place).count(), largest=F.max("count"))
-    if (measured["largest"] or 0) > limit(rows.sparkSession, HOT_KEY_ROWS):
+    task_rows = limit(rows.sparkSession, HOT_KEY_ROWS)
+    if (measured["largest"] or 0) > task_rows:
         return number_rows(rows, keys, order, name, after)
-    ends = _count_up(sizes.withColumn("_rows", F.col("count")), keys, [F.col("_bucket")], name, after, None)
-    starts = Dimension(ends.selectExpr(*place, f"{name} - count AS {name}"), place)
-    within = F.row_number().over(Window.partitionBy(*place).orderBy(*order))
-    return starts.join_to(bucketed).withColumn(name, F.col(name) + within).drop("_bucket")
+    ends = _count_up(sizes.withColumn("_rows", F.col("count")), keys, [F.col("_bucket")], name, None, "_group_rows")
+    divided = ends.where(F.col("_group_rows") > task_rows // _WHOLE_GROUPS_PER_TASK)
+    starts = Dimension(divided.selectExpr(*place, f"{name} - count AS _start"), place)
+    parts = starts.join_to(bucketed, "left").withColumn("_start", F.zeroifnull("_start")).drop("_bucket")
+    if after is None:
+        parts = parts.withColumn("_used", F.lit(0))
+    else:
+        parts = Dimension(_last_numbers(after, keys, name), keys).join_to(parts, "left")
+    # Behind an explicit shuffle, the sort keys are computed by the task that sorts and do not travel.
+    within = F.row_number().over(Window.partitionBy(*keys, "_start").orderBy(*order))
+    number = F.zeroifnull("_used") + F.col("_start") + within
+    return parts.repartition(*keys, "_start").withColumn(name, number).drop("_start", "_used")
 
 
 def running(

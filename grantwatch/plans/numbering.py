@@ -21,9 +21,8 @@ def assign_row_ids(rows: DataFrame, table: HistoryTable, last_ids: DataFrame | N
     """Add ``id``, counting each instance's rows in the table's order and continuing after ``last_ids``."""
     order = comparison_keys(rows, table.partition_by, *table.id_order)
     if table.ties_by:
-        rows = rows.withColumn("_tie_breaker", _tie_breaker(table.ties_by))
-        order.append(F.col("_tie_breaker"))
+        order.append(_tie_breaker(table.ties_by))
     if table.id_order[0] == "event_time":
         hours = F.struct(table.partition_by, hour_of("event_time").alias("hour"))
-        return number_by_buckets(rows, ["instance_id"], hours, order, "id", last_ids).drop("_tie_breaker")
-    return number_rows(rows, ["instance_id"], order, "id", after=last_ids).drop("_tie_breaker")
+        return number_by_buckets(rows, ["instance_id"], hours, order, "id", last_ids)
+    return number_rows(rows, ["instance_id"], order, "id", after=last_ids)
