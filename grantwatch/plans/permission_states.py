@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold, folded
 from grantwatch.functions.times import WEEKLY, Schedule
-from grantwatch.operators.joins import join_dimension, union_all
+from grantwatch.operators.joins import join_dimension, narrowed_by_hash, union_all
+from grantwatch.workspace import materialize
 
 # A permission with several rows is in the first of these states that any of them has.
 STATES = ("DENY", "GRANT_WITH_GRANT_OPTION", "GRANT")
@@ -24,13 +25,20 @@ def state_name(rank: Column | str) -> Column:
     return F.try_element_at(F.lit(list(STATES)), rank)
 
 
+def _unsteady(states: DataFrame, names: list[str]) -> DataFrame:
+    """All rows of the permissions that have been in more than one state, found by shuffling a hash of their names."""
+    code = F.xxhash64("instance_id", "grantee_principal_id", *map(fold, names))
+    ranks = states.groupBy(code.alias("_hash")).agg((F.min(state_rank()) < F.max(state_rank())).alias("unsteady"))
+    return narrowed_by_hash(states, code, ranks.where("unsteady").select("_hash"))
+
+
 def _switches(states: DataFrame, principals: DataFrame) -> DataFrame:
     """One level's switches. A permission gathers at most three entries per capture, so one shuffle finds them all."""
     names = [name for name in _NAMES if name in states.columns]
     per_capture = "filter(seen, (now, i) -> now.capture IS DISTINCT FROM get(seen, i - 1).capture)"
     steps = "transform(seen, (now, i) -> struct(now, get(seen, i - 1) AS before))"
-    switches = (
-        states.where(F.col("state_desc").isin(*STATES))
+    switches = materialize(
+        _unsteady(states.where(F.col("state_desc").isin(*STATES)), names)
         .groupBy("instance_id", "grantee_principal_id", *folded(*names))
         .agg(F.sort_array(F.collect_set(F.struct("capture", state_rank().alias("rank")))).alias("seen"))
         .where("array_min(seen.rank) < array_max(seen.rank)")
@@ -45,7 +53,9 @@ def _switches(states: DataFrame, principals: DataFrame) -> DataFrame:
     grantee["grantee_principal_id"] = F.col("principal_id")
     if "database_name" in names:
         grantee["database_name"] = fold("database_name")
-    named = principals.withColumns(grantee).groupBy(*grantee).agg(F.min("name").alias("principal_name"))
+    code = F.xxhash64(*(F.col(name).cast("string") for name in grantee))
+    concerned = narrowed_by_hash(principals.withColumns(grantee), code, switches.select(code).distinct())
+    named = concerned.groupBy(*grantee).agg(F.min("name").alias("principal_name"))
     return join_dimension(switches, named, list(grantee), "left")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from grantwatch.operators.ordering import number_by_buckets
 from grantwatch.operators.sizing import HOT_KEY_ROWS
+from grantwatch.plans.permission_states import state_changes
 from grantwatch.session import small_tasks
 from tests import support
 from tests.support import bag, frame, rows
@@ -67,3 +68,19 @@ def test_small_tasks_last_for_a_block_and_yield_to_the_session(spark):
     with small_tasks(own):
         assert int(own.conf.get(splits)) > own.sparkContext.defaultParallelism and own.conf.get(writers) == "2"
     assert (own.conf.get(splits, None), own.conf.get(writers)) == (None, "2")
+
+
+def test_only_permissions_with_several_states_are_gathered_and_only_once(session, writes):
+    history = {1: ["GRANT", "DENY"], 2: ["GRANT", "GRANT"], 3: ["DENY", "DENY"]}
+    states = [support.permission(who, capture=n + 1, state_desc=history[who][n]) for who in history for n in (0, 1)]
+    principals = [support.principal(who, f"user{who}", capture=2) for who in history]
+    tables = [
+        support.export(session, f"{level}_{name}", records)
+        for level in ("server", "database")
+        for name, records in (("permission_states", states), ("principals", principals))
+    ]
+    changes = state_changes(*tables)
+    expected = [(level, "user1", "GRANT", "DENY") for level in ("server", "database")]
+    assert rows(changes, "level", "principal_name", "old_state", "new_state") == bag(expected)
+    assert ["LeftSemi" in write.plan for write in writes if "collect_set" in write.plan] == [True, True]
+    assert "collect_set" not in plan_of(changes)
