@@ -22,6 +22,7 @@ from grantwatch.jobs.reports import append_messages, compose_reports, has_recipi
 from grantwatch.jobs.retention import read_with_archive
 from grantwatch.jobs.snapshots import append_database_snapshot, append_server_snapshot, read_snapshot
 from grantwatch.operators.joins import union_all
+from grantwatch.operators.sizing import fits_one_task
 from grantwatch.plans.changes import run_change_log
 from grantwatch.plans.outbox import report_subjects
 from grantwatch.session import small_tasks
@@ -40,7 +41,7 @@ from grantwatch.tables import (
     TALLIES,
     Level,
 )
-from grantwatch.workspace import scratch_scope
+from grantwatch.workspace import materialize, scratch_scope
 
 RUN_COUNTS = {
     "server_grants": SERVER.snapshots,
@@ -121,6 +122,9 @@ class AuditRun:
             return no_rows(self.store.spark, level.change_log.schema)
         both = snapshot.unionByName(read_snapshot(self.store, level, self.run.id - 1))
         changes = run_change_log(both, level, self.run.id, self.settings.null_safe, self.schedule)
+        if not fits_one_task(changes):
+            # Numbering reads its input twice, and the changes are far fewer than the rows compared to find them.
+            changes = materialize(changes)
         return self.transaction.append_numbered(level.change_log, changes)
 
     def queue_reports(self, server_log: DataFrame, database_log: DataFrame, history: DataFrame) -> None:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from grantwatch.jobs.audit import run_audit
 from grantwatch.operators.ordering import number_by_buckets
 from grantwatch.operators.sizing import HOT_KEY_ROWS
 from grantwatch.plans.permission_states import state_changes
@@ -84,3 +85,24 @@ def test_only_permissions_with_several_states_are_gathered_and_only_once(session
     assert rows(changes, "level", "principal_name", "old_state", "new_state") == bag(expected)
     assert ["LeftSemi" in write.plan for write in writes if "collect_set" in write.plan] == [True, True]
     assert "collect_set" not in plan_of(changes)
+
+
+def two_captures(folder):
+    principals = [support.principal(who, name, capture=n) for who, name in enumerate(["ann", "Bo"]) for n in (1, 2)]
+    held = [(1, "CONNECT", 1), (1, "connect ", 1), (0, "CONNECT", 1), (1, "CONNECT", 2), (0, "ALTER", 2)]
+    permissions = [support.permission(who, name, capture=n) for who, name, n in held]
+    return support.write_exports(
+        folder,
+        server_principals=principals,
+        server_permissions=permissions,
+        database_principals=principals,
+        database_permissions=permissions,
+        login_directory=[{"sid": f"sid-{name}", "login_name": name} for name in ("ann", "Bo")],
+    )
+
+
+def test_a_run_compares_and_numbers_each_snapshot_in_one_pass(session, writes, tmp_path):
+    summary = run_audit(session, two_captures(tmp_path / "exports"), str(tmp_path / "store"))
+    assert rows(summary, "id_snap", "server_changes", "database_changes") == bag([(1, 0, 0), (2, 2, 2)])
+    comparisons = [write.plan for write in writes if "collect_set(id_snap" in write.plan]
+    assert [len(shuffles(plan)) for plan in comparisons] == [1, 1]
