@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.concurrency import concurrently
+from grantwatch.session import small_tasks
 from grantwatch.sources.formats import no_rows
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.tables import HISTORY_TABLES, RUNS, HistoryTable
@@ -47,7 +48,8 @@ def _copy_to_archive(store: Store, archive: Store, through: int) -> None:
 
     if archive.version() and settled is None and archive.progress(_ARCHIVE) != store.root:
         raise ValueError(f"{archive.root} holds something other than the archive of {store.root}.")
-    concurrently(store.spark, *(partial(copy, table) for table in HISTORY_TABLES))
+    with small_tasks(store.spark):
+        concurrently(store.spark, *(partial(copy, table) for table in HISTORY_TABLES))
     transaction.progress[_ARCHIVE] = store.root
     transaction.commit()
 

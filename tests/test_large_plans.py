@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from grantwatch.jobs.audit import run_audit
+from grantwatch.jobs.retention import apply_retention, read_archive
 from grantwatch.operators.ordering import number_by_buckets
 from grantwatch.operators.sizing import HOT_KEY_ROWS
 from grantwatch.plans.permission_states import state_changes
 from grantwatch.session import small_tasks
+from grantwatch.sources.store import Store, Transaction
+from grantwatch.tables import DATABASE, SERVER
 from tests import support
 from tests.support import bag, frame, rows
 
@@ -106,3 +109,18 @@ def test_a_run_compares_and_numbers_each_snapshot_in_one_pass(session, writes, t
     assert rows(summary, "id_snap", "server_changes", "database_changes") == bag([(1, 0, 0), (2, 2, 2)])
     comparisons = [write.plan for write in writes if "collect_set(id_snap" in write.plan]
     assert [len(shuffles(plan)) for plan in comparisons] == [1, 1]
+
+
+def test_expired_runs_are_copied_in_small_tasks(spark, store, tmp_path, monkeypatch):
+    run_audit(spark, two_captures(tmp_path / "exports"), store.root)
+    splits, append = [], Transaction.append
+
+    def noting(*arguments):
+        splits.append(spark.conf.get("spark.sql.files.minPartitionNum", None))
+        return append(*arguments)
+
+    monkeypatch.setattr(Transaction, "append", noting)
+    apply_retention(store, 1)
+    assert splits and None not in splits
+    for level in (SERVER, DATABASE):
+        assert rows(read_archive(Store(spark, store.root), level.snapshots), "id_snap", "id") == bag([(1, 1), (1, 2)])
