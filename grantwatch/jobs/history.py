@@ -72,11 +72,11 @@ class HistoryTransaction(Transaction):
         self.added: dict[HistoryTable, DataFrame] = {}
         self._tallies: DataFrame | None = None
 
-    def append_numbered(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
+    def append_numbered(self, table: HistoryTable, rows: DataFrame, by_instance: bool = False) -> DataFrame:
         """Append rows with ids that continue after each instance's last stored one. Returns them as written."""
         if self._tallies is not None:
             raise ValueError("The tallies are written; no more history can be added to this transaction.")
-        self.added[table] = self.append(table, assign_row_ids(rows, table, last_ids(self.store, table)))
+        self.added[table] = self.append(table, assign_row_ids(rows, table, last_ids(self.store, table), by_instance))
         self.progress[table.name] = self.run_id
         return self.added[table]
 

@@ -9,6 +9,7 @@ from grantwatch.functions.patterns import EVERYTHING
 from grantwatch.functions.times import WEEKLY, Schedule
 from grantwatch.jobs.history import HistoryTransaction, pending_runs
 from grantwatch.operators.joins import union_all
+from grantwatch.operators.sizing import fits_one_task, has_hot_key
 from grantwatch.plans.changes import change_log
 from grantwatch.plans.permission_states import state_changes
 from grantwatch.plans.snapshots import (
@@ -34,6 +35,12 @@ def quarantine_dangling_grants(transaction: Transaction, grants: DataFrame) -> N
     transaction.append(DANGLING_GRANTS, dangling_database_grants(grants))
 
 
+def _goes_by_instance(catalog: Catalog) -> bool:
+    """Whether a large catalog's instances each fit a task, so that one shuffle can both merge and number the grants."""
+    grants = union_all(catalog.role_members, catalog.permissions)
+    return not fits_one_task(grants, catalog.principals) and not has_hot_key(grants, "instance_id")
+
+
 def append_server_snapshot(
     transaction: HistoryTransaction,
     catalog: Catalog,
@@ -42,8 +49,10 @@ def append_server_snapshot(
     schedule: Schedule = WEEKLY,
 ) -> DataFrame:
     """Add the server snapshot of the transaction's run."""
-    snapshot = server_snapshot(catalog.at(transaction.run_id), directory, login_pattern)
-    return transaction.append_numbered(SERVER.snapshots, stamp_snapshot(snapshot, schedule))
+    catalog = catalog.at(transaction.run_id)
+    by_instance = _goes_by_instance(catalog)
+    snapshot = server_snapshot(catalog, directory, login_pattern, by_instance)
+    return transaction.append_numbered(SERVER.snapshots, stamp_snapshot(snapshot, schedule), by_instance)
 
 
 def append_database_snapshot(
@@ -55,11 +64,12 @@ def append_database_snapshot(
     schedule: Schedule = WEEKLY,
 ) -> DataFrame:
     """Add the database snapshot of the transaction's run, and quarantine the grants that it cannot show."""
-    grants = materialize(database_grants(catalog.at(transaction.run_id), directory, database_pattern))
-    snapshot = database_snapshot(grants, login_pattern)
+    catalog = catalog.at(transaction.run_id)
+    grants, by_instance = materialize(database_grants(catalog, directory, database_pattern)), _goes_by_instance(catalog)
+    snapshot = database_snapshot(grants.repartition("instance_id") if by_instance else grants, login_pattern)
     stored, _ = concurrently(
         transaction.store.spark,
-        lambda: transaction.append_numbered(DATABASE.snapshots, stamp_snapshot(snapshot, schedule)),
+        lambda: transaction.append_numbered(DATABASE.snapshots, stamp_snapshot(snapshot, schedule), by_instance),
         lambda: quarantine_dangling_grants(transaction, grants),
     )
     return stored

@@ -1,6 +1,6 @@
 """Row numbers and running aggregates over groups that are too large for one task.
 
-A window puts a whole group into one task, so it is used only for tiny inputs. Otherwise the rows are
+A window puts a whole group into one task, so it is used only for groups known to be small. Otherwise the rows are
 range-partitioned into evenly sized *slices*: a large group spans many tasks, and only one summary row per slice
 and group passes between them.
 """
@@ -96,6 +96,17 @@ def _last_numbers(after: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     return after.groupBy(*keys).agg(F.max(name).alias("_used"))
 
 
+def number_whole_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, after: DataFrame | None = None
+) -> DataFrame:
+    """:func:`number_rows` for filled keys of which none is hot. Rows that are partitioned by them are not shuffled."""
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    if after is None:
+        return numbered
+    continued = numbered.join(_last_numbers(after, keys, name).hint("merge"), list(keys), "left")
+    return continued.withColumn(name, F.col(name) + F.zeroifnull("_used")).drop("_used")
+
+
 def number_by_buckets(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import comparison_keys
 from grantwatch.functions.times import hour_of
-from grantwatch.operators.ordering import number_by_buckets, number_rows
+from grantwatch.operators.ordering import number_by_buckets, number_rows, number_whole_groups
 from grantwatch.tables import HistoryTable
 
 
@@ -17,11 +17,18 @@ def _tie_breaker(columns: Sequence[str]) -> Column:
     return F.expr(f"unhex(left(md5(concat_ws(chr(2), {', '.join(values)})), 16))")
 
 
-def assign_row_ids(rows: DataFrame, table: HistoryTable, last_ids: DataFrame | None = None) -> DataFrame:
-    """Add ``id``, counting each instance's rows in the table's order and continuing after ``last_ids``."""
+def assign_row_ids(
+    rows: DataFrame, table: HistoryTable, last_ids: DataFrame | None = None, by_instance: bool = False
+) -> DataFrame:
+    """Add ``id``, counting each instance's rows in the table's order and continuing after ``last_ids``.
+
+    ``by_instance`` says that each instance's rows are known to fit one task.
+    """
     order = comparison_keys(rows, table.partition_by, *table.id_order)
     if table.ties_by:
         order.append(_tie_breaker(table.ties_by))
+    if by_instance:
+        return number_whole_groups(rows, ["instance_id"], order, "id", last_ids)
     if table.id_order[0] == "event_time":
         hours = F.struct(table.partition_by, hour_of("event_time").alias("hour"))
         return number_by_buckets(rows, ["instance_id"], hours, order, "id", last_ids)

@@ -109,6 +109,11 @@ def test_a_run_compares_and_numbers_each_snapshot_in_one_pass(session, writes, t
     assert rows(summary, "id_snap", "server_changes", "database_changes") == bag([(1, 0, 0), (2, 2, 2)])
     comparisons = [write.plan for write in writes if "collect_set(id_snap" in write.plan]
     assert [len(shuffles(plan)) for plan in comparisons] == [1, 1]
+    assert all("permission_change" in write.columns for write in writes if "_slice" in write.columns)
+    expected = [(1, "ann", "CONNECT"), (2, "Bo", "CONNECT"), (3, "ann", "ALTER"), (4, "Bo", "CONNECT")]
+    for level in (SERVER, DATABASE):
+        stored = Store(session, str(tmp_path / "store")).read(level.snapshots)
+        assert rows(stored, "id", "login_name", "permission_name") == bag(expected)
 
 
 def test_expired_runs_are_copied_in_small_tasks(spark, store, tmp_path, monkeypatch):
