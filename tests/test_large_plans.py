@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from grantwatch.jobs.audit import run_audit
+from grantwatch.jobs.intake import import_audit_files
 from grantwatch.jobs.retention import apply_retention, read_archive
 from grantwatch.operators.ordering import number_by_buckets
 from grantwatch.operators.sizing import HOT_KEY_ROWS
@@ -129,3 +130,12 @@ def test_expired_runs_are_copied_in_small_tasks(spark, store, tmp_path, monkeypa
     assert splits and None not in splits
     for level in (SERVER, DATABASE):
         assert rows(read_archive(Store(spark, store.root), level.snapshots), "id_snap", "id") == bag([(1, 1), (1, 2)])
+
+
+def test_imported_records_stream_into_their_files_without_a_sort(spark, store, tmp_path):
+    support.write_table(tmp_path / "audit_1.parquet", "audit_events", [{"capture": n % 3} for n in range(6)])
+    imported = import_audit_files(store, f"{tmp_path}/audit_*")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert support.values(imported, "capture") == [0, 0, 1, 1, 2, 2]
