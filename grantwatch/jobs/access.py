@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from grantwatch.functions.text import folded
 from grantwatch.functions.times import WEEKLY, Schedule, moment
 from grantwatch.jobs.history import pending_runs
+from grantwatch.operators.joins import without_keys
 from grantwatch.operators.versions import GRANT, stretches
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.tables import CURRENT_ACCESS, DATABASE_GRANT, GRANT_LIFETIMES
@@ -33,7 +34,7 @@ def apply_changes(access: DataFrame, changes: DataFrame) -> DataFrame:
     """One run's changes applied to current access: a GRANT inserts or replaces its grant, a REVOKE deletes it."""
     changes = _grants(changes, "permission_change", "run_id")
     granted = changes.where(F.col("permission_change") == GRANT).selectExpr(*_GRANT, "run_id AS since_run")
-    return access.join(changes, _GRANT, "left_anti").unionByName(granted)
+    return without_keys(access, changes, _GRANT).unionByName(granted)
 
 
 def merge_current_access(store: Store, snapshots: DataFrame, change_log: DataFrame, run_ids: Iterable[int]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from grantwatch.jobs.audit import run_audit
 from grantwatch.jobs.intake import import_audit_files
 from grantwatch.jobs.retention import apply_retention, read_archive
+from grantwatch.operators.joins import without_keys
 from grantwatch.operators.ordering import number_by_buckets
 from grantwatch.operators.sizing import HOT_KEY_ROWS
 from grantwatch.plans.permission_states import state_changes
@@ -139,3 +140,10 @@ def test_imported_records_stream_into_their_files_without_a_sort(spark, store, t
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert support.values(imported, "capture") == [0, 0, 1, 1, 2, 2]
+
+
+def test_rows_that_only_share_a_hash_with_a_removed_key_stay(session):
+    stored = frame(session, "a string, b string", [("x", "y"), ("x", "z"), ("x", "z"), ("x", None), (None, "x")])
+    kept = without_keys(stored, frame(session, "a string, b string", [("x", "y"), ("x", None)]), ["a", "b"])
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(kept))
+    assert rows(kept) == bag([("x", "z"), ("x", "z"), ("x", None), (None, "x")])
