@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.concurrency import concurrently
-from grantwatch.functions.text import fold
+from grantwatch.functions.text import fold, row_digest
 from grantwatch.functions.times import WEEKLY, Schedule, moment, week_of, week_spans
 from grantwatch.jobs.exceptions import ExceptionList
 from grantwatch.jobs.history import HistoryTransaction, pending_runs, stored_marks
 from grantwatch.jobs.retention import read_with_archive
-from grantwatch.operators.joins import union_all
+from grantwatch.operators.joins import join_dimension, union_all
 from grantwatch.plans.events import accept_events, as_history, events_after_mark, ingest_events, polled_history
 from grantwatch.sources.exports import Exports, Lookups, captures_in, latest_capture
 from grantwatch.sources.ledger import Ledger, list_files
@@ -25,6 +25,7 @@ from grantwatch.workspace import materialize, scratch_scope
 _LAST_POLL = "last_poll"
 _LAST_BACKFILL = "last_backfill"
 _UTC_OFFSET = "utc_offset_seconds"
+_DIGEST_BYTES = 16
 
 
 def _append_to_history(transaction: HistoryTransaction, rows: DataFrame, schedule: Schedule) -> DataFrame:
@@ -127,11 +128,14 @@ def rebuild_history(store: Store, events: DataFrame, lookups: Lookups, schedule:
 def missing_events(wanted: DataFrame, history: DataFrame) -> DataFrame:
     """The distinct rows of ``wanted`` that the history lacks, comparing text exactly and nulls as equal.
 
-    Unlike an anti join, the aggregate collapses copies before the shuffle, however many of them there are.
+    Only digests are shuffled to find them. Unlike an anti join, the aggregate collapses copies before the shuffle,
+    however many of them there are.
     """
-    columns = wanted.columns
-    sides = union_all(wanted.selectExpr("*", "false AS _stored"), history.selectExpr(*columns, "true AS _stored"))
-    return sides.groupBy(*columns).agg(F.expr("any(_stored) AS _stored")).where("NOT _stored").drop("_stored")
+    # A key that cannot be null is not computed a second time for the join's null test.
+    digest = F.coalesce(F.substring(row_digest(*wanted.columns), 1, _DIGEST_BYTES), F.lit(b"")).alias("_digest")
+    sides = union_all(wanted.select(digest), history.select(digest, F.lit(True).alias("_stored")))
+    lacking = sides.groupBy("_digest").agg(F.count("_stored").alias("_stored")).where("_stored = 0").drop("_stored")
+    return join_dimension(wanted.select("*", digest), lacking, ["_digest"]).drop("_digest").distinct()
 
 
 def history_of_weeks(store: Store, weeks: list[int]) -> DataFrame:

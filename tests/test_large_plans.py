@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from grantwatch.jobs.audit import run_audit
+from grantwatch.jobs.events import missing_events
 from grantwatch.jobs.intake import import_audit_files
 from grantwatch.jobs.retention import apply_retention, read_archive
 from grantwatch.operators.joins import without_keys
@@ -147,3 +148,11 @@ def test_rows_that_only_share_a_hash_with_a_removed_key_stay(session):
     kept = without_keys(stored, frame(session, "a string, b string", [("x", "y"), ("x", None)]), ["a", "b"])
     assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(kept))
     assert rows(kept) == bag([("x", "z"), ("x", "z"), ("x", None), (None, "x")])
+
+
+def test_missing_events_are_found_by_their_digests(session, writes):
+    statements = [None, "", "a", "A", "a ", "A"]
+    wanted = support.history(session, *({"statement": text} for text in statements), {"object_name": "a"})
+    missing = missing_events(wanted, support.history(session, {"statement": None}, {"statement": "a"}))
+    assert rows(missing, "statement", "object_name") == bag([("", None), ("A", None), ("a ", None), (None, "a")])
+    assert [key.split("#")[0] for write in writes for key in shuffles(write.plan)] == ["_digest"]
