@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from grantwatch.functions.text import row_digest
 from grantwatch.functions.times import WEEKLY, Schedule, week_of
 from grantwatch.jobs.exceptions import ExceptionList
+from grantwatch.operators.joins import union_all
+from grantwatch.operators.ordering import top_rows
 from grantwatch.plans.events import accept_events, as_history
 from grantwatch.schemas import AUDIT_EVENTS, BYTES, INT, required, schema
+from grantwatch.session import small_tasks
 from grantwatch.sources.exports import Lookups
 from grantwatch.sources.store import Store, Table, Transaction
 from grantwatch.streaming.sinks import StoreSink
 from grantwatch.tables import EVENT_HISTORY
-from grantwatch.workspace import materialize_measured
 
 DISTINCT_EVENTS = Table(
     "distinct_events", schema(AUDIT_EVENTS.fields, required(BYTES, "digest"), required(INT, "week")), "week"
@@ -39,17 +42,15 @@ def append_first_deliveries(transaction: Transaction, batch: DataFrame) -> None:
     """Append the records of a batch that no earlier batch delivered, each with the lowest capture that has it.
 
     A repeat has its original's time, so only the stored digests of the weeks that occur in the batch are read.
+    They go through the records' one shuffle with them, and sort ahead of their repeats.
     """
-    exact_values = F.struct(*(F.expr(f"CAST({name} AS STRING) AS {name}") for name in _RECORD))
-    records, measured = materialize_measured(
-        batch.groupBy(*_RECORD)
-        .agg(F.expr("min(capture) AS capture"))
-        .withColumn("digest", F.unhex(F.sha2(F.to_json(exact_values), 256)))
-        .withColumn("week", week_of("event_time")),
-        weeks=F.collect_set("week"),
-    )
-    delivered = transaction.store.read(DISTINCT_EVENTS).where(F.col("week").isin(measured["weeks"]))
-    transaction.append(DISTINCT_EVENTS, records.join(delivered, "digest", "left_anti"))
+    records = batch.withColumns({"digest": row_digest(*_RECORD), "week": week_of("event_time")})
+    with small_tasks(batch.sparkSession):
+        (weeks,) = records.agg(F.collect_set("week")).first()
+        delivered = transaction.store.read(DISTINCT_EVENTS).where(F.col("week").isin(weeks)).select("week", "digest")
+        both = union_all(records.withColumn("_is_new", F.lit(True)), delivered)
+        firsts = top_rows(both, ["digest", "week"], ["_is_new", "capture"], 1, "_position")
+        transaction.append(DISTINCT_EVENTS, firsts.where("_is_new"))
 
 
 def deduplicate_stream(events: DataFrame, store: Store) -> DataStreamWriter:

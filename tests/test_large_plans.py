@@ -17,6 +17,7 @@ from grantwatch.operators.sizing import HOT_KEY_ROWS
 from grantwatch.plans.permission_states import state_changes
 from grantwatch.session import small_tasks
 from grantwatch.sources.store import Store, Transaction
+from grantwatch.streaming.ingest import append_first_deliveries, read_distinct_events
 from grantwatch.tables import DATABASE, SERVER
 from tests import support
 from tests.support import bag, frame, rows
@@ -156,3 +157,14 @@ def test_missing_events_are_found_by_their_digests(session, writes):
     missing = missing_events(wanted, support.history(session, {"statement": None}, {"statement": "a"}))
     assert rows(missing, "statement", "object_name") == bag([("", None), ("A", None), ("a ", None), (None, "a")])
     assert [key.split("#")[0] for write in writes for key in shuffles(write.plan)] == ["_digest"]
+
+
+def test_first_deliveries_are_shuffled_and_written_once(session, writes, tmp_path):
+    store = Store(session, str(tmp_path / "store"))
+    for delivery in ([(2, "a"), (1, "a"), (2, None)], [(3, "a"), (3, None), (3, ""), (3, "")]):
+        transaction = Transaction(store)
+        batch = support.events(session, *({"capture": capture, "statement": text} for capture, text in delivery))
+        append_first_deliveries(transaction, batch)
+        transaction.commit()
+    assert rows(read_distinct_events(store), "capture", "statement") == bag([(1, "a"), (2, None), (3, "")])
+    assert [len(shuffles(write.plan)) for write in writes] == [1, 1]
