@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.analytics.reach import role_paths, with_principal
@@ -16,11 +16,17 @@ _CLASSES = ("database", "schema", "object_or_column")
 _SECURABLE = ("schema_name", "object_name", "column_name")
 
 
+def _cover_bit(cover: Column | str) -> Column:
+    """One of 64 bits, the same for equal covers."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(cover), 64))
+
+
 def overridden_grants(database: Catalog, states: DataFrame) -> DataFrame:
     """Each grant that a principal holds, itself or through roles, although it also holds a deny that covers it.
 
     A deny covers a grant of the same permission if each part of what it is on is absent or equal. So a grant can be
-    covered in at most eight ways, and each is looked up. Grants are expanded only for permissions that are denied.
+    covered in at most eight ways. Grants are expanded only for permissions that are denied, and a way is looked up
+    only if its bit is among those of the principal's denies.
     """
     scope = database.scope
     principal, holder = [*scope, "source"], [*scope, "target"]
@@ -42,12 +48,18 @@ def overridden_grants(database: Catalog, states: DataFrame) -> DataFrame:
         .groupBy(*principal, "permission_name", F.col("securable").alias("cover"))
         .agg(F.min("target").alias("denied_through"))
     )
-    exposed = join_dimension(holdings, denies.select(*principal, "permission_name").distinct(), principal)
+    denied = denies.groupBy(*principal, "permission_name").agg(F.bit_or(_cover_bit("cover")).alias("cover_bits"))
+    exposed = join_dimension(holdings, denied, principal)
     parts = [(F.col("securable")[name].alias(name), F.lit(None).cast("string").alias(name)) for name in _SECURABLE]
-    covers = F.explode(F.array_distinct(F.array([F.struct(*cover) for cover in product(*parts)])))
-    grants = materialize(join_dimension(in_state(*GRANTED), exposed, [*holder, "permission_name"]))
-    overridden = (
-        join_stored(grants.withColumn("cover", covers), denies, [*principal, "permission_name", "cover"])
+    covers = F.array_distinct(F.array([F.struct(*cover) for cover in product(*parts)]))
+    grants = materialize(
+        join_dimension(in_state(*GRANTED), exposed, [*holder, "permission_name"])
+        .withColumn("cover", F.explode(covers))
+        .where(_cover_bit("cover").bitwiseAND(F.col("cover_bits")) != 0)
+        .drop("cover_bits")
+    )
+    overridden = materialize(
+        join_stored(grants, denies, [*principal, "permission_name", "cover"])
         .groupBy(*scope, F.col("source").alias("principal_id"), "permission_name", "securable")
         .agg(F.min("target").alias("granted_through"), F.min("denied_through").alias("denied_through"))
     )

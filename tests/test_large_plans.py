@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from grantwatch.analytics.denials import overridden_grants
 from grantwatch.jobs.audit import run_audit
 from grantwatch.jobs.events import missing_events
 from grantwatch.jobs.intake import import_audit_files
@@ -168,3 +169,14 @@ def test_first_deliveries_are_shuffled_and_written_once(session, writes, tmp_pat
         transaction.commit()
     assert rows(read_distinct_events(store), "capture", "statement") == bag([(1, "a"), (2, None), (3, "")])
     assert [len(shuffles(write.plan)) for write in writes] == [1, 1]
+
+
+def test_grants_on_other_objects_than_the_denied_one_are_not_expanded(session, writes):
+    on = {"class_desc": "OBJECT_OR_COLUMN", "schema_name": "dbo"}
+    states = [support.permission(2, "SELECT", object_name=f"t{n}", state_desc="GRANT", **on) for n in range(200)]
+    states.append(support.permission(1, "SELECT", object_name="T7", state_desc="DENY", **on))
+    principals = [support.principal(1, "ann"), support.principal(2, "readers")]
+    catalog = support.catalog(session, "database", principals, [support.member(1, 2)])
+    found = overridden_grants(catalog, support.export(session, "database_permission_states", states))
+    assert rows(found, "principal_name", "object_name", "granted_through") == bag([("ann", "t7", 2)])
+    assert max(write.source.count() for write in writes if "securable" in write.columns) < 20
