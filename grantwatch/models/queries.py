@@ -16,7 +16,7 @@ def failure_risk_model(spark: SparkSession, exports_dir: str) -> DataFrame:
 def revocation_model(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The previous snapshot's database grants with their learned chance of being revoked, and whether they were."""
     fleet = Fleet(spark, exports_dir)
-    return risk.revocation_risk(fleet.database_snapshots(), fleet.last_database_capture - 1)
+    return risk.revocation_risk(fleet.database_snapshots(by_grant=True), fleet.last_database_capture - 1)
 
 
 def role_mining(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from grantwatch.models.odds import Factor, OddsModel
 from grantwatch.operators.joins import join_dimension
 from grantwatch.operators.versions import versions_holding
 from grantwatch.plans.events import user_events
+from grantwatch.plans.snapshots import GRANT_HASH
 from grantwatch.tables import DATABASE_GRANT
 from grantwatch.workspace import materialize
 
@@ -37,6 +38,8 @@ def revocation_examples(snapshots: DataFrame) -> DataFrame:
     """
     holder = ["instance_id", "_database", "_principal"]
     grant = [F.col("instance_id"), *map(fold, DATABASE_GRANT)]
+    if GRANT_HASH in snapshots.columns:
+        grant.append(F.col(GRANT_HASH))
     tracked = materialize(
         snapshots.withColumns(
             {

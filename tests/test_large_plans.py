@@ -12,6 +12,7 @@ from grantwatch.jobs.audit import run_audit
 from grantwatch.jobs.events import missing_events
 from grantwatch.jobs.intake import import_audit_files
 from grantwatch.jobs.retention import apply_retention, read_archive
+from grantwatch.models.queries import revocation_model
 from grantwatch.operators.joins import without_keys
 from grantwatch.operators.ordering import number_by_buckets
 from grantwatch.operators.sizing import HOT_KEY_ROWS
@@ -180,3 +181,9 @@ def test_grants_on_other_objects_than_the_denied_one_are_not_expanded(session, w
     found = overridden_grants(catalog, support.export(session, "database_permission_states", states))
     assert rows(found, "principal_name", "object_name", "granted_through") == bag([("ann", "t7", 2)])
     assert max(write.source.count() for write in writes if "securable" in write.columns) < 20
+
+
+def test_grants_are_merged_and_followed_through_time_in_one_shuffle(spark, writes, tmp_path):
+    scored = revocation_model(spark, two_captures(tmp_path))
+    assert rows(scored, "principal_name", "revoked") == bag([("ann", True), ("Bo", False)])
+    assert [len(shuffles(write.plan)) for write in writes if "_grant_snaps" in write.columns] == [1]
