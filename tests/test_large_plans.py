@@ -16,6 +16,7 @@ from grantwatch.models.queries import revocation_model
 from grantwatch.operators.joins import without_keys
 from grantwatch.operators.ordering import number_by_buckets
 from grantwatch.operators.sizing import HOT_KEY_ROWS
+from grantwatch.operators.versions import consecutive_pairs, diff_series
 from grantwatch.plans.permission_states import state_changes
 from grantwatch.session import small_tasks
 from grantwatch.sources.store import Store, Transaction
@@ -187,3 +188,10 @@ def test_grants_are_merged_and_followed_through_time_in_one_shuffle(spark, write
     scored = revocation_model(spark, two_captures(tmp_path))
     assert rows(scored, "principal_name", "revoked") == bag([("ann", True), ("Bo", False)])
     assert [len(shuffles(write.plan)) for write in writes if "_grant_snaps" in write.columns] == [1]
+
+
+def test_a_long_series_is_collapsed_without_sorting_its_rows(session):
+    series = frame(session, "item string, version int", [("a", n) for n in range(1, 71) if n != 64])
+    changes = diff_series(series, [F.col("item")], "version", consecutive_pairs(range(1, 71)))
+    assert not re.search("ObjectHashAggregate|SortAggregate", plan_of(changes))
+    assert rows(changes, "run_id", "permission_change") == bag([(64, "REVOKE"), (65, "GRANT")])
