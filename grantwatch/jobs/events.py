@@ -16,6 +16,7 @@ from grantwatch.jobs.history import HistoryTransaction, pending_runs, stored_mar
 from grantwatch.jobs.retention import read_with_archive
 from grantwatch.operators.joins import join_dimension, union_all
 from grantwatch.plans.events import accept_events, as_history, events_after_mark, ingest_events, polled_history
+from grantwatch.session import small_tasks
 from grantwatch.sources.exports import Exports, Lookups, captures_in, latest_capture
 from grantwatch.sources.ledger import Ledger, list_files
 from grantwatch.sources.store import Store, Transaction
@@ -93,7 +94,7 @@ def append_new_events(
 def poll_events(store: Store, exports: Exports, most_runs: int | None = None) -> None:
     """Poll once for each capture that has not been polled, reading the lookups afresh every time."""
     for run_id in pending_runs(store, AUDIT_HISTORY, captures_in(exports.events()))[:most_runs]:
-        with scratch_scope(store.spark):
+        with scratch_scope(store.spark), small_tasks(store.spark):
             transaction = HistoryTransaction(store, run_id)
             append_new_events(transaction, exports.events(), exports.lookups(), run_id, exports.schedule)
             transaction.commit()

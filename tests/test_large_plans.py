@@ -9,7 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from grantwatch.analytics.denials import overridden_grants
 from grantwatch.jobs.audit import run_audit
-from grantwatch.jobs.events import missing_events
+from grantwatch.jobs.events import missing_events, poll_events
 from grantwatch.jobs.intake import import_audit_files
 from grantwatch.jobs.retention import apply_retention, read_archive
 from grantwatch.models.queries import revocation_model
@@ -19,6 +19,7 @@ from grantwatch.operators.sizing import HOT_KEY_ROWS
 from grantwatch.operators.versions import consecutive_pairs, diff_series
 from grantwatch.plans.permission_states import state_changes
 from grantwatch.session import small_tasks
+from grantwatch.sources.exports import Exports
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.streaming.ingest import append_first_deliveries, read_distinct_events
 from grantwatch.tables import DATABASE, SERVER
@@ -195,3 +196,20 @@ def test_a_long_series_is_collapsed_without_sorting_its_rows(session):
     changes = diff_series(series, [F.col("item")], "version", consecutive_pairs(range(1, 71)))
     assert not re.search("ObjectHashAggregate|SortAggregate", plan_of(changes))
     assert rows(changes, "run_id", "permission_change") == bag([(64, "REVOKE"), (65, "GRANT")])
+
+
+def test_a_poll_reads_the_files_of_a_capture_side_by_side(spark, store, tmp_path, monkeypatch):
+    for name in ("audit_actions", "audit_class_map", "audit_exceptions"):
+        support.write_table(tmp_path / f"{name}.parquet", name, [])
+    files = 2 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        support.write_table(tmp_path / "audit_events.parquet" / f"{number}.parquet", "audit_events", [{}])
+    exports, splits, append = Exports(spark, tmp_path), set(), Transaction.append
+
+    def noting(*arguments):
+        splits.add(exports.events().rdd.getNumPartitions())
+        return append(*arguments)
+
+    monkeypatch.setattr(Transaction, "append", noting)
+    poll_events(store, exports)
+    assert splits == {files}
