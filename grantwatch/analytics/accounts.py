@@ -28,7 +28,7 @@ def orphaned_database_users(database: Catalog, server: Catalog, directory: DataF
     users = database.principals.where("type_desc <> 'DATABASE_ROLE' AND sid IS NOT NULL")
     orphans = join_dimension(users, server.principals.select(*identity).distinct(), identity, "left_anti")
     return (
-        resolve_logins(orphans, directory)
+        resolve_logins(orphans, directory, sized_by=users)
         .join(_membership_counts(database, "roles"), user, "left")
         .join(_permissions_by_holder(database).agg(F.expr("count(*) AS permissions")), user, "left")
         .fillna(0, ["roles", "permissions"])

@@ -18,11 +18,13 @@ from grantwatch.operators.ordering import number_by_buckets
 from grantwatch.operators.sizing import HOT_KEY_ROWS
 from grantwatch.operators.versions import consecutive_pairs, diff_series
 from grantwatch.plans.permission_states import state_changes
+from grantwatch.plans.snapshots import database_grants, database_snapshot, resolve_logins, server_snapshot
 from grantwatch.session import small_tasks
-from grantwatch.sources.exports import Exports
+from grantwatch.sources.exports import Catalog, Exports
 from grantwatch.sources.store import Store, Transaction
 from grantwatch.streaming.ingest import append_first_deliveries, read_distinct_events
 from grantwatch.tables import DATABASE, SERVER
+from grantwatch.workspace import materialize
 from tests import support
 from tests.support import bag, frame, rows
 
@@ -213,3 +215,47 @@ def test_a_poll_reads_the_files_of_a_capture_side_by_side(spark, store, tmp_path
     monkeypatch.setattr(Transaction, "append", noting)
     poll_events(store, exports)
     assert splits == {files}
+
+
+def broadcast_keys(*plans):
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", "\n".join(plans))
+    return [re.findall(r"(\w+)#", keys) for keys in joins]
+
+
+@pytest.mark.parametrize("level", ["server", "database"])
+def test_a_snapshot_broadcasts_no_table_that_is_about_as_long_as_its_grants(session, writes, level):
+    principals = [support.principal(1, "ann"), support.principal(2, "bo"), support.principal(3, "readers", sid=None)]
+    catalog = support.catalog(session, level, principals, [support.member(1, 3)], [support.permission(2)])
+    catalog = Catalog(*map(materialize, vars(catalog).values()))
+    directory = materialize(support.export(session, "login_directory", [("sid-ann", "Ann"), ("sid-bo", "Bo")]))
+    if level == "server":
+        snapshot = server_snapshot(catalog, directory)
+    else:
+        snapshot = database_snapshot(database_grants(catalog, directory))
+    assert broadcast_keys(plan_of(snapshot), *(write.plan for write in writes)) == []
+    assert rows(snapshot, "login_name", "permission_name") == bag([("Ann", "readers"), ("Bo", "CONNECT")])
+
+
+@pytest.mark.parametrize(("logins", "broadcast"), [(100, [["sid"]]), (2000, [])])
+def test_a_directory_in_small_files_is_broadcast_only_if_the_principals_far_outnumber_it(spark, logins, broadcast):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "30000")
+    directory = materialize(own.range(logins, numPartitions=1).selectExpr("id AS sid", "'ann' AS login_name"))
+    resolved = resolve_logins(own.range(4000).toDF("sid"), directory)
+    assert broadcast_keys(plan_of(resolved)) == broadcast
+    assert rows(resolved, "login_name") == {("ann",): logins, (None,): 4000 - logins}
+
+
+def test_only_the_principals_in_scope_are_looked_up_in_the_directory(session, writes):
+    principals = [support.principal(1, "ann"), support.principal(2, "readers", database_name="hr")]
+    server, database = (
+        support.catalog(session, level, principals, [support.member(1, 2)], [support.permission(1)])
+        for level in ("server", "database")
+    )
+    directory = support.export(session, "login_directory", [("sid-ann", "Zoe")])
+    held = rows(server_snapshot(server, directory, "a%"), "login_name", "permission_name")
+    assert held == bag([("Zoe", "readers"), ("Zoe", "CONNECT")])
+    held = rows(database_grants(database, directory, "s%"), "login_name", "permission_name")
+    assert held == bag([("Zoe", None), ("Zoe", "CONNECT")])
+    looked_up = [support.values(write.source, "sid") for write in writes if "login_name" in write.columns]
+    assert looked_up == [["sid-ann"], ["sid-ann"]]
